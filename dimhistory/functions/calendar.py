@@ -1,0 +1,20 @@
+"""Days and months as integer periods, and back."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def day_number(moment: Column) -> Column:
+    return F.unix_date(moment.cast("date"))
+
+
+def day_of(number: Column) -> Column:
+    return F.date_from_unix_date(number)
+
+
+def month_number(moment: Column) -> Column:
+    return F.year(moment) * 12 + F.month(moment) - 1
+
+
+def first_day_of_month(number: Column) -> Column:
+    return F.make_date(F.floor(number / 12).cast("int"), F.pmod(number, 12) + 1, F.lit(1))

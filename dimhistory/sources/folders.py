@@ -1,0 +1,111 @@
+"""Folders on any file system that Spark can reach, and the cluster's shared working folder.
+
+Nothing here deletes or overwrites a file.
+"""
+
+import tempfile
+import uuid
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """A folder, reached through the Hadoop file system that its path names."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The names of its files and subfolders; none if it does not exist."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def size(self) -> int:
+        """The bytes in all files below it."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def move_to(self, target: Self) -> None:
+        self._files.mkdirs(target._path.getParent())
+        self._rename(self._path, target._path)
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._path.suffix(f"/{name}"))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all. Fails if the name is taken."""
+        draft = self._path.suffix(f"/_draft-{unique_name()}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self._rename(draft, self._path.suffix(f"/{name}"))
+
+    def _rename(self, source, target) -> None:
+        if self._files.exists(target):
+            raise FileExistsError(target.toString())
+        if not self._files.rename(source, target):
+            raise OSError(f"could not move {source.toString()} to {target.toString()}")
+
+
+def unique_name() -> str:
+    return uuid.uuid4().hex
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a local session without that setting falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="dimhistory-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession) -> Folder:
+    """An unused folder inside the shared one."""
+    return Folder(spark, f"{shared_folder(spark)}/dimhistory-{unique_name()}")
+
+
+def open_warehouse(spark: SparkSession, path: str | None) -> Folder:
+    """The folder in which a job keeps its tables: ``path``, or a new one for a one-off run."""
+    return Folder(spark, path) if path else new_folder(spark)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, for several readers or to cut their lineage."""
+    spark = rows.sparkSession
+    path = new_folder(spark).path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but each row keeps its partition and its place in it."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()

@@ -1,0 +1,85 @@
+"""A folder that rows are delivered to, read as a stream."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from dimhistory.operators.periods import period_bounds
+from dimhistory.sources.folders import Folder, unique_name
+from dimhistory.sources.frames import conform, schema_text
+from dimhistory.sources.inputs import Input
+
+# Takes a micro-batch and a token that is the same whenever that batch is delivered again.
+BatchHandler = Callable[[DataFrame, str], None]
+
+DELIVERIES = 3
+QUERY_ID_PROPERTY = "sql.streaming.queryId"
+
+
+class Inbox:
+    """The input files and the checkpoint of one stream.
+
+    A delivery is a folder of Parquet files that is moved into ``<folder>/inbox`` once it is complete.
+    A micro-batch is made of whole deliveries, however many files they have.
+    """
+
+    def __init__(self, folder: Folder, source: Input):
+        self.folder = folder
+        self.source = source
+
+    def deliver(self, rows: DataFrame) -> None:
+        name = unique_name()
+        draft = self.folder / f"drafts/{name}"
+        conform(rows, self.source.columns).write.parquet(draft.path)
+        draft.move_to(self.folder / f"inbox/{name}")
+
+    def drain(self, handler: BatchHandler) -> None:
+        """Process what has been delivered since the checkpoint, then stop."""
+        if (self.folder / "inbox").names():
+            self._writer(handler).trigger(availableNow=True).start().awaitTermination()
+
+    def follow(self, handler: BatchHandler, interval: str = "1 minute") -> StreamingQuery:
+        """Keep processing deliveries until the returned query is stopped."""
+        return self._writer(handler).trigger(processingTime=interval).start()
+
+    def replay(self, rows: DataFrame, delivery: Column, handler: BatchHandler) -> None:
+        """Bootstrap the stream from a stored table, one micro-batch per ``delivery`` number, ascending.
+
+        The table is cut up once. After a stop, the replay goes on with the deliveries that are left.
+        """
+        waiting = self.folder / "replay"
+        if not waiting.exists():
+            draft = self.folder / f"drafts/{unique_name()}"
+            rows.withColumn("delivery", delivery).write.parquet(draft.path, partitionBy="delivery")
+            draft.move_to(waiting)
+
+        self.drain(handler)
+        numbers = (name.removeprefix("delivery=") for name in waiting.names() if name.startswith("delivery="))
+        for number in sorted(numbers, key=int):
+            (waiting / f"delivery={number}").move_to(self.folder / f"inbox/replay-{number}")
+            self.drain(handler)
+
+    def _writer(self, handler: BatchHandler) -> DataStreamWriter:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            query_id = batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
+            handler(batch, f"{query_id}/{batch_id}")
+
+        reader = self.folder.spark.readStream.schema(schema_text(self.source.columns))
+        # A moved file keeps its age, and by default Spark passes over files more than a week old.
+        stream = reader.option("maxFileAge", "36500d").parquet(f"{self.folder.path}/inbox/*")
+        return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{self.folder.path}/checkpoint")
+
+
+def scattered(record_id: str, deliveries: int) -> Column:
+    """Delivery numbers that spread a feed evenly, for sinks to which the order of records means nothing."""
+    return F.pmod(F.xxhash64(record_id), deliveries)
+
+
+def by_period(rows: DataFrame, period: str, deliveries: int) -> Column:
+    """Delivery numbers that keep periods whole and in ascending order."""
+    first, last = period_bounds(rows, period)
+    if first is None:
+        return F.lit(0)
+    return F.width_bucket(period, F.lit(first), F.lit(last + 1), deliveries)
