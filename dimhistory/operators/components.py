@@ -6,10 +6,10 @@ passes grows only with the logarithm of the longest chain. Every edge leads from
 smaller ``parent``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.operators.skew import find_hot_keys, min_hot_rows, salted_join
+from dimhistory.operators.skew import HotKeys, find_hot_keys, min_hot_rows, salted_join
 from dimhistory.sources.folders import materialize
 
 
@@ -58,14 +58,14 @@ def _inspect(edges: DataFrame) -> tuple[bool, int]:
     return unfinished == 0, degree or 0
 
 
-def _large_star(edges: DataFrame, hot: Column | None) -> DataFrame:
+def _large_star(edges: DataFrame, hot: HotKeys | None) -> DataFrame:
     """Move each edge from its parent on to that parent's least parent."""
     least = edges.groupBy("child").agg(F.min("parent").alias("_least")).withColumnRenamed("child", "parent")
     moved = salted_join(edges, least, ["parent"], hot, "left")
     return moved.select("child", F.coalesce("_least", "parent").alias("parent"))
 
 
-def _small_star(edges: DataFrame, hot: Column | None) -> DataFrame:
+def _small_star(edges: DataFrame, hot: HotKeys | None) -> DataFrame:
     """Tie each child, and all its other parents, to its least parent."""
     joined = salted_join(edges, edges.groupBy("child").agg(F.min("parent").alias("_least")), ["child"], hot)
     tied = F.when(F.col("parent") == F.col("_least"), F.col("child")).otherwise(F.col("parent"))

@@ -1,6 +1,6 @@
 """Primary keys and enumerated labels, which Parquet does not enforce."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,5 +40,12 @@ def require_valid(rows: DataFrame, table: TableSpec) -> None:
         raise ConstraintViolation(f"{table.name}: {found}")
 
 
+def list_problems(rows: DataFrame, key: Sequence[str], problems: Mapping[str, Column]) -> DataFrame:
+    """One row of ``key`` and ``problem`` for each named condition that a row meets."""
+    found = F.array(*(F.when(condition, name) for name, condition in problems.items()))
+    listed = rows.select(*key, found.alias("problem")).withColumn("problem", F.explode("problem"))
+    return listed.where(F.col("problem").isNotNull())
+
+
 def _key_problem(key: Sequence[str]) -> Column:
     return F.when(any_null(key), "null_key").when(F.col("row_count") > 1, "repeated_key")

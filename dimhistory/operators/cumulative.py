@@ -8,9 +8,19 @@ has been idle. Folding ``cumulative_step`` over the periods gives ``cumulative_b
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.arrays import or_empty
+from dimhistory.functions.arrays import last_element, or_empty
 from dimhistory.functions.measures import classify_tiers
-from dimhistory.operators.periods import activity_flag, densify_periods, last_period, periods_since_active, so_far
+from dimhistory.operators.periods import (
+    activity_flag,
+    densify_periods,
+    each_period,
+    last_period,
+    periods_since_active,
+    so_far,
+    timeline,
+)
+from dimhistory.operators.skew import lookup_join
+from dimhistory.sources.folders import materialize
 from dimhistory.specs import PeriodicSpec
 
 
@@ -72,3 +82,39 @@ def cumulative_step(
         # Not a literal, so that a run of steps shares one piece of generated code.
         F.coalesce(F.col(f"new.{spec.period}"), F.col(f"old.{spec.snapshot_period}") + 1).alias(spec.snapshot_period),
     )
+
+
+def missing_snapshots(snapshots: DataFrame, spec: PeriodicSpec) -> DataFrame:
+    """The rows that a stored table lacks in order to be dense, rebuilt from their neighbours.
+
+    Each is the snapshot before the gap, stepped forward with the facts that the history after the gap
+    holds for the missing periods. Gaps are found from the keys alone, so that only the arrays of the
+    rows next to one are shuffled.
+    """
+    keys, period = list(spec.keys), F.col(spec.snapshot_period)
+    following = F.lead(period).over(timeline(keys, spec.snapshot_period))
+    resumes = F.coalesce(following, last_period(snapshots, spec.snapshot_period) + 1)
+    steps = snapshots.select(*keys, period.alias("_left"), resumes.alias("_right"))
+    gaps = materialize(steps.where("_right > _left + 1"))
+
+    def neighbours(side: str) -> DataFrame:
+        wanted = gaps.withColumn(spec.snapshot_period, F.col(side))
+        return lookup_join(snapshots, wanted, [*keys, spec.snapshot_period], "inner")
+
+    later = neighbours("_right").select(*keys, "_left", F.col(spec.history).alias("_later"))
+    missed = F.filter(or_empty(F.col("_later")), lambda fact: fact[spec.period].between(F.col("_left") + 1, period))
+    filled = (
+        neighbours("_left")
+        .join(later, [*keys, "_left"], "left")
+        .withColumn(spec.snapshot_period, each_period(F.col("_left") + 1, F.col("_right") - 1))
+        .withColumn("_missed", missed)
+    )
+
+    fact = last_element(F.col("_missed"))
+    rebuilt = {
+        spec.history: F.concat(or_empty(F.col(spec.history)), "_missed"),
+        spec.tier: F.when(fact.isNull(), F.col(spec.tier)).otherwise(classify_tiers(fact[spec.measure], spec.tiers)),
+        spec.idle: F.coalesce(period - fact[spec.period], F.zeroifnull(spec.idle) + period - F.col("_left")),
+        spec.active: fact[spec.period].eqNullSafe(period),
+    }
+    return filled.withColumns(rebuilt).select(*snapshots.columns)

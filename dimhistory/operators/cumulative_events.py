@@ -12,12 +12,13 @@ period, and sizes, means and tiers always cover both.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.arrays import array_sum, first_element, last_element, or_empty
 from dimhistory.functions.measures import classify_mean, mean_of, summand
-from dimhistory.operators.periods import activity_flag, densify_periods, last_period, so_far, timeline
+from dimhistory.operators.constraints import list_problems
+from dimhistory.operators.periods import activity_flag, densify_periods, last_period, so_far, whole_timeline
 from dimhistory.operators.skew import lookup_join
 from dimhistory.sources.folders import materialize
 from dimhistory.specs import EventSpec
@@ -82,24 +83,17 @@ def cumulative_window_step(previous: Snapshots, facts: DataFrame, spec: EventSpe
     new = routed.groupBy(*spec.keys).agg(*_totals(spec), _elements(spec), F.max(spec.period).alias("_newest"))
 
     stored = or_empty(F.col(f"old.{spec.history}"))
+    stored_total, stored_count = _array_totals(stored, spec)
     joined = old.alias("old").join(new.alias("new"), list(spec.keys), "full_outer")
     merged = joined.select(
         *(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in spec.attributes),
         *spec.keys,
         F.concat(F.array_compact(stored), or_empty(F.col("_elements"))).alias(spec.history),
         F.col("_newest").eqNullSafe(period).alias(spec.active),
-        F.array_compact(F.transform(stored[spec.measure], lambda value: summand(value, spec.decimals))).alias("_old"),
-        "_total",
-        "_count",
+        (stored_total + F.zeroifnull("new._total")).alias("_total"),
+        (stored_count + F.zeroifnull("new._count")).alias("_count"),
     )
-    total_type = "double" if spec.decimals is None else "bigint"
-    summed = merged.withColumns(
-        {
-            "_total": array_sum(F.col("_old"), total_type) + F.zeroifnull("_total"),
-            "_count": F.array_size("_old") + F.zeroifnull("_count"),
-        }
-    )
-    rows = summed.withColumns(_mean_and_tier(spec)).select(
+    rows = merged.withColumns(_mean_and_tier(spec)).select(
         *spec.attributes,
         *spec.keys,
         spec.history,
@@ -111,6 +105,14 @@ def cumulative_window_step(previous: Snapshots, facts: DataFrame, spec: EventSpe
     return Snapshots(rows, overflow)
 
 
+def history_facts(snapshots: Snapshots, spec: EventSpec, period: int) -> DataFrame:
+    """The histories of one period's snapshot as flat rows of keys and payload, overflow included."""
+    facts = snapshots.rows.where(F.col(spec.snapshot_period) == period).select(*spec.keys, F.inline(spec.history))
+    if snapshots.overflow is None:
+        return facts
+    return facts.unionByName(snapshots.overflow.where(F.col(spec.period) <= period))
+
+
 def history_ends(snapshots: Snapshots, spec: EventSpec, field: str) -> DataFrame:
     """Replace each history by ``history_size``, ``first_<field>`` and ``last_<field>``, overflow included."""
     first, last = f"first_{field}", f"last_{field}"
@@ -139,6 +141,32 @@ def history_ends(snapshots: Snapshots, spec: EventSpec, field: str) -> DataFrame
     return whole.select(*ends.columns)
 
 
+def audit_derived(rows: DataFrame, spec: EventSpec, tolerance: float) -> DataFrame:
+    """One row per snapshot and ``problem``: a derived column that its own history array contradicts.
+
+    The problems are wrong_mean (off by more than ``tolerance``), wrong_class and wrong_activity. A null
+    history counts as empty and a null flag as false. The snapshots must have no overflow.
+    """
+    history = or_empty(F.col(spec.history))
+    total, count = _array_totals(history, spec)
+    derived, mean = _mean_and_tier(spec), F.col(spec.mean)
+    mean_agrees = F.coalesce(F.abs(mean - derived[spec.mean]) <= tolerance, mean.eqNullSafe(derived[spec.mean]))
+    has_fact = F.array_contains(history[spec.period], F.col(spec.snapshot_period))
+    problems = {
+        "wrong_mean": ~mean_agrees,
+        "wrong_class": ~F.col(spec.tier).eqNullSafe(derived[spec.tier]),
+        "wrong_activity": F.col(spec.active).eqNullSafe(True) != has_fact.eqNullSafe(True),
+    }
+    summed = rows.withColumns({"_total": total, "_count": count})
+    return list_problems(summed, [*spec.keys, spec.snapshot_period], problems)
+
+
+def _array_totals(history: Column, spec: EventSpec) -> tuple[Column, Column]:
+    """The total and the number of an array's measures."""
+    values = F.transform(history[spec.measure], lambda value: summand(value, spec.decimals))
+    return array_sum(values, "double" if spec.decimals is None else "bigint"), F.array_size(F.array_compact(values))
+
+
 def _totals(spec: EventSpec) -> list[Column]:
     """Aggregates of a group of facts that combine before the shuffle."""
     value = summand(F.col(spec.measure), spec.decimals)
@@ -158,8 +186,7 @@ def _elements(spec: EventSpec, wanted: Column | bool = True) -> Column:
 
 
 def _accumulate(per_period: DataFrame, spec: EventSpec, start: int | None) -> DataFrame:
-    window = so_far(spec.keys, spec.period)
-    whole = timeline(spec.keys, spec.period).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    window, whole = so_far(spec.keys, spec.period), whole_timeline(spec.keys, spec.period)
     counts = F.lit(True) if start is None else F.col(spec.period) >= start
     running = {
         name: F.sum(F.when(counts, F.col(name)).otherwise(0)).over(window)
@@ -193,7 +220,6 @@ def _route(facts: DataFrame, overflowing: DataFrame, spec: EventSpec) -> tuple[D
     overflowing = materialize(overflowing)
     if overflowing.isEmpty():
         return facts.withColumn("_overflows", F.lit(False)), None
-    routed = lookup_join(facts, overflowing, spec.keys, "left").withColumn(
-        "_overflows", F.coalesce(F.col(spec.period) >= F.col("_full_in"), F.lit(False))
-    )
+    overflows = F.col("_full_in").isNotNull() & (F.col(spec.period) >= F.col("_full_in"))
+    routed = lookup_join(facts, overflowing, spec.keys, "left").withColumn("_overflows", overflows)
     return routed, routed.where("_overflows").select(*spec.keys, *spec.payload)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.arrays import first_element, last_element, or_empty, sort_by_fields, starts_with
 from dimhistory.functions.measures import growth_ratio
+from dimhistory.operators.constraints import list_problems
+from dimhistory.operators.feeds import latest_per_key
 from dimhistory.operators.periods import last_period, timeline
 from dimhistory.specs import PeriodicSpec
 
@@ -20,6 +22,15 @@ def unnest_history(snapshots: DataFrame, keep: Sequence[str], history: str) -> D
     return elements.select(*keep, (F.col("_index") + 1).alias("ordinal"), "_element.*")
 
 
+def recover_facts(snapshots: DataFrame, spec: PeriodicSpec) -> DataFrame:
+    """Each fact that any history holds, once: the last element for its period in the newest snapshot with one."""
+    elements = unnest_history(snapshots, [*spec.keys, spec.snapshot_period], spec.history)
+    # One number rather than a struct of the two, which keeps the aggregate hash-based.
+    recency = F.shiftleft(F.col(spec.snapshot_period).cast("bigint"), 32) + F.col("ordinal")
+    dated = elements.where(F.col(spec.period).isNotNull()).withColumn("_recency", recency)
+    return latest_per_key(dated, [*spec.keys, spec.period], "_recency").select(*spec.keys, *spec.payload)
+
+
 def first_last_ratio(snapshots: DataFrame, history: str, field: str) -> DataFrame:
     """Add ``first_value`` and ``last_value`` of one field of the history, and their growth ``ratio``.
 
@@ -74,10 +85,9 @@ def audit_continuity(snapshots: DataFrame, spec: PeriodicSpec) -> DataFrame:
         }
     )
     idle = period - F.array_max(history[spec.period])
-    problems = F.array(
-        F.when(~F.col("_has_next") & (period < last_period(snapshots, spec.snapshot_period)), "missing_next"),
-        F.when(F.col("_has_before") & ~starts_with(history, F.col("_before")), "history_rewritten"),
-        F.when(~(F.col(spec.idle) == idle).eqNullSafe(True), "wrong_counter"),
-    )
-    listed = compared.select(*spec.keys, spec.snapshot_period, problems.alias("problem"))
-    return listed.withColumn("problem", F.explode("problem")).where(F.col("problem").isNotNull())
+    problems = {
+        "missing_next": ~F.col("_has_next") & (period < last_period(snapshots, spec.snapshot_period)),
+        "history_rewritten": F.col("_has_before") & ~starts_with(history, F.col("_before")),
+        "wrong_counter": ~(F.col(spec.idle) == idle).eqNullSafe(True),
+    }
+    return list_problems(compared, [*spec.keys, spec.snapshot_period], problems)

@@ -11,7 +11,7 @@ from dimhistory.functions.conditions import any_differs
 from dimhistory.operators.mutations import update_where
 from dimhistory.operators.periods import each_period, timeline
 from dimhistory.operators.runs import merge_runs
-from dimhistory.operators.skew import salted_join
+from dimhistory.operators.skew import HotKeys, salted_join
 from dimhistory.specs import Scd2Spec
 
 
@@ -30,11 +30,11 @@ def state_as_of(versions: DataFrame, spec: Scd2Spec, period: int) -> DataFrame:
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def join_as_of(rows: DataFrame, versions: DataFrame, spec: Scd2Spec, period: Column, hot: Column | None) -> DataFrame:
+def join_as_of(rows: DataFrame, versions: DataFrame, spec: Scd2Spec, period: Column, hot: HotKeys | None) -> DataFrame:
     """Attach to each row its entity's version covering ``period``, or nulls. Versions must not overlap.
 
     This is an equi-join on the keys that tests the interval on each match, so versions are not
-    expanded to periods. ``hot`` comes from ``find_hot_keys``.
+    expanded to periods. ``hot`` are the hot keys of ``rows``.
     """
     return salted_join(rows, versions, spec.keys, hot, "left", covers(spec, period))
 

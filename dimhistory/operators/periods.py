@@ -24,6 +24,11 @@ def so_far(keys: Sequence[str], order: str) -> WindowSpec:
     return timeline(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def whole_timeline(keys: Sequence[str], order: str) -> WindowSpec:
+    """All of an entity's rows, sharing the sort of the two windows above."""
+    return timeline(keys, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def period_series(spark: SparkSession, name: str, first: int, last: int) -> DataFrame:
     """Every period from ``first`` through ``last``; none if ``first`` is later."""
     return spark.range(first, last + 1, numPartitions=1).select(F.col("id").cast("int").alias(name))

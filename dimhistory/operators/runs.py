@@ -6,11 +6,11 @@ needs one shuffle and one sort. They expect few rows per key; see ``sequences``
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.conditions import any_differs
-from dimhistory.operators.periods import so_far, timeline
+from dimhistory.operators.periods import so_far, timeline, whole_timeline
 
 
 def detect_changes(rows: DataFrame, keys: Sequence[str], period: str, tracked: Sequence[str]) -> DataFrame:
@@ -58,8 +58,7 @@ def merge_runs(
     Only each run's first row is kept, and it learns its end from the first row of the next run.
     That is cheaper than grouping by a run number.
     """
-    window = timeline(keys, start)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    window, whole = timeline(keys, start), whole_timeline(keys, start)
     closing = [end, *from_last]
 
     end_before = F.lag(end).over(window)

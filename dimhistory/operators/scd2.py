@@ -115,7 +115,8 @@ def scd2_catch_up(versions: DataFrame, snapshots: DataFrame, spec: Scd2Spec, fir
     """The table after ``scd2_upsert_step`` for each period from ``first`` through ``last``.
 
     All periods are merged with the open versions in one shuffle. Only a table that already has
-    versions inside the range, which a small job checks first, is upserted period by period.
+    versions inside the range, which a small job checks first, is upserted period by period. A repeated
+    snapshot fails the job either way.
     """
     start, end = F.col(spec.start), F.col(spec.end)
     ends_in_its_load = end == F.col(spec.stamp)
@@ -126,7 +127,8 @@ def scd2_catch_up(versions: DataFrame, snapshots: DataFrame, spec: Scd2Spec, fir
 
     reaches = (ends_in_its_load & (end == first - 1)).eqNullSafe(True)
     arrivals = _one_period_versions(snapshots.where(F.col(spec.period).between(first, last)), spec)
-    merged = _merge(versions.where(reaches).unionByName(arrivals), spec, bridge_gaps=False)
+    pieces = _require_distinct_starts(versions.where(reaches).unionByName(arrivals), spec)
+    merged = _merge(pieces, spec, bridge_gaps=False)
     return merged.unionByName(versions.where(~reaches))
 
 
@@ -140,6 +142,12 @@ def _one_period_versions(snapshots: DataFrame, spec: Scd2Spec) -> DataFrame:
     return snapshots.select(*spec.carried, *spec.keys, *spec.tracked, *periods)
 
 
+def _require_distinct_starts(versions: DataFrame, spec: Scd2Spec) -> DataFrame:
+    repeated = F.lag(spec.start).over(timeline(spec.keys, spec.start)).eqNullSafe(F.col(spec.start))
+    complaint = F.concat(F.lit("repeated key in the delta: "), F.struct(*spec.keys, spec.start).cast("string"))
+    return versions.withColumn("_repeated", repeated).where(F.assert_true(~F.col("_repeated"), complaint).isNull())
+
+
 def _merge(versions: DataFrame, spec: Scd2Spec, *, bridge_gaps: bool) -> DataFrame:
     return merge_runs(
         versions, spec.keys, spec.tracked, spec.start, spec.end, bridge_gaps=bridge_gaps, from_last=[spec.stamp]

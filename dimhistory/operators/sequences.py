@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.operators.periods import so_far, timeline
 from dimhistory.operators.runs import merge_runs
+from dimhistory.operators.skew import HotKeys
 from dimhistory.sources.folders import checkpoint
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
@@ -28,13 +29,15 @@ def number_all_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -
     return pieces.select((offset + F.col("_place") + 1).alias(name), *rows.columns)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, hot: Column | None) -> DataFrame:
-    """Number each key's rows from 1 in the given order. ``hot`` comes from ``find_hot_keys``."""
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, hot: HotKeys | None
+) -> DataFrame:
+    """Number each key's rows from 1 in the given order."""
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
     if hot is None:
         return rows.withColumn(name, number)
 
-    pieces = _cut_into_pieces(rows.where(hot), [*keys, *order])
+    pieces = _cut_into_pieces(rows.where(hot.is_hot), [*keys, *order])
     summaries = pieces.groupBy(*keys, "_piece").agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
     shifts = summaries.select(
         *keys, "_piece", (F.sum("_size").over(so_far(keys, "_piece")) - F.col("_last")).alias("_shift")
@@ -42,16 +45,16 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     numbered = pieces.join(shifts, [*keys, "_piece"]).select(
         *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
     )
-    return rows.where(~hot).withColumn(name, number).unionByName(numbered)
+    return rows.where(~hot.is_hot).withColumn(name, number).unionByName(numbered)
 
 
 def record_runs(
-    records: DataFrame, keys: Sequence[str], order: str, tracked: Sequence[str], hot: Column | None
+    records: DataFrame, keys: Sequence[str], order: str, tracked: Sequence[str], hot: HotKeys | None
 ) -> DataFrame:
     """One row per run of a key's records with equal tracked values. ``order`` is unique within a key.
 
     A run has its first record's columns, ``first_<order>``, ``last_<order>``, its number ``run_no``
-    from 1 and its length ``run_rows``. ``hot`` comes from ``find_hot_keys``.
+    from 1 and its length ``run_rows``.
     """
     first, last = f"first_{order}", f"last_{order}"
     points = records.withColumnRenamed(order, first).withColumn(last, F.col(first))
@@ -62,7 +65,7 @@ def record_runs(
     if hot is None:
         return runs_within(points, keys)
 
-    pieces = _cut_into_pieces(points.where(hot), [*keys, first]).drop("_place")
+    pieces = _cut_into_pieces(points.where(hot.is_hot), [*keys, first]).drop("_place")
     partial = runs_within(pieces, [*keys, "_piece"])
     renumbered = partial.join(_run_shifts(partial, keys, tracked), [*keys, "_piece"]).withColumn(
         "run_no", F.col("run_no") + F.col("_shift")
@@ -72,7 +75,7 @@ def record_runs(
         F.max(last).alias(last),
         F.sum("run_rows").alias("run_rows"),
     )
-    return runs_within(points.where(~hot), keys).unionByName(stitched)
+    return runs_within(points.where(~hot.is_hot), keys).unionByName(stitched)
 
 
 def _cut_into_pieces(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:

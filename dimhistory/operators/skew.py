@@ -1,6 +1,9 @@
 """Finding keys that are too big for one task, and joining on them."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +14,37 @@ DEFAULTS = {MIN_HOT_ROWS_SETTING: 100_000, BROADCAST_BYTES_SETTING: 16 * 2**20}
 
 SLOTS_PER_TASK = 32
 HOT_SHARE_OF_TASK = 1 / 4
+FIELD_BYTES = 8
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on the key columns that holds for every hot key; None if there is none.
+class HotKeys(NamedTuple):
+    """Expressions over the key columns: whether a key is hot, and how many salts it needs (1 if not)."""
 
-    A key is hot if it alone would fill a quarter of an average shuffle task. Rows are counted by
-    hash slot rather than by key, so the job is a scan of the key columns whose result is bounded by
-    the number of shuffle partitions. The few keys that share a slot with a hot one count as hot too.
+    is_hot: Column
+    salts: Column
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys that would each fill more than a quarter of an average shuffle task; None if there is none.
+
+    Rows are counted by hash slot first, which is a scan of the key columns with next to no shuffle.
+    Only crowded slots are then counted key by key. Both results are bounded by the number of shuffle
+    partitions, whatever the size of the data.
     """
-    tasks = _shuffle_partitions(rows)
-    slot = F.pmod(F.xxhash64(*keys), tasks * SLOTS_PER_TASK)
-    sizes = dict(rows.groupBy(slot).count().collect())
-    limit = max(sum(sizes.values()) / tasks * HOT_SHARE_OF_TASK, min_hot_rows(rows))
-    hot = [number for number, size in sizes.items() if size > limit]
-    return slot.isin(hot) if hot else None
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fingerprint = F.xxhash64(*keys)
+    slot = F.pmod(fingerprint, tasks * SLOTS_PER_TASK)
+    slot_sizes = dict(rows.groupBy(slot).count().collect())
+    task_rows = sum(slot_sizes.values()) / tasks
+    limit = max(task_rows * HOT_SHARE_OF_TASK, min_hot_rows(rows))
+    crowded = [number for number, size in slot_sizes.items() if size > limit]
+    if not crowded:
+        return None
+
+    sizes = dict(rows.where(slot.isin(crowded)).groupBy(fingerprint).count().where(F.col("count") > limit).collect())
+    if not sizes:
+        return None
+    return HotKeys(fingerprint.isin(*sizes), _salt_counts(fingerprint, sizes, task_rows / SLOTS_PER_TASK))
 
 
 def min_hot_rows(rows: DataFrame) -> int:
@@ -37,20 +56,20 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    hot: Column | None,
+    hot: HotKeys | None,
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """Join on ``keys`` and ``condition``, spreading the rows of ``hot`` keys over all tasks.
+    """Join on ``keys`` and ``condition``, spreading the rows of ``hot`` keys over many tasks.
 
     ``lookup`` has few rows per key; those of hot keys are repeated once per salt. ``how`` is inner,
-    left, left_semi or left_anti. A row's salt is a hash of its content, so retried tasks agree on it.
+    left, left_semi or left_anti. A row's salt is a hash of its content, so that retried tasks agree on
+    it; copies of a row share their salt and should be removed first.
     """
     on = list(keys)
     if hot is not None:
-        salts = round(_shuffle_partitions(rows) / HOT_SHARE_OF_TASK)
-        rows = rows.withColumn("_salt", F.when(hot, F.pmod(F.xxhash64(*rows.columns), salts)).otherwise(0).cast("int"))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), hot.salts).cast("int"))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts - 1)))
         on.append("_salt")
     theirs = {name: f"_lookup_{name}" for name in on}
     matches = [F.col(name) == F.col(other) for name, other in theirs.items()]
@@ -61,15 +80,27 @@ def salted_join(
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join with a stored, usually small table: by broadcast if it measures small enough, else salted."""
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns))))).first()[0] or 0
-    if size <= _setting(rows, BROADCAST_BYTES_SETTING):
+    if fits_broadcast(lookup):
         return salted_join(rows, F.broadcast(lookup), keys, None, how)
     return salted_join(rows, lookup, keys, find_hot_keys(rows, keys), how)
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, written out as text, stay within the broadcast limit. Runs a job."""
+    widths = [F.sum(F.zeroifnull(F.octet_length(F.col(name).cast("string"))) + FIELD_BYTES) for name in rows.columns]
+    return sum(width or 0 for width in rows.agg(*widths).first()) <= _setting(rows, BROADCAST_BYTES_SETTING)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _salt_counts(fingerprint: Column, sizes: dict[int, int], rows_per_salt: float) -> Column:
+    """Salts in proportion to a key's rows. Powers of two keep the expression short."""
+    classes = defaultdict(list)
+    for value, size in sizes.items():
+        classes[2 ** math.ceil(math.log2(size / rows_per_salt))].append(value)
+    salts = F.lit(1)
+    for count, values in classes.items():
+        salts = F.when(fingerprint.isin(values), count).otherwise(salts)
+    return salts
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))

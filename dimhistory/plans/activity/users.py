@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.calendar import day_number, day_of
 from dimhistory.operators.cumulative_events import running_states
-from dimhistory.operators.periods import activity_flag, densify_periods, last_period, periods_since_active
+from dimhistory.operators.periods import (
+    activity_flag,
+    densify_periods,
+    each_period,
+    last_period,
+    periods_since_active,
+    timeline,
+)
 from dimhistory.sources.inputs import EVENTS
 from dimhistory.specs import EventSpec
 
@@ -37,6 +44,30 @@ def user_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_activity_windows(spark: SparkSession, data_dir: str, *, week: int = 7, month: int = 28) -> DataFrame:
+    """The exact numbers of daily, weekly and monthly active users on every day, and of all known so far.
+
+    A user counts on a day through their latest active day, so each is counted once with no distinct
+    count over a sliding window. Active days are grouped by how long they remain the latest before
+    they are spread over the calendar.
+    """
+    events = _daily_events(spark, data_dir)
+    through = F.coalesce(F.lead("day").over(timeline(["user_id"], "day")) - 1, last_period(events, "day"))
+    active_days = events.select("user_id", "day").distinct()
+    stretches = active_days.withColumn("through", through).groupBy("day", "through").count()
+
+    idle = F.col("today") - F.col("day")
+    windows = {"daily_users": 1, "weekly_users": week, "monthly_users": month}
+    return (
+        stretches.withColumn("today", each_period(F.col("day"), F.col("through")))
+        .groupBy(day_of(F.col("today")).alias("snapshot_day"))
+        .agg(
+            *(F.sum(F.when(idle < days, F.col("count")).otherwise(0)).alias(name) for name, days in windows.items()),
+            F.sum("count").alias("known_users"),
+        )
+    )
+
+
 def _daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
     events = EVENTS.read(spark, data_dir).where("user_id IS NOT NULL AND ts IS NOT NULL")
     return events.withColumn("day", day_number(F.col("ts")))

@@ -7,10 +7,11 @@ from dimhistory.plans.actors.careers import (
     actor_year_spine,
     history_growth_by_year,
 )
-from dimhistory.plans.actors.exports import actors_scd_sorted_export
+from dimhistory.plans.actors.exports import actor_class_dimension, actors_scd_sorted_export
 from dimhistory.plans.actors.loads import actors_cumulative_backfill, actors_next_year_load, film_history_cleanup
 from dimhistory.plans.actors.lookups import (
     class_population_by_year,
+    class_tenure_survival,
     distinct_snapshot_states,
     scd_expand_to_years,
     scd_state_as_of,
@@ -19,6 +20,7 @@ from dimhistory.plans.actors.versions import (
     actors_end_to_end,
     actors_scd_backfill,
     actors_scd_catch_up,
+    actors_scd_from_snapshot,
     actors_scd_restart_and_replay,
     actors_scd_restatement,
     actors_scd_upsert_year,
@@ -29,6 +31,7 @@ from dimhistory.plans.actors.versions import (
 )
 
 __all__ = [
+    "actor_class_dimension",
     "actor_cohort_retention",
     "actor_history_elements",
     "actor_idle_counters",
@@ -38,11 +41,13 @@ __all__ = [
     "actors_next_year_load",
     "actors_scd_backfill",
     "actors_scd_catch_up",
+    "actors_scd_from_snapshot",
     "actors_scd_restart_and_replay",
     "actors_scd_restatement",
     "actors_scd_sorted_export",
     "actors_scd_upsert_year",
     "class_population_by_year",
+    "class_tenure_survival",
     "distinct_snapshot_states",
     "film_history_cleanup",
     "history_growth_by_year",

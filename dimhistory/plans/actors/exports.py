@@ -1,8 +1,11 @@
-"""The actor history as a listing for people to read."""
+"""The actor history in the shapes that its readers want."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.models import ACTOR_HISTORY
+from dimhistory.operators.intervals import repair_intervals
+from dimhistory.operators.periods import last_period, timeline, whole_timeline
 from dimhistory.operators.sequences import number_all_rows
 from dimhistory.sources.folders import open_warehouse
 from dimhistory.sources.inputs import ACTOR_VERSIONS
@@ -22,3 +25,27 @@ def actors_scd_sorted_export(spark: SparkSession, data_dir: str, *, warehouse: s
     listing = Table(open_warehouse(spark, warehouse), LISTING)
     listing.replace(number_all_rows(ACTOR_VERSIONS.read(spark, data_dir), order, "row_no"))
     return listing.read().orderBy("row_no")
+
+
+def actor_class_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repaired history as a type-6 dimension, for reports by the class then, before or now.
+
+    ``version_key`` is a surrogate key that depends only on the actor and start year, so it stays the
+    same when the dimension is built again. ``is_current`` marks the versions that cover the last load.
+    """
+    stored = ACTOR_VERSIONS.read(spark, data_dir)
+    window = timeline(["actorid"], "start_year")
+    loaded = last_period(stored, "current_year")
+    return repair_intervals(stored, ACTOR_HISTORY).select(
+        F.md5(F.concat_ws(":", "start_year", "actorid")).alias("version_key"),
+        "actorid",
+        F.row_number().over(window).alias("version_no"),
+        "actor",
+        "quality_class",
+        "is_active",
+        "start_year",
+        "end_year",
+        F.lag("quality_class").over(window).alias("previous_class"),
+        F.last("quality_class").over(whole_timeline(["actorid"], "start_year")).alias("latest_class"),
+        loaded.between(F.col("start_year"), F.col("end_year")).eqNullSafe(True).alias("is_current"),
+    )

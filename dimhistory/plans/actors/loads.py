@@ -16,7 +16,7 @@ from dimhistory.operators.history import clean_history
 from dimhistory.operators.periods import period_bounds
 from dimhistory.plans.facts import read_for_load
 from dimhistory.sources.event_table import EventSnapshotTable
-from dimhistory.sources.folders import open_warehouse
+from dimhistory.sources.folders import materialize, open_warehouse
 from dimhistory.sources.inputs import ACTOR_FILMS, ACTOR_SNAPSHOTS
 from dimhistory.sources.table import Table
 
@@ -64,7 +64,7 @@ def actors_next_year_load(
     if year is None:
         year = period_bounds(current_facts(feed, CREDIT_FEED), "year")[0]
     if year is not None:
-        credits = facts_of_period(feed, CREDIT_FEED, year)
+        credits = materialize(facts_of_period(feed, CREDIT_FEED, year))
         actors.replace_period(cumulative_window_step(actors.read(year - 1), credits, ACTOR_MODEL, year), year)
     return _summary(actors.read(year)).drop("first_filmid")
 

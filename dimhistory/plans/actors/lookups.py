@@ -1,11 +1,12 @@
 """Reading past states from the stored actor tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimhistory.models import ACTOR_HISTORY, QUALITY_CLASSES
 from dimhistory.operators.intervals import expand_to_periods, resolve_overlaps, state_as_of
-from dimhistory.operators.periods import each_period
+from dimhistory.operators.periods import each_period, so_far, timeline
+from dimhistory.operators.runs import merge_runs
 from dimhistory.sources.inputs import ACTOR_SNAPSHOTS, ACTOR_VERSIONS
 
 
@@ -44,6 +45,28 @@ def class_population_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def class_tenure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long actors stay in each quality class: a Kaplan-Meier curve per class.
+
+    A spell is a run of years in one class. It has ``ended`` if another class follows at once, and is
+    ``censored`` if the history stops or has a gap there; counting those as ended would understate the
+    tenure. ``survival`` is the estimated share of spells that last longer than ``years``.
+    """
+    held = resolve_overlaps(ACTOR_VERSIONS.read(spark, data_dir).drop("actor", "current_year"), ACTOR_HISTORY)
+    spells = merge_runs(held, ["actorid"], ["quality_class"], "start_year", "end_year", bridge_gaps=False)
+    followed = F.lead("start_year").over(timeline(["actorid"], "start_year")).eqNullSafe(F.col("end_year") + 1)
+    lengths = (
+        spells.withColumn("followed", followed)
+        .where(F.col("quality_class").isin(*QUALITY_CLASSES.labels))
+        .groupBy("quality_class", (F.col("end_year") - F.col("start_year") + 1).alias("years"))
+        .agg(F.count_if("followed").alias("ended"), F.count_if(~F.col("followed")).alias("censored"))
+    )
+    as_long = timeline(["quality_class"], "years").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far(["quality_class"], "years"))
+    at_risk = F.sum(F.col("ended") + F.col("censored")).over(as_long)
+    return lengths.withColumn("at_risk", at_risk).withColumn("survival", survival)
+
+
 def distinct_snapshot_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the actor snapshots that are equal in everything but the year, film arrays included.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.models import (
@@ -19,7 +19,7 @@ from dimhistory.models import (
 from dimhistory.operators.cumulative_events import cumulative_window_backfill, running_states
 from dimhistory.operators.feeds import current_facts, recorded_before
 from dimhistory.operators.intervals import apply_version_changes, is_sound, repair_intervals, version_changes
-from dimhistory.operators.periods import period_bounds
+from dimhistory.operators.periods import last_period, latest_snapshot, period_bounds
 from dimhistory.operators.scd2 import scd2_backfill, scd2_classify_delta, scd2_from_states
 from dimhistory.operators.skew import lookup_join
 from dimhistory.plans.facts import read_for_load
@@ -44,7 +44,7 @@ REQUEST_REPORT = {
 }
 
 
-def versions_from_credits(credits: DataFrame, first_year: int, as_of: int) -> DataFrame:
+def versions_from_credits(credits: DataFrame, first_year: int, as_of: int | Column) -> DataFrame:
     """The actor history straight from the credits, with neither film arrays nor rows for idle years."""
     states = running_states(credits, ACTOR_MODEL, start=first_year)
     return scd2_from_states(states, ACTOR_HISTORY, "year", "is_active", start=first_year, as_of=as_of)
@@ -99,6 +99,18 @@ def scd_backfill_carried_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2_backfill(ACTOR_SNAPSHOTS.read(spark, data_dir), ACTOR_HISTORY)
 
 
+def actors_scd_from_snapshot(spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR) -> DataFrame:
+    """Rebuild the whole type-2 history from the film arrays of the newest actor snapshot alone.
+
+    This recovers a history whose feed and older snapshots are gone. A doubled element counts once, and
+    an actor begins with the first film in their array.
+    """
+    snapshots = ACTOR_SNAPSHOTS.read(spark, data_dir)
+    films = latest_snapshot(snapshots, "current_year").select("actor", "actorid", F.inline("films"))
+    credits = films.where("year IS NOT NULL").distinct()
+    return versions_from_credits(credits, first_year, last_period(snapshots, "current_year"))
+
+
 def scd_delta_classes(spark: SparkSession, data_dir: str, *, year: int = BACKFILL_YEAR + 1) -> DataFrame:
     """Preview the load of ``year``: which versions are historical, unchanged, changed, missing or new."""
     versions, snapshots = ACTOR_VERSIONS.read(spark, data_dir), ACTOR_SNAPSHOTS.read(spark, data_dir)

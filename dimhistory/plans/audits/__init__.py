@@ -2,6 +2,7 @@
 
 from dimhistory.plans.audits.identities import actor_identity_clusters, actor_identity_conflicts
 from dimhistory.plans.audits.tables import (
+    actor_snapshot_drift,
     class_label_violations,
     primary_key_violations,
     scd_interval_audit,
@@ -12,6 +13,7 @@ from dimhistory.plans.audits.tables import (
 __all__ = [
     "actor_identity_clusters",
     "actor_identity_conflicts",
+    "actor_snapshot_drift",
     "class_label_violations",
     "primary_key_violations",
     "scd_interval_audit",

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.functions.conditions import is_unknown_label
-from dimhistory.models import ACTOR_HISTORY, ACTORS, ACTORS_SCD, PLAYER_MODEL, PLAYERS, SEASON_FACTS
+from dimhistory.models import ACTOR_HISTORY, ACTOR_MODEL, ACTORS, ACTORS_SCD, PLAYER_MODEL, PLAYERS, SEASON_FACTS
 from dimhistory.operators.constraints import ConstraintViolation, primary_key_check
+from dimhistory.operators.cumulative_events import audit_derived
 from dimhistory.operators.history import audit_continuity
 from dimhistory.operators.intervals import audit_intervals
 from dimhistory.sources.folders import Folder, open_warehouse
@@ -83,6 +84,11 @@ def snapshot_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_continuity(PLAYER_SNAPSHOTS.read(spark, data_dir), PLAYER_MODEL)
 
 
+def actor_snapshot_drift(spark: SparkSession, data_dir: str, *, tolerance: float = 1e-4) -> DataFrame:
+    """Where the mean rating, class or activity in ``actor_snapshots`` contradicts the row's own films."""
+    return audit_derived(ACTOR_SNAPSHOTS.read(spark, data_dir), ACTOR_MODEL, tolerance)
+
+
 def _offer(home: Folder, data_dir: str, source: Input, table: TableSpec) -> None:
     """Copy an input to a table with constraints, or log why it was refused."""
     try:

@@ -19,9 +19,10 @@ from dimhistory.plans.players.snapshots import (
     players_history_unnest,
     players_latest_snapshot,
     players_top_improvers,
+    season_facts_from_snapshots,
     top_improvers_per_season,
 )
-from dimhistory.plans.players.upkeep import players_activity_repair, snapshot_add_column
+from dimhistory.plans.players.upkeep import players_activity_repair, players_snapshot_gap_fill, snapshot_add_column
 from dimhistory.plans.players.versions import (
     players_end_to_end,
     players_scd_backfill,
@@ -50,7 +51,9 @@ __all__ = [
     "players_scd_backfill",
     "players_scd_increment",
     "players_season_by_season_load",
+    "players_snapshot_gap_fill",
     "players_top_improvers",
+    "season_facts_from_snapshots",
     "snapshot_add_column",
     "snapshot_change_flags",
     "snapshot_streak_ids",

@@ -18,7 +18,8 @@ def player_season_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every return after idle seasons, with the time away and the points and class before and after."""
-    seasons = detect_changes(player_season_classes(spark, data_dir), ["player_name"], "season", ["pts", "scoring_class"])
+    classes = player_season_classes(spark, data_dir)
+    seasons = detect_changes(classes, ["player_name"], "season", ["pts", "scoring_class"])
     return seasons.select(
         "player_name",
         F.col("season").alias("return_season"),

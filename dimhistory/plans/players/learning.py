@@ -64,19 +64,21 @@ def player_points_forecast(
 ) -> DataFrame:
     """A player's points and scoring class next season, by ridge regression, beside what happened.
 
-    One row per fact with points from ``train_through`` through ``predict_through``. With nothing to
-    learn from, the forecast is this season's points.
+    One row per fact with points from ``train_through`` through ``predict_through``. A forecast stays
+    between 0 and the most points seen in training. With nothing to learn from, it is this season's points.
     """
     careers = _careers(spark, data_dir, predict_through, POINTS_FEATURES, ["pts", "next_pts"]).where("pts IS NOT NULL")
     labelled = careers.withColumn("label", finite(F.col("next_pts")))
     examples = labelled.where((F.col("season") < train_through) & F.col("label").isNotNull())
     scored = careers.where(F.col("season") >= train_through)
 
-    if examples.isEmpty():
-        scored = scored.withColumn("prediction", F.col("pts"))
+    most_points = examples.agg(F.max("label")).first()[0]
+    if most_points is None:
+        forecast = finite(F.col("pts"))
     else:
         scored = LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(examples).transform(scored)
-    predicted = F.greatest(finite(F.col("prediction")), F.lit(0.0))
+        forecast = F.least("prediction", F.lit(most_points))
+    predicted = F.greatest(forecast, F.lit(0.0))
     return scored.select(
         "player_name",
         "season",
@@ -93,9 +95,9 @@ def player_career_clusters(spark: SparkSession, data_dir: str, *, clusters: int
     Each mean is divided by its standard deviation first, so that points do not outweigh the others.
     Players who lack one of the three are left out.
     """
-    means = {f"mean_{name}": F.avg(finite(F.col(name))) for name in MEASURES}
-    careers = season_facts(spark, data_dir).groupBy("player_name").agg(*(mean.alias(name) for name, mean in means.items()))
-    players = materialize(careers.dropna())
+    means = [f"mean_{name}" for name in MEASURES]
+    averages = (F.avg(finite(F.col(name))).alias(mean) for name, mean in zip(MEASURES, means))
+    players = materialize(season_facts(spark, data_dir).groupBy("player_name").agg(*averages).dropna())
 
     spreads = players.agg(*(F.stddev_pop(name) for name in means)).first()
     scaled = [F.col(name) / spread for name, spread in zip(means, spreads) if spread]

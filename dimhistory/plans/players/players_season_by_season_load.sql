@@ -14,6 +14,7 @@ WITH facts AS (
     GROUP BY s.player_name, current_season
 )
 SELECT player_name, current_season, history_size,
-    CASE WHEN pts > 20 THEN 'star' WHEN pts > 15 THEN 'good' WHEN pts > 10 THEN 'average' ELSE 'bad' END AS scoring_class,
+    CASE WHEN pts > 20 THEN 'star' WHEN pts > 15 THEN 'good' WHEN pts > 10 THEN 'average' ELSE 'bad' END
+        AS scoring_class,
     years_since_last_season, is_active
 FROM snapshots

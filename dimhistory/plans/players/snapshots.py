@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimhistory.functions.arrays import array_sum, or_empty
-from dimhistory.models import PLAYERS, SCORING_CLASSES
-from dimhistory.operators.history import first_last_ratio, first_last_ratio_topk, unnest_history
+from dimhistory.models import PLAYER_MODEL, PLAYERS, SCORING_CLASSES
+from dimhistory.operators.history import first_last_ratio, first_last_ratio_topk, recover_facts, unnest_history
 from dimhistory.operators.periods import latest_snapshot
 from dimhistory.operators.runs import detect_changes
 from dimhistory.sources.inputs import PLAYER_SNAPSHOTS
@@ -24,6 +24,14 @@ def players_history_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     return unnest_history(PLAYER_SNAPSHOTS.read(spark, data_dir), PLAYERS.key, "season_stats")
 
 
+def season_facts_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover one fact per player and season from the stored arrays, for a table whose feed is gone.
+
+    All snapshots are read, so a season that the newest one has lost is still found.
+    """
+    return recover_facts(PLAYER_SNAPSHOTS.read(spark, data_dir), PLAYER_MODEL)
+
+
 def players_top_improvers(spark: SparkSession, data_dir: str, *, season: int = 2001, top: int = 5) -> DataFrame:
     """The players whose points grew most from their first season to their latest, as of ``season``.
 
@@ -41,9 +49,9 @@ def top_improvers_per_season(spark: SparkSession, data_dir: str, *, top: int = 5
     """
     played = PLAYER_SNAPSHOTS.read(spark, data_dir).where(F.col("years_since_last_season") == 0)
     ratios = first_last_ratio(played, "season_stats", "pts").dropna(subset=["first_value", "last_value"])
-    ranking = Window.partitionBy("current_season").orderBy(F.desc("ratio"), "player_name")
+    place = F.row_number().over(Window.partitionBy("current_season").orderBy(F.desc("ratio"), "player_name"))
     return (
-        ratios.select("current_season", F.row_number().over(ranking).alias("place"), "player_name", *IMPROVEMENT_COLUMNS)
+        ratios.select("current_season", place.alias("place"), "player_name", *IMPROVEMENT_COLUMNS)
         .where(F.col("place") <= top)
         .withColumnsRenamed(IMPROVEMENT_COLUMNS)
     )

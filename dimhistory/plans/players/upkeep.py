@@ -1,12 +1,13 @@
-"""Changes to the activity flag of a stored player table."""
+"""Repairs and schema changes of a stored player table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.models import PLAYERS
+from dimhistory.models import PLAYER_MODEL, PLAYERS
+from dimhistory.operators.cumulative import missing_snapshots
 from dimhistory.operators.mutations import update_where
 from dimhistory.operators.periods import period_bounds
-from dimhistory.sources.folders import open_warehouse
+from dimhistory.sources.folders import materialize, open_warehouse
 from dimhistory.sources.inputs import PLAYER_SNAPSHOTS
 from dimhistory.sources.table import Table
 
@@ -56,6 +57,26 @@ def snapshot_add_column(spark: SparkSession, data_dir: str, *, warehouse: str |
     return players.read().select(*PLAYERS.key, "scoring_class", "years_since_last_season", "is_active")
 
 
+def players_snapshot_gap_fill(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+    """Insert the snapshots that ``players`` lacks, rebuilt from each player's neighbouring rows.
+
+    A player who is missing from the last season would start a new, empty career at the next load, and
+    any other gap splits their type-2 history. A warehouse without the table starts from a copy of
+    ``player_snapshots``. Returns the inserted rows.
+    """
+    players = Table(open_warehouse(spark, warehouse), PLAYERS.with_any_labels())
+    players.import_once(PLAYER_SNAPSHOTS.read(spark, data_dir))
+    missing = materialize(missing_snapshots(players.read(), PLAYER_MODEL))
+    players.append(missing)
+    return missing.select(
+        *PLAYERS.key,
+        F.array_size("season_stats").alias("history_size"),
+        "scoring_class",
+        "years_since_last_season",
+        "is_active",
+    )
+
+
 def _follow_counter(snapshots: DataFrame) -> DataFrame:
     counter = F.col("years_since_last_season")
     return update_where(snapshots, counter.isNotNull(), {"is_active": counter == 0})

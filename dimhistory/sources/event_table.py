@@ -1,45 +1,50 @@
 """A stored cumulative table of event histories, together with its overflow rows."""
 
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from dimhistory.operators.cumulative_events import Snapshots
 from dimhistory.sources.folders import Folder
-from dimhistory.sources.frames import schema_text
-from dimhistory.sources.table import Table
+from dimhistory.sources.table import Table, Version
 from dimhistory.specs import EventSpec, TableSpec
 
 
 class EventSnapshotTable:
     """Snapshots in ``<name>``, and the tails of very long histories in ``<name>_overflow``.
 
-    Both are partitioned by period. The overflow is written first and read only up to the last
-    stored snapshot, so a load that stops between the two writes is invisible.
+    Both are partitioned by period. The overflow is written first, and the snapshots name the version
+    of it that belongs to them, so the two always change as one.
     """
 
     def __init__(self, warehouse: Folder, table: TableSpec, spec: EventSpec):
+        self.spec = spec
         self.table = Table(warehouse, table)
-        element = StructType.fromDDL(schema_text(table.columns))[spec.history].dataType.elementType
+        element = DataType.fromDDL(table.columns[spec.history]).elementType
         columns = {key: table.columns[key] for key in spec.keys}
         columns |= {part.name: part.dataType.simpleString() for part in element}
-        self.overflow = Table(warehouse, TableSpec(f"{table.name}_overflow", columns, partition_by=spec.period))
+        self._overflow = Table(warehouse, TableSpec(f"{table.name}_overflow", columns, partition_by=spec.period))
 
     def read(self, period: int | None = None) -> Snapshots:
         """All snapshots, or those of one period."""
-        periods = self.table.partitions() if period is None else [period]
-        tails = [tail for tail in self.overflow.partitions() if periods and tail <= periods[-1]]
-        return Snapshots(self.table.read(periods), self.overflow.read(tails) if tails else None)
+        version = self._overflow_version()
+        tails = [tail for tail in version.partitions if period is None or tail <= period]
+        rows = self.table.read(None if period is None else [period])
+        return Snapshots(rows, self._overflow.read(tails, version) if tails else None)
 
     def replace(self, snapshots: Snapshots) -> None:
-        if snapshots.overflow is not None:
-            self.overflow.replace(snapshots.overflow)
-        self.table.replace(snapshots.rows)
-        if snapshots.overflow is None and self.overflow.partitions():
-            self.overflow.recreate()
+        if snapshots.overflow is None:
+            self.table.replace(snapshots.rows, overflow_version=0)
+        else:
+            self._overflow.replace(snapshots.overflow)
+            self.table.replace(snapshots.rows, overflow_version=self._overflow.version().number)
 
     def replace_period(self, snapshots: Snapshots, period: int) -> None:
+        self._overflow.restore(self._overflow_version())
         if snapshots.overflow is not None:
-            arrived = snapshots.overflow.where(snapshots.overflow[self.overflow.spec.partition_by] == period)
-            self.overflow.replace_partitions(arrived, [period])
-        elif period in self.overflow.partitions():
-            self.overflow.replace_partitions(self.overflow.read([]), [period])
-        self.table.replace_partitions(snapshots.rows, [period])
+            self._overflow.replace_partitions(snapshots.overflow.where(F.col(self.spec.period) == period), [period])
+        elif period in self._overflow.partitions():
+            self._overflow.replace_partitions(self._overflow.read([]), [period])
+        self.table.replace_partitions(snapshots.rows, [period], overflow_version=self._overflow.version().number)
+
+    def _overflow_version(self) -> Version:
+        return self._overflow.past_version(self.table.version().properties.get("overflow_version", 0))

@@ -3,6 +3,7 @@
 Nothing here deletes or overwrites a file.
 """
 
+import copy
 import tempfile
 import uuid
 from typing import Self
@@ -22,7 +23,9 @@ class Folder:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Self:
-        return type(self)(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

@@ -36,6 +36,10 @@ class Version:
     parts: Parts = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
 
+    @property
+    def partitions(self) -> list[int]:
+        return sorted(set(self.parts.values()) - {None})
+
 
 class Table:
     """A stored table in a warehouse folder.
@@ -49,20 +53,27 @@ class Table:
         self._spark = warehouse.spark
         self._data = warehouse / f"{spec.name}/data"
         self._versions = warehouse / f"{spec.name}/versions"
+        self._current = self.past_version(0)
 
     def version(self) -> Version:
         """The current version; number 0, without rows, if the table was never written."""
-        newest = max((name for name in self._versions.names() if name.endswith(".json")), default=None)
-        if newest is None:
+        known = self._current.number
+        if known == 0 or (self._versions / _file_name(known + 1)).exists():
+            numbers = [int(name.removesuffix(".json")) for name in self._versions.names() if name.endswith(".json")]
+            self._current = self.past_version(max(numbers, default=0))
+        return self._current
+
+    def past_version(self, number: int) -> Version:
+        if number == 0:
             return Version(0, dict(self.spec.columns))
-        return Version(**json.loads(self._versions.read_text(newest)))
+        return Version(**json.loads(self._versions.read_text(_file_name(number))))
 
     def exists(self) -> bool:
         return self.version().number > 0
 
     def partitions(self) -> list[int]:
         """The partition values that have rows, ascending. No data is read."""
-        return sorted(set(self.version().parts.values()) - {None})
+        return self.version().partitions
 
     def next_partition(self, default: int | None = None) -> int | None:
         """The value after the last partition, which is the next period to load; ``default`` if empty."""
@@ -72,9 +83,9 @@ class Table:
         """The bytes stored for one partition."""
         return sum((self._data / part).size() for part in _within(self.version().parts, [partition]))
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, of all or some partitions. Later writes do not change the result."""
-        version = self.version()
+    def read(self, partitions: Iterable[int] | None = None, version: Version | None = None) -> DataFrame:
+        """The rows of all or some partitions, by default the current ones. Later writes do not change the result."""
+        version = version or self.version()
         return self._scan(version.parts if partitions is None else _within(version.parts, partitions), version.columns)
 
     def create(self) -> None:
@@ -129,6 +140,11 @@ class Table:
         elif base.columns[name] != dtype:
             raise ValueError(f"{self.spec.name}.{name} already exists as {base.columns[name]}")
 
+    def restore(self, version: Version) -> None:
+        """Make a past version the current one again. No data is rewritten."""
+        if version != self.version():
+            self._publish(replace(version, number=self.version().number), version.parts, {})
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced, refused or unfinished writes, for a retention job to remove."""
         used = {part.split("/")[0] for part in self.version().parts}
@@ -151,7 +167,8 @@ class Table:
 
     def _publish(self, base: Version, parts: Parts, properties: dict) -> None:
         version = Version(base.number + 1, base.columns, parts, base.properties | properties)
-        self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version), indent=1))
+        self._versions.publish_text(_file_name(version.number), json.dumps(asdict(version), indent=1))
+        self._current = version
 
     def _scan(self, parts: Parts, columns: dict[str, str]) -> DataFrame:
         if not parts:
@@ -161,6 +178,10 @@ class Table:
         return conform(rows, columns)
 
 
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _within(parts: Parts, partitions: Iterable[int | None]) -> Parts:
     wanted = set(partitions)
     return {part: value for part, value in parts.items() if value in wanted}

@@ -58,18 +58,15 @@ class ActorQualitySink:
         self.credits = MergedTable(folder, COUNTED_CREDITS, order=CREDIT_FEED.record_id)
 
     def apply(self, batch: DataFrame, token: str) -> None:
-        arrived = current_facts(batch, CREDIT_FEED).select(*COUNTED_CREDITS.columns)
-        stored = self.actors.lookup(arrived).select("actorid", F.inline("years"))
-        # Actors go first: a retry of this batch must still find the credits as they were before it.
-        self.actors.merge(_actor_rows(stored.unionByName(self._shares(arrived))), token)
-        self.credits.merge(arrived, token)
-
-    def _shares(self, arrived: DataFrame) -> DataFrame:
-        """What the batch adds to and takes from each actor's yearly totals."""
-        paired = arrived.alias("new").join(self.credits.lookup(arrived).alias("old"), list(CREDIT_FEED.keys), "left")
+        layer = self.credits.merge(current_facts(batch, CREDIT_FEED), token)
+        new = self.credits.table.read([layer])
+        old = self.credits.lookup(new, before_layer=layer)
+
+        paired = new.alias("new").join(old.alias("old"), list(CREDIT_FEED.keys), "left")
         winners = paired.where(F.col("old.record_id").isNull() | (F.col("old.record_id") < F.col("new.record_id")))
         shares = winners.select("actorid", F.inline(F.array(_share("new", 1), _share("old", -1))))
-        return shares.where(F.col("year").isNotNull())
+        totals = self.actors.lookup(new).select("actorid", F.inline("years"))
+        self.actors.merge(_actor_rows(totals.unionByName(shares.where("year IS NOT NULL"))), token)
 
 
 def stream_credits_upsert(

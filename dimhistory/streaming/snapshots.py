@@ -1,6 +1,6 @@
 """Streams of snapshots that come as whole periods in ascending order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimhistory.models import ACTOR_HISTORY, ACTORS_SCD, PLAYER_HISTORY, PLAYERS
@@ -41,7 +41,10 @@ class ActorHistorySink:
 
 
 class ClassChangeSink:
-    """Appends an event for each snapshot whose class or activity differs from the player's previous one."""
+    """Appends an event for each snapshot whose class or activity differs from the player's previous one.
+
+    Each player's last snapshot is kept to compare with, and to pass over seasons that come again.
+    """
 
     def __init__(self, folder: Folder):
         self.events = Table(folder, CLASS_CHANGES)
@@ -49,11 +52,12 @@ class ClassChangeSink:
 
     def apply(self, batch: DataFrame, token: str) -> None:
         arrived = batch.select(*LAST_SEEN.columns)
-        seen_through = period_bounds(self.last_seen.table.read(), "current_season")[1]
-        if seen_through is not None:
-            arrived = arrived.where(F.col("current_season") > seen_through)
-
-        tracks = self.last_seen.lookup(arrived).unionByName(arrived)
+        seen = self.last_seen.lookup(arrived).withColumn("seen_in", F.col("current_season"))
+        tracks = (
+            seen.unionByName(arrived, allowMissingColumns=True)
+            .withColumn("seen_through", F.max("seen_in").over(Window.partitionBy("player_name")))
+            .where("seen_in <=> seen_through OR current_season > seen_through")
+        )
         changes = detect_changes(tracks, ["player_name"], "current_season", PLAYER_HISTORY.tracked)
         events = changes.where(F.col("change_indicator") == 1).withColumnRenamed("previous_period", "previous_season")
         # Events go first: a retry of this batch must still find the players as they were before it.

@@ -1,12 +1,10 @@
 """Tables that a stream writes batch by batch, each batch exactly once."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.operators.feeds import latest_per_key
-from dimhistory.operators.skew import lookup_join
+from dimhistory.operators.skew import fits_broadcast
 from dimhistory.sources.folders import Folder
 from dimhistory.sources.table import Table
 from dimhistory.specs import TableSpec
@@ -29,47 +27,49 @@ def append_once(table: Table, rows: DataFrame, token: str) -> None:
 class MergedTable:
     """A table with one row per key, whose merges cost what a batch weighs rather than what the table does.
 
-    Rewriting the table for every micro-batch would not scale. Each batch is stored as a *layer*
-    instead, reading picks each key's newest row, and layers are folded together once there are many.
-    Newest means the greatest ``order`` value, or by default the latest batch.
+    Rewriting the table for every micro-batch would not scale. Each batch is stored as a numbered
+    *layer* instead, reading picks each key's newest row, and layers are folded together once there are
+    many. Newest means the greatest ``order`` value, or by default the latest batch.
     """
 
     def __init__(self, warehouse: Folder, spec: TableSpec, order: str = LAYER):
-        self.key = spec.key
+        self.key = list(spec.key)
         self.order = order
-        layered = replace(spec.with_columns(**{LAYER: "int"}), key=(*spec.key, LAYER), partition_by=LAYER)
-        self.table = Table(warehouse, layered)
+        self.table = Table(warehouse, TableSpec(spec.name, {**spec.columns, LAYER: "int"}, partition_by=LAYER))
 
     def read(self) -> DataFrame:
-        rows = self.table.read()
-        return self._newest(rows) if len(self.table.partitions()) > 1 else rows.drop(LAYER)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``wanted``. A small batch shuffles no other row."""
-        rows = self.table.read()
-        if not self.table.partitions():
-            return rows.drop(LAYER)
-        return self._newest(lookup_join(rows, wanted.select(*self.key).distinct(), self.key, "left_semi"))
-
-    def merge(self, changes: DataFrame, token: str) -> None:
-        """Upsert one row per key, unless an earlier attempt at this batch did."""
-        append_once(self.table, changes.withColumn(LAYER, F.lit(self.table.next_partition(default=0))), token)
-        if len(self.table.partitions()) > MAX_LAYERS:
-            self.compact()
+        return self._newest(self.table.read(), self.table.partitions())
+
+    def lookup(self, wanted: DataFrame, *, before_layer: int | None = None) -> DataFrame:
+        """The stored rows whose key occurs in ``wanted``. If that is small, no other row is shuffled."""
+        layers = [layer for layer in self.table.partitions() if before_layer is None or layer < before_layer]
+        rows, keys = self.table.read(layers), wanted.select(*self.key)
+        if layers:
+            rows = rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys.distinct(), self.key, "left_semi")
+        return self._newest(rows, layers)
+
+    def merge(self, changes: DataFrame, token: str) -> int:
+        """Upsert one row per key, unless an earlier attempt at this batch did. Returns the batch's layer."""
+        if not has_batch(self.table, token):
+            if len(self.table.partitions()) >= MAX_LAYERS:
+                self.compact()
+            layer = self.table.version().number + 1
+            self.table.append(changes.withColumn(LAYER, F.lit(layer)), batch=token, layer=layer)
+        return self.table.version().properties["layer"]
 
     def compact(self) -> None:
         """Fold the recent layers into one.
 
-        An old layer is left alone while it outweighs all newer ones together, so a row is rewritten
-        only about once each time the table doubles.
+        An old layer is left alone while it outweighs all newer ones together, so the bulk of the table
+        is rewritten only when it has doubled.
         """
         layers = self.table.partitions()
         sizes = [self.table.size(layer) for layer in layers]
         while len(layers) > 2 and sizes[0] > sum(sizes[1:]):
             layers, sizes = layers[1:], sizes[1:]
         if len(layers) > 1:
-            folded = self._newest(self.table.read(layers)).withColumn(LAYER, F.lit(layers[-1]))
-            self.table.replace_partitions(folded, layers)
+            folded = self._newest(self.table.read(layers), layers)
+            self.table.replace_partitions(folded.withColumn(LAYER, F.lit(layers[-1])), layers)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, self.order).drop(LAYER)
+    def _newest(self, rows: DataFrame, layers: list[int]) -> DataFrame:
+        return (latest_per_key(rows, self.key, self.order) if len(layers) > 1 else rows).drop(LAYER)

@@ -76,7 +76,8 @@ class _Maker(random.Random):
 
     def player_seasons(self) -> list[dict]:
         names = self.people("p", 50) + ["p0"] * 25
-        return self.feed([{"player_name": self.maybe(*names), **self.attributes(), **self.season()} for _ in range(400)])
+        records = [{"player_name": self.maybe(*names), **self.attributes(), **self.season()} for _ in range(400)]
+        return self.feed(records)
 
     def actor_films(self) -> list[dict]:
         ids = self.people("a", 110) + ["a0"] * 60

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dimhistory.catalog import Job, plain_sql
 from dimhistory.sources.folders import Folder
 from dimhistory.sources.inputs import ALL_INPUTS
 
@@ -53,6 +54,13 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(left) == len(right)
 
 
+def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> None:
+    """The result has the columns and rows that DuckDB computes from the job's plain SQL."""
+    columns, expected = run_sql(plain_sql(job), data_dir)
+    assert result.columns == columns
+    assert_same_rows(result, expected)
+
+
 def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

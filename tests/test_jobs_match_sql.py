@@ -3,7 +3,7 @@
 import pytest
 
 from dimhistory.catalog import jobs, plain_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_matches_sql
 
 JOBS = jobs()
 EXACT_JOBS = sorted(name for name, job in JOBS.items() if plain_sql(job))
@@ -25,10 +25,7 @@ SIZE_AWARE_JOBS = [
 
 
 def check(spark, name: str, data_dir: str) -> None:
-    columns, expected = run_sql(plain_sql(JOBS[name]), data_dir)
-    result = JOBS[name](spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result, expected)
+    assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
