@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from dimhistory.functions.conditions import any_null
 from dimhistory.specs import FeedSpec
@@ -22,32 +23,41 @@ def recorded_before(spec: FeedSpec, moment: str) -> Column:
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row with the greatest ``order`` for each key. Rows that tie must be copies.
 
-    As an aggregate, this shrinks a hot key to one row per task before the shuffle, and columns
-    that the caller never uses are pruned from the scan.
+    As an aggregate, this shrinks a hot key to one row per task before the shuffle. Numbers are picked
+    one by one, which Spark can do in a hash table. Text and arrays need a sort, and go faster as one struct.
     """
-    others = [name for name in rows.columns if name not in (*keys, order)]
-    latest = rows.groupBy(*keys).agg(F.max(order).alias(order), *(F.max_by(name, order).alias(name) for name in others))
+    values = [field for field in rows.schema if field.name not in keys]
+    names = [field.name for field in values]
+    if all(isinstance(field.dataType, NumericType) for field in values):
+        latest = rows.groupBy(*keys).agg(*(F.max_by(name, order).alias(name) for name in names))
+    else:
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*names), order).alias("_row")).select(*keys, "_row.*")
     return latest.select(*rows.columns)
 
 
-def current_facts(feed: DataFrame, spec: FeedSpec) -> DataFrame:
-    """One row per fact: its complete record with the greatest record id."""
+def current_facts(feed: DataFrame, spec: FeedSpec, payload: Sequence[str] | None = None) -> DataFrame:
+    """One row per fact: its complete record with the greatest record id.
+
+    Naming the ``payload`` that is needed besides key, period and record id spares the shuffle the rest.
+    """
+    if payload is not None:
+        feed = feed.select(*dict.fromkeys((*spec.keys, spec.period, spec.record_id, *payload)))
     return latest_per_key(feed.where(is_complete(spec)), spec.keys, spec.record_id)
 
 
-def facts_of_period(feed: DataFrame, spec: FeedSpec, period: int) -> DataFrame:
+def facts_of_period(feed: DataFrame, spec: FeedSpec, period: int, payload: Sequence[str] | None = None) -> DataFrame:
     """The current facts of one period, without shuffling the payload of any other.
 
     Where the period is no part of the key, a correction can move a fact out of it, so the record
     ids of the other periods have to be looked at.
     """
-    facts = current_facts(feed.where(F.col(spec.period) == period), spec)
+    facts = current_facts(feed.where(F.col(spec.period) == period), spec, payload)
     if spec.period in spec.keys:
         return facts
     others = feed.where(is_complete(spec) & (F.col(spec.period) != period))
     rivals = others.groupBy(*spec.keys).agg(F.max(spec.record_id).alias("_rival"))
     stays = F.col("_rival").isNull() | (F.col("_rival") < F.col(spec.record_id))
-    return facts.join(rivals, list(spec.keys), "left").where(stays).select(*feed.columns)
+    return facts.join(rivals, list(spec.keys), "left").where(stays).select(*facts.columns)
 
 
 def distinct_records(feed: DataFrame, spec: FeedSpec, *columns: str) -> DataFrame:

@@ -29,6 +29,11 @@ def whole_timeline(keys: Sequence[str], order: str) -> WindowSpec:
     return timeline(keys, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def calendar(period: str) -> WindowSpec:
+    """The periods up to the current one. This runs in one task, so it is only for one row per period."""
+    return Window.orderBy(period)
+
+
 def period_series(spark: SparkSession, name: str, first: int, last: int) -> DataFrame:
     """Every period from ``first`` through ``last``; none if ``first`` is later."""
     return spark.range(first, last + 1, numPartitions=1).select(F.col("id").cast("int").alias(name))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.models import CREDIT_FEED, FIRST_YEAR, LAST_YEAR
+from dimhistory.models import ACTOR_MODEL, CREDIT_FEED, FIRST_YEAR, LAST_YEAR
 from dimhistory.operators.feeds import current_facts
 from dimhistory.operators.periods import (
     activity_flag,
+    calendar,
     densify_periods,
     last_period,
     period_series,
@@ -48,12 +49,9 @@ def actor_history_elements(
 ) -> DataFrame:
     """Each actor's film history as of ``year``, as one numbered row per film, by year and film id."""
     feed = ACTOR_FILMS.read(spark, data_dir)
-    credits = current_facts(feed, CREDIT_FEED).where(F.col("year").between(first_year, year))
-    fields = ["year", "film", "filmid", "votes", "rating"]
-    numbered = number_rows(
-        credits.select("actorid", *fields), ["actorid"], ["year", "filmid"], "ordinal", find_hot_keys(feed, ["actorid"])
-    )
-    return numbered.select("actorid", F.col("ordinal").cast("int"), *fields)
+    credits = current_facts(feed, CREDIT_FEED, ACTOR_MODEL.payload).where(F.col("year").between(first_year, year))
+    numbered = number_rows(credits, ["actorid"], ["year", "filmid"], "ordinal", find_hot_keys(feed, ["actorid"]))
+    return numbered.select("actorid", F.col("ordinal").cast("int"), *ACTOR_MODEL.payload)
 
 
 def actor_cohort_retention(
@@ -95,13 +93,13 @@ def history_growth_by_year(
         .agg(F.count_if("debut").alias("debuts"), F.sum("films").alias("films"), F.max("length").alias("length"))
         .fillna(0)
     )
-    calendar = so_far([], "year")
+    running = calendar("year")
     return years.select(
         "year",
-        F.sum("debuts").over(calendar).alias("snapshot_rows"),
-        F.sum("films").over(calendar).alias("history_elements"),
-        F.max("length").over(calendar).alias("longest_history"),
-    ).withColumn("stored_elements", F.sum("history_elements").over(calendar))
+        F.sum("debuts").over(running).alias("snapshot_rows"),
+        F.sum("films").over(running).alias("history_elements"),
+        F.max("length").over(running).alias("longest_history"),
+    ).withColumn("stored_elements", F.sum("history_elements").over(running))
 
 
 def _active_years(spark: SparkSession, data_dir: str) -> DataFrame:

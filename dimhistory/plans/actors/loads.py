@@ -39,7 +39,8 @@ def actors_cumulative_backfill(
     stored snapshot, with its history summed up as its length and its first and last film.
     """
     home = open_warehouse(spark, warehouse)
-    credits = current_facts(read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED), CREDIT_FEED)
+    feed = read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED)
+    credits = current_facts(feed, CREDIT_FEED, ACTOR_MODEL.fact_columns)
     actors = EventSnapshotTable(home, ACTORS, ACTOR_MODEL)
     actors.replace(cumulative_window_backfill(credits, ACTOR_MODEL, start=first_year, end=last_year))
     return _summary(actors.read())
@@ -64,7 +65,7 @@ def actors_next_year_load(
     if year is None:
         year = period_bounds(current_facts(feed, CREDIT_FEED), "year")[0]
     if year is not None:
-        credits = materialize(facts_of_period(feed, CREDIT_FEED, year))
+        credits = materialize(facts_of_period(feed, CREDIT_FEED, year, ACTOR_MODEL.fact_columns))
         actors.replace_period(cumulative_window_step(actors.read(year - 1), credits, ACTOR_MODEL, year), year)
     return _summary(actors.read(year)).drop("first_filmid")
 

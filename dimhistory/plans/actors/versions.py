@@ -1,6 +1,7 @@
 """Building and maintaining ``actors_scd``, the type-2 history of quality class and activity."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +46,14 @@ REQUEST_REPORT = {
 
 
 def versions_from_credits(credits: DataFrame, first_year: int, as_of: int | Column) -> DataFrame:
-    """The actor history straight from the credits, with neither film arrays nor rows for idle years."""
-    states = running_states(credits, ACTOR_MODEL, start=first_year)
-    return scd2_from_states(states, ACTOR_HISTORY, "year", "is_active", start=first_year, as_of=as_of)
+    """The actor history straight from the credits, with neither film arrays nor rows for idle years.
+
+    It carries the actor's name only if the credits do.
+    """
+    names = tuple(name for name in ACTOR_HISTORY.carried if name in credits.columns)
+    states = running_states(credits, replace(ACTOR_MODEL, attributes=names), start=first_year)
+    spec = replace(ACTOR_HISTORY, carried=names)
+    return scd2_from_states(states, spec, "year", "is_active", start=first_year, as_of=as_of)
 
 
 def actors_end_to_end(
@@ -70,7 +76,8 @@ def actors_end_to_end(
     actors.table.create()
     history.table.create()
 
-    credits = current_facts(read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED), CREDIT_FEED)
+    feed = read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED)
+    credits = current_facts(feed, CREDIT_FEED, ACTOR_MODEL.fact_columns)
     actors.replace(cumulative_window_backfill(credits, ACTOR_MODEL, start=first_year, end=last_year))
     snapshots = actors.table.read()
     history.replace(scd2_backfill(snapshots, ACTOR_HISTORY, backfill_year), backfill_year)
@@ -88,7 +95,8 @@ def actors_scd_backfill(
 ) -> DataFrame:
     """Replace ``actors_scd`` by the history of the credit feed through ``as_of``, and return it."""
     home = open_warehouse(spark, warehouse)
-    credits = current_facts(read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED), CREDIT_FEED)
+    feed = read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED)
+    credits = current_facts(feed, CREDIT_FEED, ["actor", "rating"])
     history = HistoryTable(home, ACTORS_SCD, ACTOR_HISTORY)
     history.replace(versions_from_credits(credits, first_year, as_of), as_of)
     return history.read()
@@ -170,7 +178,17 @@ def actors_scd_restart_and_replay(
     home = open_warehouse(spark, warehouse)
     versions, snapshots = ACTOR_VERSIONS.read(spark, data_dir), ACTOR_SNAPSHOTS.read(spark, data_dir)
     _imported_history(home).import_once(versions, _last_load(versions))
-    lines = [(number, year, *_serve_request(home, snapshots, year)) for number, year in enumerate(requests, start=1)]
+
+    arrivals = dict(snapshots.where(F.col("current_year").isin(*requests)).groupBy("current_year").count().collect())
+    lines, size = [], _imported_history(home).read().count()
+    for number, year in enumerate(requests, start=1):
+        history = _imported_history(home)
+        outcome, extended, inserted = _request_load(history, snapshots, year), 0, 0
+        if outcome == "applied":
+            inserted = history.read().count() - size
+            extended = arrivals.get(year, 0) - inserted
+            size += inserted
+        lines.append((number, year, outcome, extended, inserted, size))
     return report_frame(spark, lines, REQUEST_REPORT)
 
 
@@ -215,11 +233,12 @@ def actors_scd_restatement(
     feed, early = ACTOR_FILMS.read(spark, data_dir), recorded_before(CREDIT_FEED, first_load_at)
     history = Table(open_warehouse(spark, warehouse), CLASS_HISTORY)
     if not history.exists():
-        history.replace(versions_from_credits(current_facts(feed.where(early), CREDIT_FEED), first_year, as_of))
+        first_credits = current_facts(feed.where(early), CREDIT_FEED, ["rating"])
+        history.replace(versions_from_credits(first_credits, first_year, as_of))
 
     affected = materialize(feed.where(~early).select("actorid").distinct())
-    credits = lookup_join(current_facts(feed, CREDIT_FEED), affected, ["actorid"], "left_semi")
-    rebuilt = versions_from_credits(credits, first_year, as_of).drop("actor")
+    credits = lookup_join(current_facts(feed, CREDIT_FEED, ["rating"]), affected, ["actorid"], "left_semi")
+    rebuilt = versions_from_credits(credits, first_year, as_of)
     changes = materialize(version_changes(lookup_join(history.read(), affected, ["actorid"], "left_semi"), rebuilt))
     history.replace(apply_version_changes(history.read(), changes, ACTOR_HISTORY))
     return changes.select("actorid", "start_year", "outcome", "end_year", "quality_class", "is_active")
@@ -235,15 +254,8 @@ def _last_load(versions: DataFrame) -> int:
     return BACKFILL_YEAR if stamp is None else stamp
 
 
-def _serve_request(home: Folder, snapshots: DataFrame, year: int) -> tuple[str, int, int, int]:
-    """The outcome, the numbers of versions extended and inserted, and the table's size afterwards."""
-    history = _imported_history(home)
-    before = history.read().count()
+def _request_load(history: HistoryTable, snapshots: DataFrame, year: int) -> str:
     try:
-        if not history.load(snapshots, year, year):
-            return "skipped", 0, 0, before
+        return "applied" if history.load(snapshots, year, year) else "skipped"
     except PeriodGap:
-        return "rejected", 0, 0, before
-    after = history.read().count()
-    arrived = snapshots.where(F.col("current_year") == year).count()
-    return "applied", arrived - (after - before), after - before, after
+        return "rejected"

@@ -10,14 +10,14 @@ from dimhistory.sources.table import Table
 from dimhistory.specs import FeedSpec, TableSpec
 
 
-def season_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per player and season played."""
-    return current_facts(PLAYER_SEASONS.read(spark, data_dir), SEASON_FEED)
+def season_facts(spark: SparkSession, data_dir: str, *payload: str) -> DataFrame:
+    """One row per player and season played, with the named columns."""
+    return current_facts(PLAYER_SEASONS.read(spark, data_dir), SEASON_FEED, payload)
 
 
-def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per actor and film."""
-    return current_facts(ACTOR_FILMS.read(spark, data_dir), CREDIT_FEED)
+def film_credits(spark: SparkSession, data_dir: str, *payload: str) -> DataFrame:
+    """One row per actor and film, with its year and the named columns."""
+    return current_facts(ACTOR_FILMS.read(spark, data_dir), CREDIT_FEED, payload)
 
 
 def incomplete_rows_table(warehouse: Folder, source: Input) -> Table:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.models import CREDIT_FEED
 from dimhistory.operators.feeds import is_complete
-from dimhistory.operators.periods import so_far
+from dimhistory.operators.periods import calendar
 from dimhistory.plans.facts import season_facts
 from dimhistory.sources.inputs import ACTOR_FILMS
 
@@ -24,7 +24,7 @@ def approx_actors_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed = ACTOR_FILMS.read(spark, data_dir).where("actorid IS NOT NULL AND year IS NOT NULL")
     years = feed.groupBy("year").agg(F.count("*").alias("row_count"), _sketch("actorid").alias("active"))
-    return years.withColumn("known", F.hll_union_agg("active").over(so_far([], "year"))).select(
+    return years.withColumn("known", F.hll_union_agg("active").over(calendar("year"))).select(
         "year", "row_count", _estimate("active").alias("active_actors"), _estimate("known").alias("known_actors")
     )
 
@@ -42,7 +42,7 @@ def approx_long_histories(spark: SparkSession, data_dir: str, *, min_films: int
 
 def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each season's quantiles of points per game, to see where the fixed class bounds fall."""
-    facts = season_facts(spark, data_dir).where("pts IS NOT NULL")
+    facts = season_facts(spark, data_dir, "pts").where("pts IS NOT NULL")
     seasons = facts.groupBy("season").agg(
         F.count("*").alias("players"),
         F.percentile_approx("pts", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),

@@ -46,10 +46,11 @@ def credits_upsert(
     home = open_warehouse(spark, warehouse)
     feed, early = ACTOR_FILMS.read(spark, data_dir), recorded_before(CREDIT_FEED, first_load_at)
     table = Table(home, MERGED_CREDITS.with_columns(outcome="string"))
+    payload = list(MERGED_CREDITS.columns)
     if not table.exists():
-        table.replace(current_facts(feed.where(early), CREDIT_FEED).withColumn("outcome", F.lit("inserted")))
+        table.replace(current_facts(feed.where(early), CREDIT_FEED, payload).withColumn("outcome", F.lit("inserted")))
 
-    delta = current_facts(feed.where(~early), CREDIT_FEED)
+    delta = current_facts(feed.where(~early), CREDIT_FEED, payload)
     table.replace(upsert(table.read().drop("outcome"), delta, CREDIT_FEED.keys, ["votes", "rating"], outcome="outcome"))
     return table.read()
 
@@ -70,7 +71,8 @@ def season_partition_reload(
     feed = PLAYER_SEASONS.read(spark, data_dir)
     table = Table(open_warehouse(spark, warehouse), SEASON_FACTS)
     if not table.exists():
-        table.replace(current_facts(feed.where(recorded_before(SEASON_FEED, first_load_at)), SEASON_FEED))
+        first_facts = current_facts(feed.where(recorded_before(SEASON_FEED, first_load_at)), SEASON_FEED)
+        table.replace(table.clustered(first_facts))
 
     table.replace_partitions(facts_of_period(feed, SEASON_FEED, season), [season])
     return table.read().select("player_name", "season", "record_id", "gp", "pts", "reb", "ast")
@@ -79,7 +81,7 @@ def season_partition_reload(
 def _land(home: Folder, data_dir: str, source: Input, spec: FeedSpec, target: TableSpec) -> DataFrame:
     feed = source.read(home.spark, data_dir)
     accepted = Table(home, target)
-    accepted.replace(current_facts(feed, spec))
+    accepted.replace(accepted.clustered(current_facts(feed, spec)))
     rejected = Table(
         home, TableSpec(f"{source.name}_rejected", source.columns).with_columns(outcome="string", row_count="bigint")
     )

@@ -54,10 +54,10 @@ def records_with_actor_version(
     null where there is none, as for a debut or an incomplete record.
     """
     feed = ACTOR_FILMS.read(spark, data_dir)
-    versions = versions_from_credits(current_facts(feed, CREDIT_FEED), first_year, last_year)
+    versions = versions_from_credits(current_facts(feed, CREDIT_FEED, ["rating"]), first_year, last_year)
     return join_as_of(
         distinct_records(feed, CREDIT_FEED, "actorid", "year"),
-        versions.select("actorid", "quality_class", "is_active", "start_year", "end_year"),
+        versions.drop("current_year"),
         ACTOR_HISTORY,
         F.col("year") - 1,
         find_hot_keys(feed, ["actorid"]),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.measures import classify_tiers
 from dimhistory.models import SCORING_CLASSES
-from dimhistory.operators.periods import each_period, so_far, timeline
+from dimhistory.operators.periods import calendar, each_period, timeline
 from dimhistory.operators.runs import detect_changes, merge_runs
 from dimhistory.plans.facts import season_facts
 
@@ -13,7 +13,7 @@ from dimhistory.plans.facts import season_facts
 def player_season_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring class of every player season. Bounds are strict, and unknown points are bad."""
     scoring_class = classify_tiers(F.col("pts"), SCORING_CLASSES)
-    return season_facts(spark, data_dir).select("player_name", "season", "pts", scoring_class.alias("scoring_class"))
+    return season_facts(spark, data_dir, "pts").drop("record_id").withColumn("scoring_class", scoring_class)
 
 
 def player_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +74,13 @@ def player_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counts = ["new_players", "continuing", "returned"]
     seasons = (
-        played.withColumn("through", F.coalesce(F.lead("played").over(timeline([], "played")) - 1, "played"))
+        played.withColumn("through", F.coalesce(F.lead("played").over(calendar("played")) - 1, "played"))
         .withColumn("season", each_period(F.col("played"), F.col("through")))
         .withColumns({name: F.when(F.col("season") == F.col("played"), F.col(name)).otherwise(0) for name in counts})
     )
     active = F.col("new_players") + F.col("continuing") + F.col("returned")
-    just_left = F.lag(active, default=0).over(timeline([], "season")) - F.col("continuing")
-    known = F.sum("new_players").over(so_far([], "season"))
+    just_left = F.lag(active, default=0).over(calendar("season")) - F.col("continuing")
+    known = F.sum("new_players").over(calendar("season"))
     return seasons.select(
         "season", *counts, just_left.alias("just_left"), (known - active - just_left).alias("still_idle")
     )

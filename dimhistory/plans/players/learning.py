@@ -97,7 +97,7 @@ def player_career_clusters(spark: SparkSession, data_dir: str, *, clusters: int
     """
     means = [f"mean_{name}" for name in MEASURES]
     averages = (F.avg(finite(F.col(name))).alias(mean) for name, mean in zip(MEASURES, means))
-    players = materialize(season_facts(spark, data_dir).groupBy("player_name").agg(*averages).dropna())
+    players = materialize(season_facts(spark, data_dir, *MEASURES).groupBy("player_name").agg(*averages).dropna())
 
     spreads = players.agg(*(F.stddev_pop(name) for name in means)).first()
     scaled = [F.col(name) / spread for name, spread in zip(means, spreads) if spread]
@@ -112,7 +112,7 @@ def _careers(
     spark: SparkSession, data_dir: str, last_season: int, features: Sequence[str], outcomes: Sequence[str]
 ) -> DataFrame:
     """One row per fact through ``last_season``, with a ``features`` vector; stored, as training reads it often."""
-    described = season_facts(spark, data_dir).withColumns(_career_so_far() | _next_season())
+    described = season_facts(spark, data_dir, *MEASURES, "gp").withColumns(_career_so_far() | _next_season())
     values = F.array(*(F.expr(feature).cast("double") for feature in features)).alias("features")
     rows = described.where(F.col("season") <= last_season).select("player_name", "season", *outcomes, values)
     return materialize(rows).withColumn("features", array_to_vector(F.col("features")))

@@ -21,7 +21,8 @@ def players_cumulative_backfill(spark: SparkSession, data_dir: str, *, warehouse
     Returns every stored snapshot, with its history summed up as the seasons played and the latest figures.
     """
     home = open_warehouse(spark, warehouse)
-    facts = current_facts(read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED), SEASON_FEED)
+    feed = read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
+    facts = current_facts(feed, SEASON_FEED, PLAYER_MODEL.fact_columns)
     players = Table(home, PLAYERS)
     players.replace(cumulative_backfill(facts, PLAYER_MODEL))
 
@@ -55,7 +56,7 @@ def players_next_season_load(
     if season is None:
         season = players.next_partition() if players.partitions() else period_bounds(feed, "season")[0]
     if season is not None:
-        facts = facts_of_period(feed, SEASON_FEED, season)
+        facts = facts_of_period(feed, SEASON_FEED, season, PLAYER_MODEL.fact_columns)
         players.replace_partitions(cumulative_step(players.read([season - 1]), facts, PLAYER_MODEL, season), [season])
 
     return players.read([season]).select(
@@ -83,8 +84,9 @@ def players_season_by_season_load(
     home = open_warehouse(spark, warehouse)
     players = Table(home, PLAYERS)
     players.create()
+    feed = read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
     facts = Table(home, SEASON_FACTS)
-    facts.replace(current_facts(read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED), SEASON_FEED))
+    facts.replace(facts.clustered(current_facts(feed, SEASON_FEED)))
 
     if seasons := facts.partitions():
         for season in range(players.next_partition(default=seasons[0]), seasons[-1] + 1):

@@ -27,7 +27,8 @@ def players_end_to_end(
     players.create()
     history.create()
 
-    facts = current_facts(read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED), SEASON_FEED)
+    feed = read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
+    facts = current_facts(feed, SEASON_FEED, PLAYER_MODEL.fact_columns)
     players.replace(cumulative_backfill(facts, PLAYER_MODEL, end=season))
     history.replace(scd2_backfill(players.read(), PLAYER_HISTORY, season - 1))
     return scd2_increment(history.read(), players.read([season]), PLAYER_HISTORY, season)

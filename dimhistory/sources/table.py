@@ -11,6 +11,7 @@ it reads, and untouched partitions are never rewritten. A table has one writer a
 """
 
 import json
+import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 
@@ -21,6 +22,8 @@ from dimhistory.sources.folders import Folder, unique_name
 from dimhistory.sources.frames import conform, empty_frame, schema_text
 from dimhistory.specs import TableSpec
 
+log = logging.getLogger(__name__)
+
 WRITE_ID = "write_id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -88,6 +91,14 @@ class Table:
         version = version or self.version()
         return self._scan(version.parts if partitions is None else _within(version.parts, partitions), version.columns)
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows of many periods, rearranged so that a task writes one large file, not a small one per period.
+
+        Spark splits a crowded period over several tasks. Backfills go without this: their rows grow
+        many times over after the last shuffle, and would be costly to shuffle again.
+        """
+        return rows.hint("rebalance", self.spec.partition_by) if self.spec.partition_by in self.spec.key else rows
+
     def create(self) -> None:
         """Create the table empty, with its declared schema, unless it exists."""
         if not self.exists():
@@ -112,7 +123,7 @@ class Table:
         base = self.version()
         if base.number == 0:
             require_valid(conform(rows, base.columns), self.spec)
-            self._publish(base, self._stage(rows, base), properties)
+            self._publish(base, self._stage(self.clustered(rows), base), properties)
 
     def append(self, rows: DataFrame, **properties) -> None:
         """Insert rows, matching columns by name and casting them to the table's types."""
@@ -169,6 +180,7 @@ class Table:
         version = Version(base.number + 1, base.columns, parts, base.properties | properties)
         self._versions.publish_text(_file_name(version.number), json.dumps(asdict(version), indent=1))
         self._current = version
+        log.info("published version %d of %s", version.number, self.spec.name)
 
     def _scan(self, parts: Parts, columns: dict[str, str]) -> DataFrame:
         if not parts:

@@ -60,6 +60,11 @@ class CumulativeSpec:
     active: str = "is_active"
     snapshot_period: str = "snapshot_period"
 
+    @property
+    def fact_columns(self) -> tuple[str, ...]:
+        """What building a snapshot reads of the facts."""
+        return tuple(dict.fromkeys((*self.keys, self.period, *self.attributes, *self.payload, self.measure)))
+
 
 @dataclass(frozen=True, kw_only=True)
 class PeriodicSpec(CumulativeSpec):

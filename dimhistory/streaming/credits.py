@@ -58,7 +58,7 @@ class ActorQualitySink:
         self.credits = MergedTable(folder, COUNTED_CREDITS, order=CREDIT_FEED.record_id)
 
     def apply(self, batch: DataFrame, token: str) -> None:
-        layer = self.credits.merge(current_facts(batch, CREDIT_FEED), token)
+        layer = self.credits.merge(current_facts(batch, CREDIT_FEED, ["rating"]), token)
         new = self.credits.table.read([layer])
         old = self.credits.lookup(new, before_layer=layer)
 

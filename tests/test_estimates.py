@@ -57,7 +57,7 @@ def test_long_histories(spark, data_dir, min_films):
 
 
 def test_points_quantiles(spark, data_dir):
-    facts = tuples(season_facts(spark, data_dir).where("pts IS NOT NULL"), "season", "pts")
+    facts = tuples(season_facts(spark, data_dir, "pts").where("pts IS NOT NULL"), "season", "pts")
     seasons = [(season, [pts for _, pts in group]) for season, group in groupby(facts, key=lambda fact: fact[0])]
     for row, (season, points) in zip(tuples(approx_points_quantiles(spark, data_dir)), seasons, strict=True):
         assert row[:2] == (season, len(points))

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, tuples
 
 
 def points_by_fact(spark, data_dir) -> dict[tuple[str, int], float | None]:
-    facts = tuples(season_facts(spark, data_dir), "player_name", "season", "pts")
+    facts = tuples(season_facts(spark, data_dir, "pts"), "player_name", "season", "pts")
     return {(name, season): pts for name, season, pts in facts}
 
 

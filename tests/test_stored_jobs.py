@@ -30,6 +30,10 @@ from tests.datasets import write_tables
 from tests.support import assert_matches_sql, assert_same_rows, stop_before_publishing, tuples
 
 
+def rebuilt_players(spark, data_dir, **options):
+    return cumulative_backfill(season_facts(spark, data_dir, *PLAYER_MODEL.fact_columns), PLAYER_MODEL, **options)
+
+
 @pytest.mark.parametrize(
     ("name", "stops"),
     [
@@ -91,7 +95,7 @@ def test_season_by_season_resumes_and_stores_what_a_backfill_would(spark, awkwar
 
     players.players_season_by_season_load(spark, awkward_data, warehouse=warehouse.path)
     assert files < set(table.read().inputFiles())
-    assert_same_rows(table.read(), cumulative_backfill(season_facts(spark, awkward_data), PLAYER_MODEL, lagged=True))
+    assert_same_rows(table.read(), rebuilt_players(spark, awkward_data, lagged=True))
 
 
 @pytest.mark.parametrize(
@@ -142,7 +146,7 @@ def test_the_activity_repair_adds_a_missing_flag(spark, awkward_data, warehouse)
 
 def test_restated_players_equal_a_full_rebuild(spark, awkward_data, warehouse):
     assert not players.players_late_fact_restatement(spark, awkward_data, warehouse=warehouse.path).isEmpty()
-    rebuilt = cumulative_backfill(season_facts(spark, awkward_data), PLAYER_MODEL, end=2018)
+    rebuilt = rebuilt_players(spark, awkward_data, end=2018)
     assert_same_rows(Table(warehouse, PLAYERS).read(), rebuilt)
     assert players.players_late_fact_restatement(spark, awkward_data, warehouse=warehouse.path).isEmpty()
     assert_same_rows(Table(warehouse, PLAYERS).read(), rebuilt)
@@ -154,7 +158,7 @@ def test_a_restated_history_equals_a_full_rebuild(spark, awkward_data, warehouse
     changes = actors.actors_scd_restatement(spark, awkward_data, warehouse=warehouse.path)
     assert_matches_sql(changes, actors.actors_scd_restatement, awkward_data)
 
-    rebuilt = versions_from_credits(film_credits(spark, awkward_data), 1970, 2018).drop("actor")
+    rebuilt = versions_from_credits(film_credits(spark, awkward_data, "rating"), 1970, 2018)
     assert_same_rows(Table(warehouse, CLASS_HISTORY).read(), rebuilt)
     assert actors.actors_scd_restatement(spark, awkward_data, warehouse=warehouse.path).isEmpty()
 
