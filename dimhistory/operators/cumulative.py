@@ -19,7 +19,7 @@ from dimhistory.operators.periods import (
     so_far,
     timeline,
 )
-from dimhistory.operators.skew import lookup_join
+from dimhistory.operators.skew import broadcast_if_small
 from dimhistory.sources.folders import materialize
 from dimhistory.specs import PeriodicSpec
 
@@ -95,11 +95,10 @@ def missing_snapshots(snapshots: DataFrame, spec: PeriodicSpec) -> DataFrame:
     following = F.lead(period).over(timeline(keys, spec.snapshot_period))
     resumes = F.coalesce(following, last_period(snapshots, spec.snapshot_period) + 1)
     steps = snapshots.select(*keys, period.alias("_left"), resumes.alias("_right"))
-    gaps = materialize(steps.where("_right > _left + 1"))
+    gaps = broadcast_if_small(materialize(steps.where("_right > _left + 1")))
 
     def neighbours(side: str) -> DataFrame:
-        wanted = gaps.withColumn(spec.snapshot_period, F.col(side))
-        return lookup_join(snapshots, wanted, [*keys, spec.snapshot_period], "inner")
+        return snapshots.join(gaps.withColumn(spec.snapshot_period, F.col(side)), [*keys, spec.snapshot_period])
 
     later = neighbours("_right").select(*keys, "_left", F.col(spec.history).alias("_later"))
     missed = F.filter(or_empty(F.col("_later")), lambda fact: fact[spec.period].between(F.col("_left") + 1, period))

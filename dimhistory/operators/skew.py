@@ -85,6 +85,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted_join(rows, lookup, keys, find_hot_keys(rows, keys), how)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark stored rows for broadcast if they measure small enough, for joins that have no hot key."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, written out as text, stay within the broadcast limit. Runs a job."""
     widths = [F.sum(F.zeroifnull(F.octet_length(F.col(name).cast("string"))) + FIELD_BYTES) for name in rows.columns]

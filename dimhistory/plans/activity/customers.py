@@ -13,7 +13,7 @@ CUSTOMER_HISTORY = Scd2Spec(keys=("o_custkey",), period="month", tracked=("prior
 
 
 def customer_monthly_scd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly history of each customer's latest order priority, and of whether they ordered."""
+    """Version each customer by month: whether they ordered, and how urgent their last order was."""
     orders = (
         ORDERS.read(spark, data_dir)
         .where("o_custkey IS NOT NULL AND o_orderdate IS NOT NULL")

@@ -27,7 +27,7 @@ USER_MODEL = EventSpec(
 
 
 def user_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A snapshot of each user's events so far, for every day from their first through the table's last.
+    """Where each user stands at the end of every day, from their first event through the table's last.
 
     The size, last event and mean of a history are running aggregates, so no array is built.
     """

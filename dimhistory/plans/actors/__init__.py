@@ -16,18 +16,20 @@ from dimhistory.plans.actors.lookups import (
     scd_expand_to_years,
     scd_state_as_of,
 )
+from dimhistory.plans.actors.repairs import (
+    actors_scd_from_snapshot,
+    actors_scd_restatement,
+    scd_merge_adjacent_versions,
+    scd_rollback,
+)
 from dimhistory.plans.actors.versions import (
     actors_end_to_end,
     actors_scd_backfill,
     actors_scd_catch_up,
-    actors_scd_from_snapshot,
     actors_scd_restart_and_replay,
-    actors_scd_restatement,
     actors_scd_upsert_year,
     scd_backfill_carried_name,
     scd_delta_classes,
-    scd_merge_adjacent_versions,
-    scd_rollback,
 )
 
 __all__ = [

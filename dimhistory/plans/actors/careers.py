@@ -23,7 +23,7 @@ from dimhistory.sources.inputs import ACTOR_FILMS
 def actor_year_spine(
     spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
-    """One row for each actor and year since their debut, with that year's number of films."""
+    """Count each actor's films year by year from their debut on, with 0 for the years between films."""
     spine = densify_periods(_active_years(spark, data_dir), ["actorid"], "year", start=first_year, end=last_year)
     film_count = F.when(activity_flag("year"), F.col("film_count")).otherwise(0)
     return spine.select("actorid", "year", "first_year", film_count.alias("film_count"))
@@ -74,7 +74,7 @@ def actor_cohort_retention(
 def history_growth_by_year(
     spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
-    """Size the cumulative actor table before building it.
+    """Forecast how large ``actors`` will be, so that a backfill can be planned.
 
     For each yearly snapshot: its rows, its history elements, its longest history, and the elements
     that the table holds by then, which grow with the square of the years.

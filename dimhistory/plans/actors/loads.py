@@ -16,7 +16,7 @@ from dimhistory.operators.history import clean_history
 from dimhistory.operators.periods import period_bounds
 from dimhistory.plans.facts import read_for_load
 from dimhistory.sources.event_table import EventSnapshotTable
-from dimhistory.sources.folders import materialize, open_warehouse
+from dimhistory.sources.folders import Folder, materialize, open_warehouse
 from dimhistory.sources.inputs import ACTOR_FILMS, ACTOR_SNAPSHOTS
 from dimhistory.sources.table import Table
 
@@ -25,6 +25,15 @@ CLEANED_ACTORS = (
 )
 
 
+def rebuild_actors(home: Folder, data_dir: str, first_year: int, last_year: int) -> EventSnapshotTable:
+    """Create or replace ``actors`` from the feed, whose incomplete rows are set aside."""
+    feed = read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED)
+    credits = materialize(current_facts(feed, CREDIT_FEED, ACTOR_MODEL.fact_columns).drop("record_id"))
+    actors = EventSnapshotTable(home, ACTORS, ACTOR_MODEL)
+    actors.replace(cumulative_window_backfill(credits, ACTOR_MODEL, start=first_year, end=last_year))
+    return actors
+
+
 def actors_cumulative_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -38,12 +47,7 @@ def actors_cumulative_backfill(
     Films before ``first_year`` make an actor known but are no part of the history. Returns every
     stored snapshot, with its history summed up as its length and its first and last film.
     """
-    home = open_warehouse(spark, warehouse)
-    feed = read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED)
-    credits = current_facts(feed, CREDIT_FEED, ACTOR_MODEL.fact_columns)
-    actors = EventSnapshotTable(home, ACTORS, ACTOR_MODEL)
-    actors.replace(cumulative_window_backfill(credits, ACTOR_MODEL, start=first_year, end=last_year))
-    return _summary(actors.read())
+    return _summary(rebuild_actors(open_warehouse(spark, warehouse), data_dir, first_year, last_year).read())
 
 
 def actors_next_year_load(
@@ -60,10 +64,9 @@ def actors_next_year_load(
     actors.table.import_once(ACTOR_SNAPSHOTS.read(spark, data_dir))
     feed = read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED)
 
+    year = actors.table.period_to_load(year)
     if year is None:
-        year = actors.table.next_partition()
-    if year is None:
-        year = period_bounds(current_facts(feed, CREDIT_FEED), "year")[0]
+        year = period_bounds(current_facts(feed, CREDIT_FEED, []), "year")[0]
     if year is not None:
         credits = materialize(facts_of_period(feed, CREDIT_FEED, year, ACTOR_MODEL.fact_columns))
         actors.replace_period(cumulative_window_step(actors.read(year - 1), credits, ACTOR_MODEL, year), year)

@@ -17,7 +17,7 @@ def scd_state_as_of(spark: SparkSession, data_dir: str, *, year: int = 2010) ->
 
 
 def scd_expand_to_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each actor's class and activity year by year, for years whose snapshots are no longer kept."""
+    """Turn the type-2 table back into yearly states, which stand in for snapshots that were dropped."""
     versions = ACTOR_VERSIONS.read(spark, data_dir).drop("actor", "current_year")
     return expand_to_periods(versions, ACTOR_HISTORY, "year").select("actorid", "year", "quality_class", "is_active")
 

@@ -1,4 +1,4 @@
-"""Building and maintaining ``actors_scd``, the type-2 history of quality class and activity."""
+"""Building and loading ``actors_scd``, the type-2 history of quality class and activity."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -6,34 +6,18 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.models import (
-    ACTOR_HISTORY,
-    ACTOR_MODEL,
-    ACTORS,
-    ACTORS_SCD,
-    BACKFILL_YEAR,
-    CREDIT_FEED,
-    FIRST_LOAD_AT,
-    FIRST_YEAR,
-    LAST_YEAR,
-)
-from dimhistory.operators.cumulative_events import cumulative_window_backfill, running_states
-from dimhistory.operators.feeds import current_facts, recorded_before
-from dimhistory.operators.intervals import apply_version_changes, is_sound, repair_intervals, version_changes
-from dimhistory.operators.periods import last_period, latest_snapshot, period_bounds
+from dimhistory.models import ACTOR_HISTORY, ACTOR_MODEL, ACTORS_SCD, BACKFILL_YEAR, CREDIT_FEED, FIRST_YEAR, LAST_YEAR
+from dimhistory.operators.cumulative_events import running_states
+from dimhistory.operators.feeds import current_facts
+from dimhistory.operators.periods import period_bounds
 from dimhistory.operators.scd2 import scd2_backfill, scd2_classify_delta, scd2_from_states
-from dimhistory.operators.skew import lookup_join
+from dimhistory.plans.actors.loads import rebuild_actors
 from dimhistory.plans.facts import read_for_load
-from dimhistory.sources.event_table import EventSnapshotTable
-from dimhistory.sources.folders import Folder, materialize, open_warehouse
+from dimhistory.sources.folders import Folder, open_warehouse
 from dimhistory.sources.frames import report_frame
-from dimhistory.sources.history_table import HistoryTable, PeriodGap
+from dimhistory.sources.history_table import HistoryTable
 from dimhistory.sources.inputs import ACTOR_FILMS, ACTOR_SNAPSHOTS, ACTOR_VERSIONS
-from dimhistory.sources.table import Table
-
-CLASS_HISTORY = ACTORS_SCD.named("actor_classes_scd").without_column("actor")
-REPAIRED_VERSIONS = ACTORS_SCD.named("repaired_actors_scd").with_any_labels().with_columns(pieces="bigint")
-BAD_VERSIONS = ACTORS_SCD.named("actors_scd_bad_intervals").with_any_labels()
+from dimhistory.sources.table import PeriodGap
 
 REQUEST_REPORT = {
     "request_no": "int",
@@ -56,6 +40,20 @@ def versions_from_credits(credits: DataFrame, first_year: int, as_of: int | Colu
     return scd2_from_states(states, spec, "year", "is_active", start=first_year, as_of=as_of)
 
 
+def open_history(home: Folder, data_dir: str, imported_through: int | None = None) -> HistoryTable:
+    """The warehouse's ``actors_scd``, which starts as a copy of ``actor_versions`` if there is none.
+
+    The copy counts as loaded through ``imported_through``, by default its greatest stamp.
+    """
+    history = HistoryTable(home, ACTORS_SCD.with_any_labels(), ACTOR_HISTORY)
+    if not history.table.exists():
+        versions = ACTOR_VERSIONS.read(home.spark, data_dir)
+        if imported_through is None:
+            imported_through = period_bounds(versions, ACTOR_HISTORY.stamp)[1]
+        history.import_once(versions, BACKFILL_YEAR if imported_through is None else imported_through)
+    return history
+
+
 def actors_end_to_end(
     spark: SparkSession,
     data_dir: str,
@@ -67,19 +65,12 @@ def actors_end_to_end(
 ) -> DataFrame:
     """Go from the raw credit feed to ``actors`` and its type-2 history, and return the history.
 
-    The history is backfilled through ``backfill_year`` and then caught up to ``last_year``. Each stage
-    is published in one step, so the job can be run again after a stop at any point.
+    The history is backfilled through ``backfill_year`` and then caught up to ``last_year``. Each table
+    is created, replaced or upserted in one checked step, so the job can be run again after any stop.
     """
     home = open_warehouse(spark, warehouse)
-    actors = EventSnapshotTable(home, ACTORS, ACTOR_MODEL)
+    snapshots = rebuild_actors(home, data_dir, first_year, last_year).table.read()
     history = HistoryTable(home, ACTORS_SCD, ACTOR_HISTORY)
-    actors.table.create()
-    history.table.create()
-
-    feed = read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED)
-    credits = current_facts(feed, CREDIT_FEED, ACTOR_MODEL.fact_columns)
-    actors.replace(cumulative_window_backfill(credits, ACTOR_MODEL, start=first_year, end=last_year))
-    snapshots = actors.table.read()
     history.replace(scd2_backfill(snapshots, ACTOR_HISTORY, backfill_year), backfill_year)
     history.load(snapshots, backfill_year + 1, last_year)
     return history.read()
@@ -107,18 +98,6 @@ def scd_backfill_carried_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2_backfill(ACTOR_SNAPSHOTS.read(spark, data_dir), ACTOR_HISTORY)
 
 
-def actors_scd_from_snapshot(spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR) -> DataFrame:
-    """Rebuild the whole type-2 history from the film arrays of the newest actor snapshot alone.
-
-    This recovers a history whose feed and older snapshots are gone. A doubled element counts once, and
-    an actor begins with the first film in their array.
-    """
-    snapshots = ACTOR_SNAPSHOTS.read(spark, data_dir)
-    films = latest_snapshot(snapshots, "current_year").select("actor", "actorid", F.inline("films"))
-    credits = films.where("year IS NOT NULL").distinct()
-    return versions_from_credits(credits, first_year, last_period(snapshots, "current_year"))
-
-
 def scd_delta_classes(spark: SparkSession, data_dir: str, *, year: int = BACKFILL_YEAR + 1) -> DataFrame:
     """Preview the load of ``year``: which versions are historical, unchanged, changed, missing or new."""
     versions, snapshots = ACTOR_VERSIONS.read(spark, data_dir), ACTOR_SNAPSHOTS.read(spark, data_dir)
@@ -157,8 +136,7 @@ def actors_scd_catch_up(
     A warehouse without the table starts from a copy of ``actor_versions``, which covers the years
     through ``imported_through``. Years that are already loaded are skipped.
     """
-    history = _imported_history(open_warehouse(spark, warehouse))
-    history.import_once(ACTOR_VERSIONS.read(spark, data_dir), imported_through)
+    history = open_history(open_warehouse(spark, warehouse), data_dir, imported_through)
     history.load(ACTOR_SNAPSHOTS.read(spark, data_dir), first_year, last_year)
     return history.read()
 
@@ -172,17 +150,14 @@ def actors_scd_restart_and_replay(
 ) -> DataFrame:
     """Work through requests to load a year, which may be repeated or out of order, and report each.
 
-    A year that is already loaded is skipped, the next one is applied and a later one is rejected.
+    Only the year that is due is applied. Earlier ones are skipped, and later ones rejected as a gap.
     Every request opens the table anew and decides from what is stored, as after a restart.
     """
-    home = open_warehouse(spark, warehouse)
-    versions, snapshots = ACTOR_VERSIONS.read(spark, data_dir), ACTOR_SNAPSHOTS.read(spark, data_dir)
-    _imported_history(home).import_once(versions, _last_load(versions))
-
+    home, snapshots = open_warehouse(spark, warehouse), ACTOR_SNAPSHOTS.read(spark, data_dir)
     arrivals = dict(snapshots.where(F.col("current_year").isin(*requests)).groupBy("current_year").count().collect())
-    lines, size = [], _imported_history(home).read().count()
+    lines, size = [], open_history(home, data_dir).read().count()
     for number, year in enumerate(requests, start=1):
-        history = _imported_history(home)
+        history = open_history(home, data_dir)
         outcome, extended, inserted = _request_load(history, snapshots, year), 0, 0
         if outcome == "applied":
             inserted = history.read().count() - size
@@ -192,68 +167,6 @@ def actors_scd_restart_and_replay(
     return report_frame(spark, lines, REQUEST_REPORT)
 
 
-def scd_rollback(spark: SparkSession, data_dir: str, *, warehouse: str | None = None, year: int = 2010) -> DataFrame:
-    """Roll ``actors_scd`` back to ``year``, so that the years after it can be loaded again.
-
-    A warehouse without the table starts from a copy of ``actor_versions``. Returns the whole table.
-    """
-    history, versions = _imported_history(open_warehouse(spark, warehouse)), ACTOR_VERSIONS.read(spark, data_dir)
-    history.import_once(versions, _last_load(versions))
-    history.roll_back(year)
-    return history.read()
-
-
-def scd_merge_adjacent_versions(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
-    """Store a repaired copy of ``actor_versions``: overlaps cut, and needless splits merged.
-
-    Versions without a usable interval are set aside in ``actors_scd_bad_intervals``.
-    """
-    home, versions = open_warehouse(spark, warehouse), ACTOR_VERSIONS.read(spark, data_dir)
-    Table(home, BAD_VERSIONS).replace(versions.where(~is_sound(ACTOR_HISTORY)))
-    repaired = Table(home, REPAIRED_VERSIONS)
-    repaired.replace(repair_intervals(versions, ACTOR_HISTORY))
-    return repaired.read().drop("current_year")
-
-
-def actors_scd_restatement(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse: str | None = None,
-    first_load_at: str = FIRST_LOAD_AT,
-    first_year: int = FIRST_YEAR,
-    as_of: int = BACKFILL_YEAR,
-) -> DataFrame:
-    """Restate ``actor_classes_scd`` after late and corrected credits, and return the change.
-
-    A warehouse without the table first gets it from the rows recorded before ``first_load_at``. Only
-    actors with a later record are worked out again. Their versions that no longer hold are withdrawn
-    and the new ones added, in one step, after which the table equals a full rebuild.
-    """
-    feed, early = ACTOR_FILMS.read(spark, data_dir), recorded_before(CREDIT_FEED, first_load_at)
-    history = Table(open_warehouse(spark, warehouse), CLASS_HISTORY)
-    if not history.exists():
-        first_credits = current_facts(feed.where(early), CREDIT_FEED, ["rating"])
-        history.replace(versions_from_credits(first_credits, first_year, as_of))
-
-    affected = materialize(feed.where(~early).select("actorid").distinct())
-    credits = lookup_join(current_facts(feed, CREDIT_FEED, ["rating"]), affected, ["actorid"], "left_semi")
-    rebuilt = versions_from_credits(credits, first_year, as_of)
-    changes = materialize(version_changes(lookup_join(history.read(), affected, ["actorid"], "left_semi"), rebuilt))
-    history.replace(apply_version_changes(history.read(), changes, ACTOR_HISTORY))
-    return changes.select("actorid", "start_year", "outcome", "end_year", "quality_class", "is_active")
-
-
-def _imported_history(home: Folder) -> HistoryTable:
-    return HistoryTable(home, ACTORS_SCD.with_any_labels(), ACTOR_HISTORY)
-
-
-def _last_load(versions: DataFrame) -> int:
-    """The year of the last load that wrote any of the versions."""
-    stamp = period_bounds(versions, "current_year")[1]
-    return BACKFILL_YEAR if stamp is None else stamp
-
-
 def _request_load(history: HistoryTable, snapshots: DataFrame, year: int) -> str:
     try:
         return "applied" if history.load(snapshots, year, year) else "skipped"

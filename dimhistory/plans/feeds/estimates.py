@@ -41,7 +41,7 @@ def approx_long_histories(spark: SparkSession, data_dir: str, *, min_films: int
 
 
 def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each season's quantiles of points per game, to see where the fixed class bounds fall."""
+    """Estimate each season's quantiles of points per game, which show how selective the classes are."""
     facts = season_facts(spark, data_dir, "pts").where("pts IS NOT NULL")
     seasons = facts.groupBy("season").agg(
         F.count("*").alias("players"),

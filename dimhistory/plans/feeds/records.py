@@ -21,8 +21,8 @@ from dimhistory.sources.inputs import ACTOR_FILMS
 def record_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the actor's running record count, vote total and mean rating to every record.
 
-    Totals run through the record's year, so an actor's records of one year all get the same values.
-    They are computed once per actor and year and joined back.
+    Totals run through the end of the record's year. They are computed once per actor and year, and
+    joined back to the records.
     """
     keys = ["actorid", "year"]
     feed = ACTOR_FILMS.read(spark, data_dir).where("actorid IS NOT NULL AND year IS NOT NULL")
@@ -48,7 +48,7 @@ def record_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def records_with_actor_version(
     spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
-    """Enrich every record with the history version its actor had in the year before the film came out.
+    """Join each record to its actor's class and activity as of the year before the release.
 
     That is the actor's standing before the film itself could change it. The version's columns are
     null where there is none, as for a debut or an incomplete record.

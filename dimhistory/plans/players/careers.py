@@ -17,7 +17,7 @@ def player_season_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every return after idle seasons, with the time away and the points and class before and after."""
+    """Compare a player's first season after a break with their last one before it."""
     classes = player_season_classes(spark, data_dir)
     seasons = detect_changes(classes, ["player_name"], "season", ["pts", "scoring_class"])
     return seasons.select(
@@ -56,7 +56,7 @@ def longest_class_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every known player in each season as new, continuing, returned, just left or still idle.
+    """Growth accounting by season: how many players join, stay, come back, drop out or stay away.
 
     Only players with a fact are counted row by row. The idle ones follow by subtraction, on a table
     of one row per season.

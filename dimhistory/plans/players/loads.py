@@ -7,25 +7,31 @@ from dimhistory.functions.arrays import comma_separated, last_element
 from dimhistory.models import FIRST_LOAD_AT, PLAYER_MODEL, PLAYERS, SEASON_FACTS, SEASON_FEED
 from dimhistory.operators.cumulative import cumulative_backfill, cumulative_step
 from dimhistory.operators.feeds import current_facts, facts_of_period, recorded_before
-from dimhistory.operators.periods import period_bounds
-from dimhistory.operators.skew import lookup_join
+from dimhistory.operators.periods import last_period, period_bounds
+from dimhistory.operators.skew import broadcast_if_small
 from dimhistory.plans.facts import read_for_load
-from dimhistory.sources.folders import materialize, open_warehouse
+from dimhistory.sources.folders import Folder, materialize, open_warehouse
 from dimhistory.sources.inputs import PLAYER_SEASONS, PLAYER_SNAPSHOTS
 from dimhistory.sources.table import Table
 
 
+def rebuild_players(home: Folder, data_dir: str, last_season: int | None = None) -> Table:
+    """Create or replace ``players`` from the feed, whose incomplete rows are set aside."""
+    feed = read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
+    facts = current_facts(feed, SEASON_FEED, PLAYER_MODEL.fact_columns)
+    # The season is part of a fact's key, so the feed tells the last one without being deduplicated.
+    end = last_period(feed, "season") if last_season is None else last_season
+    players = Table(home, PLAYERS)
+    players.replace(cumulative_backfill(facts, PLAYER_MODEL, end=end))
+    return players
+
+
 def players_cumulative_backfill(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Replace ``players`` by the snapshots of all seasons, built from the feed in one job.
 
     Returns every stored snapshot, with its history summed up as the seasons played and the latest figures.
     """
-    home = open_warehouse(spark, warehouse)
-    feed = read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
-    facts = current_facts(feed, SEASON_FEED, PLAYER_MODEL.fact_columns)
-    players = Table(home, PLAYERS)
-    players.replace(cumulative_backfill(facts, PLAYER_MODEL))
-
+    players = rebuild_players(open_warehouse(spark, warehouse), data_dir)
     latest = last_element(F.col("season_stats"))
     return players.read().select(
         "player_name",
@@ -53,8 +59,9 @@ def players_next_season_load(
     players.import_once(PLAYER_SNAPSHOTS.read(spark, data_dir))
     feed = read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
 
+    season = players.period_to_load(season)
     if season is None:
-        season = players.next_partition() if players.partitions() else period_bounds(feed, "season")[0]
+        season = period_bounds(feed, "season")[0]
     if season is not None:
         facts = facts_of_period(feed, SEASON_FEED, season, PLAYER_MODEL.fact_columns)
         players.replace_partitions(cumulative_step(players.read([season - 1]), facts, PLAYER_MODEL, season), [season])
@@ -89,7 +96,8 @@ def players_season_by_season_load(
     facts.replace(facts.clustered(current_facts(feed, SEASON_FEED)))
 
     if seasons := facts.partitions():
-        for season in range(players.next_partition(default=seasons[0]), seasons[-1] + 1):
+        due = players.period_to_load()
+        for season in range(seasons[0] if due is None else due, seasons[-1] + 1):
             previous = players.read([season - 1])
             snapshot = cumulative_step(previous, facts.read([season]), PLAYER_MODEL, season, lagged=lagged)
             players.replace_partitions(snapshot, [season])
@@ -112,19 +120,19 @@ def players_late_fact_restatement(
     first_load_at: str = FIRST_LOAD_AT,
     last_season: int = 2018,
 ) -> DataFrame:
-    """Restate ``players`` after late and corrected facts, and report the snapshots that changed.
+    """Bring ``players`` in line with records that came after its load, and list what that changed.
 
-    A warehouse without the table first gets it, through ``last_season``, from the rows recorded
-    before ``first_load_at``. Only players with a later record are rebuilt, and only seasons from the
-    earliest such record on are written again; the outcome equals a full rebuild. Returns the snapshots
-    that were added, or revised in history size, activity or class.
+    The table must stem from the feed; a warehouse without it first gets it, through ``last_season``,
+    from the rows recorded before ``first_load_at``. Only players with a later record are rebuilt, and
+    only seasons from the earliest such record on are written again; the outcome equals a full rebuild.
+    Returns the snapshots that were added, or revised in history size, activity or class.
     """
     home = open_warehouse(spark, warehouse)
     feed = read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
     early = recorded_before(SEASON_FEED, first_load_at)
     players = Table(home, PLAYERS)
     if not players.exists():
-        first_facts = current_facts(feed.where(early), SEASON_FEED)
+        first_facts = current_facts(feed.where(early), SEASON_FEED, PLAYER_MODEL.fact_columns)
         players.replace(cumulative_backfill(first_facts, PLAYER_MODEL, end=last_season))
 
     end = max(players.partitions(), default=last_season)
@@ -134,14 +142,12 @@ def players_late_fact_restatement(
     if start is None:
         return _restated(players.read([]), players.read([]))
 
-    def of_affected(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-        return lookup_join(rows, affected.select("player_name"), ["player_name"], how)
-
-    seasons = range(start, end + 1)
+    names, seasons = broadcast_if_small(affected.select("player_name")), range(start, end + 1)
+    facts = current_facts(feed, SEASON_FEED, PLAYER_MODEL.fact_columns).join(names, "player_name", "left_semi")
+    rebuilt = cumulative_backfill(facts, PLAYER_MODEL, start=start, end=end)
     before = players.read(seasons)
-    rebuilt = cumulative_backfill(of_affected(current_facts(feed, SEASON_FEED)), PLAYER_MODEL, start=start, end=end)
-    players.replace_partitions(of_affected(before, "left_anti").unionByName(rebuilt), seasons)
-    return _restated(of_affected(before), of_affected(players.read(seasons)))
+    players.replace_partitions(before.join(names, "player_name", "left_anti").unionByName(rebuilt), seasons)
+    return _restated(*(rows.join(names, "player_name", "left_semi") for rows in (before, players.read(seasons))))
 
 
 def _restated(before: DataFrame, after: DataFrame) -> DataFrame:

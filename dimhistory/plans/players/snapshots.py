@@ -58,7 +58,7 @@ def top_improvers_per_season(spark: SparkSession, data_dir: str, *, top: int = 5
 
 
 def career_totals_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's seasons, games, points per game and best season, from the newest snapshot alone.
+    """Sum up each career, its length, scoring average and peak, from the newest snapshot alone.
 
     This is what a cumulative table is for: whole careers without grouping or shuffling any facts.
     """

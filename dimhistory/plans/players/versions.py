@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimhistory.models import BACKFILL_SEASON, PLAYER_HISTORY, PLAYER_MODEL, PLAYERS, PLAYERS_SCD, SEASON_FEED
-from dimhistory.operators.cumulative import cumulative_backfill
-from dimhistory.operators.feeds import current_facts
+from dimhistory.models import BACKFILL_SEASON, PLAYER_HISTORY, PLAYERS, PLAYERS_SCD
 from dimhistory.operators.runs import assign_streaks, detect_changes
 from dimhistory.operators.scd2 import scd2_backfill, scd2_increment
-from dimhistory.plans.facts import read_for_load
+from dimhistory.plans.players.loads import rebuild_players
 from dimhistory.sources.folders import open_warehouse
-from dimhistory.sources.inputs import PLAYER_SEASONS, PLAYER_SNAPSHOTS
+from dimhistory.sources.inputs import PLAYER_SNAPSHOTS
 from dimhistory.sources.table import Table
 
 
@@ -19,17 +17,12 @@ def players_end_to_end(
     """Go from the raw season feed to the type-2 player history as of ``season``.
 
     Stores ``players`` through that season and ``players_scd`` through the one before, and returns
-    the history with the last season applied. Each table is replaced in one step, so the job can be
-    run again after a stop at any point.
+    the history with the last season applied. Each table is created or replaced in one checked step, so
+    the job can be run again after a stop at any point.
     """
     home = open_warehouse(spark, warehouse)
-    players, history = Table(home, PLAYERS), Table(home, PLAYERS_SCD)
-    players.create()
-    history.create()
-
-    feed = read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
-    facts = current_facts(feed, SEASON_FEED, PLAYER_MODEL.fact_columns)
-    players.replace(cumulative_backfill(facts, PLAYER_MODEL, end=season))
+    players = rebuild_players(home, data_dir, season)
+    history = Table(home, PLAYERS_SCD)
     history.replace(scd2_backfill(players.read(), PLAYER_HISTORY, season - 1))
     return scd2_increment(history.read(), players.read([season]), PLAYER_HISTORY, season)
 
@@ -65,7 +58,7 @@ def snapshot_change_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_streak_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each player's runs of unchanged class and activity, on every snapshot."""
+    """Tell for each player snapshot which run of equal class and activity it belongs to, and where in it."""
     snapshots = PLAYER_SNAPSHOTS.read(spark, data_dir)
     streaks = assign_streaks(snapshots, ["player_name"], "current_season", PLAYER_HISTORY.tracked)
     return streaks.select(*PLAYERS.key, "streak_identifier", "streak_row")

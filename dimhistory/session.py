@@ -6,6 +6,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads that repeat per period or batch reuse their generated code only if all of it stays cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A small dictionary still serves classes and periods, but gives up early on keys and titles, which
+# zstd packs better and with less work.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": 16 * 1024}
+
 
 class Folder:
     """A folder, reached through the Hadoop file system that its path names."""
@@ -44,6 +48,10 @@ class Folder:
         self._files.mkdirs(target._path.getParent())
         self._rename(self._path, target._path)
 
+    def write_rows(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Create the folder with the rows as Parquet. Fails if it exists."""
+        rows.write.options(**PARQUET_OPTIONS).parquet(self.path, partitionBy=partition_by)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path.suffix(f"/{name}"))
         try:
@@ -99,10 +107,9 @@ def open_warehouse(spark: SparkSession, path: str | None) -> Folder:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, for several readers or to cut their lineage."""
-    spark = rows.sparkSession
-    path = new_folder(spark).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_folder(rows.sparkSession)
+    folder.write_rows(rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

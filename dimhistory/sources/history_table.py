@@ -7,17 +7,13 @@ from pyspark.sql import functions as F
 
 from dimhistory.operators import intervals, scd2
 from dimhistory.sources.folders import Folder
-from dimhistory.sources.table import Table
+from dimhistory.sources.table import PeriodGap, Table
 from dimhistory.specs import Scd2Spec, TableSpec
 
 SETTLED_IN = "settled_in"
 NOT_SETTLED = 2**31 - 1
 
 
-class PeriodGap(ValueError):
-    """A load would leave out a period."""
-
-
 class HistoryTable:
     """Versions, partitioned by the load after which they could no longer change.
 
@@ -52,7 +48,7 @@ class HistoryTable:
         loaded = self.loaded_through()
         if loaded is not None:
             if first > loaded + 1:
-                raise PeriodGap(f"{self.table.spec.name} is loaded through {loaded}, so {first} cannot be next")
+                raise PeriodGap(self.table.spec.name, loaded + 1, first)
             first = loaded + 1
         if first > last:
             return False

@@ -30,6 +30,13 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Parts = dict[str, int | None]
 
 
+class PeriodGap(ValueError):
+    """A load would leave out a period."""
+
+    def __init__(self, table: str, due: int, requested: int):
+        super().__init__(f"{table} needs period {due} before {requested}")
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. ``parts`` maps its data folders to their partition values."""
@@ -78,9 +85,17 @@ class Table:
         """The partition values that have rows, ascending. No data is read."""
         return self.version().partitions
 
-    def next_partition(self, default: int | None = None) -> int | None:
-        """The value after the last partition, which is the next period to load; ``default`` if empty."""
-        return max((value + 1 for value in self.partitions()), default=default)
+    def period_to_load(self, requested: int | None = None) -> int | None:
+        """The requested period, or else the one after the last partition; None if there is neither.
+
+        Raises ``PeriodGap`` for a request that would leave out a period.
+        """
+        following = max((value + 1 for value in self.partitions()), default=None)
+        if requested is None:
+            return following
+        if following is not None and requested > following:
+            raise PeriodGap(self.spec.name, following, requested)
+        return requested
 
     def size(self, partition: int) -> int:
         """The bytes stored for one partition."""
@@ -164,7 +179,7 @@ class Table:
     def _stage(self, rows: DataFrame, base: Version) -> Parts:
         name = f"{WRITE_ID}={unique_name()}"
         folder, column = self._data / name, self.spec.partition_by
-        conform(rows, base.columns).write.parquet(folder.path, partitionBy=column)
+        folder.write_rows(conform(rows, base.columns), column)
         if column is None:
             return {name: None}
         values = [entry.removeprefix(f"{column}=") for entry in folder.names() if entry.startswith(f"{column}=")]

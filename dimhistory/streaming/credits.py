@@ -74,7 +74,7 @@ def stream_credits_upsert(
 ) -> DataFrame:
     """Stream the credit feed into a table with one row per credit, and return the table.
 
-    The result is the same for any arrival order and any cut into batches.
+    Neither the order in which records arrive nor the size of the batches has any effect on it.
     """
     folder = open_warehouse(spark, warehouse) / "stream_credits_upsert"
     sink = CreditSink(folder)
@@ -87,7 +87,7 @@ def stream_actor_quality(
 ) -> DataFrame:
     """Stream the credit feed into each actor's film count, last year, mean rating and quality class.
 
-    The result is the same for any arrival order and any cut into batches.
+    Neither the order in which records arrive nor the size of the batches has any effect on it.
     """
     folder = open_warehouse(spark, warehouse) / "stream_actor_quality"
     sink = ActorQualitySink(folder)

@@ -32,7 +32,7 @@ class Inbox:
     def deliver(self, rows: DataFrame) -> None:
         name = unique_name()
         draft = self.folder / f"drafts/{name}"
-        conform(rows, self.source.columns).write.parquet(draft.path)
+        draft.write_rows(conform(rows, self.source.columns))
         draft.move_to(self.folder / f"inbox/{name}")
 
     def drain(self, handler: BatchHandler) -> None:
@@ -52,7 +52,7 @@ class Inbox:
         waiting = self.folder / "replay"
         if not waiting.exists():
             draft = self.folder / f"drafts/{unique_name()}"
-            rows.withColumn("delivery", delivery).write.parquet(draft.path, partitionBy="delivery")
+            draft.write_rows(rows.withColumn("delivery", delivery), partition_by="delivery")
             draft.move_to(waiting)
 
         self.drain(handler)

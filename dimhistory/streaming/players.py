@@ -75,7 +75,7 @@ def stream_players_cumulative(
 ) -> DataFrame:
     """Stream the season feed into each player's newest cumulative snapshot, and return a summary of it.
 
-    The result is the same for any arrival order and any cut into batches.
+    Neither the order in which records arrive nor the size of the batches has any effect on it.
     """
     folder = open_warehouse(spark, warehouse) / "stream_players_cumulative"
     sink, feed = PlayerSink(folder), PLAYER_SEASONS.read(spark, data_dir)

@@ -3,7 +3,7 @@
 import pytest
 
 from dimhistory.models import PLAYER_MODEL, PLAYERS
-from dimhistory.operators.cumulative import cumulative_backfill, cumulative_step
+from dimhistory.operators.cumulative import cumulative_backfill, cumulative_step, missing_snapshots
 from dimhistory.operators.history import audit_continuity, first_last_ratio_topk, unnest_history
 from dimhistory.operators.periods import latest_snapshot
 from dimhistory.sources.frames import empty_frame
@@ -107,5 +107,10 @@ def test_unknown_ratios_rank_first_and_a_zero_start_gives_zero(snapshots):
     ]
 
 
+def test_lost_snapshots_are_rebuilt_as_they_were(snapshots):
+    lost = "(player_name, current_season) IN (('Ana', 2000), ('Bo', 2000), ('Bo', 2001), ('Cy', 2002))"
+    assert_same_rows(missing_snapshots(snapshots.where(f"NOT {lost}"), PLAYER_MODEL), snapshots.where(lost))
+
+
 def test_built_snapshots_pass_the_continuity_audit(snapshots):
     assert audit_continuity(snapshots, PLAYER_MODEL).isEmpty()

@@ -18,10 +18,11 @@ from dimhistory.models import (
 )
 from dimhistory.operators.cumulative import cumulative_backfill
 from dimhistory.operators.feeds import is_complete
-from dimhistory.operators.history import clean_history, unnest_history
+from dimhistory.operators.history import audit_continuity, clean_history, unnest_history
 from dimhistory.plans import actors, audits, feeds, players
 from dimhistory.plans.actors.loads import CLEANED_ACTORS
-from dimhistory.plans.actors.versions import CLASS_HISTORY, versions_from_credits
+from dimhistory.plans.actors.repairs import CLASS_HISTORY
+from dimhistory.plans.actors.versions import versions_from_credits
 from dimhistory.plans.facts import film_credits, incomplete_rows_table, season_facts
 from dimhistory.sources.inputs import ACTOR_FILMS, ACTOR_SNAPSHOTS, PLAYER_SEASONS, PLAYER_SNAPSHOTS
 from dimhistory.sources.table import Table
@@ -37,8 +38,8 @@ def rebuilt_players(spark, data_dir, **options):
 @pytest.mark.parametrize(
     ("name", "stops"),
     [
-        ("players_end_to_end", (4, 3)),
-        ("actors_end_to_end", (4, 4)),
+        ("players_end_to_end", (2, 3)),
+        ("actors_end_to_end", (2, 4)),
         ("players_season_by_season_load", (6, 5)),
         ("actors_scd_catch_up", (1, 2)),
         ("actors_scd_upsert_year", (2,)),
@@ -144,6 +145,12 @@ def test_the_activity_repair_adds_a_missing_flag(spark, awkward_data, warehouse)
     assert set(tuples(repaired, "is_active <=> (years_since_last_season = 0)")) == {(True,)}
 
 
+def test_filling_gaps_makes_the_table_dense_once(spark, awkward_data, warehouse):
+    players.players_snapshot_gap_fill(spark, awkward_data, warehouse=warehouse.path)
+    assert audit_continuity(Table(warehouse, PLAYERS).read(), PLAYER_MODEL).where("problem = 'missing_next'").isEmpty()
+    assert players.players_snapshot_gap_fill(spark, awkward_data, warehouse=warehouse.path).isEmpty()
+
+
 def test_restated_players_equal_a_full_rebuild(spark, awkward_data, warehouse):
     assert not players.players_late_fact_restatement(spark, awkward_data, warehouse=warehouse.path).isEmpty()
     rebuilt = rebuilt_players(spark, awkward_data, end=2018)

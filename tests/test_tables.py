@@ -10,8 +10,8 @@ from dimhistory import Scd2Spec, TableSpec
 from dimhistory.operators.constraints import ConstraintViolation
 from dimhistory.operators.mutations import update_where, upsert
 from dimhistory.sources.folders import SHARED_FOLDER_SETTING, Folder, materialize, shared_folder
-from dimhistory.sources.history_table import NOT_SETTLED, HistoryTable, PeriodGap
-from dimhistory.sources.table import Table
+from dimhistory.sources.history_table import NOT_SETTLED, HistoryTable
+from dimhistory.sources.table import PeriodGap, Table
 from tests.support import assert_same_rows, frame, stop_before_publishing, tuples
 
 GRADES = TableSpec(
@@ -64,7 +64,13 @@ def test_an_insert_matches_columns_by_name_and_casts_them(spark, table):
     columns = "marks array<struct<at:bigint,score:double>>, extra int, grade string, id int, period string"
     table.append(frame(spark, columns, [([(3, 1.0)], 0, "pass", 7, "3")]))
     assert tuples(table.read()) == [*STORED, (3, "7", "pass", [(3, 1.0)])]
-    assert (table.partitions(), table.next_partition()) == ([1, 2, 3], 4)
+    assert table.partitions() == [1, 2, 3]
+
+
+def test_a_period_can_be_loaded_again_but_not_left_out(table):
+    assert [table.period_to_load(requested) for requested in (None, 2, 3)] == [3, 2, 3]
+    with pytest.raises(PeriodGap, match="needs period 3 before 4"):
+        table.period_to_load(4)
 
 
 @pytest.mark.parametrize(
