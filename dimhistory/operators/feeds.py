@@ -20,6 +20,11 @@ def recorded_before(spec: FeedSpec, moment: str) -> Column:
     return F.col(spec.recorded_at) < F.lit(moment).cast("timestamp_ntz")
 
 
+def has_reached(feed: DataFrame, spec: FeedSpec, period: int | None) -> bool:
+    """Whether the feed has a row of ``period`` or a later one; any row will do for None. Runs a job."""
+    return not (feed if period is None else feed.where(F.col(spec.period) >= period)).isEmpty()
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row with the greatest ``order`` for each key. Rows that tie must be copies.
 

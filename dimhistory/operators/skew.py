@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 MIN_HOT_ROWS_SETTING = "spark.dimhistory.minHotRows"
 BROADCAST_BYTES_SETTING = "spark.dimhistory.maxBroadcastBytes"
-DEFAULTS = {MIN_HOT_ROWS_SETTING: 100_000, BROADCAST_BYTES_SETTING: 16 * 2**20}
+DEFAULTS = {MIN_HOT_ROWS_SETTING: 50_000, BROADCAST_BYTES_SETTING: 16 * 2**20}
 
 SLOTS_PER_TASK = 32
 HOT_SHARE_OF_TASK = 1 / 4

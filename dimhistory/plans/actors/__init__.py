@@ -28,6 +28,7 @@ from dimhistory.plans.actors.versions import (
     actors_scd_catch_up,
     actors_scd_restart_and_replay,
     actors_scd_upsert_year,
+    actors_yearly_refresh,
     scd_backfill_carried_name,
     scd_delta_classes,
 )
@@ -48,6 +49,7 @@ __all__ = [
     "actors_scd_restatement",
     "actors_scd_sorted_export",
     "actors_scd_upsert_year",
+    "actors_yearly_refresh",
     "class_population_by_year",
     "class_tenure_survival",
     "distinct_snapshot_states",

@@ -34,6 +34,24 @@ def rebuild_actors(home: Folder, data_dir: str, first_year: int, last_year: int)
     return actors
 
 
+def open_actors(home: Folder, data_dir: str) -> EventSnapshotTable:
+    """The warehouse's ``actors``, which starts as a copy of ``actor_snapshots`` if there is none."""
+    actors = EventSnapshotTable(home, ACTORS.with_any_labels(), ACTOR_MODEL)
+    actors.table.import_once(ACTOR_SNAPSHOTS.read(home.spark, data_dir))
+    return actors
+
+
+def load_year(actors: EventSnapshotTable, feed: DataFrame, year: int | None = None) -> int | None:
+    """Write one year's snapshot, by default the one that is due, and say which; None without any data."""
+    year = actors.table.period_to_load(year)
+    if year is None:
+        year = period_bounds(current_facts(feed, CREDIT_FEED, []), "year")[0]
+    if year is not None:
+        credits = materialize(facts_of_period(feed, CREDIT_FEED, year, ACTOR_MODEL.fact_columns))
+        actors.replace_period(cumulative_window_step(actors.read(year - 1), credits, ACTOR_MODEL, year), year)
+    return year
+
+
 def actors_cumulative_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -60,17 +78,9 @@ def actors_next_year_load(
     Returns that year's snapshot.
     """
     home = open_warehouse(spark, warehouse)
-    actors = EventSnapshotTable(home, ACTORS.with_any_labels(), ACTOR_MODEL)
-    actors.table.import_once(ACTOR_SNAPSHOTS.read(spark, data_dir))
-    feed = read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED)
-
-    year = actors.table.period_to_load(year)
-    if year is None:
-        year = period_bounds(current_facts(feed, CREDIT_FEED, []), "year")[0]
-    if year is not None:
-        credits = materialize(facts_of_period(feed, CREDIT_FEED, year, ACTOR_MODEL.fact_columns))
-        actors.replace_period(cumulative_window_step(actors.read(year - 1), credits, ACTOR_MODEL, year), year)
-    return _summary(actors.read(year)).drop("first_filmid")
+    actors = open_actors(home, data_dir)
+    loaded = load_year(actors, read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED), year)
+    return _summary(actors.read(loaded)).drop("first_filmid")
 
 
 def film_history_cleanup(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from dimhistory.models import ACTOR_HISTORY, ACTOR_MODEL, ACTORS_SCD, BACKFILL_YEAR, CREDIT_FEED, FIRST_YEAR, LAST_YEAR
 from dimhistory.operators.cumulative_events import running_states
-from dimhistory.operators.feeds import current_facts
+from dimhistory.operators.feeds import current_facts, has_reached
 from dimhistory.operators.periods import period_bounds
 from dimhistory.operators.scd2 import scd2_backfill, scd2_classify_delta, scd2_from_states
-from dimhistory.plans.actors.loads import rebuild_actors
+from dimhistory.plans.actors.loads import load_year, open_actors, rebuild_actors
 from dimhistory.plans.facts import read_for_load
 from dimhistory.sources.folders import Folder, open_warehouse
 from dimhistory.sources.frames import report_frame
@@ -76,6 +76,22 @@ def actors_end_to_end(
     return history.read()
 
 
+def actors_yearly_refresh(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+    """The recurring load: add the next year to ``actors``, and bring ``actors_scd`` level with it.
+
+    Nothing is added until the feed has reached that year, so the job can be repeated, or run again after
+    a stop. A warehouse without the tables starts from ``actor_snapshots`` and ``actor_versions``.
+    Returns the history.
+    """
+    home = open_warehouse(spark, warehouse)
+    actors, feed = open_actors(home, data_dir), read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED)
+    if has_reached(feed, CREDIT_FEED, actors.table.period_to_load()):
+        load_year(actors, feed)
+    history = open_history(home, data_dir)
+    history.follow(actors.table)
+    return history.read()
+
+
 def actors_scd_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -9,7 +9,6 @@ from dimhistory.plans.players.careers import (
 from dimhistory.plans.players.learning import player_activity_model, player_career_clusters, player_points_forecast
 from dimhistory.plans.players.loads import (
     players_cumulative_backfill,
-    players_late_fact_restatement,
     players_next_season_load,
     players_season_by_season_load,
 )
@@ -22,11 +21,17 @@ from dimhistory.plans.players.snapshots import (
     season_facts_from_snapshots,
     top_improvers_per_season,
 )
-from dimhistory.plans.players.upkeep import players_activity_repair, players_snapshot_gap_fill, snapshot_add_column
+from dimhistory.plans.players.upkeep import (
+    players_activity_repair,
+    players_late_fact_restatement,
+    players_snapshot_gap_fill,
+    snapshot_add_column,
+)
 from dimhistory.plans.players.versions import (
     players_end_to_end,
     players_scd_backfill,
     players_scd_increment,
+    players_season_refresh,
     snapshot_change_flags,
     snapshot_streak_ids,
 )
@@ -51,6 +56,7 @@ __all__ = [
     "players_scd_backfill",
     "players_scd_increment",
     "players_season_by_season_load",
+    "players_season_refresh",
     "players_snapshot_gap_fill",
     "players_top_improvers",
     "season_facts_from_snapshots",

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.functions.arrays import comma_separated, last_element
-from dimhistory.models import FIRST_LOAD_AT, PLAYER_MODEL, PLAYERS, SEASON_FACTS, SEASON_FEED
+from dimhistory.models import PLAYER_MODEL, PLAYERS, SEASON_FACTS, SEASON_FEED
 from dimhistory.operators.cumulative import cumulative_backfill, cumulative_step
-from dimhistory.operators.feeds import current_facts, facts_of_period, recorded_before
+from dimhistory.operators.feeds import current_facts, facts_of_period
 from dimhistory.operators.periods import last_period, period_bounds
-from dimhistory.operators.skew import broadcast_if_small
 from dimhistory.plans.facts import read_for_load
-from dimhistory.sources.folders import Folder, materialize, open_warehouse
+from dimhistory.sources.folders import Folder, open_warehouse
 from dimhistory.sources.inputs import PLAYER_SEASONS, PLAYER_SNAPSHOTS
 from dimhistory.sources.table import Table
 
@@ -26,6 +25,24 @@ def rebuild_players(home: Folder, data_dir: str, last_season: int | None = None)
     return players
 
 
+def open_players(home: Folder, data_dir: str) -> Table:
+    """The warehouse's ``players``, which starts as a copy of ``player_snapshots`` if there is none."""
+    players = Table(home, PLAYERS.with_any_labels())
+    players.import_once(PLAYER_SNAPSHOTS.read(home.spark, data_dir))
+    return players
+
+
+def load_season(players: Table, feed: DataFrame, season: int | None = None) -> int | None:
+    """Write one season's snapshot, by default the one that is due, and say which; None without any data."""
+    season = players.period_to_load(season)
+    if season is None:
+        season = period_bounds(feed, "season")[0]
+    if season is not None:
+        facts = facts_of_period(feed, SEASON_FEED, season, PLAYER_MODEL.fact_columns)
+        players.replace_partitions(cumulative_step(players.read([season - 1]), facts, PLAYER_MODEL, season), [season])
+    return season
+
+
 def players_cumulative_backfill(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Replace ``players`` by the snapshots of all seasons, built from the feed in one job.
 
@@ -55,18 +72,9 @@ def players_next_season_load(
     Returns that season's snapshot.
     """
     home = open_warehouse(spark, warehouse)
-    players = Table(home, PLAYERS.with_any_labels())
-    players.import_once(PLAYER_SNAPSHOTS.read(spark, data_dir))
-    feed = read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
-
-    season = players.period_to_load(season)
-    if season is None:
-        season = period_bounds(feed, "season")[0]
-    if season is not None:
-        facts = facts_of_period(feed, SEASON_FEED, season, PLAYER_MODEL.fact_columns)
-        players.replace_partitions(cumulative_step(players.read([season - 1]), facts, PLAYER_MODEL, season), [season])
-
-    return players.read([season]).select(
+    players = open_players(home, data_dir)
+    loaded = load_season(players, read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED), season)
+    return players.read([loaded]).select(
         "player_name",
         *PLAYER_MODEL.attributes,
         F.array_size("season_stats.season").alias("history_size"),
@@ -110,56 +118,3 @@ def players_season_by_season_load(
         "years_since_last_season",
         "is_active",
     )
-
-
-def players_late_fact_restatement(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse: str | None = None,
-    first_load_at: str = FIRST_LOAD_AT,
-    last_season: int = 2018,
-) -> DataFrame:
-    """Bring ``players`` in line with records that came after its load, and list what that changed.
-
-    The table must stem from the feed; a warehouse without it first gets it, through ``last_season``,
-    from the rows recorded before ``first_load_at``. Only players with a later record are rebuilt, and
-    only seasons from the earliest such record on are written again; the outcome equals a full rebuild.
-    Returns the snapshots that were added, or revised in history size, activity or class.
-    """
-    home = open_warehouse(spark, warehouse)
-    feed = read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
-    early = recorded_before(SEASON_FEED, first_load_at)
-    players = Table(home, PLAYERS)
-    if not players.exists():
-        first_facts = current_facts(feed.where(early), SEASON_FEED, PLAYER_MODEL.fact_columns)
-        players.replace(cumulative_backfill(first_facts, PLAYER_MODEL, end=last_season))
-
-    end = max(players.partitions(), default=last_season)
-    feed = feed.where(F.col("season") <= end)
-    affected = materialize(feed.where(~early).groupBy("player_name").agg(F.min("season").alias("rebuild_from")))
-    start = period_bounds(affected, "rebuild_from")[0]
-    if start is None:
-        return _restated(players.read([]), players.read([]))
-
-    names, seasons = broadcast_if_small(affected.select("player_name")), range(start, end + 1)
-    facts = current_facts(feed, SEASON_FEED, PLAYER_MODEL.fact_columns).join(names, "player_name", "left_semi")
-    rebuilt = cumulative_backfill(facts, PLAYER_MODEL, start=start, end=end)
-    before = players.read(seasons)
-    players.replace_partitions(before.join(names, "player_name", "left_anti").unionByName(rebuilt), seasons)
-    return _restated(*(rows.join(names, "player_name", "left_semi") for rows in (before, players.read(seasons))))
-
-
-def _restated(before: DataFrame, after: DataFrame) -> DataFrame:
-    def state(snapshots: DataFrame, side: str) -> DataFrame:
-        values = F.struct(
-            F.array_size("season_stats.season").alias(f"{side}_size"),
-            F.col("is_active").alias(f"{side}_active"),
-            F.col("scoring_class").alias(f"{side}_class"),
-        )
-        return snapshots.select(*PLAYERS.key, values.alias(side))
-
-    compared = state(after, "new").join(state(before, "old"), list(PLAYERS.key), "left")
-    return compared.where(~F.col("new").eqNullSafe(F.col("old"))).select(
-        *PLAYERS.key, F.when(F.col("old").isNull(), "added").otherwise("revised").alias("outcome"), "old.*", "new.*"
-    )

@@ -1,14 +1,18 @@
-"""Repairs and schema changes of a stored player table."""
+"""Repairs, restatements and schema changes of a stored player table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.models import PLAYER_MODEL, PLAYERS
-from dimhistory.operators.cumulative import missing_snapshots
+from dimhistory.models import FIRST_LOAD_AT, PLAYER_MODEL, PLAYERS, SEASON_FEED
+from dimhistory.operators.cumulative import cumulative_backfill, missing_snapshots
+from dimhistory.operators.feeds import current_facts, recorded_before
 from dimhistory.operators.mutations import update_where
 from dimhistory.operators.periods import period_bounds
+from dimhistory.operators.skew import broadcast_if_small
+from dimhistory.plans.facts import read_for_load
+from dimhistory.plans.players.loads import open_players
 from dimhistory.sources.folders import materialize, open_warehouse
-from dimhistory.sources.inputs import PLAYER_SNAPSHOTS
+from dimhistory.sources.inputs import PLAYER_SEASONS, PLAYER_SNAPSHOTS
 from dimhistory.sources.table import Table
 
 
@@ -19,8 +23,7 @@ def players_activity_repair(spark: SparkSession, data_dir: str, *, warehouse: st
     counter keep their flag. Only seasons with a wrong flag are rewritten, so a second run writes
     nothing. Returns the whole table, with ``was_changed`` on each row.
     """
-    players = Table(open_warehouse(spark, warehouse), PLAYERS.with_any_labels())
-    players.import_once(PLAYER_SNAPSHOTS.read(spark, data_dir))
+    players = open_players(open_warehouse(spark, warehouse), data_dir)
     players.add_column("is_active", "boolean")
     before = players.read().withColumn("was_active", F.col("is_active"))
     was_changed = ~F.col("is_active").eqNullSafe(F.col("was_active"))
@@ -64,8 +67,7 @@ def players_snapshot_gap_fill(spark: SparkSession, data_dir: str, *, warehouse:
     any other gap splits their type-2 history. A warehouse without the table starts from a copy of
     ``player_snapshots``. Returns the inserted rows.
     """
-    players = Table(open_warehouse(spark, warehouse), PLAYERS.with_any_labels())
-    players.import_once(PLAYER_SNAPSHOTS.read(spark, data_dir))
+    players = open_players(open_warehouse(spark, warehouse), data_dir)
     missing = materialize(missing_snapshots(players.read(), PLAYER_MODEL))
     players.append(missing)
     return missing.select(
@@ -77,6 +79,59 @@ def players_snapshot_gap_fill(spark: SparkSession, data_dir: str, *, warehouse:
     )
 
 
+def players_late_fact_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    first_load_at: str = FIRST_LOAD_AT,
+    last_season: int = 2018,
+) -> DataFrame:
+    """Bring ``players`` in line with records that came after its load, and list what that changed.
+
+    The table must stem from the feed; a warehouse without it first gets it, through ``last_season``,
+    from the rows recorded before ``first_load_at``. Only players with a later record are rebuilt, and
+    only seasons from the earliest such record on are written again; the outcome equals a full rebuild.
+    Returns the snapshots that were added, or revised in history size, activity or class.
+    """
+    home = open_warehouse(spark, warehouse)
+    feed = read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
+    early = recorded_before(SEASON_FEED, first_load_at)
+    players = Table(home, PLAYERS)
+    if not players.exists():
+        first_facts = current_facts(feed.where(early), SEASON_FEED, PLAYER_MODEL.fact_columns)
+        players.replace(cumulative_backfill(first_facts, PLAYER_MODEL, end=last_season))
+
+    end = max(players.partitions(), default=last_season)
+    feed = feed.where(F.col("season") <= end)
+    affected = materialize(feed.where(~early).groupBy("player_name").agg(F.min("season").alias("rebuild_from")))
+    start = period_bounds(affected, "rebuild_from")[0]
+    if start is None:
+        return _restated(players.read([]), players.read([]))
+
+    names, seasons = broadcast_if_small(affected.select("player_name")), range(start, end + 1)
+    facts = current_facts(feed, SEASON_FEED, PLAYER_MODEL.fact_columns).join(names, "player_name", "left_semi")
+    rebuilt = cumulative_backfill(facts, PLAYER_MODEL, start=start, end=end)
+    before = players.read(seasons)
+    players.replace_partitions(before.join(names, "player_name", "left_anti").unionByName(rebuilt), seasons)
+    return _restated(*(rows.join(names, "player_name", "left_semi") for rows in (before, players.read(seasons))))
+
+
+def _restated(before: DataFrame, after: DataFrame) -> DataFrame:
+    def state(snapshots: DataFrame, side: str) -> DataFrame:
+        values = F.struct(
+            F.array_size("season_stats.season").alias(f"{side}_size"),
+            F.col("is_active").alias(f"{side}_active"),
+            F.col("scoring_class").alias(f"{side}_class"),
+        )
+        return snapshots.select(*PLAYERS.key, values.alias(side))
+
+    compared = state(after, "new").join(state(before, "old"), list(PLAYERS.key), "left")
+    return compared.where(~F.col("new").eqNullSafe(F.col("old"))).select(
+        *PLAYERS.key, F.when(F.col("old").isNull(), "added").otherwise("revised").alias("outcome"), "old.*", "new.*"
+    )
+
+
 def _follow_counter(snapshots: DataFrame) -> DataFrame:
     counter = F.col("years_since_last_season")
     return update_where(snapshots, counter.isNotNull(), {"is_active": counter == 0})

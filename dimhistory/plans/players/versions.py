@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimhistory.models import BACKFILL_SEASON, PLAYER_HISTORY, PLAYERS, PLAYERS_SCD
+from dimhistory.models import BACKFILL_SEASON, PLAYER_HISTORY, PLAYERS, PLAYERS_SCD, SEASON_FEED
+from dimhistory.operators.feeds import has_reached
 from dimhistory.operators.runs import assign_streaks, detect_changes
 from dimhistory.operators.scd2 import scd2_backfill, scd2_increment
-from dimhistory.plans.players.loads import rebuild_players
+from dimhistory.plans.facts import read_for_load
+from dimhistory.plans.players.loads import load_season, open_players, rebuild_players
 from dimhistory.sources.folders import open_warehouse
-from dimhistory.sources.inputs import PLAYER_SNAPSHOTS
-from dimhistory.sources.table import Table
+from dimhistory.sources.history_table import HistoryTable
+from dimhistory.sources.inputs import PLAYER_SEASONS, PLAYER_SNAPSHOTS
 
 
 def players_end_to_end(
@@ -22,11 +24,26 @@ def players_end_to_end(
     """
     home = open_warehouse(spark, warehouse)
     players = rebuild_players(home, data_dir, season)
-    history = Table(home, PLAYERS_SCD)
-    history.replace(scd2_backfill(players.read(), PLAYER_HISTORY, season - 1))
+    history = HistoryTable(home, PLAYERS_SCD, PLAYER_HISTORY)
+    history.replace(scd2_backfill(players.read(), PLAYER_HISTORY, season - 1), season - 1)
     return scd2_increment(history.read(), players.read([season]), PLAYER_HISTORY, season)
 
 
+def players_season_refresh(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+    """The recurring load: add the next season to ``players``, and bring ``players_scd`` level with it.
+
+    Nothing is added until the feed has reached that season, so the job can be repeated, or run again
+    after a stop. A warehouse without the tables starts from ``player_snapshots``. Returns the history.
+    """
+    home = open_warehouse(spark, warehouse)
+    players, feed = open_players(home, data_dir), read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
+    if has_reached(feed, SEASON_FEED, players.period_to_load()):
+        load_season(players, feed)
+    history = HistoryTable(home, PLAYERS_SCD.with_any_labels(), PLAYER_HISTORY)
+    history.follow(players)
+    return history.read()
+
+
 def players_scd_backfill(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None, as_of: int = BACKFILL_SEASON
 ) -> DataFrame:
@@ -34,8 +51,8 @@ def players_scd_backfill(
 
     Values are taken as stored, unknown labels and nulls included. The history arrays are not read.
     """
-    history = Table(open_warehouse(spark, warehouse), PLAYERS_SCD.with_any_labels())
-    history.replace(scd2_backfill(PLAYER_SNAPSHOTS.read(spark, data_dir), PLAYER_HISTORY, as_of))
+    history = HistoryTable(open_warehouse(spark, warehouse), PLAYERS_SCD.with_any_labels(), PLAYER_HISTORY)
+    history.replace(scd2_backfill(PLAYER_SNAPSHOTS.read(spark, data_dir), PLAYER_HISTORY, as_of), as_of)
     return history.read()
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from dimhistory.catalog import jobs
 from dimhistory.models import (
+    ACTOR_HISTORY,
     ACTOR_MODEL,
     ACTORS,
     CREDIT_FEED,
     CREDITS,
+    PLAYER_HISTORY,
     PLAYER_MODEL,
     PLAYERS,
     PLAYERS_SCD,
@@ -19,11 +21,13 @@ from dimhistory.models import (
 from dimhistory.operators.cumulative import cumulative_backfill
 from dimhistory.operators.feeds import is_complete
 from dimhistory.operators.history import audit_continuity, clean_history, unnest_history
+from dimhistory.operators.intervals import state_as_of
 from dimhistory.plans import actors, audits, feeds, players
 from dimhistory.plans.actors.loads import CLEANED_ACTORS
 from dimhistory.plans.actors.repairs import CLASS_HISTORY
 from dimhistory.plans.actors.versions import versions_from_credits
 from dimhistory.plans.facts import film_credits, incomplete_rows_table, season_facts
+from dimhistory.sources.history_table import HistoryTable
 from dimhistory.sources.inputs import ACTOR_FILMS, ACTOR_SNAPSHOTS, PLAYER_SEASONS, PLAYER_SNAPSHOTS
 from dimhistory.sources.table import Table
 from dimhistory.specs import TableSpec
@@ -74,6 +78,40 @@ def test_running_again_changes_nothing(spark, awkward_data, warehouse, name):
     assert_same_rows(*(job(spark, awkward_data, warehouse=warehouse.path) for _ in range(2)))
 
 
+@pytest.mark.parametrize(
+    ("build", "refresh", "table", "through", "last"),
+    [
+        (players.players_end_to_end, players.players_season_refresh, PLAYERS, "season", 2023),
+        (actors.actors_end_to_end, actors.actors_yearly_refresh, ACTORS, "last_year", 2024),
+    ],
+)
+def test_refreshes_end_where_a_full_rebuild_does(spark, awkward_data, warehouse, build, refresh, table, through, last):
+    stepped, rebuilt = warehouse / "stepped", warehouse / "rebuilt"
+    expected = build(spark, awkward_data, warehouse=rebuilt.path, **{through: last})
+
+    build(spark, awkward_data, warehouse=stepped.path, **{through: last - 2})
+    with stop_before_publishing(3):
+        refresh(spark, awkward_data, warehouse=stepped.path)
+    for _ in range(2):
+        history = refresh(spark, awkward_data, warehouse=stepped.path)
+        assert_same_rows(history.drop(table.partition_by), expected.drop(table.partition_by))
+    assert_same_rows(Table(stepped, table).read(), Table(rebuilt, table).read())
+
+
+def test_a_first_refresh_takes_over_the_stored_tables(spark, small_data):
+    for refresh, load, spec in (
+        (players.players_season_refresh, players.players_next_season_load, PLAYER_HISTORY),
+        (actors.actors_yearly_refresh, actors.actors_next_year_load, ACTOR_HISTORY),
+    ):
+        newest = state_as_of(refresh(spark, small_data), spec, 2023)
+        assert_same_rows(*(rows.select(*spec.keys, *spec.tracked) for rows in (newest, load(spark, small_data))))
+
+
+@pytest.mark.parametrize("refresh", [players.players_season_refresh, actors.actors_yearly_refresh])
+def test_a_refresh_without_any_data_gives_an_empty_history(spark, empty_data, refresh):
+    assert refresh(spark, empty_data).isEmpty()
+
+
 def test_landing_loses_no_row(spark, awkward_data, warehouse):
     feeds.fact_feeds_landing(spark, awkward_data, warehouse=warehouse.path)
     for source, table in ((PLAYER_SEASONS, SEASON_FACTS), (ACTOR_FILMS, CREDITS)):
@@ -206,4 +244,5 @@ def test_audits_copy_only_clean_tables(spark, awkward_data, warehouse, tmp_path)
 
 def test_the_increment_leaves_the_stored_history_alone(spark, awkward_data, warehouse):
     players.players_scd_increment(spark, awkward_data, warehouse=warehouse.path).collect()
-    assert_matches_sql(Table(warehouse, PLAYERS_SCD).read(), players.players_scd_backfill, awkward_data)
+    stored = HistoryTable(warehouse, PLAYERS_SCD, PLAYER_HISTORY).read()
+    assert_matches_sql(stored, players.players_scd_backfill, awkward_data)
