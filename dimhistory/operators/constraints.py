@@ -43,7 +43,8 @@ def require_valid(rows: DataFrame, table: TableSpec) -> None:
 def list_problems(rows: DataFrame, key: Sequence[str], problems: Mapping[str, Column]) -> DataFrame:
     """One row of ``key`` and ``problem`` for each named condition that a row meets."""
     found = F.array(*(F.when(condition, name) for name, condition in problems.items()))
-    listed = rows.select(*key, found.alias("problem")).withColumn("problem", F.explode("problem"))
+    # The outer form keeps Spark from adding a size filter that would evaluate every condition twice.
+    listed = rows.select(*key, found.alias("problem")).withColumn("problem", F.explode_outer("problem"))
     return listed.where(F.col("problem").isNotNull())
 
 

@@ -19,7 +19,7 @@ from dimhistory.functions.arrays import array_sum, first_element, last_element,
 from dimhistory.functions.measures import classify_mean, mean_of, summand
 from dimhistory.operators.constraints import list_problems
 from dimhistory.operators.periods import activity_flag, densify_periods, last_period, so_far, whole_timeline
-from dimhistory.operators.skew import lookup_join
+from dimhistory.operators.skew import broadcast_if_small, lookup_join
 from dimhistory.sources.folders import materialize
 from dimhistory.specs import EventSpec
 
@@ -128,10 +128,9 @@ def history_ends(snapshots: Snapshots, spec: EventSpec, field: str) -> DataFrame
         F.count("*").alias("_size"), F.min_by(field, place).alias("_first"), F.max_by(field, place).alias("_last")
     )
     running = per_period.withColumns({"_size": F.sum("_size").over(window), "_first": F.first("_first").over(window)})
-    tails = densify_periods(
-        running, spec.keys, spec.period, end=last_period(snapshots.rows, spec.snapshot_period)
-    ).select(*spec.keys, F.col(spec.period).alias(spec.snapshot_period), "_size", "_first", "_last")
-    whole = ends.join(tails, [*spec.keys, spec.snapshot_period], "left").withColumns(
+    dense = densify_periods(running, spec.keys, spec.period, end=last_period(snapshots.rows, spec.snapshot_period))
+    tails = dense.select(*spec.keys, F.col(spec.period).alias(spec.snapshot_period), "_size", "_first", "_last")
+    whole = ends.join(broadcast_if_small(materialize(tails)), [*spec.keys, spec.snapshot_period], "left").withColumns(
         {
             "history_size": F.col("history_size") + F.zeroifnull("_size"),
             first: F.when(F.col("history_size") > 0, F.col(first)).otherwise(F.col("_first")),

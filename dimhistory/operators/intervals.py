@@ -56,7 +56,7 @@ def resolve_overlaps(versions: DataFrame, spec: Scd2Spec) -> DataFrame:
     queued = sound.select(
         start.alias("_start"), "_limit", F.concat(F.array(version), F.reverse(outlasting)).alias("_queue")
     )
-    turns = queued.select("*", F.posexplode("_queue").alias("_turn", "_version"))
+    turns = queued.select("*", F.posexplode_outer("_queue").alias("_turn", "_version"))
     taken_through = F.array_max(F.slice(F.col("_queue")[spec.end], 1, F.col("_turn")))
     pieces = turns.select(
         "_version.*",

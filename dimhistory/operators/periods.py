@@ -34,6 +34,13 @@ def calendar(period: str) -> WindowSpec:
     return Window.orderBy(period)
 
 
+def next_period(keys: Sequence[str], period: str) -> Column:
+    """The period of the entity's next row. Fails the job if the entity has two rows for one period."""
+    following = F.lead(period).over(timeline(keys, period))
+    complaint = F.concat(F.lit("repeated key: "), F.struct(*keys, period).cast("string"))
+    return F.when(following == F.col(period), F.raise_error(complaint)).otherwise(following)
+
+
 def period_series(spark: SparkSession, name: str, first: int, last: int) -> DataFrame:
     """Every period from ``first`` through ``last``; none if ``first`` is later."""
     return spark.range(first, last + 1, numPartitions=1).select(F.col("id").cast("int").alias(name))
@@ -109,6 +116,6 @@ def activity_spans(
 
 def _with_reach(states: DataFrame, keys: Sequence[str], period: str, start: int | None, end: int | Column) -> DataFrame:
     """Add the first and last period within the bounds in which each state is the entity's latest."""
-    following = F.lead(period).over(timeline(keys, period))
-    reach = {"_from": F.greatest(period, F.lit(start)), "_through": F.least(following - 1, F.lit(end))}
+    through = F.least(next_period(keys, period) - 1, F.lit(end))
+    reach = {"_from": F.greatest(period, F.lit(start)), "_through": through}
     return states.withColumns(reach).where(F.col("_from") <= F.col("_through"))

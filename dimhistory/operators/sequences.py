@@ -2,7 +2,8 @@
 
 A window hands a whole group to one task. Here only ordinary keys go through a window. The rows of
 hot keys are range-partitioned into *pieces* that follow the sort order; each piece is worked on by
-itself, and one summary row per piece is enough to stitch the results together exactly.
+itself, and one summary row per key and piece is enough to stitch the results together exactly. The
+summaries are safe to broadcast: there are at most four hot keys and one piece per shuffle partition.
 """
 
 from collections.abc import Sequence
@@ -42,7 +43,7 @@ def number_rows(
     shifts = summaries.select(
         *keys, "_piece", (F.sum("_size").over(so_far(keys, "_piece")) - F.col("_last")).alias("_shift")
     )
-    numbered = pieces.join(shifts, [*keys, "_piece"]).select(
+    numbered = pieces.join(F.broadcast(shifts), [*keys, "_piece"]).select(
         *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
     )
     return rows.where(~hot.is_hot).withColumn(name, number).unionByName(numbered)
@@ -67,9 +68,8 @@ def record_runs(
 
     pieces = _cut_into_pieces(points.where(hot.is_hot), [*keys, first]).drop("_place")
     partial = runs_within(pieces, [*keys, "_piece"])
-    renumbered = partial.join(_run_shifts(partial, keys, tracked), [*keys, "_piece"]).withColumn(
-        "run_no", F.col("run_no") + F.col("_shift")
-    )
+    shifts = F.broadcast(_run_shifts(partial, keys, tracked))
+    renumbered = partial.join(shifts, [*keys, "_piece"]).withColumn("run_no", F.col("run_no") + F.col("_shift"))
     stitched = renumbered.groupBy(*keys, "run_no").agg(
         *(F.min_by(name, first).alias(name) for name in points.columns if name not in (*keys, last)),
         F.max(last).alias(last),

@@ -1,6 +1,7 @@
 """Cumulative snapshots of periodic facts, on a small league worked out by hand."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from dimhistory.models import PLAYER_MODEL, PLAYERS
 from dimhistory.operators.cumulative import cumulative_backfill, cumulative_step, missing_snapshots
@@ -85,6 +86,12 @@ def test_unknown_points_are_bad_rather_than_carried(spark):
     assert tuples(cumulative_step(table, facts, PLAYER_MODEL, 2000), "scoring_class") == [("bad",)]
 
 
+def test_a_repeated_fact_fails_the_backfill(spark):
+    facts = seasons(spark, [("Flo", 1999, 21.0, None), ("Flo", 1999, 5.0, None)])
+    with pytest.raises(SparkRuntimeException, match=r"repeated key: \{Flo, 1999\}"):
+        cumulative_backfill(facts, PLAYER_MODEL).count()
+
+
 def test_no_facts_give_no_rows_but_the_full_schema(spark):
     table = cumulative_backfill(seasons(spark, []), PLAYER_MODEL)
     assert dict(table.dtypes) == PLAYERS.columns

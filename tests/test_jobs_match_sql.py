@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dimhistory.catalog import jobs, plain_sql
@@ -28,19 +30,21 @@ def check(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_realistic_tables(spark, medium_data, name):
-    check(spark, name, medium_data)
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_tables(spark, awkward_data, name):
-    check(spark, name, awkward_data)
+@pytest.fixture(scope="class", params=["medium_data", "awkward_data", "empty_data"])
+def checks(request, spark):
+    """The selected checks on one set of tables. Small jobs mostly wait, so several run side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    names = [case["name"] for case in selected if case["checks"] == request.param]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(check, spark, name, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+class TestWithDefaultSettings:
+    @pytest.mark.parametrize("name", EXACT_JOBS)
+    def test_job(self, checks, name):
+        checks[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE_JOBS)
