@@ -13,7 +13,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_null(names: Iterable[str]) -> Column:
-    return any_of(F.col(name).isNull() for name in names)
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in names))
 
 
 def any_differs(pairs: Iterable[tuple[Column, Column]]) -> Column:
@@ -23,4 +23,5 @@ def any_differs(pairs: Iterable[tuple[Column, Column]]) -> Column:
 
 def is_unknown_label(name: str, labels: Iterable[str]) -> Column:
     """Whether an enumerated column holds something other than null or exactly one of its labels."""
-    return F.col(name).isNotNull() & ~F.col(name).isin(*labels)
+    label = F.col(name)
+    return label.isNotNull() & ~label.isin(*labels)

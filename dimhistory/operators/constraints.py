@@ -20,8 +20,8 @@ def primary_key_check(rows: DataFrame, key: Sequence[str], *details: Column) ->
 
     Each has its ``row_count``, the ``details`` aggregates, and ``problem``: null_key or repeated_key.
     """
-    counted = rows.groupBy(*key).agg(F.count("*").alias("row_count"), *details)
-    return counted.withColumn("problem", _key_problem(key)).where(F.col("problem").isNotNull())
+    counted = rows.groupBy(*key).agg(F.count("*").alias("row_count"), *details, _key_problem(key).alias("problem"))
+    return counted.where("problem IS NOT NULL")
 
 
 def require_valid(rows: DataFrame, table: TableSpec) -> None:
@@ -30,14 +30,12 @@ def require_valid(rows: DataFrame, table: TableSpec) -> None:
     This is one job, which reads only the key and label columns.
     """
     mislabelled = any_of(is_unknown_label(name, labels) for name, labels in table.labels.items())
-    counted = rows.groupBy(*table.key).agg(F.count("*").alias("row_count"), F.bool_or(mislabelled).alias("_label"))
-    problem = F.when(F.col("_label"), "unknown_label")
+    problem = F.when(F.bool_or(mislabelled), "unknown_label")
     if table.key:
-        problem = problem.otherwise(_key_problem(table.key))
-    faults = counted.select(problem.alias("problem"), *table.key).where("problem IS NOT NULL")
+        problem = F.coalesce(problem, _key_problem(table.key))
+    faults = rows.groupBy(*table.key).agg(problem.alias("problem")).where("problem IS NOT NULL")
     if examples := faults.orderBy("problem").take(EXAMPLES_IN_MESSAGE):
-        found = "; ".join(f"{example[0]} at {example[1:]}" for example in examples)
-        raise ConstraintViolation(f"{table.name}: {found}")
+        raise ConstraintViolation(f"{table.name}: {[example.asDict() for example in examples]}")
 
 
 def list_problems(rows: DataFrame, key: Sequence[str], problems: Mapping[str, Column]) -> DataFrame:
@@ -49,4 +47,5 @@ def list_problems(rows: DataFrame, key: Sequence[str], problems: Mapping[str, Co
 
 
 def _key_problem(key: Sequence[str]) -> Column:
-    return F.when(any_null(key), "null_key").when(F.col("row_count") > 1, "repeated_key")
+    """An aggregate over the rows of one key value."""
+    return F.when(any_null(key), "null_key").when(F.count("*") > 1, "repeated_key")

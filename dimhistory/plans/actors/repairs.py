@@ -61,11 +61,13 @@ def actors_scd_restatement(
         first_credits = current_facts(feed.where(early), CREDIT_FEED, ["rating"])
         history.replace(versions_from_credits(first_credits, first_year, as_of))
 
+    # A record of a year after as_of matters too: it may move a credit out of the history.
     affected = materialize(feed.where(~early).select("actorid").distinct())
     credits = lookup_join(current_facts(feed, CREDIT_FEED, ["rating"]), affected, ["actorid"], "left_semi")
     rebuilt = versions_from_credits(credits, first_year, as_of)
     changes = materialize(version_changes(lookup_join(history.read(), affected, ["actorid"], "left_semi"), rebuilt))
-    history.replace(apply_version_changes(history.read(), changes, ACTOR_HISTORY))
+    if not changes.isEmpty():
+        history.replace(apply_version_changes(history.read(), changes, ACTOR_HISTORY))
     return changes.select("actorid", "start_year", "outcome", "end_year", "quality_class", "is_active")
 
 

@@ -1,6 +1,7 @@
 """Checks of keys, labels, intervals and load progress."""
 
 import logging
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,12 +53,12 @@ def primary_key_violations(spark: SparkSession, data_dir: str, *, warehouse: str
 def class_label_violations(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The rows of the three stored tables whose class is neither null nor exactly a declared label.
 
-    Each table is offered to ``checked_<table>``, which takes it only if there is no violation.
+    Each table is offered to ``checked_<table>``, which takes it only if all its labels are known.
     """
     home = open_warehouse(spark, warehouse)
     reports = []
     for source, table in LABELLED_TABLES:
-        _offer(home, data_dir, source, table)
+        _offer(home, data_dir, source, replace(table, key=()))
         for column, labels in table.labels.items():
             violations = source.read(spark, data_dir).where(is_unknown_label(column, labels))
             reports.append(violations.select(F.lit(source.name), *table.key, column))

@@ -1,7 +1,8 @@
 """Fact tables with one row per key, loaded from the raw feeds."""
 
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +29,12 @@ def fact_feeds_landing(spark: SparkSession, data_dir: str, *, warehouse: str | N
     periods for each feed and outcome, counted from the stored tables.
     """
     home = open_warehouse(spark, warehouse)
-    reports = [
-        _land(home, data_dir, PLAYER_SEASONS, SEASON_FEED, SEASON_FACTS),
-        _land(home, data_dir, ACTOR_FILMS, CREDIT_FEED, CREDITS),
-    ]
-    return reduce(DataFrame.unionByName, reports)
+    # The feeds are independent, so one's stages fill the executors that the other's leave idle.
+    land = inheritable_thread_target(spark)(_land)
+    with ThreadPoolExecutor() as pool:
+        seasons = pool.submit(land, home, data_dir, PLAYER_SEASONS, SEASON_FEED, SEASON_FACTS)
+        credits = _land(home, data_dir, ACTOR_FILMS, CREDIT_FEED, CREDITS)
+    return seasons.result().unionByName(credits)
 
 
 def credits_upsert(

@@ -202,7 +202,7 @@ class Table:
             return empty_frame(self._spark, columns)
         reader = self._spark.read.schema(schema_text({**columns, WRITE_ID: "string"}))
         rows = reader.option("basePath", self._data.path).parquet(*(f"{self._data.path}/{part}" for part in parts))
-        return conform(rows, columns)
+        return rows.select(*columns)
 
 
 def _file_name(number: int) -> str:

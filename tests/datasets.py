@@ -12,7 +12,7 @@ from tests.support import arrow_table
 
 # Texts that differ only in case, white space or Unicode form. The last two sort one way by code
 # point and the other way in UTF-16.
-LOOKALIKES = ["", " ", "Zoë", "Zoë", "zoë", "Zoë ", "a,b", "～", "\U0001f3ac"]
+LOOKALIKES = ["", " ", "Zoë", "Zoe\u0308", "zoë", "Zoë ", "a,b", "\uff5e", "\U0001f3ac"]
 LABELS = ["star", "good", "good", "good", "average", "bad", "bad", "bad", "Star", " bad", "", None]
 
 
