@@ -7,7 +7,9 @@ import logging
 from collections.abc import Sequence
 
 from dimhistory.catalog import Job, jobs, parameters
+from dimhistory.operators.constraints import ConstraintViolation
 from dimhistory.session import build_session
+from dimhistory.sources.table import PeriodGap
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,7 +30,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             settings["warehouse"] = options.warehouse
         if unknown := settings.keys() - parameters(job).keys():
             parser.error(f"{options.job} has no parameter {', '.join(sorted(unknown))}")
-        _run(job, settings, options)
+        try:
+            _run(job, settings, options)
+        except (ConstraintViolation, PeriodGap) as refusal:
+            parser.exit(1, f"refused: {refusal}\n")
 
 
 def _run(job: Job, settings: dict[str, object], options: argparse.Namespace) -> None:

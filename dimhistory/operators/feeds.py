@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from dimhistory.functions.conditions import any_null
+from dimhistory.operators.periods import so_far, timeline
 from dimhistory.specs import FeedSpec
 
 
@@ -46,7 +47,7 @@ def current_facts(feed: DataFrame, spec: FeedSpec, payload: Sequence[str] | None
     Naming the ``payload`` that is needed besides key, period and record id spares the shuffle the rest.
     """
     if payload is not None:
-        feed = feed.select(*dict.fromkeys((*spec.keys, spec.period, spec.record_id, *payload)))
+        feed = feed.select(*_with_key(spec, payload))
     return latest_per_key(feed.where(is_complete(spec)), spec.keys, spec.record_id)
 
 
@@ -65,6 +66,23 @@ def facts_of_period(feed: DataFrame, spec: FeedSpec, period: int, payload: Seque
     return facts.join(rivals, list(spec.keys), "left").where(stays).select(*facts.columns)
 
 
+def facts_as_known(feed: DataFrame, spec: FeedSpec, known_in: Column, payload: Sequence[str]) -> DataFrame:
+    """Every record that was a fact's current one at the end of some period, and in which periods.
+
+    ``known_in`` is the period in which a row became known. A record is current from ``known_from``
+    until just before ``replaced_in``, which is null if it still is. Records are reduced to one per
+    fact and period first, so a fact with any number of corrections fits in a window.
+    """
+    records = feed.where(is_complete(spec)).select(*_with_key(spec, payload), known_in.alias("known_from"))
+    best_so_far = F.max(spec.record_id).over(so_far(spec.keys, "known_from"))
+    return (
+        latest_per_key(records, [*spec.keys, "known_from"], spec.record_id)
+        .withColumn("_counts", F.col(spec.record_id) == best_so_far)
+        .where("_counts")
+        .select(*records.columns, F.lead("known_from").over(timeline(spec.keys, "known_from")).alias("replaced_in"))
+    )
+
+
 def distinct_records(feed: DataFrame, spec: FeedSpec, *columns: str) -> DataFrame:
     """Each record once, superseded ones included, with its id and the given columns."""
     return feed.select(spec.record_id, *columns).distinct()
@@ -87,3 +105,7 @@ def rejected_records(feed: DataFrame, accepted: DataFrame, spec: FeedSpec) -> Da
     )
     other_copies = F.struct(F.lit("repeated").alias("outcome"), (F.col("_copies") - 1).alias("row_count"))
     return marked.select(*feed.columns, F.inline(F.array(first_copy, other_copies))).where(F.col("row_count") > 0)
+
+
+def _with_key(spec: FeedSpec, payload: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys((*spec.keys, spec.period, spec.record_id, *payload)))

@@ -5,6 +5,7 @@ from dimhistory.plans.audits.tables import (
     actor_snapshot_drift,
     class_label_violations,
     primary_key_violations,
+    scd_change_causes,
     scd_interval_audit,
     snapshot_continuity_audit,
     table_load_status,
@@ -16,6 +17,7 @@ __all__ = [
     "actor_snapshot_drift",
     "class_label_violations",
     "primary_key_violations",
+    "scd_change_causes",
     "scd_interval_audit",
     "snapshot_continuity_audit",
     "table_load_status",

@@ -13,6 +13,7 @@ from dimhistory.operators.constraints import ConstraintViolation, primary_key_ch
 from dimhistory.operators.cumulative_events import audit_derived
 from dimhistory.operators.history import audit_continuity
 from dimhistory.operators.intervals import audit_intervals
+from dimhistory.operators.runs import detect_changes
 from dimhistory.sources.folders import Folder, open_warehouse
 from dimhistory.sources.inputs import (
     ACTOR_FILMS,
@@ -80,6 +81,25 @@ def scd_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.select("actorid", "start_year", "end_year", "problem")
 
 
+def scd_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why ``actor_versions`` grows: each year's new versions, counted by what differs from the one before.
+
+    A tracked column that starts most versions by itself is a candidate for a table of its own.
+    """
+    versions = detect_changes(ACTOR_VERSIONS.read(spark, data_dir), ["actorid"], "start_year", ACTOR_HISTORY.tracked)
+    follows = F.col("previous_period").isNotNull()
+    same_class = F.col("quality_class").eqNullSafe(F.col("previous_quality_class"))
+    same_activity = F.col("is_active").eqNullSafe(F.col("previous_is_active"))
+    causes = {
+        "new_actor": ~follows,
+        "class_only": follows & ~same_class & same_activity,
+        "activity_only": follows & same_class & ~same_activity,
+        "class_and_activity": follows & ~same_class & ~same_activity,
+        "nothing_tracked": follows & same_class & same_activity,
+    }
+    return versions.groupBy("start_year").agg(*(F.count_if(cause).alias(name) for name, cause in causes.items()))
+
+
 def snapshot_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where ``player_snapshots`` skips a season, rewrites a history or has a wrong idle counter."""
     return audit_continuity(PLAYER_SNAPSHOTS.read(spark, data_dir), PLAYER_MODEL)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.measures import mean_of, summand
 from dimhistory.models import ACTOR_HISTORY, ACTOR_MODEL, CREDIT_FEED, FIRST_YEAR, LAST_YEAR
-from dimhistory.operators.feeds import current_facts, distinct_records, is_complete
+from dimhistory.operators.feeds import current_facts, distinct_records
 from dimhistory.operators.intervals import join_as_of
 from dimhistory.operators.periods import so_far
 from dimhistory.operators.sequences import record_runs
@@ -79,40 +79,6 @@ def actor_name_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _record_versions(feed, ["actorid"], tracked=["actor"], carried=[])
 
 
-def late_fact_impact(spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR) -> DataFrame:
-    """The actors with records made after their year was loaded, and from when to rebuild them.
-
-    A late record is a correction if its credit has an earlier record, and an addition otherwise.
-    Years before ``first_year`` were loaded with that year.
-    """
-    loaded_in = F.greatest("year", F.lit(first_year))
-    rows = (
-        ACTOR_FILMS.read(spark, data_dir)
-        .where(is_complete(CREDIT_FEED))
-        .select("actorid", "filmid", "record_id", loaded_in.alias("loaded_in"), F.year("recorded_at").alias("made_in"))
-    )
-    late = F.col("made_in") > F.col("loaded_in")
-
-    # Only late records are counted, so only their copies have to be removed.
-    records = rows.where(late).distinct().unionByName(rows.where(~late))
-    credits = records.groupBy("actorid", "filmid").agg(
-        F.count_if(late).alias("late"),
-        F.min_by(late, "record_id").cast("int").alias("added_late"),
-        F.min(F.when(late, F.col("loaded_in"))).alias("rebuild_from"),
-        F.max(F.col("made_in") - F.col("loaded_in")).alias("max_delay"),
-    )
-    return (
-        credits.where(F.col("late") > 0)
-        .groupBy("actorid")
-        .agg(
-            F.sum("added_late").alias("late_additions"),
-            F.sum(F.col("late") - F.col("added_late")).alias("late_corrections"),
-            F.min("rebuild_from").alias("rebuild_from"),
-            F.max("max_delay").alias("max_delay"),
-        )
-    )
-
-
 def _record_versions(feed: DataFrame, keys: list[str], tracked: list[str], carried: list[str]) -> DataFrame:
     records = distinct_records(feed, CREDIT_FEED, *keys, *tracked, *carried)
     return record_runs(records, keys, "record_id", tracked, find_hot_keys(feed, keys)).select(

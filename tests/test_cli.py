@@ -30,3 +30,9 @@ def test_run_passes_parameters_and_writes_the_result(spark, small_data, tmp_path
 def test_run_rejects_parameters_that_the_job_lacks(small_data, extra):
     with pytest.raises(SystemExit):
         main(["run", "scd_state_as_of", "--data", small_data, *extra])
+
+
+def test_a_refused_load_is_reported_in_one_line(spark, small_data, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["run", "actors_scd_upsert_year", "--data", small_data, "--set", "year=2021"])
+    assert "refused: actors_scd needs period 2019 before 2021" in capsys.readouterr().err
