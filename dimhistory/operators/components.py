@@ -9,8 +9,8 @@ smaller ``parent``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimhistory.folders import materialize
 from dimhistory.operators.skew import HotKeys, find_hot_keys, min_hot_rows, salted_join
-from dimhistory.sources.folders import materialize
 
 
 def linked_clusters(rows: DataFrame, member: str, link: str) -> DataFrame:

@@ -8,6 +8,7 @@ has been idle. Folding ``cumulative_step`` over the periods gives ``cumulative_b
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimhistory.folders import materialize
 from dimhistory.functions.arrays import last_element, or_empty
 from dimhistory.functions.measures import classify_tiers
 from dimhistory.operators.periods import (
@@ -20,7 +21,6 @@ from dimhistory.operators.periods import (
     timeline,
 )
 from dimhistory.operators.skew import broadcast_if_small
-from dimhistory.sources.folders import materialize
 from dimhistory.specs import PeriodicSpec
 
 

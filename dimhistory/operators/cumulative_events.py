@@ -1,36 +1,21 @@
 """Cumulative snapshots of events: any number of facts per entity and period.
 
 A snapshot holds the entity's facts so far, their running mean and the tier of that mean. Facts are
-reduced to one row per entity and period before any window sees them.
-
-An array lives in one task and cannot spill, while one entity may own a large share of all facts.
-So a history array stops growing in the period in which it would pass ``spec.array_limit``. From
-then on the entity's facts are kept as flat *overflow* rows, stored once rather than in every
-snapshot. Nothing is lost: a history is its array followed by its overflow rows up to the snapshot's
-period, and sizes, means and tiers always cover both.
+reduced to one row per entity and period before any window sees them. Very long histories go on
+outside their arrays, as ``overflow`` explains.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.arrays import array_sum, first_element, last_element, or_empty
+from dimhistory.functions.arrays import array_sum, or_empty
 from dimhistory.functions.measures import classify_mean, mean_of, summand
 from dimhistory.operators.constraints import list_problems
+from dimhistory.operators.overflow import OVERFLOWS, Snapshots, route_all, route_period
 from dimhistory.operators.periods import activity_flag, densify_periods, last_period, so_far, whole_timeline
-from dimhistory.operators.skew import broadcast_if_small, lookup_join
-from dimhistory.sources.folders import materialize
 from dimhistory.specs import EventSpec
 
 
-class Snapshots(NamedTuple):
-    """Snapshot rows, and the facts that go on from their arrays; None if every history fits."""
-
-    rows: DataFrame
-    overflow: DataFrame | None = None
-
-
 def running_states(facts: DataFrame, spec: EventSpec, *, start: int | None = None) -> DataFrame:
     """One row per entity and period with facts, describing its history so far without building it.
 
@@ -49,8 +34,7 @@ def cumulative_window_backfill(
     Histories begin at ``start``. Runs a job over the key columns to find the ones that overflow.
     """
     in_range = F.col(spec.period).between(F.coalesce(F.lit(start), spec.period), F.coalesce(F.lit(end), spec.period))
-    too_long = running_states(facts.where(in_range), spec).where(F.col("history_size") > spec.array_limit)
-    routed, overflow = _route(facts, too_long.groupBy(*spec.keys).agg(F.min(spec.period).alias("_full_in")), spec)
+    routed, overflow = route_all(facts, facts.where(in_range), spec)
 
     per_period = routed.groupBy(*spec.keys, spec.period).agg(*_totals(spec), _elements(spec, in_range))
     states = _accumulate(per_period, spec, start).withColumn(
@@ -79,7 +63,7 @@ def cumulative_window_step(previous: Snapshots, facts: DataFrame, spec: EventSpe
     flat = facts.where(F.col(spec.period) == period).select(*spec.keys, *spec.attributes, *spec.payload)
     if previous.overflow is not None:
         flat = flat.unionByName(previous.overflow.where(F.col(spec.period) < period), allowMissingColumns=True)
-    routed, overflow = _route(flat, _overflowing(old, flat, spec, period), spec)
+    routed, overflow = route_period(flat, old, spec, period)
     new = routed.groupBy(*spec.keys).agg(*_totals(spec), _elements(spec), F.max(spec.period).alias("_newest"))
 
     stored = or_empty(F.col(f"old.{spec.history}"))
@@ -105,41 +89,6 @@ def cumulative_window_step(previous: Snapshots, facts: DataFrame, spec: EventSpe
     return Snapshots(rows, overflow)
 
 
-def history_facts(snapshots: Snapshots, spec: EventSpec, period: int) -> DataFrame:
-    """The histories of one period's snapshot as flat rows of keys and payload, overflow included."""
-    facts = snapshots.rows.where(F.col(spec.snapshot_period) == period).select(*spec.keys, F.inline(spec.history))
-    if snapshots.overflow is None:
-        return facts
-    return facts.unionByName(snapshots.overflow.where(F.col(spec.period) <= period))
-
-
-def history_ends(snapshots: Snapshots, spec: EventSpec, field: str) -> DataFrame:
-    """Replace each history by ``history_size``, ``first_<field>`` and ``last_<field>``, overflow included."""
-    first, last = f"first_{field}", f"last_{field}"
-    values = F.col(spec.history)[field]
-    ends = snapshots.rows.withColumns(
-        {"history_size": F.array_size(values), first: first_element(values), last: last_element(values)}
-    ).drop(spec.history)
-    if snapshots.overflow is None:
-        return ends
-
-    place, window = F.struct(*spec.order), so_far(spec.keys, spec.period)
-    per_period = snapshots.overflow.groupBy(*spec.keys, spec.period).agg(
-        F.count("*").alias("_size"), F.min_by(field, place).alias("_first"), F.max_by(field, place).alias("_last")
-    )
-    running = per_period.withColumns({"_size": F.sum("_size").over(window), "_first": F.first("_first").over(window)})
-    dense = densify_periods(running, spec.keys, spec.period, end=last_period(snapshots.rows, spec.snapshot_period))
-    tails = dense.select(*spec.keys, F.col(spec.period).alias(spec.snapshot_period), "_size", "_first", "_last")
-    whole = ends.join(broadcast_if_small(materialize(tails)), [*spec.keys, spec.snapshot_period], "left").withColumns(
-        {
-            "history_size": F.col("history_size") + F.zeroifnull("_size"),
-            first: F.when(F.col("history_size") > 0, F.col(first)).otherwise(F.col("_first")),
-            last: F.when(F.col("_size").isNull(), F.col(last)).otherwise(F.col("_last")),
-        }
-    )
-    return whole.select(*ends.columns)
-
-
 def audit_derived(rows: DataFrame, spec: EventSpec, tolerance: float) -> DataFrame:
     """One row per snapshot and ``problem``: a derived column that its own history array contradicts.
 
@@ -180,7 +129,7 @@ def _totals(spec: EventSpec) -> list[Column]:
 
 def _elements(spec: EventSpec, wanted: Column | bool = True) -> Column:
     """The aggregate of a group's facts that go into the array, in order: at most ``array_limit``."""
-    keyed = F.when(~F.col("_overflows") & wanted, F.struct(*spec.order, F.struct(*spec.payload).alias("_element")))
+    keyed = F.when(~F.col(OVERFLOWS) & wanted, F.struct(*spec.order, F.struct(*spec.payload).alias("_element")))
     return F.sort_array(F.collect_list(keyed))["_element"].alias("_elements")
 
 
@@ -204,21 +153,3 @@ def _mean_and_tier(spec: EventSpec) -> dict[str, Column]:
         spec.mean: mean_of(total, count, spec.decimals),
         spec.tier: classify_mean(total, count, spec.decimals, spec.tiers),
     }
-
-
-def _overflowing(old: DataFrame, flat: DataFrame, spec: EventSpec, period: int) -> DataFrame:
-    """The entities that overflowed before ``period`` or do so now, and since when."""
-    stored = old.select(*spec.keys, F.array_size(F.col(spec.history)[spec.period]).alias("_size"))
-    sizes = stored.unionByName(flat.select(*spec.keys, F.lit(1).alias("_size"), spec.period), allowMissingColumns=True)
-    lengths = sizes.groupBy(*spec.keys).agg(F.sum("_size").alias("_size"), F.min(spec.period).alias("_full_in"))
-    return lengths.where((F.col("_size") > spec.array_limit) | (F.col("_full_in") < period)).drop("_size")
-
-
-def _route(facts: DataFrame, overflowing: DataFrame, spec: EventSpec) -> tuple[DataFrame, DataFrame | None]:
-    """The facts marked with ``_overflows``, and the overflow rows among them."""
-    overflowing = materialize(overflowing)
-    if overflowing.isEmpty():
-        return facts.withColumn("_overflows", F.lit(False)), None
-    overflows = F.col("_full_in").isNotNull() & (F.col(spec.period) >= F.col("_full_in"))
-    routed = lookup_join(facts, overflowing, spec.keys, "left").withColumn("_overflows", overflows)
-    return routed, routed.where("_overflows").select(*spec.keys, *spec.payload)

@@ -1,0 +1,97 @@
+"""Histories that are too long for an array.
+
+An array lives in one task and cannot spill, while one entity may own a large share of all facts.
+So a history array stops growing in the period in which it would pass ``spec.array_limit``. From
+then on the entity's facts are kept as flat *overflow* rows, stored once rather than in every
+snapshot. Nothing is lost: a history is its array followed by its overflow rows up to the snapshot's
+period, and sizes, means and tiers always cover both.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dimhistory.folders import materialize
+from dimhistory.functions.arrays import first_element, last_element
+from dimhistory.operators.periods import densify_periods, last_period, so_far
+from dimhistory.operators.skew import broadcast_if_small, lookup_join
+from dimhistory.specs import EventSpec
+
+OVERFLOWS = "_overflows"
+
+
+class Snapshots(NamedTuple):
+    """Snapshot rows, and the facts that go on from their arrays; None if every history fits."""
+
+    rows: DataFrame
+    overflow: DataFrame | None = None
+
+
+class Routed(NamedTuple):
+    """All facts, with the flag ``OVERFLOWS``, and the overflow rows among them; None if there are none."""
+
+    facts: DataFrame
+    overflow: DataFrame | None
+
+
+def route_all(facts: DataFrame, counted: DataFrame, spec: EventSpec) -> Routed:
+    """Route the facts of a backfill, whose histories consist of the ``counted`` ones. Runs a job."""
+    sizes = counted.groupBy(*spec.keys, spec.period).agg(F.count("*").alias("_size"))
+    lengths = sizes.withColumn("_size", F.sum("_size").over(so_far(spec.keys, spec.period)))
+    too_long = lengths.where(F.col("_size") > spec.array_limit)
+    return _route(facts, too_long.groupBy(*spec.keys).agg(F.min(spec.period).alias("_full_in")), spec)
+
+
+def route_period(facts: DataFrame, previous_rows: DataFrame, spec: EventSpec, period: int) -> Routed:
+    """Route the facts of one step: those of ``period``, and any that overflowed before. Runs a job."""
+    stored = previous_rows.select(*spec.keys, F.array_size(F.col(spec.history)[spec.period]).alias("_size"))
+    sizes = stored.unionByName(facts.select(*spec.keys, F.lit(1).alias("_size"), spec.period), allowMissingColumns=True)
+    lengths = sizes.groupBy(*spec.keys).agg(F.sum("_size").alias("_size"), F.min(spec.period).alias("_full_in"))
+    too_long = lengths.where((F.col("_size") > spec.array_limit) | (F.col("_full_in") < period))
+    return _route(facts, too_long.drop("_size"), spec)
+
+
+def history_facts(snapshots: Snapshots, spec: EventSpec, period: int) -> DataFrame:
+    """The histories of one period's snapshot as flat rows of keys and payload, overflow included."""
+    facts = snapshots.rows.where(F.col(spec.snapshot_period) == period).select(*spec.keys, F.inline(spec.history))
+    if snapshots.overflow is None:
+        return facts
+    return facts.unionByName(snapshots.overflow.where(F.col(spec.period) <= period))
+
+
+def history_ends(snapshots: Snapshots, spec: EventSpec, field: str) -> DataFrame:
+    """Replace each history by ``history_size``, ``first_<field>`` and ``last_<field>``, overflow included."""
+    first, last = f"first_{field}", f"last_{field}"
+    values = F.col(spec.history)[field]
+    ends = snapshots.rows.withColumns(
+        {"history_size": F.array_size(values), first: first_element(values), last: last_element(values)}
+    ).drop(spec.history)
+    if snapshots.overflow is None:
+        return ends
+
+    place, window = F.struct(*spec.order), so_far(spec.keys, spec.period)
+    per_period = snapshots.overflow.groupBy(*spec.keys, spec.period).agg(
+        F.count("*").alias("_size"), F.min_by(field, place).alias("_first"), F.max_by(field, place).alias("_last")
+    )
+    running = per_period.withColumns({"_size": F.sum("_size").over(window), "_first": F.first("_first").over(window)})
+    dense = densify_periods(running, spec.keys, spec.period, end=last_period(snapshots.rows, spec.snapshot_period))
+    tails = dense.select(*spec.keys, F.col(spec.period).alias(spec.snapshot_period), "_size", "_first", "_last")
+    whole = ends.join(broadcast_if_small(materialize(tails)), [*spec.keys, spec.snapshot_period], "left").withColumns(
+        {
+            "history_size": F.col("history_size") + F.zeroifnull("_size"),
+            first: F.when(F.col("history_size") > 0, F.col(first)).otherwise(F.col("_first")),
+            last: F.when(F.col("_size").isNull(), F.col(last)).otherwise(F.col("_last")),
+        }
+    )
+    return whole.select(*ends.columns)
+
+
+def _route(facts: DataFrame, too_long: DataFrame, spec: EventSpec) -> Routed:
+    """``too_long`` has the entities that overflow, with the first period in which they do as ``_full_in``."""
+    too_long = materialize(too_long)
+    if too_long.isEmpty():
+        return Routed(facts.withColumn(OVERFLOWS, F.lit(False)), None)
+    overflows = F.col("_full_in").isNotNull() & (F.col(spec.period) >= F.col("_full_in"))
+    marked = lookup_join(facts, too_long, spec.keys, "left").withColumn(OVERFLOWS, overflows)
+    return Routed(marked, marked.where(OVERFLOWS).select(*spec.keys, *spec.payload))

@@ -8,11 +8,11 @@ several, it is the one that starts last. Tracked values are compared exactly, an
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimhistory.folders import materialize
 from dimhistory.functions.conditions import any_differs
 from dimhistory.operators.mutations import upsert
 from dimhistory.operators.periods import activity_spans, last_period, next_period, timeline
 from dimhistory.operators.runs import merge_runs
-from dimhistory.sources.folders import materialize
 from dimhistory.specs import Scd2Spec
 
 

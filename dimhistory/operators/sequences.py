@@ -12,10 +12,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimhistory.folders import checkpoint
 from dimhistory.operators.periods import so_far, timeline
 from dimhistory.operators.runs import merge_runs
 from dimhistory.operators.skew import HotKeys
-from dimhistory.sources.folders import checkpoint
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 PLACE_BITS = 33

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.functions.calendar import first_day_of_month, month_number
+from dimhistory.functions.dates import first_day_of_month, month_number
 from dimhistory.operators.periods import last_period
 from dimhistory.operators.scd2 import scd2_from_states
 from dimhistory.sources.inputs import ORDERS

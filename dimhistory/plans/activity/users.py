@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.functions.calendar import day_number, day_of
+from dimhistory.functions.dates import day_number, day_of
 from dimhistory.operators.cumulative_events import running_states
 from dimhistory.operators.periods import (
     activity_flag,

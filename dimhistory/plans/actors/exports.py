@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.folders import open_warehouse
 from dimhistory.models import ACTOR_HISTORY
 from dimhistory.operators.intervals import repair_intervals
 from dimhistory.operators.periods import last_period, timeline, whole_timeline
 from dimhistory.operators.sequences import number_all_rows
-from dimhistory.sources.folders import open_warehouse
 from dimhistory.sources.inputs import ACTOR_VERSIONS
 from dimhistory.sources.table import Table
 from dimhistory.specs import TableSpec

@@ -3,20 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.folders import Folder, materialize, open_warehouse
 from dimhistory.functions.arrays import comma_separated
 from dimhistory.models import ACTOR_MODEL, ACTORS, CREDIT_FEED, FIRST_YEAR, LAST_YEAR
-from dimhistory.operators.cumulative_events import (
-    Snapshots,
-    cumulative_window_backfill,
-    cumulative_window_step,
-    history_ends,
-)
+from dimhistory.operators.cumulative_events import cumulative_window_backfill, cumulative_window_step
 from dimhistory.operators.feeds import current_facts, facts_of_period
 from dimhistory.operators.history import clean_history
+from dimhistory.operators.overflow import Snapshots, history_ends
 from dimhistory.operators.periods import period_bounds
 from dimhistory.plans.facts import read_for_load
 from dimhistory.sources.event_table import EventSnapshotTable
-from dimhistory.sources.folders import Folder, materialize, open_warehouse
 from dimhistory.sources.inputs import ACTOR_FILMS, ACTOR_SNAPSHOTS
 from dimhistory.sources.table import Table
 

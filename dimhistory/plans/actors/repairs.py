@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.folders import materialize, open_warehouse
 from dimhistory.models import ACTOR_HISTORY, ACTORS_SCD, BACKFILL_YEAR, CREDIT_FEED, FIRST_LOAD_AT, FIRST_YEAR
 from dimhistory.operators.feeds import current_facts, recorded_before
 from dimhistory.operators.intervals import apply_version_changes, is_sound, repair_intervals, version_changes
 from dimhistory.operators.periods import last_period, latest_snapshot
 from dimhistory.operators.skew import lookup_join
 from dimhistory.plans.actors.versions import open_history, versions_from_credits
-from dimhistory.sources.folders import materialize, open_warehouse
 from dimhistory.sources.inputs import ACTOR_FILMS, ACTOR_SNAPSHOTS, ACTOR_VERSIONS
 from dimhistory.sources.table import Table
 

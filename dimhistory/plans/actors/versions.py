@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.folders import Folder, open_warehouse
 from dimhistory.models import ACTOR_HISTORY, ACTOR_MODEL, ACTORS_SCD, BACKFILL_YEAR, CREDIT_FEED, FIRST_YEAR, LAST_YEAR
 from dimhistory.operators.cumulative_events import running_states
 from dimhistory.operators.feeds import current_facts, has_reached
@@ -13,7 +14,6 @@ from dimhistory.operators.periods import period_bounds
 from dimhistory.operators.scd2 import scd2_backfill, scd2_classify_delta, scd2_from_states
 from dimhistory.plans.actors.loads import load_year, open_actors, rebuild_actors
 from dimhistory.plans.facts import read_for_load
-from dimhistory.sources.folders import Folder, open_warehouse
 from dimhistory.sources.frames import report_frame
 from dimhistory.sources.history_table import HistoryTable
 from dimhistory.sources.inputs import ACTOR_FILMS, ACTOR_SNAPSHOTS, ACTOR_VERSIONS

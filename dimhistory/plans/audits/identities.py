@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.folders import materialize
 from dimhistory.operators.components import linked_clusters
 from dimhistory.operators.skew import find_hot_keys, salted_join
-from dimhistory.sources.folders import materialize
 from dimhistory.sources.inputs import ACTOR_FILMS
 
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.folders import Folder, open_warehouse
 from dimhistory.functions.conditions import is_unknown_label
 from dimhistory.models import ACTOR_HISTORY, ACTOR_MODEL, ACTORS, ACTORS_SCD, PLAYER_MODEL, PLAYERS, SEASON_FACTS
 from dimhistory.operators.constraints import ConstraintViolation, primary_key_check
@@ -14,7 +15,6 @@ from dimhistory.operators.cumulative_events import audit_derived
 from dimhistory.operators.history import audit_continuity
 from dimhistory.operators.intervals import audit_intervals
 from dimhistory.operators.runs import detect_changes
-from dimhistory.sources.folders import Folder, open_warehouse
 from dimhistory.sources.inputs import (
     ACTOR_FILMS,
     ACTOR_SNAPSHOTS,

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimhistory.folders import Folder
 from dimhistory.models import CREDIT_FEED, SEASON_FEED
 from dimhistory.operators.feeds import current_facts, is_complete
-from dimhistory.sources.folders import Folder
 from dimhistory.sources.inputs import ACTOR_FILMS, PLAYER_SEASONS, Input
 from dimhistory.sources.table import Table
 from dimhistory.specs import FeedSpec, TableSpec

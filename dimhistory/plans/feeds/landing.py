@@ -6,10 +6,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.folders import Folder, open_warehouse
 from dimhistory.models import CREDIT_FEED, CREDITS, FIRST_LOAD_AT, SEASON_FACTS, SEASON_FEED
 from dimhistory.operators.feeds import current_facts, facts_of_period, recorded_before, rejected_records
 from dimhistory.operators.mutations import upsert
-from dimhistory.sources.folders import Folder, open_warehouse
 from dimhistory.sources.inputs import ACTOR_FILMS, PLAYER_SEASONS, Input
 from dimhistory.sources.table import Table
 from dimhistory.specs import FeedSpec, TableSpec

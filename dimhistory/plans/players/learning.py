@@ -13,11 +13,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.folders import materialize
 from dimhistory.functions.measures import classify_tiers, finite
 from dimhistory.models import SCORING_CLASSES
 from dimhistory.operators.periods import so_far, timeline
 from dimhistory.plans.facts import season_facts
-from dimhistory.sources.folders import materialize
 
 MEASURES = ("pts", "reb", "ast")
 ACTIVITY_FEATURES = ("points", "games", "tenure")

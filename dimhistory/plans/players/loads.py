@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.folders import Folder, open_warehouse
 from dimhistory.functions.arrays import comma_separated, last_element
 from dimhistory.models import PLAYER_MODEL, PLAYERS, SEASON_FACTS, SEASON_FEED
 from dimhistory.operators.cumulative import cumulative_backfill, cumulative_step
 from dimhistory.operators.feeds import current_facts, facts_of_period
 from dimhistory.operators.periods import last_period, period_bounds
 from dimhistory.plans.facts import read_for_load
-from dimhistory.sources.folders import Folder, open_warehouse
 from dimhistory.sources.inputs import PLAYER_SEASONS, PLAYER_SNAPSHOTS
 from dimhistory.sources.table import Table
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.folders import materialize, open_warehouse
 from dimhistory.models import FIRST_LOAD_AT, PLAYER_MODEL, PLAYERS, SEASON_FEED
 from dimhistory.operators.cumulative import cumulative_backfill, missing_snapshots
 from dimhistory.operators.feeds import current_facts, recorded_before
@@ -11,7 +12,6 @@ from dimhistory.operators.periods import period_bounds
 from dimhistory.operators.skew import broadcast_if_small
 from dimhistory.plans.facts import read_for_load
 from dimhistory.plans.players.loads import open_players
-from dimhistory.sources.folders import materialize, open_warehouse
 from dimhistory.sources.inputs import PLAYER_SEASONS, PLAYER_SNAPSHOTS
 from dimhistory.sources.table import Table
 

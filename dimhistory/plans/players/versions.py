@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimhistory.folders import open_warehouse
 from dimhistory.models import BACKFILL_SEASON, PLAYER_HISTORY, PLAYERS, PLAYERS_SCD, SEASON_FEED
 from dimhistory.operators.feeds import has_reached
 from dimhistory.operators.runs import assign_streaks, detect_changes
 from dimhistory.operators.scd2 import scd2_backfill, scd2_increment
 from dimhistory.plans.facts import read_for_load
 from dimhistory.plans.players.loads import load_season, open_players, rebuild_players
-from dimhistory.sources.folders import open_warehouse
 from dimhistory.sources.history_table import HistoryTable
 from dimhistory.sources.inputs import PLAYER_SEASONS, PLAYER_SNAPSHOTS
 

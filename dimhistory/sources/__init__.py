@@ -1 +1 @@
-"""Where data comes from and goes to: the input tables, shared folders and stored tables."""
+"""Where data comes from and goes to: the input tables and the stored ones."""

@@ -3,8 +3,8 @@
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from dimhistory.operators.cumulative_events import Snapshots
-from dimhistory.sources.folders import Folder
+from dimhistory.folders import Folder
+from dimhistory.operators.overflow import Snapshots
 from dimhistory.sources.table import Table, Version
 from dimhistory.specs import EventSpec, TableSpec
 

@@ -5,8 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimhistory.folders import Folder
 from dimhistory.operators import intervals, scd2
-from dimhistory.sources.folders import Folder
 from dimhistory.sources.table import PeriodGap, Table
 from dimhistory.specs import Scd2Spec, TableSpec
 

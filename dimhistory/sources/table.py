@@ -17,8 +17,8 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
+from dimhistory.folders import Folder, unique_name
 from dimhistory.operators.constraints import ConstraintViolation, require_valid
-from dimhistory.sources.folders import Folder, unique_name
 from dimhistory.sources.frames import conform, empty_frame, schema_text
 from dimhistory.specs import TableSpec
 

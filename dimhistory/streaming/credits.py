@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.folders import Folder, open_warehouse
 from dimhistory.functions.measures import classify_mean, mean_of, summand
 from dimhistory.models import ACTOR_MODEL, CREDIT_FEED, CREDITS, QUALITY_CLASSES
 from dimhistory.operators.feeds import current_facts, is_complete
-from dimhistory.sources.folders import Folder, open_warehouse
 from dimhistory.sources.inputs import ACTOR_FILMS
 from dimhistory.sources.table import Table
 from dimhistory.specs import TableSpec

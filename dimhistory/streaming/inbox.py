@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dimhistory.folders import Folder, unique_name
 from dimhistory.operators.periods import period_bounds
-from dimhistory.sources.folders import Folder, unique_name
 from dimhistory.sources.frames import conform, schema_text
 from dimhistory.sources.inputs import Input
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhistory.folders import Folder, open_warehouse
 from dimhistory.functions.arrays import comma_separated, last_element
 from dimhistory.functions.measures import classify_tiers
 from dimhistory.models import PLAYER_MODEL, PLAYERS, SCORING_CLASSES, SEASON_FACTS, SEASON_FEED
 from dimhistory.operators.feeds import current_facts, is_complete
 from dimhistory.operators.periods import last_period
-from dimhistory.sources.folders import Folder, open_warehouse
 from dimhistory.sources.inputs import PLAYER_SEASONS
 from dimhistory.sources.table import Table
 from dimhistory.specs import TableSpec

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimhistory.folders import Folder, open_warehouse
 from dimhistory.models import ACTOR_HISTORY, ACTORS_SCD, PLAYER_HISTORY, PLAYERS
 from dimhistory.operators.feeds import latest_per_key
 from dimhistory.operators.periods import period_bounds
 from dimhistory.operators.runs import detect_changes
-from dimhistory.sources.folders import Folder, open_warehouse
 from dimhistory.sources.history_table import HistoryTable
 from dimhistory.sources.inputs import ACTOR_SNAPSHOTS, PLAYER_SNAPSHOTS
 from dimhistory.sources.table import Table

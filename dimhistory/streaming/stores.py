@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimhistory.folders import Folder
 from dimhistory.operators.feeds import latest_per_key
 from dimhistory.operators.skew import fits_broadcast
-from dimhistory.sources.folders import Folder
 from dimhistory.sources.table import Table
 from dimhistory.specs import TableSpec
 

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from dimhistory.folders import Folder
 from dimhistory.operators.skew import BROADCAST_BYTES_SETTING, MIN_HOT_ROWS_SETTING
 from dimhistory.session import build_session
-from dimhistory.sources.folders import Folder
 from tests.datasets import awkward_tables, write_tables
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dimhistory.catalog import Job, plain_sql
-from dimhistory.sources.folders import Folder
+from dimhistory.folders import Folder
 from dimhistory.sources.inputs import ALL_INPUTS
 
 

@@ -6,12 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimhistory.models import ACTOR_MODEL, ACTORS
-from dimhistory.operators.cumulative_events import (
-    cumulative_window_backfill,
-    cumulative_window_step,
-    history_ends,
-    history_facts,
-)
+from dimhistory.operators.cumulative_events import cumulative_window_backfill, cumulative_window_step
+from dimhistory.operators.overflow import history_ends, history_facts
 from dimhistory.sources.event_table import EventSnapshotTable
 from tests.examples import CAST, cast, credits
 from tests.support import assert_same_rows, stop_before_publishing, tuples

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimhistory import Tiers
 from dimhistory.functions.arrays import array_sum, first_element, last_element, sort_by_fields, starts_with
-from dimhistory.functions.calendar import day_number, day_of, first_day_of_month, month_number
+from dimhistory.functions.dates import day_number, day_of, first_day_of_month, month_number
 from dimhistory.functions.measures import classify_mean, classify_tiers, growth_ratio, summand
 from dimhistory.models import SCORING_CLASSES
 from tests.support import frame

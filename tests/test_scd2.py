@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from dimhistory import Scd2Spec
+from dimhistory.folders import materialize
 from dimhistory.models import ACTOR_HISTORY, ACTOR_MODEL, PLAYER_HISTORY, PLAYER_MODEL
 from dimhistory.operators.cumulative import cumulative_backfill
 from dimhistory.operators.cumulative_events import cumulative_window_backfill
@@ -16,7 +17,6 @@ from dimhistory.operators.scd2 import (
     scd2_upsert_step,
 )
 from dimhistory.plans.actors.versions import versions_from_credits
-from dimhistory.sources.folders import materialize
 from tests.examples import cast, league
 from tests.support import assert_same_rows, frame, tuples
 

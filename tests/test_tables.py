@@ -7,9 +7,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from dimhistory import Scd2Spec, TableSpec
+from dimhistory.folders import SHARED_FOLDER_SETTING, Folder, materialize, shared_folder
 from dimhistory.operators.constraints import ConstraintViolation
 from dimhistory.operators.mutations import update_where, upsert
-from dimhistory.sources.folders import SHARED_FOLDER_SETTING, Folder, materialize, shared_folder
 from dimhistory.sources.history_table import NOT_SETTLED, HistoryTable
 from dimhistory.sources.table import PeriodGap, Table
 from tests.support import assert_same_rows, frame, stop_before_publishing, tuples
