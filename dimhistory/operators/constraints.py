@@ -15,6 +15,22 @@ class ConstraintViolation(ValueError):
     """A write was refused, and its table is unchanged."""
 
 
+class Constraints:
+    """The primary key and labels that a table declares."""
+
+    def __init__(self, table: TableSpec):
+        self._table = table
+        mislabelled = any_of(is_unknown_label(name, labels) for name, labels in table.labels.items())
+        problem = F.when(F.bool_or(mislabelled), "unknown_label")
+        self._problem = (F.coalesce(problem, _key_problem(table.key)) if table.key else problem).alias("problem")
+
+    def require_valid(self, rows: DataFrame) -> None:
+        """Raise ``ConstraintViolation`` unless the rows comply. One job, over the key and label columns only."""
+        faults = rows.groupBy(*self._table.key).agg(self._problem).where("problem IS NOT NULL")
+        if examples := faults.orderBy("problem").take(EXAMPLES_IN_MESSAGE):
+            raise ConstraintViolation(f"{self._table.name}: {[example.asDict() for example in examples]}")
+
+
 def primary_key_check(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:
     """One row per key value that has a null part or is repeated; none for a valid table.
 
@@ -24,20 +40,6 @@ def primary_key_check(rows: DataFrame, key: Sequence[str], *details: Column) ->
     return counted.where("problem IS NOT NULL")
 
 
-def require_valid(rows: DataFrame, table: TableSpec) -> None:
-    """Raise ``ConstraintViolation`` unless the rows respect the table's key and labels.
-
-    This is one job, which reads only the key and label columns.
-    """
-    mislabelled = any_of(is_unknown_label(name, labels) for name, labels in table.labels.items())
-    problem = F.when(F.bool_or(mislabelled), "unknown_label")
-    if table.key:
-        problem = F.coalesce(problem, _key_problem(table.key))
-    faults = rows.groupBy(*table.key).agg(problem.alias("problem")).where("problem IS NOT NULL")
-    if examples := faults.orderBy("problem").take(EXAMPLES_IN_MESSAGE):
-        raise ConstraintViolation(f"{table.name}: {[example.asDict() for example in examples]}")
-
-
 def list_problems(rows: DataFrame, key: Sequence[str], problems: Mapping[str, Column]) -> DataFrame:
     """One row of ``key`` and ``problem`` for each named condition that a row meets."""
     found = F.array(*(F.when(condition, name) for name, condition in problems.items()))

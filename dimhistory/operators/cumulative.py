@@ -5,6 +5,8 @@ each attribute, every fact so far in an array, the tier of the latest fact, and
 has been idle. Folding ``cumulative_step`` over the periods gives ``cumulative_backfill``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,23 +67,32 @@ def cumulative_step(
     Entities without a fact are carried forward. A stored null history counts as empty, and a stored
     null idle counter as 0.
     """
-    old = snapshots.where(F.col(spec.snapshot_period) == period - 1).alias("old")
-    new = facts.where(F.col(spec.period) == period).withColumn("_element", F.struct(*spec.payload)).alias("new")
+    return prepare_step(spec, lagged=lagged)(snapshots, facts, period)
+
 
-    has_fact = F.col("_element").isNotNull()
+def prepare_step(spec: PeriodicSpec, *, lagged: bool = False) -> Callable[[DataFrame, DataFrame, int], DataFrame]:
+    """``cumulative_step`` for many periods in a row, which then share their expressions and generated code."""
+    element, has_fact = F.struct(*spec.payload), F.col("_element").isNotNull()
     history = or_empty(F.col(f"old.{spec.history}"))
     idle_before = F.coalesce(F.col(f"old.{spec.idle}"), F.lit(0))
     new_tier = classify_tiers(F.col(f"new.{spec.measure}"), spec.tiers)
-    return old.join(new, list(spec.keys), "full_outer").select(
+    old_period, new_period = F.col(f"old.{spec.snapshot_period}"), F.col(f"new.{spec.period}")
+    columns = [
         *spec.keys,
         *(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in spec.attributes),
         F.when(has_fact, F.concat(history, F.array("_element"))).otherwise(history).alias(spec.history),
         F.when(has_fact, new_tier).otherwise(F.col(f"old.{spec.tier}")).alias(spec.tier),
         F.when(has_fact, 0).otherwise(idle_before + 1).alias(spec.idle),
         (idle_before == 0 if lagged else has_fact).alias(spec.active),
-        # Not a literal, so that a run of steps shares one piece of generated code.
-        F.coalesce(F.col(f"new.{spec.period}"), F.col(f"old.{spec.snapshot_period}") + 1).alias(spec.snapshot_period),
-    )
+        F.coalesce(new_period, old_period + 1).alias(spec.snapshot_period),
+    ]
+
+    def step(snapshots: DataFrame, facts: DataFrame, period: int) -> DataFrame:
+        old = snapshots.alias("old").where(old_period == period - 1)
+        new = facts.withColumn("_element", element).alias("new").where(new_period == period)
+        return old.join(new, list(spec.keys), "full_outer").select(*columns)
+
+    return step
 
 
 def missing_snapshots(snapshots: DataFrame, spec: PeriodicSpec) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dimhistory.folders import Folder, open_warehouse
 from dimhistory.functions.arrays import comma_separated, last_element
 from dimhistory.models import PLAYER_MODEL, PLAYERS, SEASON_FACTS, SEASON_FEED
-from dimhistory.operators.cumulative import cumulative_backfill, cumulative_step
+from dimhistory.operators.cumulative import cumulative_backfill, cumulative_step, prepare_step
 from dimhistory.operators.feeds import current_facts, facts_of_period
 from dimhistory.operators.periods import last_period, period_bounds
 from dimhistory.plans.facts import read_for_load
@@ -104,11 +104,9 @@ def players_season_by_season_load(
     facts.replace(facts.clustered(current_facts(feed, SEASON_FEED)))
 
     if seasons := facts.partitions():
-        due = players.period_to_load()
+        due, step = players.period_to_load(), prepare_step(PLAYER_MODEL, lagged=lagged)
         for season in range(seasons[0] if due is None else due, seasons[-1] + 1):
-            previous = players.read([season - 1])
-            snapshot = cumulative_step(previous, facts.read([season]), PLAYER_MODEL, season, lagged=lagged)
-            players.replace_partitions(snapshot, [season])
+            players.replace_partitions(step(players.read([season - 1]), facts.read([season]), season), [season])
 
     return players.read().select(
         "player_name",

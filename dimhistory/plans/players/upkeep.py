@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.folders import materialize, open_warehouse
-from dimhistory.models import FIRST_LOAD_AT, PLAYER_MODEL, PLAYERS, SEASON_FEED
+from dimhistory.models import FIRST_LOAD_AT, PLAYER_HISTORY, PLAYER_MODEL, PLAYERS, PLAYERS_SCD, SEASON_FEED
 from dimhistory.operators.cumulative import cumulative_backfill, missing_snapshots
 from dimhistory.operators.feeds import current_facts, recorded_before
 from dimhistory.operators.mutations import update_where
@@ -12,6 +12,7 @@ from dimhistory.operators.periods import period_bounds
 from dimhistory.operators.skew import broadcast_if_small
 from dimhistory.plans.facts import read_for_load
 from dimhistory.plans.players.loads import open_players
+from dimhistory.sources.history_table import HistoryTable
 from dimhistory.sources.inputs import PLAYER_SEASONS, PLAYER_SNAPSHOTS
 from dimhistory.sources.table import Table
 
@@ -92,6 +93,7 @@ def players_late_fact_restatement(
     The table must stem from the feed; a warehouse without it first gets it, through ``last_season``,
     from the rows recorded before ``first_load_at``. Only players with a later record are rebuilt, and
     only seasons from the earliest such record on are written again; the outcome equals a full rebuild.
+    A stored ``players_scd`` is rolled back to before those seasons, for the next refresh to load again.
     Returns the snapshots that were added, or revised in history size, activity or class.
     """
     home = open_warehouse(spark, warehouse)
@@ -113,6 +115,7 @@ def players_late_fact_restatement(
     facts = current_facts(feed, SEASON_FEED, PLAYER_MODEL.fact_columns).join(names, "player_name", "left_semi")
     rebuilt = cumulative_backfill(facts, PLAYER_MODEL, start=start, end=end)
     before = players.read(seasons)
+    HistoryTable(home, PLAYERS_SCD, PLAYER_HISTORY).roll_back(start - 1)
     players.replace_partitions(before.join(names, "player_name", "left_anti").unionByName(rebuilt), seasons)
     return _restated(*(rows.join(names, "player_name", "left_semi") for rows in (before, players.read(seasons))))
 

@@ -61,12 +61,15 @@ class HistoryTable:
         return True
 
     def follow(self, snapshots: Table) -> None:
-        """Load every period of a stored cumulative table that the history lacks; backfill it if it is new."""
+        """Load every period of a stored cumulative table that the history lacks; backfill it if it is new.
+
+        Raises ``PeriodGap`` if the table no longer holds the first of them.
+        """
         periods, loaded = snapshots.partitions(), self.loaded_through()
         if periods and loaded is None:
             self.replace(scd2.scd2_backfill(snapshots.read(), self.spec, periods[-1]), periods[-1])
         elif periods:
-            self.load(snapshots.read(range(loaded + 1, periods[-1] + 1)), loaded + 1, periods[-1])
+            self.load(snapshots.read(period for period in periods if period > loaded), periods[0], periods[-1])
 
     def roll_back(self, period: int) -> None:
         """Undo every load after ``period``, so that the next period can be loaded again."""

@@ -14,11 +14,12 @@ import json
 import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from dimhistory.folders import Folder, unique_name
-from dimhistory.operators.constraints import ConstraintViolation, require_valid
+from dimhistory.operators.constraints import Constraints, ConstraintViolation
 from dimhistory.sources.frames import conform, empty_frame, schema_text
 from dimhistory.specs import TableSpec
 
@@ -137,7 +138,7 @@ class Table:
         """
         base = self.version()
         if base.number == 0:
-            require_valid(conform(rows, base.columns), self.spec)
+            self._constraints.require_valid(conform(rows, base.columns))
             self._publish(base, self._stage(self.clustered(rows), base), properties)
 
     def append(self, rows: DataFrame, **properties) -> None:
@@ -176,6 +177,10 @@ class Table:
         used = {part.split("/")[0] for part in self.version().parts}
         return [f"{self._data.path}/{name}" for name in sorted(set(self._data.names()) - used)]
 
+    @cached_property
+    def _constraints(self) -> Constraints:
+        return Constraints(self.spec)
+
     def _stage(self, rows: DataFrame, base: Version) -> Parts:
         name = f"{WRITE_ID}={unique_name()}"
         folder, column = self._data / name, self.spec.partition_by
@@ -189,7 +194,7 @@ class Table:
 
     def _audit(self, parts: Parts, base: Version) -> None:
         if self.spec.key or self.spec.labels:
-            require_valid(self._scan(parts, base.columns), self.spec)
+            self._constraints.require_valid(self._scan(parts, base.columns))
 
     def _publish(self, base: Version, parts: Parts, properties: dict) -> None:
         version = Version(base.number + 1, base.columns, parts, base.properties | properties)
@@ -202,7 +207,7 @@ class Table:
             return empty_frame(self._spark, columns)
         reader = self._spark.read.schema(schema_text({**columns, WRITE_ID: "string"}))
         rows = reader.option("basePath", self._data.path).parquet(*(f"{self._data.path}/{part}" for part in parts))
-        return rows.select(*columns)
+        return rows.selectExpr(*(f"`{name}`" for name in columns))
 
 
 def _file_name(number: int) -> str:

@@ -29,7 +29,7 @@ from dimhistory.plans.actors.versions import versions_from_credits
 from dimhistory.plans.facts import film_credits, incomplete_rows_table, season_facts
 from dimhistory.sources.history_table import HistoryTable
 from dimhistory.sources.inputs import ACTOR_FILMS, ACTOR_SNAPSHOTS, PLAYER_SEASONS, PLAYER_SNAPSHOTS
-from dimhistory.sources.table import Table
+from dimhistory.sources.table import PeriodGap, Table
 from dimhistory.specs import TableSpec
 from tests.datasets import write_tables
 from tests.support import assert_matches_sql, assert_same_rows, stop_before_publishing, tuples
@@ -197,6 +197,23 @@ def test_restated_players_equal_a_full_rebuild(spark, awkward_data, warehouse):
     assert_same_rows(Table(warehouse, PLAYERS).read(), rebuilt)
 
 
+def test_a_refresh_carries_a_restatement_into_the_history(spark, awkward_data, warehouse, tmp_path):
+    first_load = PLAYER_SEASONS.read(spark, awkward_data).where("recorded_at < '2019-01-01' AND season <= 2022")
+    first_load.write.parquet(f"{tmp_path}/player_seasons.parquet")
+    players.players_end_to_end(spark, str(tmp_path), warehouse=warehouse.path)
+
+    players.players_late_fact_restatement(spark, awkward_data, warehouse=warehouse.path)
+    history = players.players_season_refresh(spark, awkward_data, warehouse=warehouse.path)
+    rebuilt = players.players_end_to_end(spark, awkward_data, season=2023)
+    assert_same_rows(history.drop("current_season"), rebuilt.drop("current_season"))
+
+
+def test_a_refresh_refuses_to_jump_over_years_whose_snapshots_are_gone(spark, small_data, warehouse):
+    actors.scd_rollback(spark, small_data, warehouse=warehouse.path)
+    with pytest.raises(PeriodGap, match="needs period 2011 before 2019"):
+        actors.actors_yearly_refresh(spark, small_data, warehouse=warehouse.path)
+
+
 def test_a_restated_history_equals_a_full_rebuild(spark, awkward_data, warehouse):
     with stop_before_publishing(2):
         actors.actors_scd_restatement(spark, awkward_data, warehouse=warehouse.path)
