@@ -30,9 +30,11 @@ class HistoryTable:
         return self.table.read().drop(SETTLED_IN)
 
     def loaded_through(self) -> int | None:
+        """The last period that was loaded; None if the table was never written."""
         return self.table.version().properties.get("loaded_through")
 
     def replace(self, versions: DataFrame, loaded_through: int) -> None:
+        """Create or replace the table with a backfill."""
         self.table.replace(self._settle(versions, loaded_through), loaded_through=loaded_through)
 
     def import_once(self, versions: DataFrame, loaded_through: int) -> None:

@@ -30,7 +30,6 @@ ACTOR_QUALITY = TableSpec(
         "years": "array<struct<year:int,films:bigint,rated:bigint,total:bigint>>",
     },
     key=("actorid",),
-    labels={"quality_class": QUALITY_CLASSES.labels},
 )
 
 
@@ -49,8 +48,8 @@ class CreditSink:
 class ActorQualitySink:
     """Keeps each actor's totals by adding the share of new records and taking back that of replaced ones.
 
-    A batch never goes over an actor's other credits, however many there are. Totals are kept by
-    year, since a correction can move an actor's last year down.
+    An actor's other credits are never added up again, however many there are. Totals are kept by year,
+    since a correction can move an actor's last year down. Incomplete rows count for nothing.
     """
 
     def __init__(self, folder: Folder):
@@ -96,6 +95,7 @@ def stream_actor_quality(
 
 
 def _share(side: str, sign: int) -> Column:
+    """What one credit adds to (1) or takes from (-1) its actor's totals of its year."""
     rating = summand(F.col(f"{side}.rating"), ACTOR_MODEL.decimals)
     return F.struct(
         F.col(f"{side}.year").alias("year"),

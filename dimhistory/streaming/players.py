@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dimhistory.folders import Folder, open_warehouse
 from dimhistory.functions.arrays import comma_separated, last_element
 from dimhistory.functions.measures import classify_tiers
-from dimhistory.models import PLAYER_MODEL, PLAYERS, SCORING_CLASSES, SEASON_FACTS, SEASON_FEED
+from dimhistory.models import PLAYER_MODEL, SCORING_CLASSES, SEASON_FACTS, SEASON_FEED
 from dimhistory.operators.feeds import current_facts, is_complete
 from dimhistory.operators.periods import last_period
 from dimhistory.sources.inputs import PLAYER_SEASONS
@@ -29,7 +29,6 @@ CURRENT_PLAYERS = TableSpec(
         "scoring_class": "string",
     },
     key=("player_name",),
-    labels=PLAYERS.labels,
 )
 
 

@@ -29,7 +29,8 @@ class MergedTable:
 
     Rewriting the table for every micro-batch would not scale. Each batch is stored as a numbered
     *layer* instead, reading picks each key's newest row, and layers are folded together once there are
-    many. Newest means the greatest ``order`` value, or by default the latest batch.
+    many. Newest means the greatest ``order`` value, or by default the latest batch. As reading makes
+    the key unique, a merge needs no audit.
     """
 
     def __init__(self, warehouse: Folder, spec: TableSpec, order: str = LAYER):
