@@ -12,8 +12,8 @@ from dimhistory.session import build_session
 from dimhistory.sources.table import PeriodGap
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    known = jobs()
+def main(arguments: Sequence[str] | None = None, known: dict[str, Job] | None = None) -> None:
+    known = known or jobs()
     parser = _parser(known)
     options = parser.parse_args(arguments)
 

@@ -60,11 +60,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. Fails if the name is taken."""
         draft = self._path.suffix(f"/_draft-{unique_name()}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._rename(draft, self._path.suffix(f"/{name}"))

@@ -24,7 +24,7 @@ def linked_clusters(rows: DataFrame, member: str, link: str) -> DataFrame:
     # Tying each id to the least id with the same value connects a group without listing its pairs.
     least = linked.groupBy(link).agg(F.min("child").alias("parent"), F.count("*").alias("_ids"))
     ties = salted_join(linked, least.where(F.col("_ids") > 1), [link], find_hot_keys(linked, [link]))
-    stars = _contract(ties.where(F.col("child") != F.col("parent")).select("child", "parent").distinct())
+    stars = contract_to_stars(ties.where(F.col("child") != F.col("parent")).select("child", "parent").distinct())
 
     sizes = stars.groupBy("parent").agg((F.count("*") + 1).alias("_size"))
     children = salted_join(stars, sizes, ["parent"], find_hot_keys(stars, ["parent"]))
@@ -37,8 +37,8 @@ def linked_clusters(rows: DataFrame, member: str, link: str) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """Rewire the edges until each component is a star around its least id."""
+def contract_to_stars(edges: DataFrame) -> DataFrame:
+    """Rewire distinct (``child``, ``parent``) edges until each component is a star around its least id."""
     while True:
         edges = materialize(edges)
         finished, greatest_degree = _inspect(edges)
