@@ -31,6 +31,10 @@ class Folder:
         child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
         return child
 
+    def uri(self) -> str:
+        """Its path with the file system spelled out."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
