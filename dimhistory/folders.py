@@ -1,6 +1,6 @@
 """Folders on any file system that Spark can reach, and the cluster's shared working folder.
 
-Nothing here deletes or overwrites a file.
+Nothing here overwrites a file, and only a folder that this process wrote can be removed.
 """
 
 import copy
@@ -25,6 +25,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_own = False
 
     def __truediv__(self, name: str) -> Self:
         child = copy.copy(self)
@@ -48,13 +49,20 @@ class Folder:
         """The bytes in all files below it."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def move_to(self, target: Self) -> None:
-        self._files.mkdirs(target._path.getParent())
-        self._rename(self._path, target._path)
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
 
     def write_rows(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Create the folder with the rows as Parquet. Fails if it exists."""
         rows.write.options(**PARQUET_OPTIONS).parquet(self.path, partitionBy=partition_by)
+        self._is_own = True
+
+    def remove(self) -> None:
+        """Delete a folder that ``write_rows`` made through this very object, or a subfolder reached from it."""
+        if not self._is_own:
+            raise PermissionError(f"{self.path} was not written by this run")
+        if not self._files.delete(self._path, True):
+            raise OSError(f"could not remove {self.path}")
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path.suffix(f"/{name}"))

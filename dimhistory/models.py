@@ -1,5 +1,7 @@
 """The player and actor models: column roles and stored tables of each stage."""
 
+from dataclasses import replace
+
 from dimhistory.sources import inputs
 from dimhistory.specs import EventSpec, FeedSpec, PeriodicSpec, Scd2Spec, TableSpec, Tiers
 
@@ -90,6 +92,8 @@ ACTOR_HISTORY = Scd2Spec(
     stamp="current_year",
 )
 
+AGENCY_HISTORY = replace(ACTOR_HISTORY, tracked=("agency", "is_exclusive"), carried=())
+
 CREDITS = TableSpec("credits", inputs.ACTOR_FILMS.columns, key=CREDIT_FEED.keys)
 
 ACTORS = TableSpec(

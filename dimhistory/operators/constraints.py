@@ -12,7 +12,11 @@ EXAMPLES_IN_MESSAGE = 3
 
 
 class ConstraintViolation(ValueError):
-    """A write was refused, and its table is unchanged."""
+    """A write was refused, and its table is unchanged. ``problem`` names the rule that it broke."""
+
+    def __init__(self, message: str, problem: str | None = None):
+        super().__init__(message)
+        self.problem = problem
 
 
 class Constraints:
@@ -20,15 +24,19 @@ class Constraints:
 
     def __init__(self, table: TableSpec):
         self._table = table
-        mislabelled = any_of(is_unknown_label(name, labels) for name, labels in table.labels.items())
-        problem = F.when(F.bool_or(mislabelled), "unknown_label")
+        problem = F.when(F.bool_or(is_mislabelled(table)), "unknown_label")
         self._problem = (F.coalesce(problem, _key_problem(table.key)) if table.key else problem).alias("problem")
 
     def require_valid(self, rows: DataFrame) -> None:
         """Raise ``ConstraintViolation`` unless the rows comply. One job, over the key and label columns only."""
         faults = rows.groupBy(*self._table.key).agg(self._problem).where("problem IS NOT NULL")
-        if examples := faults.orderBy("problem").take(EXAMPLES_IN_MESSAGE):
-            raise ConstraintViolation(f"{self._table.name}: {[example.asDict() for example in examples]}")
+        if examples := faults.orderBy(F.desc("problem")).take(EXAMPLES_IN_MESSAGE):
+            shown = [example.asDict() for example in examples]
+            raise ConstraintViolation(f"{self._table.name}: {shown}", examples[0].problem)
+
+
+def is_mislabelled(table: TableSpec) -> Column:
+    return any_of(is_unknown_label(name, labels) for name, labels in table.labels.items())
 
 
 def primary_key_check(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:

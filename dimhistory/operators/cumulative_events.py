@@ -1,8 +1,7 @@
 """Cumulative snapshots of events: any number of facts per entity and period.
 
 A snapshot holds the entity's facts so far, their running mean and the tier of that mean. Facts are
-reduced to one row per entity and period before any window sees them. Very long histories go on
-outside their arrays, as ``overflow`` explains.
+reduced to one row per entity and period before any window sees them. Every array is whole, however long.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +10,15 @@ from pyspark.sql import functions as F
 from dimhistory.functions.arrays import array_sum, or_empty
 from dimhistory.functions.measures import classify_mean, mean_of, summand
 from dimhistory.operators.constraints import list_problems
-from dimhistory.operators.overflow import OVERFLOWS, Snapshots, route_all, route_period
-from dimhistory.operators.periods import activity_flag, densify_periods, last_period, so_far, whole_timeline
+from dimhistory.operators.periods import (
+    activity_flag,
+    densify_periods,
+    each_period,
+    last_period,
+    so_far,
+    whole_timeline,
+)
+from dimhistory.operators.skew import HotKeys
 from dimhistory.specs import EventSpec
 
 
@@ -27,44 +33,41 @@ def running_states(facts: DataFrame, spec: EventSpec, *, start: int | None = Non
 
 
 def cumulative_window_backfill(
-    facts: DataFrame, spec: EventSpec, *, start: int | None = None, end: int | None = None
-) -> Snapshots:
+    facts: DataFrame, spec: EventSpec, *, start: int | None = None, end: int | None = None, hot: HotKeys | None = None
+) -> DataFrame:
     """Every snapshot from ``start`` through ``end``, which default to the range of the facts.
 
-    Histories begin at ``start``. Runs a job over the key columns to find the ones that overflow.
+    Histories begin at ``start``. An ordinary entity's arrays are all built by one task, after the last
+    shuffle. A ``hot`` entity's are built by one task each.
     """
-    in_range = F.col(spec.period).between(F.coalesce(F.lit(start), spec.period), F.coalesce(F.lit(end), spec.period))
-    routed, overflow = route_all(facts, facts.where(in_range), spec)
-
-    per_period = routed.groupBy(*spec.keys, spec.period).agg(*_totals(spec), _elements(spec, in_range))
-    states = _accumulate(per_period, spec, start).withColumn(
-        spec.history, F.flatten(F.collect_list("_elements").over(so_far(spec.keys, spec.period)))
-    )
-    last = last_period(facts, spec.period) if end is None else end
-    rows = densify_periods(states, spec.keys, spec.period, start=start, end=last).select(
-        *spec.attributes,
-        *spec.keys,
-        spec.history,
-        spec.mean,
-        spec.tier,
-        activity_flag(spec.period).alias(spec.active),
-        F.col(spec.period).alias(spec.snapshot_period),
-    )
-    return Snapshots(rows, None if overflow is None else overflow.where(in_range))
-
-
-def cumulative_window_step(previous: Snapshots, facts: DataFrame, spec: EventSpec, period: int) -> Snapshots:
+    keys, period = list(spec.keys), F.col(spec.period)
+    last = last_period(facts, spec.period) if end is None else F.lit(end)
+    in_range = period.between(F.coalesce(F.lit(start), period), F.coalesce(F.lit(end), period))
+
+    ordinary = facts if hot is None else facts.where(~hot.is_hot)
+    per_period = ordinary.groupBy(*keys, period).agg(*_totals(spec), _elements(spec, in_range))
+    history = F.flatten(F.collect_list("_elements").over(so_far(keys, spec.period)))
+    snapshots = _snapshots(_accumulate(per_period, spec, start).withColumn(spec.history, history), spec, start, last)
+    if hot is None:
+        return snapshots
+
+    chunks = facts.where(hot.is_hot & in_range).groupBy(*keys, period).agg(_elements(spec))
+    sent = chunks.withColumn(spec.snapshot_period, each_period(period, last))
+    in_order = F.sort_array(F.collect_list(F.struct(period, "_elements")))
+    arrays = sent.groupBy(*keys, spec.snapshot_period).agg(F.flatten(in_order["_elements"]).alias("_history"))
+    states = running_states(facts.where(hot.is_hot), spec, start=start).withColumn(spec.history, F.array())
+    spread = _snapshots(states, spec, start, last).join(arrays, [*keys, spec.snapshot_period], "left")
+    return snapshots.unionByName(spread.withColumn(spec.history, or_empty(F.col("_history"))).drop("_history"))
+
+
+def cumulative_window_step(snapshots: DataFrame, facts: DataFrame, spec: EventSpec, period: int) -> DataFrame:
     """The snapshot of ``period``, from the one before it and that period's facts.
 
     The mean is worked out again from the whole history, as a stored mean has lost digits. Null
-    elements of stored arrays are dropped. Runs a job to find the histories that overflow.
+    elements of stored arrays are dropped.
     """
-    old = previous.rows.where(F.col(spec.snapshot_period) == period - 1)
-    flat = facts.where(F.col(spec.period) == period).select(*spec.keys, *spec.attributes, *spec.payload)
-    if previous.overflow is not None:
-        flat = flat.unionByName(previous.overflow.where(F.col(spec.period) < period), allowMissingColumns=True)
-    routed, overflow = route_period(flat, old, spec, period)
-    new = routed.groupBy(*spec.keys).agg(*_totals(spec), _elements(spec), F.max(spec.period).alias("_newest"))
+    old = snapshots.where(F.col(spec.snapshot_period) == period - 1)
+    new = facts.where(F.col(spec.period) == period).groupBy(*spec.keys).agg(*_totals(spec), _elements(spec))
 
     stored = or_empty(F.col(f"old.{spec.history}"))
     stored_total, stored_count = _array_totals(stored, spec)
@@ -73,11 +76,11 @@ def cumulative_window_step(previous: Snapshots, facts: DataFrame, spec: EventSpe
         *(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in spec.attributes),
         *spec.keys,
         F.concat(F.array_compact(stored), or_empty(F.col("_elements"))).alias(spec.history),
-        F.col("_newest").eqNullSafe(period).alias(spec.active),
+        F.col("_elements").isNotNull().alias(spec.active),
         (stored_total + F.zeroifnull("new._total")).alias("_total"),
         (stored_count + F.zeroifnull("new._count")).alias("_count"),
     )
-    rows = merged.withColumns(_mean_and_tier(spec)).select(
+    return merged.withColumns(_mean_and_tier(spec)).select(
         *spec.attributes,
         *spec.keys,
         spec.history,
@@ -86,14 +89,13 @@ def cumulative_window_step(previous: Snapshots, facts: DataFrame, spec: EventSpe
         spec.active,
         F.lit(period).alias(spec.snapshot_period),
     )
-    return Snapshots(rows, overflow)
 
 
 def audit_derived(rows: DataFrame, spec: EventSpec, tolerance: float) -> DataFrame:
     """One row per snapshot and ``problem``: a derived column that its own history array contradicts.
 
     The problems are wrong_mean (off by more than ``tolerance``), wrong_class and wrong_activity. A null
-    history counts as empty and a null flag as false. The snapshots must have no overflow.
+    history counts as empty and a null flag as false.
     """
     history = or_empty(F.col(spec.history))
     total, count = _array_totals(history, spec)
@@ -109,6 +111,18 @@ def audit_derived(rows: DataFrame, spec: EventSpec, tolerance: float) -> DataFra
     return list_problems(summed, [*spec.keys, spec.snapshot_period], problems)
 
 
+def _snapshots(states: DataFrame, spec: EventSpec, start: int | None, last: Column) -> DataFrame:
+    return densify_periods(states, spec.keys, spec.period, start=start, end=last).select(
+        *spec.attributes,
+        *spec.keys,
+        spec.history,
+        spec.mean,
+        spec.tier,
+        activity_flag(spec.period).alias(spec.active),
+        F.col(spec.period).alias(spec.snapshot_period),
+    )
+
+
 def _array_totals(history: Column, spec: EventSpec) -> tuple[Column, Column]:
     """The total and the number of an array's measures."""
     values = F.transform(history[spec.measure], lambda value: summand(value, spec.decimals))
@@ -128,8 +142,8 @@ def _totals(spec: EventSpec) -> list[Column]:
 
 
 def _elements(spec: EventSpec, wanted: Column | bool = True) -> Column:
-    """The aggregate of a group's facts that go into the array, in order: at most ``array_limit``."""
-    keyed = F.when(~F.col(OVERFLOWS) & wanted, F.struct(*spec.order, F.struct(*spec.payload).alias("_element")))
+    """The aggregate of a group's facts that go into the array, in order."""
+    keyed = F.when(F.lit(wanted), F.struct(*spec.order, F.struct(*spec.payload).alias("_element")))
     return F.sort_array(F.collect_list(keyed))["_element"].alias("_elements")
 
 

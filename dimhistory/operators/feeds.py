@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType
 
 from dimhistory.functions.conditions import any_null
 from dimhistory.operators.periods import so_far, timeline
+from dimhistory.operators.skew import narrow_to_keys
 from dimhistory.specs import FeedSpec
 
 
@@ -21,11 +22,6 @@ def recorded_before(spec: FeedSpec, moment: str) -> Column:
     return F.col(spec.recorded_at) < F.lit(moment).cast("timestamp_ntz")
 
 
-def has_reached(feed: DataFrame, spec: FeedSpec, period: int | None) -> bool:
-    """Whether the feed has a row of ``period`` or a later one; any row will do for None. Runs a job."""
-    return not (feed if period is None else feed.where(F.col(spec.period) >= period)).isEmpty()
-
-
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row with the greatest ``order`` for each key. Rows that tie must be copies.
 
@@ -52,15 +48,17 @@ def current_facts(feed: DataFrame, spec: FeedSpec, payload: Sequence[str] | None
 
 
 def facts_of_period(feed: DataFrame, spec: FeedSpec, period: int, payload: Sequence[str] | None = None) -> DataFrame:
-    """The current facts of one period, without shuffling the payload of any other.
+    """The current facts of one period, with shuffles that follow its size and not the feed's.
 
-    Where the period is no part of the key, a correction can move a fact out of it, so the record
-    ids of the other periods have to be looked at.
+    Where the period is no part of the key, a correction can move a fact out of it. So the other periods
+    are searched, but only for this period's keys and for record ids beyond its least.
     """
-    facts = current_facts(feed.where(F.col(spec.period) == period), spec, payload)
+    own = feed.where(F.col(spec.period) == period)
+    facts = current_facts(own, spec, payload)
     if spec.period in spec.keys:
         return facts
-    others = feed.where(is_complete(spec) & (F.col(spec.period) != period))
+    is_later = F.col(spec.record_id) > own.agg(F.min(spec.record_id)).first()[0]
+    others = narrow_to_keys(feed.where((F.col(spec.period) != period) & is_later), own, spec.keys)
     rivals = others.groupBy(*spec.keys).agg(F.max(spec.record_id).alias("_rival"))
     stays = F.col("_rival").isNull() | (F.col("_rival") < F.col(spec.record_id))
     return facts.join(rivals, list(spec.keys), "left").where(stays).select(*facts.columns)

@@ -1,8 +1,8 @@
 """Questions that the history arrays of stored snapshots answer, and their upkeep."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.arrays import first_element, last_element, or_empty, sort_by_fields, starts_with
@@ -10,7 +10,7 @@ from dimhistory.functions.measures import growth_ratio
 from dimhistory.operators.constraints import list_problems
 from dimhistory.operators.feeds import latest_per_key
 from dimhistory.operators.periods import last_period, timeline
-from dimhistory.specs import PeriodicSpec
+from dimhistory.specs import CumulativeSpec, PeriodicSpec
 
 
 def unnest_history(snapshots: DataFrame, keep: Sequence[str], history: str) -> DataFrame:
@@ -68,6 +68,39 @@ def clean_history(snapshots: DataFrame, history: str, order: Sequence[str]) -> D
     ).drop("_ordered", "_distinct")
 
 
+def covering_periods(snapshots: DataFrame, spec: PeriodicSpec) -> DataFrame:
+    """Each snapshot's keys and period, and as ``covered_by`` the last later one that makes it redundant, or null.
+
+    That one has the same attributes, and every non-null element of its history. The search runs from an
+    entity's newest snapshot back, and as a rule ends there.
+    """
+    snapshot = F.struct(
+        F.col(spec.snapshot_period).alias("period"), F.array_compact(or_empty(F.col(spec.history))).alias("elements")
+    )
+    newest_first = F.sort_array(F.collect_list(snapshot), asc=False)
+    alike = snapshots.groupBy(*spec.keys, *spec.attributes).agg(newest_first.alias("_alike"))
+
+    def judge(own: Column) -> Column:
+        def search(found: Column, other: Column) -> Column:
+            has_all = F.forall(own["elements"], lambda element: F.array_contains(other["elements"], element))
+            return F.coalesce(found, F.when((other["period"] > own["period"]) & has_all, other["period"]))
+
+        covering = F.aggregate("_alike", F.lit(None).cast("int"), search)
+        return F.struct(own["period"].alias(spec.snapshot_period), covering.alias("covered_by"))
+
+    return alike.select(*spec.keys, F.inline(F.transform("_alike", judge)))
+
+
+def newest_elements(snapshots: DataFrame, spec: CumulativeSpec, is_wanted: Callable[[Column], Column]) -> DataFrame:
+    """Facts from arrays: the distinct wanted elements of each entity's newest snapshot that has any.
+
+    Each row also has that snapshot's keys, attributes and period.
+    """
+    context = [*spec.keys, *spec.attributes, spec.snapshot_period]
+    usable = snapshots.select(*context, F.filter(spec.history, is_wanted).alias("_wanted")).where("size(_wanted) > 0")
+    return latest_per_key(usable, spec.keys, spec.snapshot_period).select(*context, F.inline("_wanted")).distinct()
+
+
 def audit_continuity(snapshots: DataFrame, spec: PeriodicSpec) -> DataFrame:
     """One row per snapshot and ``problem`` that it has. A null history counts as empty.
 

@@ -73,6 +73,24 @@ def expand_to_periods(versions: DataFrame, spec: Scd2Spec, name: str) -> DataFra
     return resolve_overlaps(versions, spec).withColumn(name, periods).drop(spec.start, spec.end)
 
 
+def intersect_histories(left: DataFrame, left_spec: Scd2Spec, right: DataFrame, right_spec: Scd2Spec) -> DataFrame:
+    """One history of the tracked values of two, over the periods that both cover, in maximal runs.
+
+    The two have the same keys, and tracked columns of different names. The result has the interval columns
+    of the left one. Versions are paired by an equi-join on the keys, never expanded to periods.
+    """
+    keys, start, end = list(left_spec.keys), left_spec.start, left_spec.end
+
+    def held(versions: DataFrame, spec: Scd2Spec) -> DataFrame:
+        return resolve_overlaps(versions.select(*keys, spec.start, spec.end, *spec.tracked), spec)
+
+    others = held(right, right_spec).withColumnsRenamed({right_spec.start: "_start", right_spec.end: "_end"})
+    overlap = {start: F.greatest(start, "_start"), end: F.least(end, "_end")}
+    pieces = held(left, left_spec).join(others, keys).withColumns(overlap).where(F.col(start) <= F.col(end))
+    tracked = [*left_spec.tracked, *right_spec.tracked]
+    return merge_runs(pieces, keys, tracked, start, end, bridge_gaps=False).select(*keys, start, end, *tracked)
+
+
 def audit_intervals(versions: DataFrame, spec: Scd2Spec) -> DataFrame:
     """The versions that have a ``problem``, judged against the entity's earlier sound versions.
 

@@ -13,6 +13,7 @@ from dimhistory.functions.conditions import any_differs
 from dimhistory.operators.mutations import upsert
 from dimhistory.operators.periods import activity_spans, last_period, next_period, timeline
 from dimhistory.operators.runs import merge_runs
+from dimhistory.operators.skew import broadcast_if_small
 from dimhistory.specs import Scd2Spec
 
 
@@ -114,23 +115,22 @@ def scd2_upsert_step(versions: DataFrame, snapshots: DataFrame, spec: Scd2Spec,
 def scd2_catch_up(versions: DataFrame, snapshots: DataFrame, spec: Scd2Spec, first: int, last: int) -> DataFrame:
     """The table after ``scd2_upsert_step`` for each period from ``first`` through ``last``.
 
-    All periods are merged with the open versions in one shuffle. Only a table that already has
-    versions inside the range, which a small job checks first, is upserted period by period. A repeated
-    snapshot fails the job either way.
+    All periods are merged with the open versions in one shuffle. Only entities that already have a
+    version in or after the range, which a small job looks for first, are upserted period by period. A
+    repeated snapshot fails the job either way.
     """
-    start, end = F.col(spec.start), F.col(spec.end)
-    ends_in_its_load = end == F.col(spec.stamp)
-    if not versions.where(start.between(first, last) | (ends_in_its_load & end.between(first, last - 1))).isEmpty():
-        for period in range(first, last + 1):
-            versions = materialize(scd2_upsert_step(versions, snapshots, spec, period))
-        return versions
-
-    reaches = (ends_in_its_load & (end == first - 1)).eqNullSafe(True)
-    arrivals = _one_period_versions(snapshots.where(F.col(spec.period).between(first, last)), spec)
-    pieces = versions.where(reaches).unionByName(arrivals).withColumn("_next", next_period(spec.keys, spec.start))
-    # Every row passes this filter; evaluating it is what catches a repeated snapshot.
-    merged = _merge(pieces.where(~F.col("_next").eqNullSafe(start)), spec, bridge_gaps=False)
-    return merged.unionByName(versions.where(~reaches))
+    end = F.col(spec.end)
+    ahead = versions.where((F.col(spec.start) >= first) | ((end == F.col(spec.stamp)) & end.between(first, last - 1)))
+    if ahead.isEmpty():
+        return _merge_periods(versions, snapshots, spec, first, last)
+
+    keys = list(spec.keys)
+    faulty = broadcast_if_small(materialize(ahead.select(*keys).distinct()))
+    stepped, arrivals = (rows.join(faulty, keys, "left_semi") for rows in (versions, snapshots))
+    for period in range(first, last + 1):
+        stepped = materialize(scd2_upsert_step(stepped, arrivals, spec, period))
+    sound = (rows.join(faulty, keys, "left_anti") for rows in (versions, snapshots))
+    return _merge_periods(*sound, spec, first, last).unionByName(stepped)
 
 
 def can_change(spec: Scd2Spec, period: int) -> Column:
@@ -138,6 +138,15 @@ def can_change(spec: Scd2Spec, period: int) -> Column:
     return ((F.col(spec.end) >= period - 1) | (F.col(spec.start) >= period)).eqNullSafe(True)
 
 
+def _merge_periods(versions: DataFrame, snapshots: DataFrame, spec: Scd2Spec, first: int, last: int) -> DataFrame:
+    reaches = F.col(spec.end).eqNullSafe(first - 1) & F.col(spec.stamp).eqNullSafe(first - 1)
+    arrivals = _one_period_versions(snapshots.where(F.col(spec.period).between(first, last)), spec)
+    pieces = versions.where(reaches).unionByName(arrivals).withColumn("_next", next_period(spec.keys, spec.start))
+    # Every row passes this filter; evaluating it is what catches a repeated snapshot.
+    merged = _merge(pieces.where(~F.col("_next").eqNullSafe(F.col(spec.start))), spec, bridge_gaps=False)
+    return merged.unionByName(versions.where(~reaches))
+
+
 def _one_period_versions(snapshots: DataFrame, spec: Scd2Spec) -> DataFrame:
     periods = (F.col(spec.period).alias(name) for name in (spec.start, spec.end, spec.stamp))
     return snapshots.select(*spec.carried, *spec.keys, *spec.tracked, *periods)

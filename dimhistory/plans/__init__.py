@@ -2,7 +2,8 @@
 
 A job takes ``(spark, data_dir)`` and keyword parameters that all have defaults, and returns its
 result as a DataFrame. Input tables are only read. A job that stores tables keeps them in the folder
-``warehouse``, or in a new folder under ``spark.checkpoint.dir`` if none is given.
+``warehouse``, or in a new folder under ``spark.checkpoint.dir`` if none is given. A job that only
+asks questions of ``players``, ``actors`` or ``actors_scd`` reads the warehouse's table if there is one.
 
 Beside each job lies ``<job>.sql``, which states the same result as plain DuckDB SQL for the tests.
 """

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.folders import open_warehouse
+from dimhistory.folders import Folder, open_warehouse
 from dimhistory.models import ACTOR_HISTORY
 from dimhistory.operators.intervals import repair_intervals
 from dimhistory.operators.periods import last_period, timeline, whole_timeline
 from dimhistory.operators.sequences import number_all_rows
+from dimhistory.plans.tables import read_actor_history
 from dimhistory.sources.inputs import ACTOR_VERSIONS
 from dimhistory.sources.table import Table
 from dimhistory.specs import TableSpec
@@ -15,25 +16,29 @@ from dimhistory.specs import TableSpec
 LISTING = TableSpec("actors_scd_listing", {"row_no": "bigint", **ACTOR_VERSIONS.columns})
 
 
+def write_listing(home: Folder, versions: DataFrame) -> DataFrame:
+    """Store the versions in listing order, and return them in that order without sorting twice."""
+    numbered = number_all_rows(versions, [F.asc_nulls_last("actor"), "start_year", "actorid"], "row_no")
+    Table(home, LISTING).replace(numbered)
+    return numbered
+
+
 def actors_scd_sorted_export(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Store all versions by name (nulls last), start year and id, numbered from 1, and return them so.
 
     The sort is distributed. The files hold consecutive ranges of ``row_no`` in the order of their
     names, so any tool that reads them one after the other gets the listing in order.
     """
-    order = [F.asc_nulls_last("actor"), "start_year", "actorid"]
-    listing = Table(open_warehouse(spark, warehouse), LISTING)
-    listing.replace(number_all_rows(ACTOR_VERSIONS.read(spark, data_dir), order, "row_no"))
-    return listing.read().orderBy("row_no")
+    return write_listing(open_warehouse(spark, warehouse), read_actor_history(spark, data_dir, warehouse))
 
 
-def actor_class_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def actor_class_dimension(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The repaired history as a type-6 dimension, for reports by the class then, before or now.
 
     ``version_key`` is a surrogate key that depends only on the actor and start year, so it stays the
     same when the dimension is built again. ``is_current`` marks the versions that cover the last load.
     """
-    stored = ACTOR_VERSIONS.read(spark, data_dir)
+    stored = read_actor_history(spark, data_dir, warehouse)
     window = timeline(["actorid"], "start_year")
     loaded = last_period(stored, "current_year")
     return repair_intervals(stored, ACTOR_HISTORY).select(

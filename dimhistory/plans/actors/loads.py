@@ -3,49 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.folders import Folder, materialize, open_warehouse
-from dimhistory.functions.arrays import comma_separated
+from dimhistory.folders import Folder, open_warehouse
+from dimhistory.functions.arrays import comma_separated, first_element, last_element
 from dimhistory.models import ACTOR_MODEL, ACTORS, CREDIT_FEED, FIRST_YEAR, LAST_YEAR
 from dimhistory.operators.cumulative_events import cumulative_window_backfill, cumulative_window_step
-from dimhistory.operators.feeds import current_facts, facts_of_period
+from dimhistory.operators.feeds import current_facts
 from dimhistory.operators.history import clean_history
-from dimhistory.operators.overflow import Snapshots, history_ends
-from dimhistory.operators.periods import period_bounds
+from dimhistory.operators.skew import find_hot_keys
 from dimhistory.plans.facts import read_for_load
-from dimhistory.sources.event_table import EventSnapshotTable
-from dimhistory.sources.inputs import ACTOR_FILMS, ACTOR_SNAPSHOTS
+from dimhistory.plans.loader import Loader
+from dimhistory.plans.tables import open_actors, read_actors
+from dimhistory.sources.inputs import ACTOR_FILMS
 from dimhistory.sources.table import Table
 
-CLEANED_ACTORS = (
-    ACTORS.named("cleaned_actors").with_any_labels().with_columns(null_elements="int", repeated_elements="int")
-)
 
-
-def rebuild_actors(home: Folder, data_dir: str, first_year: int, last_year: int) -> EventSnapshotTable:
+def rebuild_actors(home: Folder, data_dir: str, first_year: int, last_year: int) -> Table:
     """Create or replace ``actors`` from the feed, whose incomplete rows are set aside."""
     feed = read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED)
-    credits = materialize(current_facts(feed, CREDIT_FEED, ACTOR_MODEL.fact_columns).drop("record_id"))
-    actors = EventSnapshotTable(home, ACTORS, ACTOR_MODEL)
-    actors.replace(cumulative_window_backfill(credits, ACTOR_MODEL, start=first_year, end=last_year))
-    return actors
-
-
-def open_actors(home: Folder, data_dir: str) -> EventSnapshotTable:
-    """The warehouse's ``actors``, which starts as a copy of ``actor_snapshots`` if there is none."""
-    actors = EventSnapshotTable(home, ACTORS.with_any_labels(), ACTOR_MODEL)
-    actors.table.import_once(ACTOR_SNAPSHOTS.read(home.spark, data_dir))
+    credits, hot = current_facts(feed, CREDIT_FEED, ACTOR_MODEL.fact_columns), find_hot_keys(feed, ACTOR_MODEL.keys)
+    actors = Table(home, ACTORS)
+    actors.replace(cumulative_window_backfill(credits, ACTOR_MODEL, start=first_year, end=last_year, hot=hot))
     return actors
 
 
-def load_year(actors: EventSnapshotTable, feed: DataFrame, year: int | None = None) -> int | None:
-    """Write one year's snapshot, by default the one that is due, and say which; None without any data."""
-    year = actors.table.period_to_load(year)
-    if year is None:
-        year = period_bounds(current_facts(feed, CREDIT_FEED, []), "year")[0]
-    if year is not None:
-        credits = materialize(facts_of_period(feed, CREDIT_FEED, year, ACTOR_MODEL.fact_columns))
-        actors.replace_period(cumulative_window_step(actors.read(year - 1), credits, ACTOR_MODEL, year), year)
-    return year
+def actor_loader(home: Folder, data_dir: str) -> Loader:
+    actors, feed = open_actors(home, data_dir), read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED)
+    return Loader(actors, feed, CREDIT_FEED, ACTOR_MODEL, cumulative_window_step)
 
 
 def actors_cumulative_backfill(
@@ -73,20 +56,24 @@ def actors_next_year_load(
     one after the last stored, or to the first with a credit; naming a stored year loads it again.
     Returns that year's snapshot.
     """
-    home = open_warehouse(spark, warehouse)
-    actors = open_actors(home, data_dir)
-    loaded = load_year(actors, read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED), year)
-    return _summary(actors.read(loaded)).drop("first_filmid")
+    loader = actor_loader(open_warehouse(spark, warehouse), data_dir)
+    loaded = loader.load(year)
+    return _summary(loader.table.read([loaded])).drop("first_filmid")
 
 
 def film_history_cleanup(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
-    """Store ``actor_snapshots`` as ``cleaned_actors``: no null or doubled films, and a fixed order.
+    """Clean the film arrays of ``actors``: no null or doubled films, and a fixed order.
 
-    Returns for each snapshot what was dropped and the ids of the films that are left.
+    A warehouse without the table gets a cleaned copy of ``actor_snapshots``. Returns for each snapshot
+    what was dropped and the ids of the films that are left.
     """
-    cleaned = Table(open_warehouse(spark, warehouse), CLEANED_ACTORS)
-    cleaned.replace(clean_history(ACTOR_SNAPSHOTS.read(spark, data_dir), "films", ["year", "filmid"]))
-    return cleaned.read().select(
+    actors = Table(open_warehouse(spark, warehouse), ACTORS.with_any_labels())
+    cleaned = clean_history(read_actors(spark, data_dir, warehouse), "films", ["year", "filmid"])
+    if actors.exists():
+        actors.replace_partitions(cleaned, actors.partitions())
+    else:
+        actors.copy_from(cleaned)
+    return cleaned.select(
         *ACTORS.key,
         "null_elements",
         "repeated_elements",
@@ -95,13 +82,14 @@ def film_history_cleanup(spark: SparkSession, data_dir: str, *, warehouse: str |
     )
 
 
-def _summary(snapshots: Snapshots) -> DataFrame:
-    return history_ends(snapshots, ACTOR_MODEL, "filmid").select(
+def _summary(snapshots: DataFrame) -> DataFrame:
+    filmids = F.col("films.filmid")
+    return snapshots.select(
         "actor",
         *ACTORS.key,
-        F.col("history_size").cast("int").alias("film_count"),
-        "first_filmid",
-        "last_filmid",
+        F.array_size(filmids).alias("film_count"),
+        first_element(filmids).alias("first_filmid"),
+        last_element(filmids).alias("last_filmid"),
         "avg_rating",
         "quality_class",
         "is_active",

@@ -3,26 +3,33 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimhistory.models import ACTOR_HISTORY, QUALITY_CLASSES
-from dimhistory.operators.intervals import expand_to_periods, resolve_overlaps, state_as_of
+from dimhistory.models import ACTOR_HISTORY, AGENCY_HISTORY, QUALITY_CLASSES
+from dimhistory.operators.intervals import expand_to_periods, intersect_histories, resolve_overlaps, state_as_of
 from dimhistory.operators.periods import each_period, so_far, timeline
 from dimhistory.operators.runs import merge_runs
-from dimhistory.sources.inputs import ACTOR_SNAPSHOTS, ACTOR_VERSIONS
+from dimhistory.plans.tables import read_actor_history, read_actors
+from dimhistory.sources.inputs import ACTOR_AGENCY_VERSIONS
 
 
-def scd_state_as_of(spark: SparkSession, data_dir: str, *, year: int = 2010) -> DataFrame:
+def scd_state_as_of(spark: SparkSession, data_dir: str, *, warehouse: str | None = None, year: int = 2010) -> DataFrame:
     """Every actor's version as it stood in ``year``. Actors whom no version covers then are absent."""
-    held = state_as_of(ACTOR_VERSIONS.read(spark, data_dir), ACTOR_HISTORY, year)
+    held = state_as_of(read_actor_history(spark, data_dir, warehouse), ACTOR_HISTORY, year)
     return held.select("actorid", "actor", "quality_class", "is_active", "start_year", "end_year")
 
 
-def scd_expand_to_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd_expand_to_years(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Turn the type-2 table back into yearly states, which stand in for snapshots that were dropped."""
-    versions = ACTOR_VERSIONS.read(spark, data_dir).drop("actor", "current_year")
+    versions = read_actor_history(spark, data_dir, warehouse).drop("actor", "current_year")
     return expand_to_periods(versions, ACTOR_HISTORY, "year").select("actorid", "year", "quality_class", "is_active")
 
 
-def class_population_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def actor_history_temporal_join(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+    """One history of each actor's class, activity, agency and exclusivity, over the years that both tables cover."""
+    versions, agencies = read_actor_history(spark, data_dir, warehouse), ACTOR_AGENCY_VERSIONS.read(spark, data_dir)
+    return intersect_histories(versions, ACTOR_HISTORY, agencies, AGENCY_HISTORY)
+
+
+def class_population_by_year(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """How many actors are in each quality class, and how many are active, in every covered year.
 
     Null and unknown labels count as other. Equal intervals are counted before they are expanded to
@@ -34,7 +41,7 @@ def class_population_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         "other_actors": label.isNull() | ~label.isin(*QUALITY_CLASSES.labels),
         "active_actors": F.col("is_active"),
     }
-    versions = ACTOR_VERSIONS.read(spark, data_dir).drop("actor", "current_year")
+    versions = read_actor_history(spark, data_dir, warehouse).drop("actor", "current_year")
     return (
         resolve_overlaps(versions, ACTOR_HISTORY)
         .groupBy("start_year", "end_year")
@@ -45,14 +52,14 @@ def class_population_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def class_tenure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_tenure_survival(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """How long actors stay in each quality class: a Kaplan-Meier curve per class.
 
     A spell is a run of years in one class. It has ``ended`` if another class follows at once, and is
     ``censored`` if the history stops or has a gap there; counting those as ended would understate the
     tenure. ``survival`` is the estimated share of spells that last longer than ``years``.
     """
-    held = resolve_overlaps(ACTOR_VERSIONS.read(spark, data_dir).drop("actor", "current_year"), ACTOR_HISTORY)
+    held = resolve_overlaps(read_actor_history(spark, data_dir, warehouse).drop("actor", "current_year"), ACTOR_HISTORY)
     spells = merge_runs(held, ["actorid"], ["quality_class"], "start_year", "end_year", bridge_gaps=False)
     followed = F.lead("start_year").over(timeline(["actorid"], "start_year")).eqNullSafe(F.col("end_year") + 1)
     lengths = (
@@ -67,12 +74,12 @@ def class_tenure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return lengths.withColumn("at_risk", at_risk).withColumn("survival", survival)
 
 
-def distinct_snapshot_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_snapshot_states(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Collapse the actor snapshots that are equal in everything but the year, film arrays included.
 
     Shows how much of the cumulative table merely repeats itself.
     """
-    snapshots = ACTOR_SNAPSHOTS.read(spark, data_dir)
+    snapshots = read_actors(spark, data_dir, warehouse)
     states = snapshots.groupBy(*snapshots.drop("current_year").columns).agg(
         F.min("current_year").alias("first_year"),
         F.max("current_year").alias("last_year"),

@@ -1,20 +1,28 @@
-"""Putting the type-2 actor history right: rollback, repair, restatement and recovery."""
+"""Putting the type-2 actor history right: rollback, repair, takeover and restatement."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.folders import materialize, open_warehouse
-from dimhistory.models import ACTOR_HISTORY, ACTORS_SCD, BACKFILL_YEAR, CREDIT_FEED, FIRST_LOAD_AT, FIRST_YEAR
+from dimhistory.folders import Folder, materialize, open_warehouse
+from dimhistory.models import (
+    ACTOR_HISTORY,
+    ACTORS_SCD,
+    BACKFILL_YEAR,
+    CREDIT_FEED,
+    FIRST_LOAD_AT,
+    FIRST_YEAR,
+    LAST_YEAR,
+)
 from dimhistory.operators.feeds import current_facts, recorded_before
-from dimhistory.operators.intervals import apply_version_changes, is_sound, repair_intervals, version_changes
-from dimhistory.operators.periods import last_period, latest_snapshot
-from dimhistory.operators.skew import lookup_join
-from dimhistory.plans.actors.versions import open_history, versions_from_credits
-from dimhistory.sources.inputs import ACTOR_FILMS, ACTOR_SNAPSHOTS, ACTOR_VERSIONS
+from dimhistory.operators.intervals import apply_version_changes, is_sound, repair_intervals, roll_back, version_changes
+from dimhistory.operators.skew import lookup_join, narrow_to_keys
+from dimhistory.plans.actors.exports import write_listing
+from dimhistory.plans.actors.versions import versions_from_credits
+from dimhistory.plans.tables import actor_history, last_stamp, open_actor_history, open_actors, read_actor_history
+from dimhistory.sources.inputs import ACTOR_FILMS
 from dimhistory.sources.table import Table
 
 CLASS_HISTORY = ACTORS_SCD.named("actor_classes_scd").without_column("actor")
-REPAIRED_VERSIONS = ACTORS_SCD.named("repaired_actors_scd").with_any_labels().with_columns(pieces="bigint")
 BAD_VERSIONS = ACTORS_SCD.named("actors_scd_bad_intervals").with_any_labels()
 
 
@@ -23,21 +31,45 @@ def scd_rollback(spark: SparkSession, data_dir: str, *, warehouse: str | None =
 
     A warehouse without the table starts from a copy of ``actor_versions``. Returns the whole table.
     """
-    history = open_history(open_warehouse(spark, warehouse), data_dir)
+    history = open_actor_history(open_warehouse(spark, warehouse), data_dir)
     history.roll_back(year)
     return history.read()
 
 
 def scd_merge_adjacent_versions(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
-    """Store a repaired copy of ``actor_versions``: overlaps cut, and needless splits merged.
+    """Repair ``actors_scd``: cut its overlaps, and merge versions that were split for no reason.
 
-    Versions without a usable interval are set aside in ``actors_scd_bad_intervals``.
+    A warehouse without the table gets a repaired copy of ``actor_versions``. Versions without a usable
+    interval are set aside in ``actors_scd_bad_intervals``. Returns the versions with their ``pieces``.
     """
-    home, versions = open_warehouse(spark, warehouse), ACTOR_VERSIONS.read(spark, data_dir)
-    Table(home, BAD_VERSIONS).replace(versions.where(~is_sound(ACTOR_HISTORY)))
-    repaired = Table(home, REPAIRED_VERSIONS)
-    repaired.replace(repair_intervals(versions, ACTOR_HISTORY))
-    return repaired.read().drop("current_year")
+    home, versions = open_warehouse(spark, warehouse), read_actor_history(spark, data_dir, warehouse)
+    history = actor_history(home)
+    loaded = last_stamp(versions) if history.loaded_through() is None else history.loaded_through()
+    repaired = materialize(_repair(home, versions, loaded))
+    history.replace(repaired, loaded)
+    return repaired.drop(ACTOR_HISTORY.stamp)
+
+
+def actors_history_takeover(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    imported_through: int = BACKFILL_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
+    """Take over a faulty actor history: repair it, catch it up to ``last_year``, and list the stored table.
+
+    Both tables are copied to the warehouse first. The old history is trusted through ``imported_through``
+    only; later years come from ``actors``, all or none. A run after a stop goes on with the stages left.
+    """
+    home = open_warehouse(spark, warehouse)
+    history, actors = open_actor_history(home, data_dir, imported_through), open_actors(home, data_dir)
+    if not history.table.recall("repaired"):
+        repaired = _repair(home, history.read(), imported_through)
+        history.replace(roll_back(repaired, ACTOR_HISTORY, imported_through), imported_through, repaired=True)
+    history.load(actors.read(), imported_through + 1, last_year)
+    return write_listing(home, history.read())
 
 
 def actors_scd_restatement(
@@ -63,21 +95,16 @@ def actors_scd_restatement(
 
     # A record of a year after as_of matters too: it may move a credit out of the history.
     affected = materialize(feed.where(~early).select("actorid").distinct())
-    credits = lookup_join(current_facts(feed, CREDIT_FEED, ["rating"]), affected, ["actorid"], "left_semi")
-    rebuilt = versions_from_credits(credits, first_year, as_of)
+    credits = current_facts(narrow_to_keys(feed, affected, ["actorid"]), CREDIT_FEED, ["rating"])
+    rebuilt = versions_from_credits(lookup_join(credits, affected, ["actorid"], "left_semi"), first_year, as_of)
     changes = materialize(version_changes(lookup_join(history.read(), affected, ["actorid"], "left_semi"), rebuilt))
     if not changes.isEmpty():
         history.replace(apply_version_changes(history.read(), changes, ACTOR_HISTORY))
     return changes.select("actorid", "start_year", "outcome", "end_year", "quality_class", "is_active")
 
 
-def actors_scd_from_snapshot(spark: SparkSession, data_dir: str, *, first_year: int = FIRST_YEAR) -> DataFrame:
-    """Rebuild the whole type-2 history from the film arrays of the newest actor snapshot alone.
-
-    This recovers a history whose feed and older snapshots are gone. A doubled element counts once, and
-    an actor begins with the first film in their array.
-    """
-    snapshots = ACTOR_SNAPSHOTS.read(spark, data_dir)
-    films = latest_snapshot(snapshots, "current_year").select("actor", "actorid", F.inline("films"))
-    credits = films.where("year IS NOT NULL").distinct()
-    return versions_from_credits(credits, first_year, last_period(snapshots, "current_year"))
+def _repair(home: Folder, versions: DataFrame, loaded_through: int) -> DataFrame:
+    """Set the unsound versions aside and repair the rest. Their new stamp lets the next load extend them."""
+    aside = Table(home, BAD_VERSIONS)
+    aside.append(versions.where(~is_sound(ACTOR_HISTORY)).join(aside.read(), list(BAD_VERSIONS.key), "left_anti"))
+    return repair_intervals(versions, ACTOR_HISTORY).withColumn(ACTOR_HISTORY.stamp, F.lit(loaded_through))

@@ -6,17 +6,17 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.folders import Folder, open_warehouse
+from dimhistory.folders import open_warehouse
 from dimhistory.models import ACTOR_HISTORY, ACTOR_MODEL, ACTORS_SCD, BACKFILL_YEAR, CREDIT_FEED, FIRST_YEAR, LAST_YEAR
 from dimhistory.operators.cumulative_events import running_states
-from dimhistory.operators.feeds import current_facts, has_reached
-from dimhistory.operators.periods import period_bounds
+from dimhistory.operators.feeds import current_facts
 from dimhistory.operators.scd2 import scd2_backfill, scd2_classify_delta, scd2_from_states
-from dimhistory.plans.actors.loads import load_year, open_actors, rebuild_actors
+from dimhistory.plans.actors.loads import actor_loader, rebuild_actors
 from dimhistory.plans.facts import read_for_load
+from dimhistory.plans.tables import actor_history, open_actor_history, read_actor_history, read_actors
 from dimhistory.sources.frames import report_frame
 from dimhistory.sources.history_table import HistoryTable
-from dimhistory.sources.inputs import ACTOR_FILMS, ACTOR_SNAPSHOTS, ACTOR_VERSIONS
+from dimhistory.sources.inputs import ACTOR_FILMS
 from dimhistory.sources.table import PeriodGap
 
 REQUEST_REPORT = {
@@ -40,20 +40,6 @@ def versions_from_credits(credits: DataFrame, first_year: int, as_of: int | Colu
     return scd2_from_states(states, spec, "year", "is_active", start=first_year, as_of=as_of)
 
 
-def open_history(home: Folder, data_dir: str, imported_through: int | None = None) -> HistoryTable:
-    """The warehouse's ``actors_scd``, which starts as a copy of ``actor_versions`` if there is none.
-
-    The copy counts as loaded through ``imported_through``, by default its greatest stamp.
-    """
-    history = HistoryTable(home, ACTORS_SCD.with_any_labels(), ACTOR_HISTORY)
-    if not history.table.exists():
-        versions = ACTOR_VERSIONS.read(home.spark, data_dir)
-        if imported_through is None:
-            imported_through = period_bounds(versions, ACTOR_HISTORY.stamp)[1]
-        history.import_once(versions, BACKFILL_YEAR if imported_through is None else imported_through)
-    return history
-
-
 def actors_end_to_end(
     spark: SparkSession,
     data_dir: str,
@@ -69,26 +55,26 @@ def actors_end_to_end(
     is created, replaced or upserted in one checked step, so the job can be run again after any stop.
     """
     home = open_warehouse(spark, warehouse)
-    snapshots = rebuild_actors(home, data_dir, first_year, last_year).table.read()
+    snapshots = rebuild_actors(home, data_dir, first_year, last_year).read()
     history = HistoryTable(home, ACTORS_SCD, ACTOR_HISTORY)
     history.replace(scd2_backfill(snapshots, ACTOR_HISTORY, backfill_year), backfill_year)
     history.load(snapshots, backfill_year + 1, last_year)
     return history.read()
 
 
-def actors_yearly_refresh(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
-    """The recurring load: add the next year to ``actors``, and bring ``actors_scd`` level with it.
+def actors_yearly_refresh(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, through: int | None = None
+) -> DataFrame:
+    """The recurring load: bring ``actors`` and ``actors_scd`` level with the feed, and return the history.
 
-    Nothing is added until the feed has reached that year, so the job can be repeated, or run again after
-    a stop. A warehouse without the tables starts from ``actor_snapshots`` and ``actor_versions``.
-    Returns the history.
+    The newest year is loaded again if its credits have changed. Later years are added up to ``through``,
+    or else for as long as they have a credit. The job can be repeated, or run again after a stop. A
+    warehouse without the tables starts from ``actor_snapshots`` and ``actor_versions``.
     """
     home = open_warehouse(spark, warehouse)
-    actors, feed = open_actors(home, data_dir), read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED)
-    if has_reached(feed, CREDIT_FEED, actors.table.period_to_load()):
-        load_year(actors, feed)
-    history = open_history(home, data_dir)
-    history.follow(actors.table)
+    loader = actor_loader(home, data_dir)
+    history = open_actor_history(home, data_dir) if loader.table.imported_partitions() else actor_history(home)
+    loader.refresh(history, through)
     return history.read()
 
 
@@ -109,14 +95,16 @@ def actors_scd_backfill(
     return history.read()
 
 
-def scd_backfill_carried_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd_backfill_carried_name(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The history of all stored actor snapshots. A version keeps the name it began under."""
-    return scd2_backfill(ACTOR_SNAPSHOTS.read(spark, data_dir), ACTOR_HISTORY)
+    return scd2_backfill(read_actors(spark, data_dir, warehouse), ACTOR_HISTORY)
 
 
-def scd_delta_classes(spark: SparkSession, data_dir: str, *, year: int = BACKFILL_YEAR + 1) -> DataFrame:
+def scd_delta_classes(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, year: int = BACKFILL_YEAR + 1
+) -> DataFrame:
     """Preview the load of ``year``: which versions are historical, unchanged, changed, missing or new."""
-    versions, snapshots = ACTOR_VERSIONS.read(spark, data_dir), ACTOR_SNAPSHOTS.read(spark, data_dir)
+    versions, snapshots = read_actor_history(spark, data_dir, warehouse), read_actors(spark, data_dir, warehouse)
     return scd2_classify_delta(versions, snapshots, ACTOR_HISTORY, year).select(
         "actorid",
         F.coalesce("stored.start_year", "incoming.start_year").alias("start_year"),
@@ -152,8 +140,8 @@ def actors_scd_catch_up(
     A warehouse without the table starts from a copy of ``actor_versions``, which covers the years
     through ``imported_through``. Years that are already loaded are skipped.
     """
-    history = open_history(open_warehouse(spark, warehouse), data_dir, imported_through)
-    history.load(ACTOR_SNAPSHOTS.read(spark, data_dir), first_year, last_year)
+    history = open_actor_history(open_warehouse(spark, warehouse), data_dir, imported_through)
+    history.load(read_actors(spark, data_dir, warehouse), first_year, last_year)
     return history.read()
 
 
@@ -169,11 +157,11 @@ def actors_scd_restart_and_replay(
     Only the year that is due is applied. Earlier ones are skipped, and later ones rejected as a gap.
     Every request opens the table anew and decides from what is stored, as after a restart.
     """
-    home, snapshots = open_warehouse(spark, warehouse), ACTOR_SNAPSHOTS.read(spark, data_dir)
+    home, snapshots = open_warehouse(spark, warehouse), read_actors(spark, data_dir, warehouse)
     arrivals = dict(snapshots.where(F.col("current_year").isin(*requests)).groupBy("current_year").count().collect())
-    lines, size = [], open_history(home, data_dir).read().count()
+    lines, size = [], open_actor_history(home, data_dir).read().count()
     for number, year in enumerate(requests, start=1):
-        history = open_history(home, data_dir)
+        history = open_actor_history(home, data_dir)
         outcome, extended, inserted = _request_load(history, snapshots, year), 0, 0
         if outcome == "applied":
             inserted = history.read().count() - size

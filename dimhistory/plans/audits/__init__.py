@@ -1,5 +1,6 @@
 """Jobs that find faults in the feeds and stored tables."""
 
+from dimhistory.plans.audits.deliveries import table_rules_across_loads
 from dimhistory.plans.audits.identities import actor_identity_clusters, actor_identity_conflicts
 from dimhistory.plans.audits.tables import (
     actor_snapshot_drift,
@@ -21,4 +22,5 @@ __all__ = [
     "scd_interval_audit",
     "snapshot_continuity_audit",
     "table_load_status",
+    "table_rules_across_loads",
 ]

@@ -15,6 +15,7 @@ from dimhistory.operators.cumulative_events import audit_derived
 from dimhistory.operators.history import audit_continuity
 from dimhistory.operators.intervals import audit_intervals
 from dimhistory.operators.runs import detect_changes
+from dimhistory.plans.tables import read_actor_history, read_actors, read_players
 from dimhistory.sources.inputs import (
     ACTOR_FILMS,
     ACTOR_SNAPSHOTS,
@@ -75,18 +76,19 @@ def table_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
-def scd_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd_interval_audit(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The faults in ``actor_versions`` that its key lets through: bad intervals, overlaps, gaps and splits."""
-    faults = audit_intervals(ACTOR_VERSIONS.read(spark, data_dir), ACTOR_HISTORY)
+    faults = audit_intervals(read_actor_history(spark, data_dir, warehouse), ACTOR_HISTORY)
     return faults.select("actorid", "start_year", "end_year", "problem")
 
 
-def scd_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd_change_causes(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Why ``actor_versions`` grows: each year's new versions, counted by what differs from the one before.
 
     A tracked column that starts most versions by itself is a candidate for a table of its own.
     """
-    versions = detect_changes(ACTOR_VERSIONS.read(spark, data_dir), ["actorid"], "start_year", ACTOR_HISTORY.tracked)
+    stored = read_actor_history(spark, data_dir, warehouse)
+    versions = detect_changes(stored, ["actorid"], "start_year", ACTOR_HISTORY.tracked)
     follows = F.col("previous_period").isNotNull()
     same_class = F.col("quality_class").eqNullSafe(F.col("previous_quality_class"))
     same_activity = F.col("is_active").eqNullSafe(F.col("previous_is_active"))
@@ -100,20 +102,22 @@ def scd_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.groupBy("start_year").agg(*(F.count_if(cause).alias(name) for name, cause in causes.items()))
 
 
-def snapshot_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_continuity_audit(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Where ``player_snapshots`` skips a season, rewrites a history or has a wrong idle counter."""
-    return audit_continuity(PLAYER_SNAPSHOTS.read(spark, data_dir), PLAYER_MODEL)
+    return audit_continuity(read_players(spark, data_dir, warehouse), PLAYER_MODEL)
 
 
-def actor_snapshot_drift(spark: SparkSession, data_dir: str, *, tolerance: float = 1e-4) -> DataFrame:
+def actor_snapshot_drift(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, tolerance: float = 1e-4
+) -> DataFrame:
     """Where the mean rating, class or activity in ``actor_snapshots`` contradicts the row's own films."""
-    return audit_derived(ACTOR_SNAPSHOTS.read(spark, data_dir), ACTOR_MODEL, tolerance)
+    return audit_derived(read_actors(spark, data_dir, warehouse), ACTOR_MODEL, tolerance)
 
 
 def _offer(home: Folder, data_dir: str, source: Input, table: TableSpec) -> None:
-    """Copy an input to a table with constraints, or log why it was refused."""
+    """Make a table with constraints a copy of an input, or log why it was refused."""
     try:
-        Table(home, table.named(f"checked_{source.name}")).import_once(source.read(home.spark, data_dir))
+        Table(home, table.named(f"checked_{source.name}")).copy_from(source.read(home.spark, data_dir))
     except ConstraintViolation as refusal:
         log.warning("write refused: %s", refusal)
 

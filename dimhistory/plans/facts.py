@@ -1,6 +1,7 @@
 """The first step of most jobs: clean facts from a raw feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimhistory.folders import Folder
 from dimhistory.models import CREDIT_FEED, SEASON_FEED
@@ -26,7 +27,21 @@ def incomplete_rows_table(warehouse: Folder, source: Input) -> Table:
 
 
 def read_for_load(warehouse: Folder, data_dir: str, source: Input, spec: FeedSpec) -> DataFrame:
-    """The complete rows of a feed. The others are set aside in the warehouse, so none is lost unseen."""
-    feed = source.read(warehouse.spark, data_dir)
-    incomplete_rows_table(warehouse, source).replace(feed.where(~is_complete(spec)))
+    """The complete rows of a feed. The others are set aside in the warehouse, so none is lost unseen.
+
+    While the files of the last load are unchanged, only newer ones are searched for such rows.
+    """
+    feed, table = source.read(warehouse.spark, data_dir), incomplete_rows_table(warehouse, source)
+    incomplete, seen_until = feed.where(~is_complete(spec)), table.recall("newest_file")
+
+    files = warehouse.spark.read.format("binaryFile").load(source.path(data_dir))
+    written, digest = F.unix_millis("modificationTime"), F.xxhash64("path", "length", "modificationTime")
+    newest, all_files, seen_files = files.agg(
+        F.max(written), F.bit_xor(digest), F.bit_xor(F.when(written <= seen_until, digest))
+    ).first()
+    if seen_until is None or seen_files != table.recall("files"):
+        table.replace(incomplete, newest_file=newest, files=all_files)
+    elif newest > seen_until:
+        is_new = F.unix_millis("_metadata.file_modification_time") > seen_until
+        table.append(incomplete.where(is_new), newest_file=newest, files=all_files)
     return feed.where(is_complete(spec))

@@ -1,6 +1,7 @@
 """Jobs on the raw feeds: landing them, following their corrections and sizing them up."""
 
 from dimhistory.plans.feeds.estimates import approx_actors_per_year, approx_long_histories, approx_points_quantiles
+from dimhistory.plans.feeds.films import film_dimension_load
 from dimhistory.plans.feeds.landing import credits_upsert, fact_feeds_landing, season_partition_reload
 from dimhistory.plans.feeds.lateness import actor_class_revisions, late_fact_impact
 from dimhistory.plans.feeds.records import (
@@ -19,6 +20,7 @@ __all__ = [
     "credit_rating_versions",
     "credits_upsert",
     "fact_feeds_landing",
+    "film_dimension_load",
     "late_fact_impact",
     "record_running_totals",
     "records_with_actor_version",

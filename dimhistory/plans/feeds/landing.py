@@ -1,8 +1,7 @@
 """Fact tables with one row per key, loaded from the raw feeds."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from dimhistory.folders import Folder, open_warehouse
 from dimhistory.models import CREDIT_FEED, CREDITS, FIRST_LOAD_AT, SEASON_FACTS, SEASON_FEED
 from dimhistory.operators.feeds import current_facts, facts_of_period, recorded_before, rejected_records
 from dimhistory.operators.mutations import upsert
+from dimhistory.session import side_by_side
 from dimhistory.sources.inputs import ACTOR_FILMS, PLAYER_SEASONS, Input
 from dimhistory.sources.table import Table
 from dimhistory.specs import FeedSpec, TableSpec
@@ -29,12 +29,9 @@ def fact_feeds_landing(spark: SparkSession, data_dir: str, *, warehouse: str | N
     periods for each feed and outcome, counted from the stored tables.
     """
     home = open_warehouse(spark, warehouse)
-    # The feeds are independent, so one's stages fill the executors that the other's leave idle.
-    land = inheritable_thread_target(spark)(_land)
-    with ThreadPoolExecutor() as pool:
-        seasons = pool.submit(land, home, data_dir, PLAYER_SEASONS, SEASON_FEED, SEASON_FACTS)
-        credits = _land(home, data_dir, ACTOR_FILMS, CREDIT_FEED, CREDITS)
-    return seasons.result().unionByName(credits)
+    feeds = [(PLAYER_SEASONS, SEASON_FEED, SEASON_FACTS), (ACTOR_FILMS, CREDIT_FEED, CREDITS)]
+    seasons, credits = side_by_side(spark, partial(_land, home, data_dir), feeds)
+    return seasons.unionByName(credits)
 
 
 def credits_upsert(

@@ -12,6 +12,7 @@ from dimhistory.plans.players.loads import (
     players_next_season_load,
     players_season_by_season_load,
 )
+from dimhistory.plans.players.report import players_load_and_report
 from dimhistory.plans.players.snapshots import (
     career_totals_from_history,
     class_transition_matrix,
@@ -25,6 +26,7 @@ from dimhistory.plans.players.upkeep import (
     players_activity_repair,
     players_late_fact_restatement,
     players_snapshot_gap_fill,
+    players_snapshot_retention,
     snapshot_add_column,
 )
 from dimhistory.plans.players.versions import (
@@ -52,12 +54,14 @@ __all__ = [
     "players_history_unnest",
     "players_late_fact_restatement",
     "players_latest_snapshot",
+    "players_load_and_report",
     "players_next_season_load",
     "players_scd_backfill",
     "players_scd_increment",
     "players_season_by_season_load",
     "players_season_refresh",
     "players_snapshot_gap_fill",
+    "players_snapshot_retention",
     "players_top_improvers",
     "season_facts_from_snapshots",
     "snapshot_add_column",

@@ -7,10 +7,12 @@ from dimhistory.folders import Folder, open_warehouse
 from dimhistory.functions.arrays import comma_separated, last_element
 from dimhistory.models import PLAYER_MODEL, PLAYERS, SEASON_FACTS, SEASON_FEED
 from dimhistory.operators.cumulative import cumulative_backfill, cumulative_step, prepare_step
-from dimhistory.operators.feeds import current_facts, facts_of_period
-from dimhistory.operators.periods import last_period, period_bounds
+from dimhistory.operators.feeds import current_facts
+from dimhistory.operators.periods import last_period
 from dimhistory.plans.facts import read_for_load
-from dimhistory.sources.inputs import PLAYER_SEASONS, PLAYER_SNAPSHOTS
+from dimhistory.plans.loader import Loader
+from dimhistory.plans.tables import FLAG_LAGS, open_players
+from dimhistory.sources.inputs import PLAYER_SEASONS
 from dimhistory.sources.table import Table
 
 
@@ -25,22 +27,9 @@ def rebuild_players(home: Folder, data_dir: str, last_season: int | None = None)
     return players
 
 
-def open_players(home: Folder, data_dir: str) -> Table:
-    """The warehouse's ``players``, which starts as a copy of ``player_snapshots`` if there is none."""
-    players = Table(home, PLAYERS.with_any_labels())
-    players.import_once(PLAYER_SNAPSHOTS.read(home.spark, data_dir))
-    return players
-
-
-def load_season(players: Table, feed: DataFrame, season: int | None = None) -> int | None:
-    """Write one season's snapshot, by default the one that is due, and say which; None without any data."""
-    season = players.period_to_load(season)
-    if season is None:
-        season = period_bounds(feed, "season")[0]
-    if season is not None:
-        facts = facts_of_period(feed, SEASON_FEED, season, PLAYER_MODEL.fact_columns)
-        players.replace_partitions(cumulative_step(players.read([season - 1]), facts, PLAYER_MODEL, season), [season])
-    return season
+def player_loader(home: Folder, data_dir: str) -> Loader:
+    players, feed = open_players(home, data_dir), read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
+    return Loader(players, feed, SEASON_FEED, PLAYER_MODEL, cumulative_step)
 
 
 def players_cumulative_backfill(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
@@ -71,10 +60,9 @@ def players_next_season_load(
     the one after the last stored, or to the feed's first; naming a stored season loads it again.
     Returns that season's snapshot.
     """
-    home = open_warehouse(spark, warehouse)
-    players = open_players(home, data_dir)
-    loaded = load_season(players, read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED), season)
-    return players.read([loaded]).select(
+    loader = player_loader(open_warehouse(spark, warehouse), data_dir)
+    loaded = loader.load(season)
+    return loader.table.read([loaded]).select(
         "player_name",
         *PLAYER_MODEL.attributes,
         F.array_size("season_stats.season").alias("history_size"),
@@ -106,7 +94,8 @@ def players_season_by_season_load(
     if seasons := facts.partitions():
         due, step = players.period_to_load(), prepare_step(PLAYER_MODEL, lagged=lagged)
         for season in range(seasons[0] if due is None else due, seasons[-1] + 1):
-            players.replace_partitions(step(players.read([season - 1]), facts.read([season]), season), [season])
+            snapshot = step(players.read([season - 1]), facts.read([season]), season)
+            players.replace_partitions(snapshot, [season], **{FLAG_LAGS: lagged or players.recall(FLAG_LAGS, False)})
 
     return players.read().select(
         "player_name",

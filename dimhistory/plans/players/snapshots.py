@@ -8,46 +8,50 @@ from dimhistory.models import PLAYER_MODEL, PLAYERS, SCORING_CLASSES
 from dimhistory.operators.history import first_last_ratio, first_last_ratio_topk, recover_facts, unnest_history
 from dimhistory.operators.periods import latest_snapshot
 from dimhistory.operators.runs import detect_changes
-from dimhistory.sources.inputs import PLAYER_SNAPSHOTS
+from dimhistory.plans.tables import read_players
 
 IMPROVEMENT_COLUMNS = {"first_value": "first_season_pts", "last_value": "last_season_pts", "ratio": "diff"}
 
 
-def players_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_latest_snapshot(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Every player's class and activity in the newest stored season."""
-    latest = latest_snapshot(PLAYER_SNAPSHOTS.read(spark, data_dir), "current_season")
+    latest = latest_snapshot(read_players(spark, data_dir, warehouse), "current_season")
     return latest.select(*PLAYERS.key, "scoring_class", "is_active")
 
 
-def players_history_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_history_unnest(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The history arrays of all stored snapshots as flat rows, one per element."""
-    return unnest_history(PLAYER_SNAPSHOTS.read(spark, data_dir), PLAYERS.key, "season_stats")
+    return unnest_history(read_players(spark, data_dir, warehouse), PLAYERS.key, "season_stats")
 
 
-def season_facts_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_facts_from_snapshots(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Recover one fact per player and season from the stored arrays, for a table whose feed is gone.
 
     All snapshots are read, so a season that the newest one has lost is still found.
     """
-    return recover_facts(PLAYER_SNAPSHOTS.read(spark, data_dir), PLAYER_MODEL)
+    return recover_facts(read_players(spark, data_dir, warehouse), PLAYER_MODEL)
 
 
-def players_top_improvers(spark: SparkSession, data_dir: str, *, season: int = 2001, top: int = 5) -> DataFrame:
+def players_top_improvers(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, season: int = 2001, top: int = 5
+) -> DataFrame:
     """The players whose points grew most from their first season to their latest, as of ``season``.
 
     ``diff`` is the ratio of the two. Players whose ratio is unknown are listed first.
     """
-    snapshot = PLAYER_SNAPSHOTS.read(spark, data_dir).where(F.col("current_season") == season)
+    snapshot = read_players(spark, data_dir, warehouse).where(F.col("current_season") == season)
     best = first_last_ratio_topk(snapshot, ["player_name"], "season_stats", "pts", top)
     return best.withColumnsRenamed(IMPROVEMENT_COLUMNS)
 
 
-def top_improvers_per_season(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
+def top_improvers_per_season(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, top: int = 5
+) -> DataFrame:
     """Rank the most improved players of every season, among those who played it and have a ratio.
 
     Spark applies the limit on the rank within each task, so a season's rows never meet in one.
     """
-    played = PLAYER_SNAPSHOTS.read(spark, data_dir).where(F.col("years_since_last_season") == 0)
+    played = read_players(spark, data_dir, warehouse).where(F.col("years_since_last_season") == 0)
     ratios = first_last_ratio(played, "season_stats", "pts").dropna(subset=["first_value", "last_value"])
     place = F.row_number().over(Window.partitionBy("current_season").orderBy(F.desc("ratio"), "player_name"))
     return (
@@ -57,7 +61,7 @@ def top_improvers_per_season(spark: SparkSession, data_dir: str, *, top: int = 5
     )
 
 
-def career_totals_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def career_totals_from_history(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Sum up each career, its length, scoring average and peak, from the newest snapshot alone.
 
     This is what a cumulative table is for: whole careers without grouping or shuffling any facts.
@@ -71,7 +75,7 @@ def career_totals_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     scored_games = total(lambda season: F.when(season["pts"].isNotNull(), season["gp"]), "bigint")
     best_seasons = F.filter(stats, lambda season: season["pts"] == F.col("best_pts"))
     return (
-        latest_snapshot(PLAYER_SNAPSHOTS.read(spark, data_dir), "current_season")
+        latest_snapshot(read_players(spark, data_dir, warehouse), "current_season")
         .withColumn("stats", F.array_compact(or_empty(F.col("season_stats"))))
         .withColumn("best_pts", F.array_max(stats["pts"]))
         .select(
@@ -85,9 +89,9 @@ def career_totals_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def class_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_transition_matrix(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """How players move between scoring classes over two consecutive seasons that they both played."""
-    played = PLAYER_SNAPSHOTS.read(spark, data_dir).where(
+    played = read_players(spark, data_dir, warehouse).where(
         (F.col("years_since_last_season") == 0) & F.col("scoring_class").isin(*SCORING_CLASSES.labels)
     )
     moves = (

@@ -4,43 +4,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.folders import materialize, open_warehouse
-from dimhistory.models import FIRST_LOAD_AT, PLAYER_HISTORY, PLAYER_MODEL, PLAYERS, PLAYERS_SCD, SEASON_FEED
+from dimhistory.models import FIRST_LOAD_AT, PLAYER_MODEL, PLAYERS, SEASON_FEED
+from dimhistory.operators.constraints import ConstraintViolation
 from dimhistory.operators.cumulative import cumulative_backfill, missing_snapshots
 from dimhistory.operators.feeds import current_facts, recorded_before
+from dimhistory.operators.history import covering_periods
 from dimhistory.operators.mutations import update_where
 from dimhistory.operators.periods import period_bounds
-from dimhistory.operators.skew import broadcast_if_small
+from dimhistory.operators.skew import broadcast_if_small, narrow_to_keys
 from dimhistory.plans.facts import read_for_load
-from dimhistory.plans.players.loads import open_players
+from dimhistory.plans.tables import EXPIRED_THROUGH, FLAG_LAGS, open_players, player_history
 from dimhistory.sources.history_table import HistoryTable
 from dimhistory.sources.inputs import PLAYER_SEASONS, PLAYER_SNAPSHOTS
 from dimhistory.sources.table import Table
 
+KEY = list(PLAYERS.key)
+
+
+def repair_activity(players: Table, history: HistoryTable) -> DataFrame:
+    """Make the flag follow the idle counter in the seasons where it does not. Returns the keys of the changed rows."""
+    players.add_column("is_active", "boolean")
+    has_played = F.col("years_since_last_season") == 0
+    is_wrong = has_played.isNotNull() & ~has_played.eqNullSafe(F.col("is_active"))
+    wrong = players.read().where(is_wrong).select(*KEY)
+    if (seasons := _seasons_of(wrong)) or players.recall(FLAG_LAGS):
+        repaired = update_where(players.read(seasons), is_wrong, {"is_active": has_played})
+        _rewrite(players, history, repaired, seasons, **{FLAG_LAGS: False})
+    return wrong
+
 
 def players_activity_repair(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Make ``is_active`` follow the idle counter, in a table whose flag lags one season behind.
 
     A warehouse without ``players`` starts from a copy of ``player_snapshots``. Rows with a null
     counter keep their flag. Only seasons with a wrong flag are rewritten, so a second run writes
-    nothing. Returns the whole table, with ``was_changed`` on each row.
+    nothing. A stored ``players_scd`` is rolled back to before them, for the next refresh to load again.
+    Returns the whole table, with ``was_changed`` on each row.
     """
-    players = open_players(open_warehouse(spark, warehouse), data_dir)
-    players.add_column("is_active", "boolean")
-    before = players.read().withColumn("was_active", F.col("is_active"))
-    was_changed = ~F.col("is_active").eqNullSafe(F.col("was_active"))
-
-    if seasons := _follow_counter(before).where(was_changed).agg(F.collect_set("current_season")).first()[0]:
-        players.replace_partitions(_follow_counter(players.read(seasons)), seasons)
-
-    after = players.read().select(
-        *PLAYERS.key,
+    home = open_warehouse(spark, warehouse)
+    players = open_players(home, data_dir)
+    changed = repair_activity(players, player_history(home)).withColumn("changed", F.lit(True))
+    marked = players.read().join(broadcast_if_small(changed), KEY, "left")
+    return marked.select(
+        *KEY,
         "scoring_class",
         "years_since_last_season",
         F.array_size("season_stats.season").alias("history_size"),
         "is_active",
+        F.col("changed").isNotNull().alias("was_changed"),
     )
-    compared = after.join(before.select(*PLAYERS.key, "was_active"), list(PLAYERS.key))
-    return compared.select(*after.columns, was_changed.alias("was_changed"))
 
 
 def snapshot_add_column(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
@@ -54,11 +66,11 @@ def snapshot_add_column(spark: SparkSession, data_dir: str, *, warehouse: str |
     season, newest = F.col("current_season"), period_bounds(source, "current_season")[1]
     players = Table(open_warehouse(spark, warehouse), PLAYERS.with_any_labels().without_column("is_active"))
 
-    players.import_once(source.where(season < newest))
+    players.import_once(source.where(season < newest), **{FLAG_LAGS: True})
     players.add_column("is_active", "boolean")
     if newest not in players.partitions():
         players.append(source.where(season == newest).withColumn("is_active", F.col("years_since_last_season") == 0))
-    return players.read().select(*PLAYERS.key, "scoring_class", "years_since_last_season", "is_active")
+    return players.read().select(*KEY, "scoring_class", "years_since_last_season", "is_active")
 
 
 def players_snapshot_gap_fill(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
@@ -66,13 +78,19 @@ def players_snapshot_gap_fill(spark: SparkSession, data_dir: str, *, warehouse:
 
     A player who is missing from the last season would start a new, empty career at the next load, and
     any other gap splits their type-2 history. A warehouse without the table starts from a copy of
-    ``player_snapshots``. Returns the inserted rows.
+    ``player_snapshots``. A lagging activity flag is repaired first, so that old and new rows agree on its
+    meaning. Returns the inserted rows.
     """
-    players = open_players(open_warehouse(spark, warehouse), data_dir)
-    missing = materialize(missing_snapshots(players.read(), PLAYER_MODEL))
-    players.append(missing)
+    home = open_warehouse(spark, warehouse)
+    players, history = open_players(home, data_dir), player_history(home)
+    if players.recall(FLAG_LAGS):
+        repair_activity(players, history)
+    missing = materialize(_not_expired(missing_snapshots(players.read(), PLAYER_MODEL), players))
+    if seasons := _seasons_of(missing):
+        history.roll_back(seasons[0] - 1)
+        players.append(missing)
     return missing.select(
-        *PLAYERS.key,
+        *KEY,
         F.array_size("season_stats").alias("history_size"),
         "scoring_class",
         "years_since_last_season",
@@ -90,34 +108,80 @@ def players_late_fact_restatement(
 ) -> DataFrame:
     """Bring ``players`` in line with records that came after its load, and list what that changed.
 
-    The table must stem from the feed; a warehouse without it first gets it, through ``last_season``,
-    from the rows recorded before ``first_load_at``. Only players with a later record are rebuilt, and
-    only seasons from the earliest such record on are written again; the outcome equals a full rebuild.
-    A stored ``players_scd`` is rolled back to before those seasons, for the next refresh to load again.
-    Returns the snapshots that were added, or revised in history size, activity or class.
+    A warehouse without the table first gets it, through ``last_season``, from the rows recorded before
+    ``first_load_at``; an imported table is refused, as the feed cannot rebuild it. Players with a later
+    record are rebuilt from that record's season on. Only seasons with a differing row are written again,
+    and ``players_scd`` is rolled back to before them, for the next refresh to load again. The outcome
+    equals a full rebuild. Returns the snapshots that were added, or revised in size, activity or class.
     """
     home = open_warehouse(spark, warehouse)
+    players, early = Table(home, PLAYERS), recorded_before(SEASON_FEED, first_load_at)
+    if players.imported_partitions():
+        raise ConstraintViolation(f"{PLAYERS.name} was imported, so the feed cannot restate it")
     feed = read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
-    early = recorded_before(SEASON_FEED, first_load_at)
-    players = Table(home, PLAYERS)
     if not players.exists():
         first_facts = current_facts(feed.where(early), SEASON_FEED, PLAYER_MODEL.fact_columns)
         players.replace(cumulative_backfill(first_facts, PLAYER_MODEL, end=last_season))
 
-    end = max(players.partitions(), default=last_season)
+    end, name = max(players.partitions(), default=last_season), ["player_name"]
     feed = feed.where(F.col("season") <= end)
-    affected = materialize(feed.where(~early).groupBy("player_name").agg(F.min("season").alias("rebuild_from")))
-    start = period_bounds(affected, "rebuild_from")[0]
-    if start is None:
-        return _restated(players.read([]), players.read([]))
+    affected = materialize(feed.where(~early).groupBy(*name).agg(F.min("season").alias("rebuild_from")))
+    starts = broadcast_if_small(affected)
+
+    def in_question(snapshots: DataFrame) -> DataFrame:
+        return snapshots.join(starts, name).where("current_season >= rebuild_from").select(*PLAYERS.columns)
+
+    facts = current_facts(narrow_to_keys(feed, affected, name), SEASON_FEED, PLAYER_MODEL.fact_columns)
+    rebuilt = cumulative_backfill(facts, PLAYER_MODEL, end=end, lagged=players.recall(FLAG_LAGS, False))
+    before = in_question(players.read())
+    changed = materialize(_not_expired(in_question(rebuilt).exceptAll(before), players))
+    if seasons := _seasons_of(changed):
+        others = players.read(seasons).join(broadcast_if_small(changed.select(*KEY)), KEY, "left_anti")
+        _rewrite(players, player_history(home), others.unionByName(changed), seasons)
+    return _restated(before, changed)
+
+
+def players_snapshot_retention(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, recent_seasons: int = 4
+) -> DataFrame:
+    """Stop the quadratic growth of ``players``: expire old snapshots whose content a later one still holds.
+
+    Class and activity are first saved in ``players_scd``, and the ``recent_seasons`` always stay. A warehouse
+    without the table starts from a copy of ``player_snapshots``. Returns for every row that the table had
+    whether it is recent, expired or retained, and for an expired one the last season that covers it.
+    """
+    home = open_warehouse(spark, warehouse)
+    players = open_players(home, data_dir)
+    player_history(home).follow(players)
+
+    is_old = F.col("current_season") <= max(players.partitions(), default=0) - recent_seasons
+    outcome = F.when(~is_old, "recent").when(F.col("covered_by").isNotNull(), "expired").otherwise("retained")
+    verdicts = covering_periods(players.read(), PLAYER_MODEL).select(
+        *KEY, outcome.alias("outcome"), F.when(is_old, F.col("covered_by")).alias("covered_by")
+    )
+    verdicts = materialize(verdicts)
+    expired = verdicts.where(F.col("outcome") == "expired").select(*KEY)
+    if seasons := _seasons_of(expired):
+        staying = players.read(seasons).join(broadcast_if_small(expired), KEY, "left_anti")
+        through = max(seasons[-1], players.recall(EXPIRED_THROUGH, seasons[-1]))
+        players.replace_partitions(staying, seasons, **{EXPIRED_THROUGH: through})
+    return verdicts
+
 
-    names, seasons = broadcast_if_small(affected.select("player_name")), range(start, end + 1)
-    facts = current_facts(feed, SEASON_FEED, PLAYER_MODEL.fact_columns).join(names, "player_name", "left_semi")
-    rebuilt = cumulative_backfill(facts, PLAYER_MODEL, start=start, end=end)
-    before = players.read(seasons)
-    HistoryTable(home, PLAYERS_SCD, PLAYER_HISTORY).roll_back(start - 1)
-    players.replace_partitions(before.join(names, "player_name", "left_anti").unionByName(rebuilt), seasons)
-    return _restated(*(rows.join(names, "player_name", "left_semi") for rows in (before, players.read(seasons))))
+def _seasons_of(snapshots: DataFrame) -> list[int]:
+    return sorted(snapshots.agg(F.collect_set("current_season")).first()[0])
+
+
+def _not_expired(snapshots: DataFrame, players: Table) -> DataFrame:
+    through = players.recall(EXPIRED_THROUGH)
+    return snapshots if through is None else snapshots.where(F.col("current_season") > through)
+
+
+def _rewrite(players: Table, history: HistoryTable, rows: DataFrame, seasons: list[int], **properties) -> None:
+    """Replace seasons, after undoing as much of their history as the stored snapshots can give back."""
+    if seasons:
+        history.roll_back(max(seasons[0] - 1, players.recall(EXPIRED_THROUGH, seasons[0] - 1)))
+    players.replace_partitions(rows, seasons, **properties)
 
 
 def _restated(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -127,14 +191,9 @@ def _restated(before: DataFrame, after: DataFrame) -> DataFrame:
             F.col("is_active").alias(f"{side}_active"),
             F.col("scoring_class").alias(f"{side}_class"),
         )
-        return snapshots.select(*PLAYERS.key, values.alias(side))
+        return snapshots.select(*KEY, values.alias(side))
 
-    compared = state(after, "new").join(state(before, "old"), list(PLAYERS.key), "left")
+    compared = state(after, "new").join(state(before, "old"), KEY, "left")
     return compared.where(~F.col("new").eqNullSafe(F.col("old"))).select(
-        *PLAYERS.key, F.when(F.col("old").isNull(), "added").otherwise("revised").alias("outcome"), "old.*", "new.*"
+        *KEY, F.when(F.col("old").isNull(), "added").otherwise("revised").alias("outcome"), "old.*", "new.*"
     )
-
-
-def _follow_counter(snapshots: DataFrame) -> DataFrame:
-    counter = F.col("years_since_last_season")
-    return update_where(snapshots, counter.isNotNull(), {"is_active": counter == 0})

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dimhistory.folders import open_warehouse
-from dimhistory.models import BACKFILL_SEASON, PLAYER_HISTORY, PLAYERS, PLAYERS_SCD, SEASON_FEED
-from dimhistory.operators.feeds import has_reached
+from dimhistory.models import BACKFILL_SEASON, PLAYER_HISTORY, PLAYERS, PLAYERS_SCD
 from dimhistory.operators.runs import assign_streaks, detect_changes
 from dimhistory.operators.scd2 import scd2_backfill, scd2_increment
-from dimhistory.plans.facts import read_for_load
-from dimhistory.plans.players.loads import load_season, open_players, rebuild_players
+from dimhistory.plans.players.loads import player_loader, rebuild_players
+from dimhistory.plans.players.upkeep import repair_activity
+from dimhistory.plans.tables import FLAG_LAGS, player_history, read_players
 from dimhistory.sources.history_table import HistoryTable
-from dimhistory.sources.inputs import PLAYER_SEASONS, PLAYER_SNAPSHOTS
 
 
 def players_end_to_end(
@@ -29,18 +28,20 @@ def players_end_to_end(
     return scd2_increment(history.read(), players.read([season]), PLAYER_HISTORY, season)
 
 
-def players_season_refresh(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
-    """The recurring load: add the next season to ``players``, and bring ``players_scd`` level with it.
+def players_season_refresh(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, through: int | None = None
+) -> DataFrame:
+    """The recurring load: bring ``players`` and ``players_scd`` level with the feed, and return the history.
 
-    Nothing is added until the feed has reached that season, so the job can be repeated, or run again
-    after a stop. A warehouse without the tables starts from ``player_snapshots``. Returns the history.
+    The newest season is loaded again if its facts have changed. Later seasons are added up to ``through``,
+    or else for as long as they have a fact. The job can be repeated, or run again after a stop. A warehouse
+    without the tables starts from ``player_snapshots``, whose lagging activity flag is repaired first.
     """
     home = open_warehouse(spark, warehouse)
-    players, feed = open_players(home, data_dir), read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
-    if has_reached(feed, SEASON_FEED, players.period_to_load()):
-        load_season(players, feed)
-    history = HistoryTable(home, PLAYERS_SCD.with_any_labels(), PLAYER_HISTORY)
-    history.follow(players)
+    loader, history = player_loader(home, data_dir), player_history(home)
+    if loader.table.recall(FLAG_LAGS):
+        repair_activity(loader.table, history)
+    loader.refresh(history, through)
     return history.read()
 
 
@@ -51,8 +52,8 @@ def players_scd_backfill(
 
     Values are taken as stored, unknown labels and nulls included. The history arrays are not read.
     """
-    history = HistoryTable(open_warehouse(spark, warehouse), PLAYERS_SCD.with_any_labels(), PLAYER_HISTORY)
-    history.replace(scd2_backfill(PLAYER_SNAPSHOTS.read(spark, data_dir), PLAYER_HISTORY, as_of), as_of)
+    history = player_history(open_warehouse(spark, warehouse))
+    history.replace(scd2_backfill(read_players(spark, data_dir, warehouse), PLAYER_HISTORY, as_of), as_of)
     return history.read()
 
 
@@ -64,18 +65,18 @@ def players_scd_increment(
     ``players_scd`` is stored as of the season before, and the increment leaves it so.
     """
     stored = players_scd_backfill(spark, data_dir, warehouse=warehouse, as_of=season - 1)
-    return scd2_increment(stored, PLAYER_SNAPSHOTS.read(spark, data_dir), PLAYER_HISTORY, season)
+    return scd2_increment(stored, read_players(spark, data_dir, warehouse), PLAYER_HISTORY, season)
 
 
-def snapshot_change_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_change_flags(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Mark each player snapshot whose class or activity changed, beside the previous values."""
     tracked = PLAYER_HISTORY.tracked
-    snapshots = PLAYER_SNAPSHOTS.read(spark, data_dir).select(*PLAYERS.key, *tracked)
+    snapshots = read_players(spark, data_dir, warehouse).select(*PLAYERS.key, *tracked)
     return detect_changes(snapshots, ["player_name"], "current_season", tracked).drop("previous_period")
 
 
-def snapshot_streak_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_streak_ids(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Tell for each player snapshot which run of equal class and activity it belongs to, and where in it."""
-    snapshots = PLAYER_SNAPSHOTS.read(spark, data_dir)
+    snapshots = read_players(spark, data_dir, warehouse)
     streaks = assign_streaks(snapshots, ["player_name"], "current_season", PLAYER_HISTORY.tracked)
     return streaks.select(*PLAYERS.key, "streak_identifier", "streak_row")

@@ -1,5 +1,9 @@
 """A Spark session for running the jobs. The library itself works with any session."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -17,3 +21,10 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
     if cores:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
     return builder.config(map=settings or {}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, work: Callable, cases: Iterable[tuple]) -> list:
+    """``work(*case)`` for independent cases at once, so that one's stages fill the executors another leaves idle."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), *case) for case in cases]
+    return [future.result() for future in started]

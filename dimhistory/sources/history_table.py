@@ -31,11 +31,11 @@ class HistoryTable:
 
     def loaded_through(self) -> int | None:
         """The last period that was loaded; None if the table was never written."""
-        return self.table.version().properties.get("loaded_through")
+        return self.table.recall("loaded_through")
 
-    def replace(self, versions: DataFrame, loaded_through: int) -> None:
+    def replace(self, versions: DataFrame, loaded_through: int, **properties) -> None:
         """Create or replace the table with a backfill."""
-        self.table.replace(self._settle(versions, loaded_through), loaded_through=loaded_through)
+        self.table.replace(self._settle(versions, loaded_through), loaded_through=loaded_through, **properties)
 
     def import_once(self, versions: DataFrame, loaded_through: int) -> None:
         """Start from a copy of a history stored elsewhere, unless the table exists."""
@@ -74,10 +74,13 @@ class HistoryTable:
             self.load(snapshots.read(period for period in periods if period > loaded), periods[0], periods[-1])
 
     def roll_back(self, period: int) -> None:
-        """Undo every load after ``period``, so that the next period can be loaded again."""
+        """Undo every load after ``period``, so that the next one can be loaded again. Older partitions stay."""
         loaded = self.loaded_through()
         if loaded is not None:
-            self.replace(intervals.roll_back(self.read(), self.spec, period), min(period, loaded))
+            last = min(period, loaded)
+            touched = {last, NOT_SETTLED, *(settled for settled in self.table.partitions() if settled > last)}
+            versions = intervals.roll_back(self.table.read(touched).drop(SETTLED_IN), self.spec, period)
+            self.table.replace_partitions(self._settle(versions, last), touched, loaded_through=last)
 
     def _settle(self, versions: DataFrame, loaded_through: int) -> DataFrame:
         live = scd2.can_change(self.spec, loaded_through + 1)

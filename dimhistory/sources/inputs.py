@@ -13,9 +13,12 @@ class Input:
     name: str
     columns: Mapping[str, str]
 
+    def path(self, data_dir: str) -> str:
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Scan the table with its declared schema, so that no file is opened to infer one."""
-        return spark.read.schema(schema_text(self.columns)).parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.schema(schema_text(self.columns)).parquet(self.path(data_dir))
 
 
 PLAYER_ATTRIBUTES = ("height", "college", "country", "draft_year", "draft_round", "draft_number")
@@ -89,6 +92,22 @@ ACTOR_VERSIONS = Input(
     },
 )
 
+ACTOR_AGENCY_VERSIONS = Input(
+    "actor_agency_versions",
+    {
+        "actorid": "string",
+        "agency": "string",
+        "is_exclusive": "boolean",
+        "start_year": "int",
+        "end_year": "int",
+        "current_year": "int",
+    },
+)
+
+ERASURE_REQUESTS = Input(
+    "erasure_requests", {"request_id": "bigint", "actorid": "string", "requested_at": "timestamp_ntz"}
+)
+
 EVENTS = Input("events", {"event_id": "bigint", "ts": "timestamp_ntz", "user_id": "bigint", "value": "double"})
 
 ORDERS = Input(
@@ -96,4 +115,14 @@ ORDERS = Input(
     {"o_orderkey": "bigint", "o_custkey": "bigint", "o_orderdate": "timestamp_ntz", "o_orderpriority": "string"},
 )
 
-ALL_INPUTS = (PLAYER_SEASONS, ACTOR_FILMS, PLAYER_SNAPSHOTS, ACTOR_SNAPSHOTS, ACTOR_VERSIONS, EVENTS, ORDERS)
+ALL_INPUTS = (
+    PLAYER_SEASONS,
+    ACTOR_FILMS,
+    PLAYER_SNAPSHOTS,
+    ACTOR_SNAPSHOTS,
+    ACTOR_VERSIONS,
+    ACTOR_AGENCY_VERSIONS,
+    ERASURE_REQUESTS,
+    EVENTS,
+    ORDERS,
+)

@@ -8,15 +8,18 @@ then is a small version file added that lists the folders now making up the tabl
 
 So a write that is refused or stops halfway leaves the table as it was, a job can replace the table
 it reads, and untouched partitions are never rewritten. A table has one writer at a time.
+
+The version file also holds the table's key and labels, so they bind every later writer.
 """
 
 import json
 import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dimhistory.folders import Folder, unique_name
 from dimhistory.operators.constraints import Constraints, ConstraintViolation
@@ -26,6 +29,7 @@ from dimhistory.specs import TableSpec
 log = logging.getLogger(__name__)
 
 WRITE_ID = "write_id"
+IMPORTED = "imported_partitions"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Parts = dict[str, int | None]
@@ -46,6 +50,9 @@ class Version:
     columns: dict[str, str]
     parts: Parts = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    labels: dict[str, list[str]] = field(default_factory=dict)
+    partition_by: str | None = None
 
     @property
     def partitions(self) -> list[int]:
@@ -65,6 +72,14 @@ class Table:
         self._data = warehouse / f"{spec.name}/data"
         self._versions = warehouse / f"{spec.name}/versions"
         self._current = self.past_version(0)
+        self._written: dict[str, Folder] = {}
+
+    @classmethod
+    def open(cls, warehouse: Folder, name: str) -> Self:
+        """A table as it is stored, for a job that knows nothing of it but its name."""
+        table = cls(warehouse, TableSpec(name, {}))
+        table.spec = table._declaration(table.version())
+        return table
 
     def version(self) -> Version:
         """The current version; number 0, without rows, if the table was never written."""
@@ -76,7 +91,8 @@ class Table:
 
     def past_version(self, number: int) -> Version:
         if number == 0:
-            return Version(0, dict(self.spec.columns))
+            labels = {name: list(allowed) for name, allowed in self.spec.labels.items()}
+            return Version(0, dict(self.spec.columns), {}, {}, list(self.spec.key), labels, self.spec.partition_by)
         return Version(**json.loads(self._versions.read_text(_file_name(number))))
 
     def exists(self) -> bool:
@@ -86,6 +102,14 @@ class Table:
         """The partition values that have rows, ascending. No data is read."""
         return self.version().partitions
 
+    def imported_partitions(self) -> list[int]:
+        """The partitions that ``import_once`` brought, and that no feed can rebuild."""
+        return self.recall(IMPORTED, [])
+
+    def recall(self, name: str, default=None):
+        """A property that was published with the rows."""
+        return self.version().properties.get(name, default)
+
     def period_to_load(self, requested: int | None = None) -> int | None:
         """The requested period, or else the one after the last partition; None if there is neither.
 
@@ -107,6 +131,12 @@ class Table:
         version = version or self.version()
         return self._scan(version.parts if partitions is None else _within(version.parts, partitions), version.columns)
 
+    def holds(self, rows: DataFrame, partitions: Iterable[int] | None = None) -> bool:
+        """Whether all or some partitions have exactly these rows. Checksums are compared, which needs no shuffle."""
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))
+        offered = conform(rows, self.version().columns)
+        return self.exists() and offered.agg(checksum).first() == self.read(partitions).agg(checksum).first()
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Rows of many periods, rearranged so that a task writes one large file, not a small one per period.
 
@@ -121,25 +151,27 @@ class Table:
             self.recreate()
 
     def recreate(self) -> None:
-        """Replace the table, if there is one, by an empty one of the declared schema."""
-        self._publish(Version(self.version().number, dict(self.spec.columns)), {}, {})
+        """Replace the table, if there is one, by an empty one of the declared schema and rules."""
+        self._publish(replace(self.past_version(0), number=self.version().number), {}, {})
 
     def replace(self, rows: DataFrame, **properties) -> None:
-        """Create or replace the table with its declared schema and these rows."""
-        base = Version(self.version().number, dict(self.spec.columns))
+        """Create or replace the table with its declared schema and these rows. Stored rules stay in force."""
+        base = self._emptied()
         staged = self._stage(rows, base)
         self._audit(staged, base)
         self._publish(base, staged, properties)
 
-    def import_once(self, rows: DataFrame, **properties) -> None:
-        """Start the table as a copy of rows stored elsewhere, unless it exists.
+    def copy_from(self, rows: DataFrame, **properties) -> None:
+        """Like ``replace``, for rows stored elsewhere. These are cheap to read twice, and are checked first."""
+        base = self._emptied()
+        Constraints(self._declaration(base)).require_valid(conform(rows, base.columns))
+        staged = self._stage(self.clustered(rows), base)
+        self._publish(base, staged, {IMPORTED: replace(base, parts=staged).partitions, **properties})
 
-        Stored rows are cheap to read twice, so they are checked before anything is written.
-        """
-        base = self.version()
-        if base.number == 0:
-            self._constraints.require_valid(conform(rows, base.columns))
-            self._publish(base, self._stage(self.clustered(rows), base), properties)
+    def import_once(self, rows: DataFrame, **properties) -> None:
+        """Start the table as a copy of rows stored elsewhere, unless it exists."""
+        if not self.exists():
+            self.copy_from(rows, **properties)
 
     def append(self, rows: DataFrame, **properties) -> None:
         """Insert rows, matching columns by name and casting them to the table's types."""
@@ -149,12 +181,12 @@ class Table:
         self._audit(rivals | staged, base)
         self._publish(base, base.parts | staged, properties)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[int], **properties) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[int | None], **properties) -> None:
         """Replace the given partitions, all or none. The key is checked among the new rows."""
         base, replaced = self.version(), set(partitions)
         staged = self._stage(rows, base)
         if stray := set(staged.values()) - replaced:
-            raise ConstraintViolation(f"{self.spec.name}: rows for other partitions, {sorted(stray)}")
+            raise ConstraintViolation(f"{self.spec.name}: rows for other partitions, {stray}")
         self._audit(staged, base)
         kept = {part: value for part, value in base.parts.items() if value not in replaced}
         self._publish(base, kept | staged, properties)
@@ -174,30 +206,48 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, refused or unfinished writes, for a retention job to remove."""
-        used = {part.split("/")[0] for part in self.version().parts}
-        return [f"{self._data.path}/{name}" for name in sorted(set(self._data.names()) - used)]
-
-    @cached_property
-    def _constraints(self) -> Constraints:
-        return Constraints(self.spec)
+        parts = self.version().parts
+        used = {part.split("/")[0] for part in parts}
+        unused = set(self._data.names()) - used
+        for name in used - parts.keys():
+            unused |= {f"{name}/{entry}" for entry in (self._data / name).names() if "=" in entry} - parts.keys()
+        return [f"{self._data.path}/{name}" for name in sorted(unused)]
+
+    def remove_own_replaced_folders(self) -> None:
+        """Delete what this object has written and no longer needs. Past versions that used it become unreadable."""
+        for part in self._written.keys() - self.version().parts.keys():
+            self._written.pop(part).remove()
+
+    def _declaration(self, version: Version) -> TableSpec:
+        labels = {name: tuple(allowed) for name, allowed in version.labels.items() if name in version.columns}
+        key, partition_by = tuple(version.key) or self.spec.key, version.partition_by or self.spec.partition_by
+        return TableSpec(self.spec.name, version.columns, key, partition_by, labels)
+
+    def _emptied(self) -> Version:
+        declared, stored = self.past_version(0), self.version()
+        labels = declared.labels | stored.labels
+        return replace(declared, number=stored.number, key=stored.key or declared.key, labels=labels)
 
     def _stage(self, rows: DataFrame, base: Version) -> Parts:
         name = f"{WRITE_ID}={unique_name()}"
         folder, column = self._data / name, self.spec.partition_by
         folder.write_rows(conform(rows, base.columns), column)
         if column is None:
+            self._written[name] = folder
             return {name: None}
-        values = [entry.removeprefix(f"{column}=") for entry in folder.names() if entry.startswith(f"{column}=")]
-        if NULL_PARTITION in values:
-            raise ConstraintViolation(f"{self.spec.name}: null in the partition column {column}")
-        return {f"{name}/{column}={value}": int(value) for value in values}
+        values = {entry: entry.removeprefix(f"{column}=") for entry in folder.names() if entry.startswith(f"{column}=")}
+        self._written |= {f"{name}/{entry}": folder / entry for entry in values}
+        if NULL_PARTITION in values.values() and column in base.key:
+            raise ConstraintViolation(f"{self.spec.name}: null in the partition column {column}", "null_key")
+        return {f"{name}/{entry}": None if value == NULL_PARTITION else int(value) for entry, value in values.items()}
 
     def _audit(self, parts: Parts, base: Version) -> None:
-        if self.spec.key or self.spec.labels:
-            self._constraints.require_valid(self._scan(parts, base.columns))
+        rules = self._declaration(base)
+        if rules.key or rules.labels:
+            Constraints(rules).require_valid(self._scan(parts, base.columns))
 
     def _publish(self, base: Version, parts: Parts, properties: dict) -> None:
-        version = Version(base.number + 1, base.columns, parts, base.properties | properties)
+        version = replace(base, number=base.number + 1, parts=parts, properties=base.properties | properties)
         self._versions.publish_text(_file_name(version.number), json.dumps(asdict(version), indent=1))
         self._current = version
         log.info("published version %d of %s", version.number, self.spec.name)

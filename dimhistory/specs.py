@@ -78,14 +78,12 @@ class EventSpec(CumulativeSpec):
     """Any number of facts per entity and period; the tier follows the mean of all facts so far.
 
     ``order`` arranges the facts of one period. With ``decimals`` set, the measure is read as a
-    decimal of that many places and summed exactly. A history array holds at most ``array_limit``
-    elements; a longer history goes on in flat overflow rows.
+    decimal of that many places and summed exactly.
     """
 
     order: tuple[str, ...]
     mean: str = "mean"
     decimals: int | None = None
-    array_limit: int = 50_000
 
     def __post_init__(self) -> None:
         missing = {self.period, self.measure, *self.order} - set(self.payload)
@@ -130,7 +128,7 @@ class TableSpec:
     labels: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
     def with_any_labels(self) -> Self:
-        """The same table for data from elsewhere, whose labels are kept as they come."""
+        """The same table for data from elsewhere, whose labels are kept as they come. Stored rules still hold."""
         return replace(self, labels={})
 
     def with_columns(self, **columns: str) -> Self:

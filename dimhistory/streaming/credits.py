@@ -10,7 +10,7 @@ from dimhistory.operators.feeds import current_facts, is_complete
 from dimhistory.sources.inputs import ACTOR_FILMS
 from dimhistory.sources.table import Table
 from dimhistory.specs import TableSpec
-from dimhistory.streaming.inbox import DELIVERIES, Inbox, scattered
+from dimhistory.streaming.source import MAX_BATCH_BYTES, TableStream
 from dimhistory.streaming.stores import MergedTable, append_once
 
 COUNTED_CREDITS = TableSpec(
@@ -69,7 +69,12 @@ class ActorQualitySink:
 
 
 def stream_credits_upsert(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    follow: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Stream the credit feed into a table with one row per credit, and return the table.
 
@@ -77,12 +82,18 @@ def stream_credits_upsert(
     """
     folder = open_warehouse(spark, warehouse) / "stream_credits_upsert"
     sink = CreditSink(folder)
-    Inbox(folder, ACTOR_FILMS).replay(ACTOR_FILMS.read(spark, data_dir), scattered("record_id", deliveries), sink.apply)
+    stream = TableStream(folder, data_dir, ACTOR_FILMS, ACTOR_FILMS.columns, follow)
+    stream.in_any_order(CREDIT_FEED.record_id, sink.apply, max_batch_bytes)
     return sink.credits.read().select("actorid", "filmid", "record_id", "actor", "film", "year", "votes", "rating")
 
 
 def stream_actor_quality(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    follow: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Stream the credit feed into each actor's film count, last year, mean rating and quality class.
 
@@ -90,7 +101,8 @@ def stream_actor_quality(
     """
     folder = open_warehouse(spark, warehouse) / "stream_actor_quality"
     sink = ActorQualitySink(folder)
-    Inbox(folder, ACTOR_FILMS).replay(ACTOR_FILMS.read(spark, data_dir), scattered("record_id", deliveries), sink.apply)
+    stream = TableStream(folder, data_dir, ACTOR_FILMS, COUNTED_CREDITS.columns, follow)
+    stream.in_any_order(CREDIT_FEED.record_id, sink.apply, max_batch_bytes)
     return sink.actors.read().drop("years")
 
 

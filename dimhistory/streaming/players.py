@@ -12,7 +12,7 @@ from dimhistory.operators.periods import last_period
 from dimhistory.sources.inputs import PLAYER_SEASONS
 from dimhistory.sources.table import Table
 from dimhistory.specs import TableSpec
-from dimhistory.streaming.inbox import DELIVERIES, Inbox, scattered
+from dimhistory.streaming.source import MAX_BATCH_BYTES, TableStream
 from dimhistory.streaming.stores import MergedTable, append_once
 
 # A history element also keeps its record id and attributes, so that any season can be corrected.
@@ -70,15 +70,21 @@ class PlayerSink:
 
 
 def stream_players_cumulative(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    follow: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Stream the season feed into each player's newest cumulative snapshot, and return a summary of it.
 
     Neither the order in which records arrive nor the size of the batches has any effect on it.
     """
     folder = open_warehouse(spark, warehouse) / "stream_players_cumulative"
-    sink, feed = PlayerSink(folder), PLAYER_SEASONS.read(spark, data_dir)
-    Inbox(folder, PLAYER_SEASONS).replay(feed, scattered("record_id", deliveries), sink.apply)
+    sink = PlayerSink(folder)
+    stream = TableStream(folder, data_dir, PLAYER_SEASONS, PLAYER_SEASONS.columns, follow)
+    stream.in_any_order(SEASON_FEED.record_id, sink.apply, max_batch_bytes)
     return sink.snapshot().select(
         "player_name",
         "current_season",

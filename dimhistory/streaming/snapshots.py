@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimhistory.folders import Folder, open_warehouse
-from dimhistory.models import ACTOR_HISTORY, ACTORS_SCD, PLAYER_HISTORY, PLAYERS
+from dimhistory.models import ACTOR_HISTORY, ACTORS, ACTORS_SCD, PLAYER_HISTORY, PLAYERS
 from dimhistory.operators.feeds import latest_per_key
 from dimhistory.operators.periods import period_bounds
 from dimhistory.operators.runs import detect_changes
@@ -12,7 +12,7 @@ from dimhistory.sources.history_table import HistoryTable
 from dimhistory.sources.inputs import ACTOR_SNAPSHOTS, PLAYER_SNAPSHOTS
 from dimhistory.sources.table import Table
 from dimhistory.specs import TableSpec
-from dimhistory.streaming.inbox import DELIVERIES, Inbox, by_period
+from dimhistory.streaming.source import MAX_BATCH_ROWS, TableStream
 from dimhistory.streaming.stores import MergedTable, append_once
 
 LAST_SEEN = TableSpec(
@@ -66,23 +66,36 @@ class ClassChangeSink:
 
 
 def stream_actors_scd_upsert(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    follow: str | None = None,
+    max_batch_rows: int = MAX_BATCH_ROWS,
 ) -> DataFrame:
     """Stream the actor snapshots into a type-2 history that starts empty, and return it.
 
     A year that is missing for an actor ends their version; a rename does not.
     """
     folder = open_warehouse(spark, warehouse) / "stream_actors_scd_upsert"
-    sink, snapshots = ActorHistorySink(folder), ACTOR_SNAPSHOTS.read(spark, data_dir)
-    Inbox(folder, ACTOR_SNAPSHOTS).replay(snapshots, by_period(snapshots, "current_year", deliveries), sink.apply)
+    sink = ActorHistorySink(folder)
+    columns = (*ACTORS.key, *ACTOR_HISTORY.carried, *ACTOR_HISTORY.tracked)
+    stream = TableStream(folder, data_dir, ACTOR_SNAPSHOTS, columns, follow)
+    stream.by_whole_periods(ACTOR_HISTORY.period, sink.apply, max_batch_rows)
     return sink.history.read()
 
 
 def stream_class_changes(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    follow: str | None = None,
+    max_batch_rows: int = MAX_BATCH_ROWS,
 ) -> DataFrame:
     """Stream the player snapshots into one event per change of class or activity, and return the events."""
     folder = open_warehouse(spark, warehouse) / "stream_class_changes"
-    sink, snapshots = ClassChangeSink(folder), PLAYER_SNAPSHOTS.read(spark, data_dir)
-    Inbox(folder, PLAYER_SNAPSHOTS).replay(snapshots, by_period(snapshots, "current_season", deliveries), sink.apply)
+    sink = ClassChangeSink(folder)
+    stream = TableStream(folder, data_dir, PLAYER_SNAPSHOTS, LAST_SEEN.columns, follow)
+    stream.by_whole_periods(PLAYER_HISTORY.period, sink.apply, max_batch_rows)
     return sink.events.read()

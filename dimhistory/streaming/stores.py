@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from dimhistory.folders import Folder
 from dimhistory.operators.feeds import latest_per_key
-from dimhistory.operators.skew import fits_broadcast
+from dimhistory.operators.skew import fits_broadcast, narrow_to_keys
 from dimhistory.sources.table import Table
 from dimhistory.specs import TableSpec
 
 LAYER = "layer"
 MAX_LAYERS = 8
+PUSHED_KEYS = 100
 
 
 def has_batch(table: Table, token: str) -> bool:
@@ -42,12 +43,22 @@ class MergedTable:
         return self._newest(self.table.read(), self.table.partitions())
 
     def lookup(self, wanted: DataFrame, *, before_layer: int | None = None) -> DataFrame:
-        """The stored rows whose key occurs in ``wanted``. If that is small, no other row is shuffled."""
+        """The stored rows whose key occurs in ``wanted``.
+
+        A handful of keys is pushed into the scan, where it skips most pages of the sorted layers. More are
+        broadcast, as themselves or as a Bloom filter, so that the other rows are not shuffled.
+        """
         layers = [layer for layer in self.table.partitions() if before_layer is None or layer < before_layer]
         rows, keys = self.table.read(layers), wanted.select(*self.key)
-        if layers:
-            rows = rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys.distinct(), self.key, "left_semi")
-        return self._newest(rows, layers)
+        if not layers:
+            return self._newest(rows, layers)
+        if len(first := keys.take(PUSHED_KEYS + 1)) <= PUSHED_KEYS:
+            rows, keys = rows.where(F.col(self.key[0]).isin([*{key[0] for key in first}])), F.broadcast(keys)
+        elif fits_broadcast(keys):
+            keys = F.broadcast(keys)
+        else:
+            rows, keys = narrow_to_keys(rows, keys, self.key), keys.distinct()
+        return self._newest(rows.join(keys, self.key, "left_semi"), layers)
 
     def merge(self, changes: DataFrame, token: str) -> int:
         """Upsert one row per key, unless an earlier attempt at this batch did. Returns the batch's layer."""
@@ -55,7 +66,7 @@ class MergedTable:
             if len(self.table.partitions()) >= MAX_LAYERS:
                 self.compact()
             layer = self.table.version().number + 1
-            self.table.append(changes.withColumn(LAYER, F.lit(layer)), batch=token, layer=layer)
+            self.table.append(self._as_layer(changes, layer), batch=token, layer=layer)
         return self.table.version().properties["layer"]
 
     def compact(self) -> None:
@@ -70,7 +81,10 @@ class MergedTable:
             layers, sizes = layers[1:], sizes[1:]
         if len(layers) > 1:
             folded = self._newest(self.table.read(layers), layers)
-            self.table.replace_partitions(folded.withColumn(LAYER, F.lit(layers[-1])), layers)
+            self.table.replace_partitions(self._as_layer(folded, layers[-1]), layers)
+
+    def _as_layer(self, rows: DataFrame, layer: int) -> DataFrame:
+        return rows.withColumn(LAYER, F.lit(layer)).sortWithinPartitions(LAYER, *self.key)
 
     def _newest(self, rows: DataFrame, layers: list[int]) -> DataFrame:
         return (latest_per_key(rows, self.key, self.order) if len(layers) > 1 else rows).drop(LAYER)

@@ -126,6 +126,17 @@ class _Maker(random.Random):
                 rows.append(row | self.actor_state() | {"current_year": self.maybe(2009, 2018, 2018, 2018, 2018)})
         return rows
 
+    def actor_agency_versions(self) -> list[dict]:
+        return [
+            version | {"agency": self.maybe("x", "x", "x", "X", ""), "is_exclusive": self.maybe(True, True, False)}
+            for version in self.actor_versions()[10:]
+        ]
+
+    def erasure_requests(self) -> list[dict]:
+        ids = [None, "unknown", "Zoë", " ", "A1", "a2", "a2", "a100", "only in the history"]
+        rows = [{"request_id": number, "actorid": actorid} for number, actorid in enumerate(ids)]
+        return [row | {"requested_at": datetime(2024, 1, 1)} for row in rows + rows[:3]]
+
     def moment(self, days: int) -> datetime | None:
         time_of_day = self.choice([timedelta(0), timedelta(hours=12), timedelta(days=1, microseconds=-1)])
         return self.maybe(datetime(1969, 12, 25) + timedelta(days=self.randrange(days)) + time_of_day)

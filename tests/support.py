@@ -1,6 +1,7 @@
 """Building small DataFrames and comparing results."""
 
 import math
+import os
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from itertools import count
@@ -14,7 +15,18 @@ from pyspark.sql.types import StructType
 
 from dimhistory.catalog import Job, plain_sql
 from dimhistory.folders import Folder
-from dimhistory.sources.inputs import ALL_INPUTS
+from dimhistory.sources.inputs import ALL_INPUTS, Input
+
+SPARK_TYPES = {
+    "BIGINT": "bigint",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "DOUBLE": "double",
+    "FLOAT": "float",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR": "string",
+}
 
 
 class Stopped(Exception):
@@ -37,13 +49,15 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(tuple(row) for row in (rows.selectExpr(*columns) if columns else rows).collect())
 
 
-def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB query over the input tables."""
+def run_sql(statement: str, data_dir: str, inputs: Iterable[Input] = ALL_INPUTS) -> tuple[list[tuple], list[tuple]]:
+    """The columns, with their Spark types, and the rows of a DuckDB query over the input tables."""
     with duckdb.connect() as duck:
-        for source in ALL_INPUTS:
-            duck.execute(f"CREATE VIEW {source.name} AS SELECT * FROM '{data_dir}/{source.name}.parquet'")
+        for source in inputs:
+            path = source.path(data_dir)
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            duck.execute(f"CREATE VIEW {source.name} AS SELECT * FROM '{files}'")
         result = duck.execute(statement)
-        return [column[0] for column in result.description], _in_order(result.fetchall())
+        return [(name, SPARK_TYPES[str(dtype)]) for name, dtype, *_ in result.description], _in_order(result.fetchall())
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
@@ -54,10 +68,10 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(left) == len(right)
 
 
-def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> None:
-    """The result has the columns and rows that DuckDB computes from the job's plain SQL."""
-    columns, expected = run_sql(plain_sql(job), data_dir)
-    assert result.columns == columns
+def assert_matches_sql(result: DataFrame, job: Job, data_dir: str, inputs: Iterable[Input] = ALL_INPUTS) -> None:
+    """The result has the columns, types and rows that DuckDB computes from the job's plain SQL."""
+    columns, expected = run_sql(plain_sql(job), data_dir, inputs)
+    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result, expected)
 
 

@@ -1,4 +1,4 @@
-"""Cumulative snapshots of many facts per period, and histories too long for one array."""
+"""Cumulative snapshots of many facts per period."""
 
 from dataclasses import replace
 
@@ -7,31 +7,28 @@ from pyspark.sql import functions as F
 
 from dimhistory.models import ACTOR_MODEL, ACTORS
 from dimhistory.operators.cumulative_events import cumulative_window_backfill, cumulative_window_step
-from dimhistory.operators.overflow import history_ends, history_facts
-from dimhistory.sources.event_table import EventSnapshotTable
+from dimhistory.operators.skew import HotKeys
+from dimhistory.plans import actors
+from dimhistory.sources.table import Table
+from tests.datasets import write_tables
 from tests.examples import CAST, cast, credits
-from tests.support import assert_same_rows, stop_before_publishing, tuples
+from tests.support import assert_same_rows, tuples
 
 SUMMARY = ("actorid", "current_year", "films.filmid", "avg_rating", "quality_class", "is_active")
 
-SHORT_ARRAYS = replace(ACTOR_MODEL, array_limit=3)
-
-# Ivo passes the limit in a later year, and Jo with the very first one.
 PROLIFIC = [
     *CAST,
-    *(("Ivo", "a4", f"g{n}", year, 5.0 + n / 2) for n, year in enumerate([2016] * 2 + [2018] * 4 + [2020])),
+    *(("Ivo", "a4", f"g{9 - n}", year, 5.0 + n / 2) for n, year in enumerate([2001, 2017, *[2018] * 4, 2020, 2021])),
     *(("Jo", "a5", f"h{n}", 2017, 8.5) for n in range(5)),
 ]
 
 
-def backfill(facts, spec=ACTOR_MODEL):
-    return cumulative_window_backfill(facts, spec, start=2016, end=2020)
+def backfill(facts, hot=None):
+    return cumulative_window_backfill(facts, ACTOR_MODEL, start=2016, end=2020, hot=hot)
 
 
 def test_backfill_gives_every_snapshot(spark):
-    snapshots = backfill(cast(spark))
-    assert snapshots.overflow is None
-    assert tuples(snapshots.rows, *SUMMARY) == [
+    assert tuples(backfill(cast(spark)), *SUMMARY) == [
         ("a1", 2016, ["f1", "f2"], 8.0, "good", True),
         ("a1", 2017, ["f1", "f2"], 8.0, "good", False),
         ("a1", 2018, ["f1", "f2"], 8.0, "good", False),
@@ -47,18 +44,18 @@ def test_backfill_gives_every_snapshot(spark):
 
 
 def test_bounds_default_to_the_range_of_the_facts(spark):
-    assert_same_rows(cumulative_window_backfill(cast(spark), ACTOR_MODEL).rows, backfill(cast(spark)).rows)
+    assert_same_rows(cumulative_window_backfill(cast(spark), ACTOR_MODEL), backfill(cast(spark)))
 
 
 def test_films_outside_the_years_are_no_part_of_a_history(spark):
     facts = credits(spark, [("Old", "a1", "f1", 2001, 9.0), ("Young", "a2", "f2", 2021, 9.0)])
     expected = [("a1", year, [], None, "bad", False) for year in range(2016, 2021)]
-    assert tuples(backfill(facts).rows, *SUMMARY) == expected
+    assert tuples(backfill(facts), *SUMMARY) == expected
 
 
 def test_namesakes_stay_apart_and_a_rename_keeps_one_history(spark):
     rows = [("Kim", "a1", "f1", 2019, 9.0), ("Kim", "a2", "f2", 2020, 5.0), ("Kim Lee", "a1", "f3", 2020, 9.0)]
-    assert tuples(backfill(credits(spark, rows)).rows, "actorid", "current_year", "actor", "films.filmid") == [
+    assert tuples(backfill(credits(spark, rows)), "actorid", "current_year", "actor", "films.filmid") == [
         ("a1", 2019, "Kim", ["f1"]),
         ("a1", 2020, "Kim Lee", ["f1", "f3"]),
         ("a2", 2020, "Kim", ["f2"]),
@@ -67,49 +64,39 @@ def test_namesakes_stay_apart_and_a_rename_keeps_one_history(spark):
 
 def test_a_missing_name_is_taken_from_a_later_credit(spark):
     facts = credits(spark, [(None, "a1", "f1", 2020, 9.0), ("Lu", "a1", "f2", 2023, 9.0)])
-    assert tuples(backfill(facts).rows, "actor") == [("Lu",)]
+    assert tuples(backfill(facts), "actor") == [("Lu",)]
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_overflow_bounds_the_arrays_and_loses_nothing(spark, request, large):
-    if large:
-        request.getfixturevalue("as_if_large")
+def test_the_arrays_of_a_hot_actor_are_the_same_but_built_by_several_tasks(spark, as_if_large):
     facts = credits(spark, PROLIFIC)
-    whole, bounded = backfill(facts), backfill(facts, SHORT_ARRAYS)
-
-    assert tuples(bounded.rows.agg(F.max(F.array_size("films")))) == [(3,)]
-    assert_same_rows(history_ends(bounded, SHORT_ARRAYS, "filmid"), history_ends(whole, ACTOR_MODEL, "filmid"))
-    for year in (2017, 2020):
-        expected = facts.where(F.col("year") <= year).select("actorid", *ACTOR_MODEL.payload)
-        assert_same_rows(history_facts(bounded, SHORT_ARRAYS, year), expected)
+    spread = backfill(facts, HotKeys(F.col("actorid").isin("a4", "a5"), F.lit(2)))
+    assert_same_rows(spread, backfill(facts))
+    tasks = tuples(spread.withColumn("task", F.spark_partition_id()).where("actorid = 'a4'"), "task", "films")
+    assert len({task for task, _ in tasks}) > 1
 
 
-@pytest.mark.parametrize("spec", [ACTOR_MODEL, SHORT_ARRAYS], ids=["arrays", "overflow"])
-def test_loading_year_by_year_equals_the_backfill(spark, warehouse, spec):
-    facts = credits(spark, PROLIFIC)
-    stepped, rebuilt = (EventSnapshotTable(warehouse, ACTORS.named(name), spec) for name in ("stepped", "rebuilt"))
+def test_loading_year_by_year_equals_the_backfill(spark, warehouse):
+    facts = credits(spark, PROLIFIC).where("year >= 2016")
+    stepped, rebuilt = (Table(warehouse, ACTORS.named(name)) for name in ("stepped", "rebuilt"))
     for year in (2016, 2017, 2018, 2018, 2019, 2020):
-        stepped.replace_period(cumulative_window_step(stepped.read(year - 1), facts, spec, year), year)
-    rebuilt.replace(backfill(facts, spec))
+        stepped.replace_partitions(cumulative_window_step(stepped.read([year - 1]), facts, ACTOR_MODEL, year), [year])
+    rebuilt.replace(backfill(facts))
+    assert_same_rows(stepped.read(), rebuilt.read())
 
-    assert_same_rows(stepped.read().rows, rebuilt.read().rows)
-    assert_same_rows(history_facts(stepped.read(), spec, 2020), history_facts(rebuilt.read(), spec, 2020))
-
-
-def test_a_rebuild_without_overflow_drops_the_stored_one(spark, warehouse):
-    table = EventSnapshotTable(warehouse, ACTORS, ACTOR_MODEL)
-    table.replace(backfill(credits(spark, PROLIFIC), SHORT_ARRAYS))
-    table.replace(backfill(credits(spark, PROLIFIC)))
-    assert table.read().overflow is None
 
+def test_sixty_thousand_films_are_stored_whole_by_a_backfill_and_by_a_load(spark, warehouse, tmp_path):
+    filmids = [f"f{number:05d}" for number in range(60_000)]
+    records = [
+        {"record_id": -number, "actorid": "ensemble", "filmid": filmid, "year": 2021 + number // 30_000}
+        for number, filmid in enumerate(filmids)
+    ]
+    data_dir, table = write_tables(tmp_path / "inputs", actor_films=records[::-1]), Table(warehouse, ACTORS)
+    expected = [(2021, filmids[:30_000]), (2022, filmids)]
 
-def test_a_stop_between_overflow_and_snapshots_leaves_the_old_table(spark, warehouse):
-    table = EventSnapshotTable(warehouse, ACTORS, SHORT_ARRAYS)
-    table.replace(backfill(cast(spark), SHORT_ARRAYS))
-    with stop_before_publishing(2):
-        table.replace(backfill(credits(spark, PROLIFIC), SHORT_ARRAYS))
-    recovered = history_facts(table.read(), SHORT_ARRAYS, 2020)
-    assert_same_rows(recovered, cast(spark).select("actorid", *ACTOR_MODEL.payload))
+    actors.actors_cumulative_backfill(spark, data_dir, warehouse=warehouse.path)
+    assert tuples(table.read(), "current_year", "films.filmid") == expected
+    actors.actors_next_year_load(spark, data_dir, warehouse=warehouse.path, year=2022)
+    assert tuples(table.read(), "current_year", "films.filmid") == expected
 
 
 def test_the_payload_must_hold_what_the_history_is_ordered_and_averaged_by():

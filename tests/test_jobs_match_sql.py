@@ -12,13 +12,18 @@ EXACT_JOBS = sorted(name for name, job in JOBS.items() if plain_sql(job))
 
 # The jobs that plan differently once a key is hot or a side is too big to broadcast.
 SIZE_AWARE_JOBS = [
+    "actor_erasure",
     "actor_history_elements",
     "actor_identity_clusters",
     "actor_identity_conflicts",
     "actor_name_versions",
+    "actors_cumulative_backfill",
+    "actors_next_year_load",
+    "actors_scd_catch_up",
     "actors_scd_restatement",
     "actors_scd_sorted_export",
     "credit_rating_versions",
+    "film_dimension_load",
     "players_late_fact_restatement",
     "record_running_totals",
     "records_with_actor_version",

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from dimhistory.catalog import jobs, parameters
+from dimhistory.catalog import jobs
 from dimhistory.models import ACTOR_HISTORY, PLAYER_HISTORY, PLAYER_MODEL
 from dimhistory.operators.cumulative import cumulative_backfill, cumulative_step
 from dimhistory.operators.intervals import repair_intervals
@@ -13,7 +13,7 @@ from dimhistory.plans import activity, actors, feeds, players
 from dimhistory.sources.inputs import ACTOR_SNAPSHOTS, ACTOR_VERSIONS, PLAYER_SEASONS, PLAYER_SNAPSHOTS
 from tests.support import executed_plan
 
-READ_ONLY_JOBS = sorted(name for name, job in jobs().items() if "warehouse" not in parameters(job))
+READ_ONLY_JOBS = sorted(name for name, job in jobs().items() if "open_warehouse" not in job.__code__.co_names)
 
 
 @pytest.fixture(autouse=True)

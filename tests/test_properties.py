@@ -149,8 +149,9 @@ def test_catch_up_equals_one_upsert_after_the_other_even_on_faulty_tables(spark,
         {start: version for start, version in history.items() if start <= 3 and version[2] in (None, 3)}
         for history in histories
     ]
+    open_beyond_the_range = [history | {LAST + 1: ("A", 3, 3)} for history in not_ahead[:20]] + not_ahead[20:]
     snapshots = frame(spark, SNAPSHOT, snapshot_rows(all_timelines))
-    for stored in (histories, not_ahead):
+    for stored in (histories, not_ahead, open_beyond_the_range):
         caught_up = scd2_catch_up(frame(spark, VERSION, version_rows(stored)), snapshots, HISTORY, 4, LAST)
         assert_same_rows(caught_up, version_rows(upserted(*pair, first=4) for pair in zip(stored, all_timelines)))
 

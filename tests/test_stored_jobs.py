@@ -23,7 +23,7 @@ from dimhistory.operators.feeds import is_complete
 from dimhistory.operators.history import audit_continuity, clean_history, unnest_history
 from dimhistory.operators.intervals import state_as_of
 from dimhistory.plans import actors, audits, feeds, players
-from dimhistory.plans.actors.loads import CLEANED_ACTORS
+from dimhistory.plans.actors.exports import LISTING
 from dimhistory.plans.actors.repairs import CLASS_HISTORY
 from dimhistory.plans.actors.versions import versions_from_credits
 from dimhistory.plans.facts import film_credits, incomplete_rows_table, season_facts
@@ -42,8 +42,11 @@ def rebuilt_players(spark, data_dir, **options):
 @pytest.mark.parametrize(
     ("name", "stops"),
     [
-        ("players_end_to_end", (2, 3)),
-        ("actors_end_to_end", (2, 4)),
+        ("players_end_to_end", (2, 2)),
+        ("actors_end_to_end", (2, 3)),
+        ("actors_history_takeover", (4, 3)),
+        ("film_dimension_load", (3, 2)),
+        ("players_snapshot_retention", (3,)),
         ("players_season_by_season_load", (6, 5)),
         ("actors_scd_catch_up", (1, 2)),
         ("actors_scd_upsert_year", (2,)),
@@ -66,6 +69,7 @@ def test_a_job_that_was_stopped_ends_with_the_same_result(spark, awkward_data, w
     [
         "players_end_to_end",
         "actors_end_to_end",
+        "actors_history_takeover",
         "actors_scd_catch_up",
         "actors_scd_upsert_year",
         "scd_rollback",
@@ -233,14 +237,14 @@ def test_replayed_requests_are_all_skipped(spark, awkward_data, warehouse):
 
 def test_cleaning_keeps_the_other_columns_and_is_final(spark, awkward_data, warehouse):
     actors.film_history_cleanup(spark, awkward_data, warehouse=warehouse.path)
-    cleaned = Table(warehouse, CLEANED_ACTORS).read().select(*ACTORS.columns)
+    cleaned = Table(warehouse, ACTORS).read()
     assert_same_rows(cleaned.drop("films"), ACTOR_SNAPSHOTS.read(spark, awkward_data).drop("films"))
     assert_same_rows(clean_history(cleaned, "films", ["year", "filmid"]).select(*ACTORS.columns), cleaned)
 
 
-def test_the_export_reads_back_in_order_file_by_file(spark, awkward_data, as_if_large):
-    listing = actors.actors_scd_sorted_export(spark, awkward_data)
-    files = sorted(listing.inputFiles())
+def test_the_export_reads_back_in_order_file_by_file(spark, awkward_data, warehouse, as_if_large):
+    listing = actors.actors_scd_sorted_export(spark, awkward_data, warehouse=warehouse.path)
+    files = sorted(Table(warehouse, LISTING).read().inputFiles())
     numbers = [number for path in files for number in pq.ParquetFile(path.removeprefix("file://")).read()["row_no"]]
     assert len(files) > 1
     assert [number.as_py() for number in numbers] == [row.row_no for row in listing.collect()]
@@ -258,6 +262,11 @@ def test_audits_copy_only_clean_tables(spark, awkward_data, warehouse, tmp_path)
             assert audit(spark, data_dir, warehouse=warehouse.path).isEmpty() is is_clean
         assert [table.exists() for table in checked] == [is_clean, is_clean]
 
+    later_data = write_tables(tmp_path / "later", player_seasons=[{"record_id": 2, "player_name": "", "season": 2001}])
+    for data_dir, record_id in ((awkward_data, 1), (later_data, 2)):
+        audits.primary_key_violations(spark, data_dir, warehouse=warehouse.path)
+        assert tuples(checked[0].read(), "record_id") == [(record_id,)]
+
 
 def test_the_increment_leaves_the_stored_history_alone(spark, awkward_data, warehouse):
     players.players_scd_increment(spark, awkward_data, warehouse=warehouse.path).collect()

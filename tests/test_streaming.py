@@ -1,91 +1,119 @@
 """Streams give the same tables however they are cut into batches, stopped or repeated."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from dimhistory import TableSpec, streaming
+from dimhistory.sources.frames import schema_text
 from dimhistory.sources.inputs import ACTOR_FILMS, ACTOR_SNAPSHOTS, PLAYER_SEASONS, PLAYER_SNAPSHOTS
 from dimhistory.streaming.credits import ActorQualitySink, CreditSink
-from dimhistory.streaming.inbox import Inbox, by_period
-from dimhistory.streaming.players import PlayerSink
-from dimhistory.streaming.snapshots import ActorHistorySink, ClassChangeSink
+from dimhistory.streaming.source import TableStream
 from dimhistory.streaming.stores import MAX_LAYERS, MergedTable
-from tests.support import assert_matches_sql, assert_same_rows, frame, stop_before_publishing, tuples
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan, frame, stop_before_publishing, tuples
 
-# Each job with its sink, its input and the number of tables that a batch writes.
+# Each job with its input, the number of tables that a batch writes, and the rows that arrive first.
 STREAMS = [
-    (streaming.stream_credits_upsert, CreditSink, ACTOR_FILMS, 2),
-    (streaming.stream_actor_quality, ActorQualitySink, ACTOR_FILMS, 2),
-    (streaming.stream_players_cumulative, PlayerSink, PLAYER_SEASONS, 2),
-    (streaming.stream_actors_scd_upsert, ActorHistorySink, ACTOR_SNAPSHOTS, 1),
-    (streaming.stream_class_changes, ClassChangeSink, PLAYER_SNAPSHOTS, 2),
+    (streaming.stream_credits_upsert, ACTOR_FILMS, 2, "hash(record_id) > 0"),
+    (streaming.stream_actor_quality, ACTOR_FILMS, 2, "hash(record_id) > 0"),
+    (streaming.stream_players_cumulative, PLAYER_SEASONS, 2, "hash(record_id) > 0"),
+    (streaming.stream_actors_scd_upsert, ACTOR_SNAPSHOTS, 1, "current_year < 2022"),
+    (streaming.stream_class_changes, PLAYER_SNAPSHOTS, 2, "current_season < 2021"),
 ]
 
 
-@pytest.mark.parametrize(("job", "sink", "source", "tables"), STREAMS)
-def test_stops_and_repeated_deliveries_change_no_result(spark, awkward_data, warehouse, job, sink, source, tables):
+def add_files(rows, source, data_dir, files=1):
+    rows.repartition(files).write.mode("append").parquet(source.path(data_dir))
+
+
+@pytest.mark.parametrize(("job", "source", "tables", "early"), STREAMS)
+def test_stops_and_further_files_give_the_batch_answer(spark, awkward_data, tmp_path, job, source, tables, early):
     def run():
-        return job(spark, awkward_data, warehouse=warehouse.path, deliveries=4)
+        return job(spark, str(tmp_path), warehouse=f"{tmp_path}/warehouse")
 
+    rows = source.read(spark, awkward_data)
+    add_files(rows.where(early), source, tmp_path)
     with stop_before_publishing(2 * tables):
         run()
+    add_files(rows.where(f"NOT {early}"), source, tmp_path)
     assert_matches_sql(run(), job, awkward_data)
-
-    folder = warehouse / job.__name__
-    inbox = Inbox(folder, source)
-    inbox.deliver(source.read(spark, awkward_data))
-    inbox.drain(sink(folder).apply)
+    add_files(rows, source, tmp_path)
     assert_matches_sql(run(), job, awkward_data)
 
 
 def test_a_batch_that_fails_after_its_writes_is_not_stored_twice(spark, awkward_data, warehouse):
-    feed, sink, inbox = ACTOR_FILMS.read(spark, awkward_data), CreditSink(warehouse), Inbox(warehouse, ACTOR_FILMS)
+    feed, sink = ACTOR_FILMS.read(spark, awkward_data), CreditSink(warehouse)
+    stream = TableStream(warehouse, awkward_data, ACTOR_FILMS, ACTOR_FILMS.columns)
 
     def store_then_fail(batch, token):
         sink.apply(batch, token)
-        raise RuntimeError("stopped on purpose")
+        if token.endswith("/1"):
+            raise RuntimeError("stopped on purpose")
 
-    inbox.deliver(feed)
     with pytest.raises(Exception, match="stopped on purpose"):
-        inbox.drain(store_then_fail)
-    inbox.drain(sink.apply)
+        stream.in_any_order("record_id", store_then_fail)
+    stream.in_any_order("record_id", sink.apply)
     assert_same_rows(sink.incomplete.read(), feed.where("actorid IS NULL OR filmid IS NULL OR year IS NULL"))
-    assert len(sink.credits.table.partitions()) == 1
+    assert len(sink.credits.table.partitions()) == 3
 
 
-def test_a_replay_brings_whole_periods_in_order_however_many_files_they_have(spark, small_data, warehouse):
-    snapshots, batches = PLAYER_SNAPSHOTS.read(spark, small_data).repartition(3), {}
+def test_a_feed_of_many_files_is_read_in_place_in_bounded_batches(spark, small_data, warehouse, tmp_path):
+    feed, sizes = ACTOR_FILMS.read(spark, small_data), []
+    add_files(feed, ACTOR_FILMS, tmp_path, files=5)
+    stream = TableStream(warehouse, str(tmp_path), ACTOR_FILMS, ["record_id"])
+    stream.in_any_order("record_id", lambda batch, _: sizes.append(batch.count()), max_batch_bytes=1)
+    assert (len(sizes), sum(sizes)) == (5, feed.count())
+    assert list(Path(warehouse.path).rglob("*.parquet")) == []
+
+
+def test_periods_come_whole_and_in_order_however_the_files_mix_them(spark, small_data, warehouse, tmp_path):
+    snapshots, batches = PLAYER_SNAPSHOTS.read(spark, small_data), {}
+    add_files(snapshots, PLAYER_SNAPSHOTS, tmp_path, files=3)
 
     def note(batch, token):
         batches[token] = [season for (season,) in tuples(batch, "current_season")]
 
-    Inbox(warehouse, PLAYER_SNAPSHOTS).replay(snapshots, by_period(snapshots, "current_season", 3), note)
+    TableStream(warehouse, str(tmp_path), PLAYER_SNAPSHOTS, ["current_season"]).by_whole_periods("current_season", note)
     assert len(batches) == 3 and not any(token.startswith("None") for token in batches)
     assert [(season,) for batch in batches.values() for season in batch] == tuples(snapshots, "current_season")
     assert sum(len(set(batch)) for batch in batches.values()) == snapshots.select("current_season").distinct().count()
 
 
-def test_a_running_stream_takes_back_a_corrected_credit(spark, warehouse):
-    def deliver(*records):
-        rows = frame(spark, "record_id bigint, filmid string, year int, rating float", records)
-        blank = {name: F.lit(None) for name in ACTOR_FILMS.columns if name not in rows.columns}
-        inbox.deliver(rows.withColumns(blank).withColumn("actorid", F.lit("a")))
-
-    def stored():
-        query.processAllAvailable()
+def test_a_following_stream_takes_back_a_corrected_credit(spark, warehouse, tmp_path):
+    def after(*records):
+        rows = [dict(zip(("record_id", "filmid", "year", "rating"), record), actorid="a") for record in records]
+        add_files(frame(spark, schema_text(ACTOR_FILMS.columns), rows), ACTOR_FILMS, tmp_path)
+        for query in spark.streams.active:
+            query.processAllAvailable()
         return tuples(sink.actors.read(), "film_count", "last_year", "avg_rating", "quality_class")
 
-    sink, inbox = ActorQualitySink(warehouse), Inbox(warehouse, ACTOR_FILMS)
-    query = inbox.follow(sink.apply, "0 seconds")
-    try:
-        deliver((1, "f1", 2000, 8.1), (3, "f2", 2010, 9.9))
-        assert stored() == [(2, 2010, 9.0, "star")]
-        deliver((4, "f2", 1999, 7.9))
-        assert stored() == [(2, 2000, 8.0, "good")]
-        deliver((2, "f2", 2020, 1.0))
-        assert stored() == [(2, 2000, 8.0, "good")]
-    finally:
-        query.stop()
+    sink, job = ActorQualitySink(warehouse / "stream_actor_quality"), streaming.stream_actor_quality
+    assert after() == []
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, str(tmp_path), warehouse=warehouse.path, follow="0 seconds")
+        try:
+            while not (spark.streams.active or running.done()):
+                time.sleep(0.05)
+            assert after((1, "f1", 2000, 8.1), (3, "f2", 2010, 9.9)) == [(2, 2010, 9.0, "star")]
+            assert after((4, "f2", 1999, 7.9)) == [(2, 2000, 8.0, "good")]
+            assert after((2, "f2", 2020, 1.0)) == [(2, 2000, 8.0, "good")]
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(running.result(), "actorid", "film_count") == [("a", 2)]
+
+
+@pytest.mark.parametrize("wanted", [3, 500])
+def test_a_lookup_finds_its_keys_and_pushes_few_of_them_into_the_scan(spark, warehouse, as_if_large, wanted):
+    table = MergedTable(warehouse, TableSpec("counters", {"id": "bigint"}, key=("id",)))
+    table.merge(spark.range(1_000, 0, -1, numPartitions=1), "first")
+    assert [row.id for row in table.read().collect()] == list(range(1, 1_001))
+    found = table.lookup(spark.range(wanted))
+    assert ("PushedFilters: [In(id" in executed_plan(found)) is (wanted == 3)
+    assert_same_rows(found, spark.range(1, wanted))
 
 
 def test_compaction_bounds_the_layers_and_spares_the_bulk(spark, warehouse):

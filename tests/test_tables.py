@@ -92,6 +92,27 @@ def test_every_kind_of_write_refuses_bad_rows(spark, warehouse, table, rows, pro
     assert not fresh.exists()
 
 
+def test_stored_rules_bind_a_writer_that_does_not_declare_them(spark, warehouse, table):
+    lenient = Table(warehouse, TableSpec(GRADES.name, GRADES.columns, partition_by="period"))
+    assert Table.open(warehouse, GRADES.name).spec == GRADES
+    for rows, problem in (([(3, "c", "legend", None)] * 2, "unknown_label"), (STORED * 2, "repeated_key")):
+        for write in (lenient.append, lenient.replace):
+            with pytest.raises(ConstraintViolation) as refusal:
+                write(frame(spark, GRADE, rows))
+            assert refusal.value.problem == problem
+
+
+def test_only_folders_of_the_same_run_can_be_removed(spark, warehouse, table):
+    later_run = Table(warehouse, GRADES)
+    later_run.replace_partitions(frame(spark, GRADE, []), [2])
+    later_run.remove_own_replaced_folders()
+    [replaced] = later_run.unused_folders()
+    with pytest.raises(PermissionError):
+        Folder(spark, replaced).remove()
+    table.remove_own_replaced_folders()
+    assert (table.unused_folders(), tuples(table.read())) == ([], STORED[:1])
+
+
 def test_an_insert_refuses_a_key_that_is_already_stored(spark, table):
     with pytest.raises(ConstraintViolation, match="repeated_key"):
         table.append(frame(spark, GRADE, [(2, "b", "pass", None)]))
