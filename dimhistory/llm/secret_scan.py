@@ -93,8 +93,9 @@ class SecretModel:
         found = []
         for matches, candidates in _search(texts):
             spans = [Span(kind, *match.span()) for kind, match in matches]
+            reported = {match.span() for _, match in matches}
             for candidate in candidates:
-                if verdict := self.classify(candidate[0]):
+                if candidate.span() not in reported and (verdict := self.classify(candidate[0])):
                     spans.append(Span(f"like_{verdict[0]}", *candidate.span(), verdict[1]))
             found.append(sorted(spans, key=lambda span: span.start))
         return [found]
@@ -117,15 +118,6 @@ def fit_secret_model(
     and without any example the model adds nothing to the rules.
     """
 
-    def label(texts: pa.Array) -> list[list[list[tuple[str, str]]]]:
-        return [
-            [
-                [(kind, match[RULES[kind].group]) for kind, match in matches]
-                + [(ORDINARY, match[0]) for match in candidates if not LETTER_BESIDE_DIGIT.search(match[0])]
-                for matches, candidates in _search(texts)
-            ]
-        ]
-
     def learn(examples: pa.Table) -> pa.Table:
         shapes = examples["shape"].to_pylist()
         automaton = infer_automaton(shapes)
@@ -134,7 +126,7 @@ def fit_secret_model(
         return pa.table({"kind": examples["kind"][:1], "format": [pickle.dumps(learned)]})
 
     schema = "found array<struct<kind string, secret string>>"
-    labelled = compute_columns(docs.select("text"), label, [whole_text()], schema).select(F.inline("found"))
+    labelled = compute_columns(docs.select("text"), _label, [whole_text()], schema).select(F.inline("found"))
     if credentials is not None:
         labelled = labelled.union(credentials.select("kind", "secret"))
     usable = labelled.where(F.length("secret").between(1, max_example_length))
@@ -149,15 +141,25 @@ def fit_secret_model(
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Add the ``spans`` of the secrets in each whole text, in code points with the end left out.
 
-    A rule's span is its whole match, and has the rule's kind. A learned one is of kind ``like_<kind>`` and
-    has ``log_odds``; candidates that lie within a rule's span are not reported again. Spans are ordered by
-    start, then as in ``RULES``. A null or empty text has none, and repeated rows stay.
+    A rule's span is its whole match, and has the rule's kind. A learned one is the credential alone, is of
+    kind ``like_<kind>`` and has ``log_odds``; it is left out if a rule has the very same span. Spans are
+    ordered by start, then as in ``RULES``. A null or empty text has none, and repeated rows stay.
     """
     return compute_columns(docs, model.scan, [whole_text()], f"spans array<{SPAN}>")
 
 
+def _label(texts: pa.Array) -> list[list[list[tuple[str, str]]]]:
+    """Each text's examples: what the rules find, and as ordinary the other candidates that look like words."""
+    examples = []
+    for matches, candidates in _search(texts):
+        secrets = [(kind, match[RULES[kind].group]) for kind, match in matches]
+        others = {candidate[0] for candidate in candidates} - {secret for _, secret in secrets}
+        examples.append(secrets + [(ORDINARY, other) for other in others if not LETTER_BESIDE_DIGIT.search(other)])
+    return [examples]
+
+
 def _search(texts: pa.Array) -> Iterator[tuple[list[tuple[str, re.Match]], list[re.Match]]]:
-    """For each text, the rules' matches with their kinds, and the candidates that these do not cover."""
+    """For each text, the rules' matches with their kinds, and all candidates."""
     hints = [*(rule.hint for rule in RULES.values()), CANDIDATE_HINT]
     flags = zip(*(pc.match_substring_regex(texts, hint).to_pylist() for hint in hints))
     for text, (*hinted, has_candidate) in zip(texts.to_pylist(), flags):
@@ -168,11 +170,7 @@ def _search(texts: pa.Array) -> Iterator[tuple[list[tuple[str, re.Match]], list[
             for match in rule.pattern.finditer(text)
             if len(match[rule.group]) >= rule.min_length
         ]
-        covered = bytearray(len(text))
-        for _, match in matches:
-            covered[match.start() : match.end()] = b"\1" * len(match[0])
-        candidates = CANDIDATE.finditer(text) if has_candidate else ()
-        yield matches, [match for match in candidates if 0 in covered[match.start() : match.end()]]
+        yield matches, list(CANDIDATE.finditer(text)) if has_candidate else []
 
 
 def _shape(secret: Column) -> Column:

@@ -65,12 +65,13 @@ def test_merging_finds_the_loop_and_keeps_the_prefix():
 
 def test_learned_formats_find_bare_credentials_and_leave_other_long_strings_alone(spark):
     teaching = corpus(spark, [f"{prose(seed, 40, 'bb')} api_key={made_up(seed)}" for seed in range(300)])
-    known = frame(spark, "kind string, secret string", [("licence", licence(seed)) for seed in range(300)] + [(None, "x")])
-    model = fit_secret_model(teaching, known)
+    known = [("licence", licence(seed)) for seed in range(300)] + [(None, "x")]
+    model = fit_secret_model(teaching, frame(spark, "kind string, secret string", known))
 
     bare = [made_up(seed) for seed in range(1000, 1050)] + [licence(seed) for seed in range(1000, 1050)]
     harmless = ["donaudampfschifffahrtsgesellschaftskapitaen", "4" * 30, "docs/user-guide/chapter-12/page-3.html"]
-    harmless += ["THIS-IS-A-LOUD-HEADLINE-IN-CAPITALS", "AbstractSingletonProxyFactoryBeanVersion2", prose(1, 500, "bb")]
+    harmless += ["THIS-IS-A-LOUD-HEADLINE-IN-CAPITALS", "AbstractSingletonProxyFactoryBeanVersion2"]
+    harmless.append(prose(1, 500, "bb"))
     found = column(scan_secrets(corpus(spark, [f"see {text}." for text in bare + harmless]), model), "spans")
     wanted = [[("like_assign", 4, 39)]] * 50 + [[("like_licence", 4, 33)]] * 50
     assert sum([span[:3] for span in found[place]] == spans for place, spans in enumerate(wanted)) >= 95
