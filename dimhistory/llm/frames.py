@@ -1,5 +1,6 @@
 """Column expressions and DataFrame steps that several operators need."""
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -12,7 +13,6 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 MAX_CLASSES = 1_000
-OVERSAMPLING = 1.5
 
 
 def whole_text() -> Column:
@@ -52,15 +52,25 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
-def sample_each_class(examples: DataFrame, label: str, per_class: int) -> DataFrame:
-    """At most ``per_class`` distinct rows for each non-null ``label``, numbered from 1 as ``pick``.
+def sample_at_most(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows, chosen by a hash of their distinct ``key`` and in the order of that hash."""
+    return rows.where(_draw(key) < _rate(limit, rows.count())).orderBy(_draw(key)).limit(limit)
 
-    Rows are chosen by a hash of their content and thinned before the shuffle, so a large class costs
-    no more than a small one.
-    """
+
+def sample_each_class(examples: DataFrame, label: str, per_class: int) -> DataFrame:
+    """At most ``per_class`` distinct rows for each non-null ``label``, chosen by hash and numbered as ``pick``."""
     sizes = collect_at_most(examples.groupBy(label).count().dropna(), MAX_CLASSES, f"values of {label}")
-    rates = [F.lit(value) for name, size in sizes for value in (name, OVERSAMPLING * per_class / size)]
-    draw = F.shiftrightunsigned(F.xxhash64(*examples.columns), 11) / 2**53
-    thinned = examples.where(draw < F.create_map(*rates)[F.col(label)] if sizes else F.lit(False)).distinct()
+    rates = F.create_map(*(F.lit(value) for name, size in sizes for value in (name, _rate(per_class, size))))
+    draw = _draw(*examples.columns)
+    thinned = examples.where(draw < rates[F.col(label)] if sizes else F.lit(False)).distinct()
     pick = F.row_number().over(Window.partitionBy(label).orderBy(draw))
     return thinned.withColumn("pick", pick).where(F.col("pick") <= per_class)
+
+
+def _draw(*columns: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
+def _rate(wanted: int, size: int) -> float:
+    """Rows are thinned to a few more than wanted before any shuffle, so a large table costs only its scan."""
+    return (wanted + 6 * math.sqrt(wanted) + 10) / max(size, 1)

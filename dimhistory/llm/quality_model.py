@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.folders import materialize
-from dimhistory.llm.frames import whole_text
+from dimhistory.llm.frames import sample_at_most, whole_text
 from dimhistory.llm.ragged import list_values, rows_of, text_bytes, word_hashes
 from dimhistory.llm.workers import compute_columns, ship_library
 from dimhistory.operators.skew import broadcast_if_small
@@ -131,7 +131,7 @@ def fit_quality_model(
     """
     ship_library(docs.sparkSession)
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.avg("label").alias("label"))
-    chosen = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    chosen = materialize(sample_at_most(known, "doc_id", max_examples))
     shards = math.ceil(chosen.count() / SHARD_EXAMPLES) or 1
     inputs = docs.select("doc_id", whole_text().alias("text"), _tags(metadata).alias("tags"))
     examples = inputs.join(broadcast_if_small(chosen), "doc_id").distinct()

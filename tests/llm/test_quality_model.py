@@ -74,4 +74,5 @@ def test_the_job_is_accurate_on_held_out_documents(spark, medium_data):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        hits = [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean(hits) > 0.9
