@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.folders import materialize
-from dimhistory.llm.links import MATRIX_CELLS, collapse_copies, fingerprint, link_classes
+from dimhistory.llm.frames import sample_at_most
+from dimhistory.llm.links import MATRIX_CELLS, ROUNDING_MARGIN, collapse_copies, fingerprint, link_classes
 from dimhistory.llm.ragged import as_lists, list_values, rows_of
 from dimhistory.llm.workers import compute_columns
 
 SAMPLE_ROWS_PER_CELL = 24
 ITERATIONS = 8
 TRIAL_PAIRS = 2_000
-ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ def dedupe_embeddings(
 def fit_cells(originals: DataFrame, threshold: float, recall: float, sample_rows: int) -> Cells:
     """Cells for distinct vectors: twice the root of their number, which balances assigning and comparing."""
     wanted = max(1, min(round(2 * math.sqrt(originals.count())), sample_rows // SAMPLE_ROWS_PER_CELL))
-    sample = originals.orderBy("fingerprint").limit(wanted * SAMPLE_ROWS_PER_CELL).select("content").toArrow()
+    sample = sample_at_most(originals, "fingerprint", wanted * SAMPLE_ROWS_PER_CELL).select("content").toArrow()
     if not len(sample):
         return Cells(np.ones((1, 1)), 1, threshold)
     vectors = sample["content"].combine_chunks()

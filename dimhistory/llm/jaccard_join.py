@@ -1,21 +1,23 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 One scan turns each text into the labels of an LSH forest, and only these are shuffled to find
-candidates. The texts of the candidates are then fetched and compared on their whole shingle sets.
+candidates. The texts of the candidates are then fetched and compared on their whole shingle sets,
+block against block; ``links`` spreads a large group of near copies over many tasks.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.folders import materialize, unique_name
 from dimhistory.llm.frames import attach, whole_text
-from dimhistory.llm.links import collapse_copies, fingerprint, link_classes, shared_items
+from dimhistory.llm.links import ROUNDING_MARGIN, collapse_copies, fingerprint, link_classes, shared_items
 from dimhistory.llm.lsh_forest import Forest
 from dimhistory.llm.ragged import MIXERS, as_lists, mix, offsets_of, rows_of, word_hashes
 from dimhistory.llm.workers import compute_columns
-from dimhistory.operators.skew import broadcast_if_small
+from dimhistory.operators.skew import broadcast_if_small, lookup_join
 
 BLOCK_SHINGLES = 400_000
 
@@ -52,14 +54,13 @@ def jaccard_join(
     wanted = copies.originals.join(forest.candidate_groups(copies.originals.select("id", "content.labels")), "id")
     wanted = materialize(wanted.select("id", "fingerprint", "copies", "groups", F.least(load, F.lit(1)).alias("load")))
     fetched = texts.join(broadcast_if_small(wanted), ["id", "fingerprint"])
-    candidates = fetched.dropDuplicates(["id", "fingerprint"]).select(
-        "id", "copies", "groups", "load", F.lit(None).cast("bigint").alias("core"), F.col("text").alias("content")
-    )
+    candidates = materialize(fetched.dropDuplicates(["id", "fingerprint"]).drop("fingerprint"))
+    candidates = _with_cores(candidates, shingle_words, forest.threshold).withColumnRenamed("text", "content")
 
     def similar_pairs(block: pa.Array, left: slice, right: slice) -> np.ndarray:
         return _similar(*shingles(block, shingle_words), left, right, forest.threshold)
 
-    classes = link_classes(copies, materialize(candidates), similar_pairs)
+    classes = link_classes(copies, candidates, similar_pairs)
     return classes.select(F.col("id").alias("doc_id"), "class_id", "n_links", "kept")
 
 
@@ -87,6 +88,31 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes[np.arange(starts[-1]) + np.repeat((offsets + gaps - starts)[:-1], sizes)]), starts
 
 
+def _with_cores(candidates: DataFrame, width: int, threshold: float) -> DataFrame:
+    """In a crowded group, mark as its ``core`` the texts within half the linking distance of its first text.
+
+    Jaccard distance obeys the triangle inequality, so these are all linked without being compared.
+    """
+    placed = candidates.withColumn("first_id", F.array_min("groups"))
+    crowded = placed.groupBy(F.col("first_id").alias("id")).agg(F.sum("load").alias("load")).where("load > 1")
+    crowded = materialize(crowded.select("id"))
+    if crowded.isEmpty():
+        return candidates.withColumn("core", F.lit(None).cast("bigint"))
+
+    def is_close(texts: pa.Array, firsts: pa.Array) -> list[np.ndarray]:
+        close = np.zeros(len(texts), bool)
+        for first in firsts.drop_null().unique():
+            rows = np.flatnonzero(pc.equal(firsts, first).fill_null(False))
+            block = shingles(pa.concat_arrays([pa.array([first]), texts.take(rows)]), width)
+            close[rows] = _similar(*block, slice(0, 1), slice(1, len(rows) + 1), (1 + threshold) / 2 + ROUNDING_MARGIN)
+        return [close]
+
+    firsts = candidates.join(broadcast_if_small(crowded), "id").select("id", "text").toDF("first_id", "first_text")
+    paired = lookup_join(placed, materialize(firsts), ["first_id"], "left")
+    judged = compute_columns(paired, is_close, [F.col("text"), F.col("first_text")], "is_close boolean")
+    return materialize(judged.select(*candidates.columns, F.when(F.col("is_close"), F.col("first_id")).alias("core")))
+
+
 def _similar(hashes: np.ndarray, offsets: np.ndarray, left: slice, right: slice, threshold: float) -> np.ndarray:
     count = len(offsets) - 1
     pairs = np.sort(np.unique(hashes, return_inverse=True)[1] * count + rows_of(offsets))

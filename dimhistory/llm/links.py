@@ -5,8 +5,9 @@ for one task is cut into blocks, and each pair of blocks is a *tile* of its own.
 by a matrix product and returns one row per linked original: how many links it found, and the least id
 that those links reach. Two originals that share several groups are counted only in the least of them.
 
-A *core* is a set of originals known to be all linked with each other. Their links are counted by a
-sum, and no tile is made for two blocks of one core, so a huge tight cluster costs linear time.
+A *core* is a set of originals within one group, and named after it, that are known to be all linked
+with each other. Their links are counted by a sum, and no tile is made for two blocks of one core, so a
+huge tight cluster costs linear time.
 """
 
 from collections.abc import Callable
@@ -24,6 +25,7 @@ from dimhistory.operators.components import contract_to_stars
 from dimhistory.operators.skew import lookup_join
 
 MATRIX_CELLS = 2**22
+ROUNDING_MARGIN = 1e-9
 
 # Given a tile's contents and its two sides, which row of the one is linked with which of the other.
 Matcher = Callable[[pa.Array, slice, slice], np.ndarray]
@@ -107,21 +109,27 @@ def shared_items(rows: np.ndarray, items: np.ndarray, left: slice, right: slice)
 
 
 def _tiles(candidates: DataFrame) -> DataFrame:
-    """Each candidate once for every tile that it is in. A group's largest core gets the last blocks."""
+    """Each candidate once for every tile that it is in.
+
+    Rows of one ``clique`` need not meet: they share a core, or an earlier group in which they do. A group's
+    largest clique gets the last blocks, the *tight* ones, which are not paired with each other.
+    """
     placed = candidates.withColumn("group", F.explode("groups"))
-    loads = placed.groupBy("group", "core").agg(F.sum("load").alias("load"))
-    largest_core = F.max(F.when(F.col("core").isNotNull(), F.struct("load", "core")))
-    big = loads.groupBy("group").agg(F.sum("load").alias("load"), largest_core.alias("tight")).where(F.col("load") > 1)
+    placed = placed.withColumn("earlier_groups", F.filter("groups", lambda other: other < F.col("group")))
+    placed = placed.withColumn("clique", F.coalesce("core", F.array_min("earlier_groups")))
+    loads = placed.groupBy("group", "clique").agg(F.sum("load").alias("load"))
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique")))
+    big = loads.groupBy("group").agg(F.sum("load").alias("load"), largest.alias("tight")).where(F.col("load") > 1)
     tight_load = F.zeroifnull("tight.load")
     layout = big.select(
         "group",
-        F.col("tight.core").alias("tight_core"),
+        F.col("tight.clique").alias("tight_clique"),
         F.ceil(tight_load).alias("tight_blocks"),
         F.ceil(F.col("load") - tight_load).alias("loose_blocks"),
     )
 
     loose, tight = F.greatest("loose_blocks", F.lit(1)), F.zeroifnull("tight_blocks")
-    is_tight = F.col("core") == F.col("tight_core")
+    is_tight = F.col("clique") == F.col("tight_clique")
     block = F.when(is_tight, loose + F.pmod(F.xxhash64("id"), tight)).otherwise(F.pmod(F.xxhash64("id"), loose))
     partners = F.sequence(F.lit(0), F.when(is_tight, loose).otherwise(loose + tight) - 1)
     blocks = lookup_join(placed, materialize(layout), ["group"], "left").withColumn("block", block)
@@ -133,7 +141,7 @@ def _tiles(candidates: DataFrame) -> DataFrame:
         "id",
         "copies",
         "core",
-        F.filter("groups", lambda other: other < F.col("group")).alias("earlier_groups"),
+        "earlier_groups",
         "content",
     )
 

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from dimhistory.llm import links
 from dimhistory.llm.jaccard_join import drop_near_duplicates, jaccard_join, shingles
 from dimhistory.llm.lsh_forest import Forest
 from dimhistory.llm.ragged import mix
@@ -78,6 +79,14 @@ def test_crowds_copies_chains_and_shared_passages_match_brute_force(spark, as_if
     assert tuples(jaccard_join(corpus(spark, texts), block_rows=16), *RESULT) == by_brute_force(texts)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_it(spark, monkeypatch):
+    tiles, made = links._tiles, []
+    monkeypatch.setattr(links, "_tiles", lambda rows: made.append(tiles(rows)) or made[0])
+    result = jaccard_join(corpus(spark, [f"{prose(1, 200)} visitor {number}" for number in range(600)]), block_rows=10)
+    assert tuples(result.select("n_links", "class_id").distinct()) == [(599, 0)]
+    assert made[0].count() <= 3 * 600
+
+
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark):
     words = [f"w{number}" for number in range(30)]
     texts = [" ".join(words[:count]) for count in (12, 14, 17)] + ["a b", "A  b", "a b c", "", "", None, None]
