@@ -45,7 +45,8 @@ def test_the_end_of_a_long_text_counts(model):
 
 
 def test_texts_without_letters_are_undetermined_and_strange_scripts_score_low(spark, model):
-    found = tuples(identify_languages(corpus(spark, [None, "", "12 + 3", "中文的句子"]), model), "doc_id", "lang_pred", "score")
+    docs = corpus(spark, [None, "", "12 + 3", "中文的句子"])
+    found = tuples(identify_languages(docs, model), "doc_id", "lang_pred", "score")
     assert found[:3] == [(0, "und", 0), (1, "und", 0), (2, "und", 0)]
     assert found[3][1] in LANGS and found[3][2] < 0.15
 

@@ -27,7 +27,7 @@ def by_brute_force(texts):
     def stays(line, number):
         return len(key(line)) < 20 or len(holders[key(line)]) < 3 or number == max(holders[key(line)])
 
-    return {number: "\n".join(line for line in text.split("\n") if stays(line, number)) for number, text in texts.items()}
+    return {number: "\n".join(line for line in texts[number].split("\n") if stays(line, number)) for number in texts}
 
 
 def shared_lines(ids, pool):
@@ -100,7 +100,8 @@ def test_a_very_long_text_loses_its_many_lines(spark):
 def test_repeated_rows_and_rows_without_an_id_make_no_line_repeated(spark):
     docs = messy_corpus(spark)
     docs = docs.union(docs).union(docs)
-    assert tuples(dedupe_lines(docs), "doc_id", "text", "n_dropped", "_salt") == tuples(docs, "doc_id", "text", "0", "_salt")
+    unchanged = tuples(docs, "doc_id", "text", "0", "_salt")
+    assert tuples(dedupe_lines(docs), "doc_id", "text", "n_dropped", "_salt") == unchanged
 
 
 def test_an_empty_table(spark):

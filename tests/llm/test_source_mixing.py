@@ -51,7 +51,8 @@ def test_sources_meet_their_targets_and_documents_their_limits(mix):
     assert [target for source, size, target, _ in sources if source == "a"] == [3 * sources[1][1]]
     assert sum(target for _, _, target, _ in sources) == pytest.approx(len(" ".join(TEXTS).split()))
     epochs = F.col("target") / F.col("source_size")
-    assert usage.where(F.col("taken").between(F.floor(epochs) * F.col("size"), F.ceil(epochs) * F.col("size"))).count() == 120
+    least, most = F.floor(epochs) * F.col("size"), F.ceil(epochs) * F.col("size")
+    assert usage.where(F.col("taken").between(least, most)).count() == len(TEXTS)
 
 
 def test_blocks_and_passages_hold_exactly_the_tokens_taken(mix):
