@@ -6,7 +6,9 @@ node, and the node at which a pre-token ends stores its token count. The trie gr
 all nodes of a level computed together. No token is ever written out, and no row is shuffled.
 """
 
+from collections import deque
 from collections.abc import Mapping
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +24,7 @@ from dimhistory.llm.ragged import offsets_of, rows_of, text_bytes
 from dimhistory.llm.workers import compute_columns
 
 BATCH_BYTES = 2**22
+TRIE_DEPTH = 128
 POINT_BITS = 21
 UNKNOWN_PENALTY = 10
 ROOT, DEAD = 0, -1
@@ -64,6 +67,7 @@ class UnigramModel:
         state = {beginning: number for number, beginning in enumerate(beginnings)}
         self.arcs = pd.Index([-1, *(state[text[:-1]] << POINT_BITS | ord(text[-1]) for text in beginnings[1:])])
         self.piece_scores = np.array([*(pieces.get(text, -np.inf) for text in beginnings), -np.inf])
+        self.pieces, self.longest_piece = pieces, max(map(len, pieces))
         self.unknown_score = min(pieces.values()) - UNKNOWN_PENALTY
 
         self.may_cut = np.ones((256, 256), bool)
@@ -95,9 +99,13 @@ class UnigramModel:
         points = np.frombuffer(text_bytes(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
         offsets = offsets_of(pc.utf8_length(words).to_numpy())
         counts, scores = np.zeros(len(words), np.int64), np.zeros(len(words))
+        is_long = np.diff(offsets) > TRIE_DEPTH
+        for word in np.flatnonzero(is_long):
+            scores[word], counts[word] = self._alone(words[word].as_py())
 
         level = _Level(np.zeros((1, 1)), np.zeros((1, 1), np.int32), np.full((1, 1), ROOT))
-        walking, places, nodes = np.arange(len(words)), offsets[:-1], np.zeros(len(words), np.int64)
+        walking = np.flatnonzero(~is_long)
+        places, nodes = offsets[walking], np.zeros(len(walking), np.int64)
         while len(walking):
             nodes, edges = pd.factorize(nodes << POINT_BITS | points[places])
             level = self._children(level, edges >> POINT_BITS, edges & (2**POINT_BITS - 1))
@@ -106,6 +114,21 @@ class UnigramModel:
             walking, places, nodes = walking[~ends], places[~ends] + 1, nodes[~ends]
         return counts, scores
 
+    def _alone(self, word: str) -> tuple[float, int]:
+        """The same recursion for one very long word, which would have most levels of the trie to itself."""
+        recent = deque([(0.0, 0)], self.longest_piece)
+        for end, char in enumerate(word, start=1):
+            options = [
+                (score + self.pieces[word[start:end]], count + 1)
+                for start, (score, count) in enumerate(recent, end - len(recent))
+                if word[start:end] in self.pieces
+            ]
+            if char not in self.pieces:
+                spelled_out = len(char.encode()) if self.byte_fallback else 1
+                options.append((recent[-1][0] + self.unknown_score, recent[-1][1] + spelled_out))
+            recent.append(max(options, key=itemgetter(0)))
+        return recent[-1]
+
     def _children(self, level: _Level, parents: np.ndarray, points: np.ndarray) -> _Level:
         """One step of the recursion for every new node. Of equal scores, the longest last piece wins."""
         scores, counts, states = (part[parents] for part in level)

@@ -62,6 +62,13 @@ def test_counts_match_the_library(model, texts):
     assert model.count(pa.array(texts))[0].tolist() == [len(model.processor.encode(text)) for text in texts]
 
 
+@settings(deadline=None)
+@given(st.text("▁the ring=é中\U0001f9ff", min_size=1, max_size=60))
+def test_a_word_outside_the_trie_gets_the_same_result(model, word):
+    [count], [score] = model._terminals(pa.array([word]))
+    assert model._alone(word) == (score, count)
+
+
 def test_messy_rows_match_the_library(spark, model):
     docs = messy_corpus(spark)
     counted = count_tokens(docs, model)
