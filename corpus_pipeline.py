@@ -62,9 +62,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per input row with its ``ids``, their number, and their ``decoded`` text. A null text has no ids."""
     vocabulary = BpeVocabulary(vocabulary_path(BPE_FILE))
-    encoded = bpe.encode(docs, bpe.compile_lexicon(docs, vocabulary))
-    counted = encoded.select("doc_id", "lang", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
-    return bpe.decode(counted, vocabulary)
+    encoded = bpe.encode_and_decode(docs, bpe.compile_lexicon(docs, vocabulary))
+    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [

@@ -13,16 +13,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimhistory.llm.bpe_vocabulary import LONG_WORD_BYTES, BpeVocabulary, bytes_of
+from dimhistory.folders import materialize
+from dimhistory.llm.bpe_vocabulary import LONG_WORD_BYTES, BpeVocabulary
 from dimhistory.llm.frames import whole_text
 from dimhistory.llm.ragged import as_lists, flatten_within, offsets_of, text_bytes
 from dimhistory.llm.transducer import Transducer
 from dimhistory.llm.workers import compute_columns, share_file, ship_library, slices
 
-BATCH_BYTES = 2**23
+BATCH_BYTES = 2**22
 COUNTING_BYTES = 2**25
 
 
@@ -33,22 +34,15 @@ class Lexicon:
     vocabulary: BpeVocabulary
     file: str
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        cutter, transducer = self.vocabulary.cutter, Transducer.open(SparkFiles.get(self.file))
+        encode_words = partial(_encode_words, vocabulary=self.vocabulary, transducer=transducer)
+        return _by_parts(cutter.chunks(texts), lambda chunks: _by_parts(cutter.words(chunks), encode_words))
 
-def compile_lexicon(docs: DataFrame, vocabulary: BpeVocabulary, *, size: int = 50_000) -> Lexicon:
-    """Compile the words in the ``size`` most frequent strings between white space, and the special tokens."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], COUNTING_BYTES):
-                counts = pc.value_counts(pc.ascii_split_whitespace(batch["text"][part]).flatten())
-                yield pa.record_batch(counts.flatten(), ["chunk", "uses"])
-
-    ship_library(docs.sparkSession)
-    chunks = docs.select(whole_text().alias("text")).mapInArrow(count, "chunk string, uses bigint")
-    totals = chunks.where(F.octet_length("chunk") <= LONG_WORD_BYTES).groupBy("chunk").agg(F.sum("uses").alias("uses"))
-    frequent = totals.orderBy(F.desc("uses"), "chunk").limit(size).toArrow()["chunk"].combine_chunks()
 
-    after_space = pc.binary_join_element_wise("", frequent.cast(pa.string()), " ")
+def compile_lexicon(docs: DataFrame, vocabulary: BpeVocabulary, *, size: int = 50_000) -> Lexicon:
+    """Compile the special tokens, and the words in the most frequent strings between white space, up to ``size``."""
+    after_space = pc.binary_join_element_wise("", _frequent_chunks(docs, size), " ")
     words = vocabulary.cutter.words(vocabulary.cutter.chunks(after_space).flatten()).flatten().unique()
     entries = dict(zip(words.to_pylist(), _encode_words(words, vocabulary, Transducer.compile({})).to_pylist()))
     entries |= {token: [number] for token, number in vocabulary.specials.items()}
@@ -61,17 +55,7 @@ def encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     Special tokens in a text become their ids. A null or empty text has none. Repeated rows stay.
     """
-
-    def encode_texts(texts: pa.Array) -> list[pa.Array]:
-        vocabulary, transducer = lexicon.vocabulary, Transducer.open(SparkFiles.get(lexicon.file))
-        encode_words = partial(_encode_words, vocabulary=vocabulary, transducer=transducer)
-
-        def encode_chunks(chunks: pa.Array) -> pa.ListArray:
-            return _by_parts(vocabulary.cutter.words(chunks), encode_words)
-
-        return [_by_parts(vocabulary.cutter.chunks(texts), encode_chunks)]
-
-    return compute_columns(docs, encode_texts, [whole_text()], "ids array<int>", BATCH_BYTES)
+    return compute_columns(docs, lambda texts: [lexicon.encode(texts)], [whole_text()], "ids array<int>", BATCH_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
@@ -80,18 +64,36 @@ def decode(encoded: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     A tokenizer without a decoder joins its tokens by spaces. Null and unknown ids are skipped, and a null
     array gives the empty text.
     """
-    tokens, separator = vocabulary.tokens, " "
-    if vocabulary.decodes_bytes:
-        tokens, separator = pa.array([token and bytes_of(token) for token in tokens.to_pylist()], pa.binary()), b""
-
-    def decode_ids(lists: pa.Array) -> list[pa.Array | list[str]]:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        found = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-        offsets = offsets_of(found.is_valid().to_numpy(False))[offsets_of(lists.value_lengths().fill_null(0))]
-        texts = pc.binary_join(as_lists(found.drop_null(), offsets), separator)
-        return [texts if separator else [text.decode(errors="replace") for text in texts.to_pylist()]]
-
-    return compute_columns(encoded, decode_ids, [F.col("ids")], "decoded string")
+    return compute_columns(encoded, lambda ids: [vocabulary.decode(ids)], [F.col("ids")], "decoded string")
+
+
+def encode_and_decode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``decode`` after ``encode``, in one Python worker per task instead of two."""
+
+    def both(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        ids = lexicon.encode(texts)
+        return ids, lexicon.vocabulary.decode(ids)
+
+    return compute_columns(docs, both, [whole_text()], "ids array<int>, decoded string", BATCH_BYTES)
+
+
+def _frequent_chunks(docs: DataFrame, size: int) -> pa.Array:
+    """A histogram of the counts gives the least one that makes the cut, so no task has to sort a vocabulary."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], COUNTING_BYTES):
+                counts = pc.value_counts(pc.ascii_split_whitespace(batch["text"][part]).flatten())
+                yield pa.record_batch(counts.flatten(), ["chunk", "uses"])
+
+    ship_library(docs.sparkSession)
+    chunks = docs.select(whole_text().alias("text")).mapInArrow(count, "chunk string, uses bigint")
+    totals = chunks.where(F.octet_length("chunk") <= LONG_WORD_BYTES).groupBy("chunk").agg(F.sum("uses").alias("uses"))
+    repeated = materialize(totals.where(F.col("uses") > 1))
+    at_least_as_frequent = F.sum("count").over(Window.orderBy(F.desc("uses")))
+    ranks = repeated.groupBy("uses").count().withColumn("rank", at_least_as_frequent)
+    least = ranks.where(F.col("rank") <= size).agg(F.min("uses")).first()[0]
+    return repeated.where(F.col("uses") >= least).toArrow()["chunk"].combine_chunks().cast(pa.string())
 
 
 def _by_parts(parts: pa.ListArray, encode_each: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:

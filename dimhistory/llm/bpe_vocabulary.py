@@ -43,7 +43,7 @@ BYTE_ALPHABET = _byte_alphabet()
 TO_BYTES = {ord(char): value for value, char in enumerate(BYTE_ALPHABET)}
 
 
-def bytes_of(token: str) -> bytes:
+def _bytes_of(token: str) -> bytes:
     return token.translate(TO_BYTES).encode("latin-1")
 
 
@@ -97,7 +97,7 @@ class WordCutter:
                 words.append(part)
             else:
                 normal = self.normalizer.normalize_str(part) if self.normalizer else part
-                words += [bytes_of(word).decode() for word, _ in self.splitter.pre_tokenize_str(normal)]
+                words += [_bytes_of(word).decode() for word, _ in self.splitter.pre_tokenize_str(normal)]
         return words
 
 
@@ -117,9 +117,21 @@ class BpeVocabulary:
         self.pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
         self.merged_ids = np.array([ids[left + right] for left, right in merges], np.int64)
 
-        names = {number: token for token, number in (ids | self.specials).items()}
-        self.tokens = pa.array([names.get(number) for number in range(max(names) + 1)])
-        self.decodes_bytes = settings["decoder"] is not None
+        self.joins_by_space = settings["decoder"] is None
+        spell = str.encode if self.joins_by_space else _bytes_of
+        spellings = {number: spell(token) for token, number in (ids | self.specials).items()}
+        self.spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        tokens = self.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings))))
+        offsets = offsets_of(lists.value_lengths().fill_null(0))
+        if tokens.null_count:
+            tokens, offsets = tokens.drop_null(), offsets_of(tokens.is_valid().to_numpy(False))[offsets]
+        if self.joins_by_space:
+            return pc.binary_join(as_lists(tokens, offsets), b" ").cast(pa.string())
+        texts = pc.binary_join(as_lists(tokens, offsets), b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts])
 
     def merge(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Encode non-empty words. Yields ids and the word of each, with a word's ids together and in order.

@@ -68,8 +68,7 @@ def bpe_digests(spark: SparkSession, sf_dir: str, *, tokenizer_dir: str | None =
     """Encode and decode every document, and give its token count and checksums of both results."""
     docs = DOCUMENTS.read(spark, sf_dir).select("doc_id", "text")
     vocabulary = BpeVocabulary(vocabulary_path(BPE_FILE, tokenizer_dir))
-    encoded = bpe.encode(docs, bpe.compile_lexicon(docs, vocabulary)).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode_and_decode(docs, bpe.compile_lexicon(docs, vocabulary)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _sha256(F.concat_ws(" ", F.col("ids").cast("array<string>"))).alias("ids_sha256"),

@@ -42,6 +42,7 @@ def compute_columns(
                 results = function(*batch[part].flatten())
                 arrays = [pa.array(result, field.type) for result, field in zip(results, fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            pa.default_memory_pool().release_unused()
 
     # Without this mark, the optimizer would run the function again for a filter on its result.
     udf = F.arrow_udf(compute, result_type).asNondeterministic()
