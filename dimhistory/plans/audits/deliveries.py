@@ -15,7 +15,7 @@ from dimhistory.session import side_by_side
 from dimhistory.sources.frames import report_frame
 from dimhistory.sources.history_table import NOT_SETTLED, SETTLED_IN, HistoryTable
 from dimhistory.sources.inputs import ACTOR_SNAPSHOTS, ACTOR_VERSIONS, PLAYER_SNAPSHOTS
-from dimhistory.sources.table import IMPORTED, Table
+from dimhistory.sources.table import Table
 
 REPORT = {
     "table_name": "string",
@@ -37,13 +37,13 @@ class Receipt(NamedTuple):
 
 
 def deliver(home: Folder, name: str, rows: DataFrame, **properties) -> Receipt:
-    """Append all rows to a stored table or none, by the key and labels that are stored with it."""
+    """Append rows from elsewhere to a stored table, all or none, by the key and labels that are stored with it."""
     table = Table.open(home, name)
     key = list(table.spec.key)
     compared = rows.join(table.read().select(*key, F.lit(True).alias("is_stored")), key, "left")
     counts = compared.agg(F.count("*"), F.count_if(is_mislabelled(table.spec)), F.count("is_stored")).first()
     try:
-        table.append(table.clustered(rows), **properties)
+        table.append(table.clustered(rows), imported=True, **properties)
     except ConstraintViolation as refusal:
         return Receipt(refusal.problem, *counts, table.read().count())
     return Receipt("appended", *counts, table.read().count())
@@ -60,9 +60,7 @@ def table_rules_across_loads(spark: SparkSession, data_dir: str, *, warehouse: s
     def fill(table: Table, source: DataFrame, properties: dict) -> list[tuple]:
         table.create()
         period, is_valid = table.spec.key[-1], ~is_mislabelled(table.spec)
-        first, last = period_bounds(source, period)
-        if first is not None and period == table.spec.partition_by:
-            properties = properties | {IMPORTED: list(range(first, last + 1))}
+        last = period_bounds(source, period)[1]
         earlier, latest = is_valid & (F.col(period) < last), is_valid & (F.col(period) == last)
         return [
             (table.spec.name, number, *deliver(home, table.spec.name, source.where(part), **properties))

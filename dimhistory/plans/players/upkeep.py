@@ -69,7 +69,8 @@ def snapshot_add_column(spark: SparkSession, data_dir: str, *, warehouse: str |
     players.import_once(source.where(season < newest), **{FLAG_LAGS: True})
     players.add_column("is_active", "boolean")
     if newest not in players.partitions():
-        players.append(source.where(season == newest).withColumn("is_active", F.col("years_since_last_season") == 0))
+        flagged = source.where(season == newest).withColumn("is_active", F.col("years_since_last_season") == 0)
+        players.append(flagged, imported=True)
     return players.read().select(*KEY, "scoring_class", "years_since_last_season", "is_active")
 
 

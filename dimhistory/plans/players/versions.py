@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimhistory.folders import open_warehouse
 from dimhistory.models import BACKFILL_SEASON, PLAYER_HISTORY, PLAYERS, PLAYERS_SCD
+from dimhistory.operators.constraints import ConstraintViolation
 from dimhistory.operators.runs import assign_streaks, detect_changes
 from dimhistory.operators.scd2 import scd2_backfill, scd2_increment
 from dimhistory.plans.players.loads import player_loader, rebuild_players
 from dimhistory.plans.players.upkeep import repair_activity
-from dimhistory.plans.tables import FLAG_LAGS, player_history, read_players
+from dimhistory.plans.tables import EXPIRED_THROUGH, FLAG_LAGS, player_history, read_players
 from dimhistory.sources.history_table import HistoryTable
+from dimhistory.sources.table import Table
 
 
 def players_end_to_end(
@@ -50,9 +52,13 @@ def players_scd_backfill(
 ) -> DataFrame:
     """Replace ``players_scd`` by the history of the stored snapshots through ``as_of``, and return it.
 
-    Values are taken as stored, unknown labels and nulls included. The history arrays are not read.
+    Values are taken as stored, unknown labels and nulls included. The history arrays are not read. Once
+    snapshots have expired, the stored history is all that is left of them, and the job is refused.
     """
-    history = player_history(open_warehouse(spark, warehouse))
+    home = open_warehouse(spark, warehouse)
+    if Table(home, PLAYERS).recall(EXPIRED_THROUGH) is not None:
+        raise ConstraintViolation(f"{PLAYERS.name} has expired snapshots, so it cannot rebuild {PLAYERS_SCD.name}")
+    history = player_history(home)
     history.replace(scd2_backfill(read_players(spark, data_dir, warehouse), PLAYER_HISTORY, as_of), as_of)
     return history.read()
 

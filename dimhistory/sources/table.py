@@ -103,7 +103,7 @@ class Table:
         return self.version().partitions
 
     def imported_partitions(self) -> list[int]:
-        """The partitions that ``import_once`` brought, and that no feed can rebuild."""
+        """The partitions with rows that were copied from elsewhere, which no feed can rebuild."""
         return self.recall(IMPORTED, [])
 
     def recall(self, name: str, default=None):
@@ -166,20 +166,20 @@ class Table:
         base = self._emptied()
         Constraints(self._declaration(base)).require_valid(conform(rows, base.columns))
         staged = self._stage(self.clustered(rows), base)
-        self._publish(base, staged, {IMPORTED: replace(base, parts=staged).partitions, **properties})
+        self._publish(base, staged, properties | _as_imported(base, staged))
 
     def import_once(self, rows: DataFrame, **properties) -> None:
         """Start the table as a copy of rows stored elsewhere, unless it exists."""
         if not self.exists():
             self.copy_from(rows, **properties)
 
-    def append(self, rows: DataFrame, **properties) -> None:
+    def append(self, rows: DataFrame, *, imported: bool = False, **properties) -> None:
         """Insert rows, matching columns by name and casting them to the table's types."""
         base = self.version()
         staged = self._stage(rows, base)
-        rivals = _within(base.parts, staged.values()) if self.spec.partition_by in self.spec.key else base.parts
+        rivals = _within(base.parts, staged.values()) if self.spec.partition_by in base.key else base.parts
         self._audit(rivals | staged, base)
-        self._publish(base, base.parts | staged, properties)
+        self._publish(base, base.parts | staged, properties | (_as_imported(base, staged) if imported else {}))
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[int | None], **properties) -> None:
         """Replace the given partitions, all or none. The key is checked among the new rows."""
@@ -264,6 +264,10 @@ def _file_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _as_imported(base: Version, staged: Parts) -> dict:
+    return {IMPORTED: sorted({*base.properties.get(IMPORTED, []), *staged.values()} - {None})}
+
+
 def _within(parts: Parts, partitions: Iterable[int | None]) -> Parts:
     wanted = set(partitions)
     return {part: value for part, value in parts.items() if value in wanted}

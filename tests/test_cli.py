@@ -29,7 +29,7 @@ def test_run_passes_parameters_and_writes_the_result(spark, small_data, tmp_path
 @pytest.mark.parametrize("extra", [["--set", "season=1"], ["--set", "year"], ["--warehouse", "somewhere"]])
 def test_run_rejects_parameters_that_the_job_lacks(small_data, extra):
     with pytest.raises(SystemExit):
-        main(["run", "scd_state_as_of", "--data", small_data, *extra])
+        main(["run", "actor_history_elements", "--data", small_data, *extra])
 
 
 def test_a_refused_load_is_reported_in_one_line(spark, small_data, capsys):

@@ -144,6 +144,17 @@ def test_season_facts_from_snapshots(check):
     check(players.season_facts_from_snapshots, {"player_snapshots": snapshots}, schema, expected)
 
 
+def test_players_snapshot_retention(check):
+    first, second, lost = rows("season pts", (2000, None), (2001, 2), (2001, None))
+    stored = [(2000, None, [first, None, first]), (2001, None, [lost]), (2002, "", None), (2003, None, None)]
+    stored += [(2004, None, [second, first]), (2005, None, []), (2008, None, [second])]
+    schema = "player_name string, current_season int, outcome string, covered_by int"
+    outcomes = [(2000, "expired", 2004), (2001, "retained", None), (2002, "retained", None), (2003, "expired", 2008)]
+    outcomes += [(2004, "retained", None), (2005, "recent", None), (2008, "recent", None)]
+    tables = {"player_snapshots": rows("current_season college season_stats", *stored, player_name="a")}
+    check(players.players_snapshot_retention, tables, schema, [("a", *outcome) for outcome in outcomes])
+
+
 def test_player_status_counts(check):
     feed = rows("record_id player_name season", (1, "a", 2000), (2, "a", 2001), (3, "b", 2000), (4, "b", 2003))
     schema = "season int, new_players bigint, continuing bigint, returned bigint, just_left bigint, still_idle bigint"

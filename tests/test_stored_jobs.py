@@ -46,7 +46,6 @@ def rebuilt_players(spark, data_dir, **options):
         ("actors_end_to_end", (2, 3)),
         ("actors_history_takeover", (4, 3)),
         ("film_dimension_load", (3, 2)),
-        ("players_snapshot_retention", (3,)),
         ("players_season_by_season_load", (6, 5)),
         ("actors_scd_catch_up", (1, 2)),
         ("actors_scd_upsert_year", (2,)),

@@ -104,13 +104,13 @@ def test_stored_rules_bind_a_writer_that_does_not_declare_them(spark, warehouse,
 
 def test_only_folders_of_the_same_run_can_be_removed(spark, warehouse, table):
     later_run = Table(warehouse, GRADES)
-    later_run.replace_partitions(frame(spark, GRADE, []), [2])
+    later_run.replace_partitions(frame(spark, GRADE, STORED[1:2]), [2])
     later_run.remove_own_replaced_folders()
     [replaced] = later_run.unused_folders()
     with pytest.raises(PermissionError):
         Folder(spark, replaced).remove()
     table.remove_own_replaced_folders()
-    assert (table.unused_folders(), tuples(table.read())) == ([], STORED[:1])
+    assert (table.unused_folders(), tuples(table.read())) == ([], STORED[:2])
 
 
 def test_an_insert_refuses_a_key_that_is_already_stored(spark, table):

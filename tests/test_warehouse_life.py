@@ -158,17 +158,21 @@ def test_rules_from_the_first_delivery_bind_a_later_catch_up(spark, warehouse, t
         open_actor_history(warehouse, data_dir).load(ACTOR_SNAPSHOTS.read(spark, data_dir), 2019, 2019)
 
 
-def test_retention_saves_the_history_loses_no_fact_and_is_final(spark, awkward_data, warehouse):
-    verdicts = players.players_snapshot_retention(spark, awkward_data, warehouse=warehouse.path)
+def test_retention_saves_the_history_loses_no_fact_and_is_final(spark, small_data, warehouse):
+    with stop_before_publishing(3):
+        players.players_snapshot_retention(spark, small_data, warehouse=warehouse.path)
+    verdicts = players.players_snapshot_retention(spark, small_data, warehouse=warehouse.path)
     table = Table(warehouse, PLAYERS)
     before, staying = table.read(version=table.past_version(1)), verdicts.where("outcome <> 'expired'")
     assert_same_rows(table.read(), before.join(staying, list(PLAYERS.key), "left_semi").select(*PLAYERS.columns))
     elements = ("player_name", "explode(array_compact(season_stats))")
     assert set(tuples(table.read(), *elements)) == set(tuples(before, *elements))
-    assert_same_rows(player_history(warehouse).read(), players.players_scd_backfill(spark, awkward_data, as_of=2022))
+    assert_same_rows(player_history(warehouse).read(), players.players_scd_backfill(spark, small_data, as_of=2022))
 
     numbers = versions(warehouse, "players", "players_scd")
-    assert_same_rows(players.players_snapshot_retention(spark, awkward_data, warehouse=warehouse.path), staying)
+    assert_same_rows(players.players_snapshot_retention(spark, small_data, warehouse=warehouse.path), staying)
+    with pytest.raises(ConstraintViolation, match="expired"):
+        players.players_scd_backfill(spark, small_data, warehouse=warehouse.path)
     assert versions(warehouse, "players", "players_scd") == numbers
 
 
