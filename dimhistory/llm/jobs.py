@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.folders import materialize
 from dimhistory.llm import bpe, quality_rules, secret_scan
 from dimhistory.llm.bpe_vocabulary import BpeVocabulary
 from dimhistory.llm.embedding_dedup import dedupe_embeddings
@@ -84,7 +83,7 @@ def document_token_counts(spark: SparkSession, sf_dir: str, *, tokenizer_dir: st
 
 def quality_verdicts(spark: SparkSession, sf_dir: str, *, policy: int = quality_rules.LATEST_POLICY) -> DataFrame:
     """Measure every document once into a stored ledger, and judge it by a version of the quality policy."""
-    ledger = materialize(quality_rules.build_ledger(DOCUMENTS.read(spark, sf_dir)))
+    ledger = quality_rules.build_ledger(DOCUMENTS.read(spark, sf_dir))
     return quality_rules.apply_policy(ledger, policy).select(
         "doc_id",
         "n_words",

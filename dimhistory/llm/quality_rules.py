@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimhistory.folders import Folder, materialize
 from dimhistory.llm.frames import WORD, let, whole_text
 
 WINDOW_WORDS = 8
@@ -53,7 +54,15 @@ def mask_of(rules: Iterable[str]) -> int:
     return sum(1 << list(RULES).index(rule) for rule in set(rules))
 
 
-def build_ledger(docs: DataFrame) -> DataFrame:
+def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Store ``evaluate_rules`` as Parquet in a new folder, by default within the shared one, and read it back."""
+    if path is None:
+        return materialize(evaluate_rules(docs))
+    Folder(docs.sparkSession, path).write_rows(evaluate_rules(docs))
+    return docs.sparkSession.read.parquet(path)
+
+
+def evaluate_rules(docs: DataFrame) -> DataFrame:
     """``doc_id``, the measurements of each whole text, and the bits of the rules it fails as ``failures``."""
     texts = docs.select("doc_id", whole_text().alias("text"))
     words = F.regexp_extract_all("text", F.lit(WORD), 0)
@@ -62,7 +71,7 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     # Most characters are a to z. The slower classes are counted on the few that are not.
     parts = parts.withColumn("rest", F.regexp_replace("characters", "[a-z]+", ""))
     measured = parts.select("doc_id", *(value.cast("bigint").alias(name) for name, value in _measurements().items()))
-    bits = (F.expr(fails).cast("bigint") * mask_of([rule]) for rule, fails in RULES.items())
+    bits = (F.expr(test).cast("bigint") * mask_of([rule]) for rule, test in RULES.items())
     return measured.withColumn("failures", sum(bits))
 
 

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.folders import materialize
@@ -52,6 +52,7 @@ CANDIDATE_HINT = "[A-Za-z0-9+/_.-]{16}"
 LETTER_BESIDE_DIGIT = re.compile("[A-Za-z][0-9]|[0-9][A-Za-z]")
 
 ALPHANUMERIC = string.ascii_letters + string.digits
+VARIANTS = 256
 ORDINARY = ""
 SPAN = "struct<kind string, start bigint, end bigint, log_odds double>"
 
@@ -113,9 +114,9 @@ def fit_secret_model(
     """Learn formats from what the rules find in ``docs``, and from rows of ``kind`` and ``secret``, if given.
 
     Each kind is learned in a task of its own, from at most ``examples_per_kind`` distinct strings of up to
-    ``max_example_length`` characters. Only their shapes and short hashes are stored, never the strings. A
-    candidate may fit worse than the worst example by ``slack`` per symbol. Rows with a null teach nothing,
-    and without any example the model adds nothing to the rules.
+    ``max_example_length`` characters. Only their shapes are stored, never the strings. A candidate may fit
+    worse than the worst example by ``slack`` per symbol. Rows with a null teach nothing, and without any
+    example the model adds nothing to the rules.
     """
 
     def learn(examples: pa.Table) -> pa.Table:
@@ -130,7 +131,9 @@ def fit_secret_model(
     if credentials is not None:
         labelled = labelled.union(credentials.select("kind", "secret"))
     usable = labelled.where(F.length("secret").between(1, max_example_length))
-    shapes = materialize(usable.select("kind", _shape(F.col("secret")).alias("shape"), F.hash("secret").alias("hash")))
+    # A few bits of hash keep strings of one shape apart, and are too few to give any away.
+    shape, variant = F.translate("secret", ALPHANUMERIC, shape_of(ALPHANUMERIC)), F.pmod(F.hash("secret"), VARIANTS)
+    shapes = materialize(usable.select("kind", shape.alias("shape"), variant.alias("variant")).distinct())
     kinds = sample_each_class(shapes, "kind", examples_per_kind).groupBy("kind")
     learned = sorted(kinds.applyInArrow(learn, "kind string, format binary").collect())
     formats = {kind: pickle.loads(content) for kind, content in learned}
@@ -171,7 +174,3 @@ def _search(texts: pa.Array) -> Iterator[tuple[list[tuple[str, re.Match]], list[
             if len(match[rule.group]) >= rule.min_length
         ]
         yield matches, list(CANDIDATE.finditer(text)) if has_candidate else []
-
-
-def _shape(secret: Column) -> Column:
-    return F.translate(secret, ALPHANUMERIC, shape_of(ALPHANUMERIC))

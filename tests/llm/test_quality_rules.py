@@ -3,8 +3,7 @@ from collections import Counter
 
 import pytest
 
-from dimhistory.folders import materialize
-from dimhistory.llm.quality_rules import POLICIES, RULES, ablations, apply_policy, build_ledger, mask_of
+from dimhistory.llm.quality_rules import POLICIES, RULES, ablations, apply_policy, build_ledger, evaluate_rules, mask_of
 from tests.llm.support import ODD_TEXTS, WORD, column, corpus, messy_corpus, prose
 from tests.support import executed_plan, tuples
 
@@ -35,8 +34,9 @@ def by_brute_force(text):
 
 
 @pytest.fixture(scope="module")
-def ledger(spark):
-    return materialize(build_ledger(corpus(spark, [*OFFENDERS.values(), CLEAN, prose(1, 19).upper()])))
+def ledger(spark, tmp_path_factory):
+    docs = corpus(spark, [*OFFENDERS.values(), CLEAN, prose(1, 19).upper()])
+    return build_ledger(docs, str(tmp_path_factory.mktemp("rules") / "ledger"))
 
 
 def test_measurements_match_brute_force(spark):
@@ -70,7 +70,7 @@ def test_ablations_tell_what_each_rule_alone_removes(ledger):
 
 
 def test_no_python_and_no_shuffle_is_needed(spark):
-    plan = executed_plan(apply_policy(build_ledger(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text"))))
+    plan = executed_plan(apply_policy(evaluate_rules(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text"))))
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))
     assert plan.count("regexp_extract_all(text") == 1
 
