@@ -4,7 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -28,5 +28,5 @@ def parameters(job: Job) -> dict[str, object]:
 
 def plain_sql(job: Job) -> str | None:
     """DuckDB SQL over the input tables for what a job returns by default; None if SQL cannot state it."""
-    statement = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -59,7 +59,7 @@ def players(spark):
 
 @pytest.fixture(scope="module")
 def actors(spark):
-    return materialize(cumulative_window_backfill(cast(spark), ACTOR_MODEL).rows)
+    return materialize(cumulative_window_backfill(cast(spark), ACTOR_MODEL))
 
 
 def test_backfill(players):
@@ -150,3 +150,20 @@ def test_an_interrupted_version_takes_over_again(spark):
         (5, 6, "middle"),
         (7, 9, "outer"),
     ]
+
+
+def test_an_open_version_beyond_the_range_is_extended_and_only_its_entity_is_stepped(spark, monkeypatch):
+    spec = Scd2Spec(keys=("id",), period="period", tracked=("value",))
+    stored = [("odd", "A", 2010, 2018, 2018), ("odd", "A", 2023, 2018, 2018), ("sound", "A", 2010, 2018, 2018)]
+    versions = frame(spark, "id string, value string, start_period int, end_period int, loaded_period int", stored)
+    arrivals = [(key, "A", year) for key in ("odd", "sound") for year in range(2019, 2023)]
+    stepped = set()
+
+    def step(versions, *rest):
+        stepped.update(row.id for row in versions.collect())
+        return scd2_upsert_step(versions, *rest)
+
+    monkeypatch.setattr("dimhistory.operators.scd2.scd2_upsert_step", step)
+    caught_up = scd2_catch_up(versions, frame(spark, "id string, value string, period int", arrivals), spec, 2019, 2022)
+    assert tuples(caught_up) == [stored[0], ("odd", "A", 2023, 2022, 2022), ("sound", "A", 2010, 2022, 2022)]
+    assert stepped == {"odd"}
