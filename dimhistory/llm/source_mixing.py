@@ -101,8 +101,8 @@ def mix_sources(
 ) -> Mix:
     """Mix the documents so that each ``source`` gives its part, by weight, of ``share`` of all tokens.
 
-    ``weights`` maps sources to weights, 0 where missing; a sequence is dealt round and round to the
-    sources by code point, null last. See ``source_targets`` for the targets, which are met to the nearest
+    ``weights`` maps sources to weights, 0 where missing; a sequence is repeated over the sources in
+    code point order, null last. See ``source_targets`` for the targets, which are met to the nearest
     token. No document is taken more than ``max_epochs`` times, and equal arguments give an equal mix.
 
     A null source is a source of its own. A null or empty text has size 0 and is never taken. Rows equal
