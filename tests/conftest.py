@@ -11,7 +11,10 @@ from tests.datasets import awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(4, {"spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"})
+    # Jobs this small end before the JVM's optimising compiler pays off.
+    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    jvm = {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": quick_compiler}
+    session = build_session(4, jvm | {"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
