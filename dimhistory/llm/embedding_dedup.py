@@ -1,13 +1,17 @@
 """Near-duplicate embeddings, found within the cells of a spherical k-means.
 
+The number of cells grows with the table, so that a cell stays about one block large. Where that takes
+more centroids than a sample can train, the dimensions are divided among several k-means, and a cell is
+one centroid of each, as in an inverted multi-index (Babenko and Lempitsky, 2012).
+
 Two close vectors can lie on either side of a cell border, so each vector joins its few nearest cells.
-How many is measured when the cells are fitted: the least number with which sampled vectors meet a
-partner placed right at the threshold often enough. Within a cell, cosines are computed in double
-precision, block against block; ``links`` spreads the blocks of a crowded cell over many tasks.
+How many is measured when the cells are fitted: enough for sampled vectors to meet a partner placed right
+at the threshold. Within a cell, cosines are computed in double precision, block against block; ``links``
+spreads the blocks of a crowded cell over many tasks.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,29 +24,51 @@ from dimhistory.llm.links import MATRIX_CELLS, ROUNDING_MARGIN, collapse_copies,
 from dimhistory.llm.ragged import as_lists, list_values, rows_of
 from dimhistory.llm.workers import compute_columns
 
-SAMPLE_ROWS_PER_CELL = 24
+SAMPLE_ROWS_PER_CENTROID = 24
 ITERATIONS = 8
 TRIAL_PAIRS = 2_000
+CELL_GROWTH = 8
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Unit ``centroids``, of which a vector joins the ``probes`` nearest."""
+    """A cell has one unit centroid from each of the ``codebooks``. A vector joins the ``probes`` nearest cells.
+
+    ``hubs`` are centroids over all dimensions, around which crowds of near copies are recognised.
+    """
 
-    centroids: np.ndarray
+    codebooks: list[np.ndarray]
+    hubs: np.ndarray
     probes: int
     threshold: float
 
+    @property
+    def count(self) -> int:
+        return math.prod(map(len, self.codebooks))
+
     def assign(self, vectors: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """Each vector's cells, and its nearest one as a core if within half the linking angle of it.
+        """Each vector's cells, and its core if it lies within half the linking angle of a hub.
 
         By the triangle inequality, all vectors of one core are linked.
         """
-        width = self.centroids.shape[1]
+        width = self.hubs.shape[1]
         matrix, lengths = _matrix(vectors, width)
-        cells, nearest, cosine = _nearest(_unit(matrix), self.centroids, self.probes)
+        cells, (nearest, cosine) = self.nearest(_unit(matrix)), _nearest(_unit(matrix), self.hubs)
         is_close = (lengths == width) & (cosine > math.sqrt((1 + self.threshold) / 2) + ROUNDING_MARGIN)
-        return as_lists(cells.ravel(), np.arange(len(cells) + 1) * self.probes), pa.array(nearest, mask=~is_close)
+        return as_lists(cells.ravel(), np.arange(len(cells) + 1) * self.probes), pa.array(-1 - nearest, mask=~is_close)
+
+    def nearest(self, points: np.ndarray) -> np.ndarray:
+        """For each point, the cells with whose centroids it has the greatest sums of cosines."""
+        found = []
+        for part in _in_parts(points, max(self.probes**2, *map(len, self.codebooks))):
+            cells, sums = np.zeros((len(part), 1), np.int64), np.zeros((len(part), 1))
+            for centroids in self.codebooks:
+                codes, cosines = _greatest(part @ centroids.T, self.probes)
+                pairs, sums = _greatest((sums[:, :, None] + cosines[:, None]).reshape(len(part), -1), self.probes)
+                longer = (cells[:, :, None] * len(centroids) + codes[:, None]).reshape(len(part), -1)
+                cells = np.take_along_axis(longer, pairs, axis=1)
+            found.append(cells)
+        return np.concatenate(found)
 
 
 def dedupe_embeddings(
@@ -50,7 +76,7 @@ def dedupe_embeddings(
     *,
     threshold: float = 0.9,
     recall: float = 0.99,
-    sample_rows: int = 100_000,
+    sample_rows: int = 50_000,
     block_rows: int = 1_024,
 ) -> DataFrame:
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine is at least ``threshold``.
@@ -58,7 +84,7 @@ def dedupe_embeddings(
     One row per id: ``n_links`` counts the vectors linked with it, ``component_id`` is the least id that
     links reach, and ``kept`` marks that one. No pair below the threshold is linked. A pair right at it is
     found with probability ``recall``, a closer one more surely, and copies always. The cells are fitted
-    on at most ``sample_rows`` vectors, which allows one cell per 24 of them; every vector is assigned.
+    on at most ``sample_rows`` vectors, and every vector is assigned to them.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing, and
     vectors of different lengths never link. Rows without an id are left out, rows with the same id count
@@ -69,7 +95,7 @@ def dedupe_embeddings(
     digest = F.when(F.col("content").isNotNull(), fingerprint("content"))
     copies = collapse_copies(rows.withColumn("fingerprint", digest))
 
-    cells = fit_cells(copies.originals, threshold, recall, sample_rows)
+    cells = fit_cells(copies.originals, threshold, recall, sample_rows, block_rows)
     assigned = compute_columns(copies.originals, cells.assign, [F.col("content")], "groups array<bigint>, core bigint")
     candidates = materialize(assigned.drop("fingerprint").withColumn("load", F.lit(1 / block_rows)))
 
@@ -83,50 +109,92 @@ def dedupe_embeddings(
     return classes.withColumnsRenamed({"id": "vec_id", "class_id": "component_id"})
 
 
-def fit_cells(originals: DataFrame, threshold: float, recall: float, sample_rows: int) -> Cells:
-    """Cells for distinct vectors: twice the root of their number, which balances assigning and comparing."""
-    wanted = max(1, min(round(2 * math.sqrt(originals.count())), sample_rows // SAMPLE_ROWS_PER_CELL))
-    sample = sample_at_most(originals, "fingerprint", wanted * SAMPLE_ROWS_PER_CELL).select("content").toArrow()
-    if not len(sample):
-        return Cells(np.ones((1, 1)), 1, threshold)
-    vectors = sample["content"].combine_chunks()
-    usual_length = np.bincount(vectors.value_lengths().to_numpy()).argmax()
-    points = _unit(_matrix(vectors, usual_length)[0])
-    centroids = _spherical_kmeans(points[points.any(axis=1)], wanted, threshold**2)
-    return Cells(centroids, _probes_needed(points[-TRIAL_PAIRS:], centroids, threshold, recall), threshold)
+def fit_cells(originals: DataFrame, threshold: float, recall: float, sample_rows: int, block_rows: int) -> Cells:
+    """Try ever more cells until one is a block or less, and take those that shuffle the distinct vectors least.
+
+    A vector is shuffled once per probe and block of a cell. More cells have fewer blocks, but need more probes.
+    """
+    count = originals.count()
+    vectors = sample_at_most(originals, "fingerprint", sample_rows).select("content").toArrow()["content"]
+    if len(vectors := vectors.combine_chunks()) < 2:
+        return Cells([np.ones((1, 1))], np.ones((1, 1)), 1, threshold)
+    points = _unit(_matrix(vectors, np.bincount(vectors.value_lengths().to_numpy()).argmax())[0])
+    held_out = min(TRIAL_PAIRS, len(points) // 2)
+    trial, points = points[:held_out], points[held_out:]
+    most = max(2, sample_rows // SAMPLE_ROWS_PER_CENTROID)
+
+    wanted, options = 2 * math.sqrt(count), {}
+    while True:
+        cells = _with_enough_probes(Cells(*_centroids(points, wanted, most, threshold**2), 1, threshold), trial, recall)
+        visits = np.unique(cells.nearest(trial), return_counts=True)[1]
+        blocks = np.average(visits - 1, weights=visits) / len(trial) * count / block_rows
+        options[cells.probes * max(1, blocks)] = cells
+        if blocks <= 1 or wanted >= count:
+            return options[min(options)]
+        wanted *= CELL_GROWTH
+
+
+def _centroids(points: np.ndarray, cells: float, most: int, closest: float) -> tuple[list[np.ndarray], np.ndarray]:
+    """The fewest codebooks of at ``most`` so many centroids that make up the cells, and the hubs."""
+    width = points.shape[1]
+    parts = min(width, max(1, math.ceil(math.log(cells, most))))
+    size = min(most, math.ceil(cells ** (1 / parts)))
+    hubs = _spherical_kmeans(points, size, closest)
+    if parts == 1:
+        return [hubs], hubs
+    subspaces = (points * (np.arange(width) % parts == part) for part in range(parts))
+    return [_spherical_kmeans(_unit(part), size, closest) for part in subspaces if part.any()], hubs
 
 
 def _spherical_kmeans(points: np.ndarray, count: int, closest: float) -> np.ndarray:
-    """Centroids with a cosine above ``closest`` are merged, as they would tear a group of duplicates apart."""
-    centroids = points[:count]
+    """Two clusters with a mean cosine above ``closest`` between them become one, lest they tear duplicates apart."""
+    points = points[points.any(axis=1)][: count * SAMPLE_ROWS_PER_CENTROID]
+    means = points[:count]
     for _ in range(ITERATIONS):
-        apart = [(centroids[:place] @ centroid <= closest).all() for place, centroid in enumerate(centroids)]
-        centroids = centroids[apart]
-        sums = centroids * ROUNDING_MARGIN
-        np.add.at(sums, _nearest(points, centroids, 1)[1], points)
-        centroids = _unit(sums)
-    return centroids
-
-
-def _probes_needed(points: np.ndarray, centroids: np.ndarray, threshold: float, recall: float) -> int:
-    """Turn each point by the linking angle in a random direction, and see how deep the two must probe to meet."""
-    points = np.resize(points, (TRIAL_PAIRS, points.shape[1]))
-    noise = np.random.default_rng(0).standard_normal(points.shape)
-    aside = _unit(noise - points * (noise * points).sum(axis=1, keepdims=True))
-    partners = threshold * points + math.sqrt(1 - threshold**2) * aside
-    ranks = ((-pair @ centroids.T).argsort().argsort() for pair in np.stack([points, partners], axis=1))
-    return int(np.quantile([rank.max(axis=0).min() for rank in ranks], recall, method="higher")) + 1
-
-
-def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> list[np.ndarray]:
-    """Each point's ``count`` nearest centroids, the very nearest, and its cosine."""
-    parts, step = [], max(1, MATRIX_CELLS // 4 // len(centroids))
-    for start in range(0, len(points), step):
-        cosines = points[start : start + step] @ centroids.T
-        best = cosines.argmax(axis=1)
-        several = np.argpartition(-cosines, count - 1)[:, :count].copy() if count > 1 else best[:, None]
-        parts.append((several, best, cosines.max(axis=1)))
-    return [np.concatenate(part) for part in zip(*parts)]
+        means = means[~np.tril(means @ means.T > closest, -1).any(axis=1)]
+        clusters = np.unique(_nearest(points, _unit(means))[0], return_inverse=True)[1]
+        sums = np.zeros((clusters.max() + 1, points.shape[1]))
+        np.add.at(sums, clusters, points)
+        means = sums / np.bincount(clusters)[:, None]
+    return _unit(means)
+
+
+def _with_enough_probes(cells: Cells, points: np.ndarray, recall: float) -> Cells:
+    """Turn each point by the linking angle, and probe deeper until the two meet often enough.
+
+    It is turned at random, and also towards its nearest neighbour, as real partners lie along the data.
+    """
+    towards_neighbour = points[(points @ points.T - 3 * np.eye(len(points))).argmax(axis=1)]
+    at_random = np.random.default_rng(0).standard_normal(points.shape)
+
+    def meeting_rate(direction: np.ndarray) -> float:
+        aside = _unit(direction - points * (direction * points).sum(axis=1, keepdims=True))
+        partners = cells.threshold * points + math.sqrt(1 - cells.threshold**2) * aside
+        visited = np.sort(np.hstack([cells.nearest(points), cells.nearest(partners)]))
+        # One miss is assumed on top, so that a few lucky trials prove nothing.
+        return (np.diff(visited) == 0).any(axis=1).sum() / (len(points) + 1)
+
+    needed = min(recall, TRIAL_PAIRS / (TRIAL_PAIRS + 1))
+    while cells.probes < cells.count and min(map(meeting_rate, (at_random, towards_neighbour))) < needed:
+        cells = replace(cells, probes=min(cells.count, math.ceil(cells.probes * 1.1)))
+    return cells
+
+
+def _nearest(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centroid, and their cosine."""
+    nearest = np.concatenate([(part @ centroids.T).argmax(axis=1) for part in _in_parts(points, len(centroids))])
+    return nearest, (points * centroids[nearest]).sum(axis=1)
+
+
+def _greatest(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and values of each row's ``count`` greatest entries, in no order."""
+    columns = np.argpartition(-matrix, min(count, matrix.shape[1]) - 1)[:, :count]
+    return columns, np.take_along_axis(matrix, columns, axis=1)
+
+
+def _in_parts(points: np.ndarray, columns: int) -> list[np.ndarray]:
+    step = max(1, MATRIX_CELLS // 4 // columns)
+    return [points[start : start + step] for start in range(0, len(points), step)]
 
 
 def _matrix(vectors: pa.Array, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:

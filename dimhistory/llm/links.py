@@ -5,9 +5,9 @@ for one task is cut into blocks, and each pair of blocks is a *tile* of its own.
 by a matrix product and returns one row per linked original: how many links it found, and the least id
 that those links reach. Two originals that share several groups are counted only in the least of them.
 
-A *core* is a set of originals within one group, and named after it, that are known to be all linked
-with each other. Their links are counted by a sum, and no tile is made for two blocks of one core, so a
-huge tight cluster costs linear time.
+A *core* is a set of originals known to be all linked with each other; it may bear the name of a group only
+if it lies within it. Its links are counted by a sum, and no tile is made for two of its blocks, so a huge
+tight cluster costs linear time.
 """
 
 from collections.abc import Callable

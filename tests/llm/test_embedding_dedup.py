@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from dimhistory.llm import links
-from dimhistory.llm.embedding_dedup import dedupe_embeddings
+from dimhistory.llm.embedding_dedup import dedupe_embeddings, fit_cells
 from tests.llm.support import classes_by_brute_force
 from tests.support import frame, tuples
 
@@ -36,15 +36,24 @@ def test_crowds_copies_and_chains_match_brute_force(spark, as_if_large):
     assert tuples(dedupe_embeddings(vectors(spark, matrix), block_rows=32)) == expected
 
 
-def test_pairs_at_the_threshold_are_found_and_none_below(spark):
+@pytest.mark.parametrize("sample_rows", [50_000, 500], ids=["one codebook", "two codebooks"])
+def test_pairs_at_the_threshold_are_found_and_none_below(spark, sample_rows):
     chance = np.random.default_rng(2)
     points = unit(chance.standard_normal((3000, 64)))
     matrix = np.vstack([points, turned(points[:2000], 0.900001, chance), turned(points[2000:], 0.899999, chance)])
-    found = [links for _, links in tuples(dedupe_embeddings(vectors(spark, matrix)), "vec_id", "n_links")]
+    result = dedupe_embeddings(vectors(spark, matrix), sample_rows=sample_rows)
+    found = [count for _, count in tuples(result, "vec_id", "n_links")]
     assert np.mean(found[:2000]) > 0.97
     assert not any(found[2000:3000])
 
 
+def test_cells_outgrow_the_sample_and_divide_a_topic(spark):
+    points = np.random.default_rng(4).standard_normal((4000, 64))
+    even, topical = (vectors(spark, matrix).toDF("fingerprint", "content") for matrix in (points, points + points[0]))
+    assert fit_cells(even, 0.9, 0.99, sample_rows=1000, block_rows=4).count > 1000
+    assert fit_cells(topical, 0.9, 0.99, sample_rows=4000, block_rows=1024).count > 100
+
+
 def test_a_tight_crowd_is_counted_without_comparing_it(spark, monkeypatch):
     chance = np.random.default_rng(3)
     crowd = turned(np.tile(unit(chance.standard_normal(16)), (600, 1)), 0.999, chance)
