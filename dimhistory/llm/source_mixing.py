@@ -123,7 +123,9 @@ def mix_sources(
 
     wanted = [round(target) for target in targets]
     schedule = Schedule(np.array(sizes, np.int64), np.array(wanted, np.int64), block_tokens, shard_blocks, seed)
-    placed = schedule.slots(spark).join(_pack(documents, sized.count(), block_tokens), ["source_no", "block"])
+    # Spark takes the slots for as few as the ranges they are made from, and would broadcast them.
+    slots = schedule.slots(spark).hint("merge")
+    placed = slots.join(_pack(documents, sized.count(), block_tokens), ["source_no", "block"])
     manifest = placed.withColumn("length", F.least("length", F.col("tokens") - F.col("at"))).where(F.col("length") > 0)
     return Mix(docs, documents, manifest.drop("tokens"), seed)
 

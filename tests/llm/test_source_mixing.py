@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from dimhistory.llm import mix_schedule
 from dimhistory.llm.mix_schedule import deal, permute
 from dimhistory.llm.source_mixing import mix_sources, source_targets
 from tests.llm.support import WORD, corpus, messy_corpus
-from tests.support import tuples
+from tests.support import executed_plan, tuples
 
 SMALL_BLOCKS = {"block_tokens": 16, "shard_blocks": 8}
 TEXTS = [" ".join(f"{number}.{place}" for place in range(number * 7 % 50)) for number in range(120)]
@@ -65,6 +66,10 @@ def test_blocks_and_passages_hold_exactly_the_tokens_taken(mix):
     assert sum(len(block.tokens) != 16 for block in blocks) <= 3 * 4
 
 
+def test_the_slots_are_never_broadcast(mix):
+    assert re.search(r"SortMergeJoin \[source_no#\w+, block#", executed_plan(mix.manifest.select("*")))
+
+
 def test_the_mix_depends_on_the_seed_and_not_on_partitioning(spark, mix, settings, as_if_large):
     settings({"spark.sql.shuffle.partitions": 9})
     docs = corpus(spark, TEXTS, source=SOURCES).repartition(5)
