@@ -114,26 +114,33 @@ def fit_cells(originals: DataFrame, threshold: float, recall: float, sample_rows
 
     A vector is shuffled once per probe and block of a cell. More cells have fewer blocks, but need more probes.
     """
-    count = originals.count()
-    vectors = sample_at_most(originals, "fingerprint", sample_rows).select("content").toArrow()["content"]
-    if len(vectors := vectors.combine_chunks()) < 2:
-        return Cells([np.ones((1, 1))], np.ones((1, 1)), 1, threshold)
-    points = _unit(_matrix(vectors, np.bincount(vectors.value_lengths().to_numpy()).argmax())[0])
+    count, points = originals.count(), _sample_points(originals, sample_rows)
+    if len(points) < 2:
+        return Cells([np.ones((1, 1))], np.zeros((1, 1)), 1, threshold)
     held_out = min(TRIAL_PAIRS, len(points) // 2)
     trial, points = points[:held_out], points[held_out:]
     most = max(2, sample_rows // SAMPLE_ROWS_PER_CENTROID)
+    # A crowd of near copies fills its cells however many there are, so it has no say in their number.
+    is_alone = (trial @ trial.T >= threshold).sum(axis=1) <= 1
 
     wanted, options = 2 * math.sqrt(count), {}
     while True:
         cells = _with_enough_probes(Cells(*_centroids(points, wanted, most, threshold**2), 1, threshold), trial, recall)
-        visits = np.unique(cells.nearest(trial), return_counts=True)[1]
-        blocks = np.average(visits - 1, weights=visits) / len(trial) * count / block_rows
+        visits = np.unique(cells.nearest(trial)[is_alone], return_counts=True)[1]
+        blocks = visits @ (visits - 1) / cells.probes / len(trial) ** 2 * count / block_rows
         options[cells.probes * max(1, blocks)] = cells
         if blocks <= 1 or wanted >= count:
             return options[min(options)]
         wanted *= CELL_GROWTH
 
 
+def _sample_points(originals: DataFrame, limit: int) -> np.ndarray:
+    """Unit vectors of the most common length."""
+    vectors = sample_at_most(originals, "fingerprint", limit).select("content").toArrow()["content"].combine_chunks()
+    points = _unit(_matrix(vectors, np.bincount(vectors.value_lengths()).argmax() if len(vectors) else 1)[0])
+    return points[points.any(axis=1)]
+
+
 def _centroids(points: np.ndarray, cells: float, most: int, closest: float) -> tuple[list[np.ndarray], np.ndarray]:
     """The fewest codebooks of at ``most`` so many centroids that make up the cells, and the hubs."""
     width = points.shape[1]

@@ -80,6 +80,6 @@ def test_odd_vectors_and_rows(spark):
     ]
 
 
-@pytest.mark.parametrize("rows", [[], [(7, [0.5])]])
+@pytest.mark.parametrize("rows", [[], [(7, [0.5]), (8, [0.0, 1.0])]])
 def test_tiny_tables(spark, rows):
-    assert tuples(dedupe_embeddings(frame(spark, SCHEMA, rows))) == [(7, 0, 7, True)] * len(rows)
+    assert tuples(dedupe_embeddings(frame(spark, SCHEMA, rows))) == [(number, 0, number, True) for number, _ in rows]
