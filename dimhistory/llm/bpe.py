@@ -23,8 +23,8 @@ from dimhistory.llm.ragged import as_lists, flatten_within, offsets_of, text_byt
 from dimhistory.llm.transducer import Transducer
 from dimhistory.llm.workers import compute_columns, share_file, ship_library, slices
 
-BATCH_BYTES = 2**22
-COUNTING_BYTES = 2**25
+BATCH_BYTES = 2**21
+COUNTING_BYTES = 2**23
 
 
 @dataclass(frozen=True)
@@ -79,15 +79,8 @@ def encode_and_decode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def _frequent_chunks(docs: DataFrame, size: int) -> pa.Array:
     """A histogram of the counts gives the least one that makes the cut, so no task has to sort a vocabulary."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], COUNTING_BYTES):
-                counts = pc.value_counts(pc.ascii_split_whitespace(batch["text"][part]).flatten())
-                yield pa.record_batch(counts.flatten(), ["chunk", "uses"])
-
     ship_library(docs.sparkSession)
-    chunks = docs.select(whole_text().alias("text")).mapInArrow(count, "chunk string, uses bigint")
+    chunks = docs.select(whole_text().alias("text")).mapInArrow(_count_chunks, "chunk string, uses bigint")
     totals = chunks.where(F.octet_length("chunk") <= LONG_WORD_BYTES).groupBy("chunk").agg(F.sum("uses").alias("uses"))
     repeated = materialize(totals.where(F.col("uses") > 1))
     at_least_as_frequent = F.sum("count").over(Window.orderBy(F.desc("uses")))
@@ -96,6 +89,13 @@ def _frequent_chunks(docs: DataFrame, size: int) -> pa.Array:
     return repeated.where(F.col("uses") >= least).toArrow()["chunk"].combine_chunks().cast(pa.string())
 
 
+def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch["text"], COUNTING_BYTES):
+            counts = pc.value_counts(pc.ascii_split_whitespace(batch["text"][part]).flatten())
+            yield pa.record_batch(counts.flatten(), ["chunk", "uses"])
+
+
 def _by_parts(parts: pa.ListArray, encode_each: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """The ids of each row's parts one after the other, with every distinct part encoded once."""
     distinct = parts.flatten().dictionary_encode()

@@ -48,12 +48,12 @@ class Spectrum:
                 self._mark(row, padded[start : start + CHUNK_CHARS + self.longest - 1])
         return present
 
-    def products(self, texts: Sequence[str], matrix: np.ndarray) -> np.ndarray:
-        """The texts' presence vectors, scaled to length 1, times a matrix."""
+    def products(self, texts: Sequence[str], places: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        """The texts' presence vectors, scaled to length 1, times a matrix that has rows for some ``places`` only."""
         batches = []
         for start in range(0, len(texts), BATCH_ROWS):
             present = self.presence(texts[start : start + BATCH_ROWS])
-            batches.append(present.astype(np.float32) @ matrix / _lengths(present))
+            batches.append(present.take(places, axis=1).astype(np.float32) @ matrix / _lengths(present))
         return np.concatenate(batches)
 
     def _mark(self, row: np.ndarray, text: str) -> None:
@@ -67,17 +67,18 @@ class Spectrum:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row for each place of the spectrum and a column for each language."""
+    """``weights`` has a row for each of the ``places`` that a landmark fills, and a column for each language."""
 
     spectrum: Spectrum
     languages: tuple[str, ...]
+    places: np.ndarray
     weights: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         texts = texts.to_pylist()
-        answers = self.spectrum.products(texts, self.weights).astype(np.float64)
+        answers = self.spectrum.products(texts, self.places, self.weights).astype(np.float64)
         has_letter = [any(map(str.isalpha, text)) for text in texts]
         names = [self.languages[best] if known else UNDETERMINED for best, known in zip(answers.argmax(1), has_letter)]
         return names, answers.max(1).clip(0, 1) * has_letter
@@ -90,13 +91,17 @@ class _Landmarks:
     spectrum: Spectrum
     packed: np.ndarray
 
+    @cached_property
+    def places(self) -> np.ndarray:
+        return np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(self.packed)))
+
     @cached_property
     def vectors(self) -> np.ndarray:
-        present = np.unpackbits(self.packed, axis=1)
+        present = np.stack([np.unpackbits(bits)[self.places] for bits in self.packed])
         return present / _lengths(present)
 
     def kernel(self, texts: pa.Array) -> list[list[np.ndarray]]:
-        return [list(self.spectrum.products(texts.to_pylist(), self.vectors.T))]
+        return [list(self.spectrum.products(texts.to_pylist(), self.places, self.vectors.T))]
 
 
 def fit_language_model(
@@ -121,14 +126,14 @@ def fit_language_model(
     chosen = compute_columns(sample.orderBy("pick", "lang").limit(landmarks), pack, [whole_text()], "bits binary")
     packed = [np.frombuffer(bits, np.uint8) for bits in sorted(row.bits for row in chosen.select("bits").collect())]
     if not packed:
-        return LanguageModel(spectrum, (), np.zeros((2**spectrum.bits, 0), np.float32))
+        return LanguageModel(spectrum, (), np.zeros(0, np.intp), np.zeros((0, 0), np.float32))
     marks = _Landmarks(spectrum, np.stack(packed))
 
     kernels = compute_columns(sample, marks.kernel, [whole_text()], "kernel array<float>")
     table = kernels.select("lang", "pick", "kernel").toArrow().sort_by([("lang", "ascending"), ("pick", "ascending")])
     languages, labels = np.unique(table["lang"].to_numpy(), return_inverse=True)
     weights = _solve(np.stack(table["kernel"].to_numpy()), np.eye(len(languages))[labels], marks.vectors, ridge)
-    return LanguageModel(spectrum, tuple(languages), weights)
+    return LanguageModel(spectrum, tuple(languages), marks.places, weights)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from itertools import pairwise
 from weakref import WeakSet
 
 import numpy as np
@@ -42,7 +43,6 @@ def compute_columns(
                 results = function(*batch[part].flatten())
                 arrays = [pa.array(result, field.type) for result, field in zip(results, fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
-            pa.default_memory_pool().release_unused()
 
     # Without this mark, the optimizer would run the function again for a filter on its result.
     udf = F.arrow_udf(compute, result_type).asNondeterministic()
@@ -50,11 +50,15 @@ def compute_columns(
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Consecutive ranges of rows, each with at most ``size`` bytes or elements besides its first row."""
+    """Consecutive ranges of rows, each with at most ``size`` bytes or elements besides its first row.
+
+    After each, Arrow hands the memory that its work has freed back to the system.
+    """
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     filled = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // size
-    starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(values)])
+    for start, end in pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)).tolist(), len(values)]):
+        yield slice(start, end)
+        pa.default_memory_pool().release_unused()
 
 
 def share_file(spark: SparkSession, content: bytes) -> str:
