@@ -57,7 +57,8 @@ def run_sql(statement: str, data_dir: str, inputs: Iterable[Input] = ALL_INPUTS)
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
             duck.execute(f"CREATE VIEW {source.name} AS SELECT * FROM '{files}'")
         result = duck.execute(statement)
-        return [(name, SPARK_TYPES[str(dtype)]) for name, dtype, *_ in result.description], _in_order(result.fetchall())
+        columns = [(name, SPARK_TYPES.get(str(dtype), str(dtype))) for name, dtype, *_ in result.description]
+        return columns, _in_order(result.fetchall())
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
