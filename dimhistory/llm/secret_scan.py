@@ -1,19 +1,20 @@
 """Finding credentials in text: by fixed rules, and by formats learned from labelled credentials.
 
-Each kind of labelled credential gets a probabilistic automaton, and so do the corpus's ordinary long
-words and numbers. Every long run of credential characters is a candidate. It is reported if one format
-explains it about as well as that format's own examples, and far better than ordinary text does. The rules'
-own findings can serve as the labels: a key that stands after ``token =`` in some documents is then also
-found where others of its format stand alone.
+Labelled credentials of one kind and one alphabet make a format, which gets a probabilistic automaton. So
+do the corpus's ordinary long words and numbers. Every long run of credential characters is a candidate. It
+is reported if one format explains it about as well as that format's own examples, and far better than
+ordinary text does. The rules' own findings can serve as the labels: a key that stands after ``token =`` in
+some documents is then also found where others of its format stand alone.
 """
 
 import math
 import pickle
 import re
 import string
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -53,6 +54,7 @@ LETTER_BESIDE_DIGIT = re.compile("[A-Za-z][0-9]|[0-9][A-Za-z]")
 
 ALPHANUMERIC = string.ascii_letters + string.digits
 VARIANTS = 256
+MIN_EXAMPLES = 2
 ORDINARY = ""
 SPAN = "struct<kind string, start bigint, end bigint, log_odds double>"
 
@@ -65,29 +67,40 @@ class Span(NamedTuple):
 
 
 class Format(NamedTuple):
-    """An automaton, with the least length and the least log-likelihood per symbol among its examples."""
+    """An automaton, with the symbols, least length and least log-likelihood per symbol of its examples."""
 
+    kind: str
     automaton: Automaton
+    alphabet: frozenset[str]
     min_length: int
     min_fit: float
 
+    @classmethod
+    def learn(cls, kind: str, shapes: list[str], slack: float) -> Self:
+        automaton = infer_automaton(shapes)
+        fit = min(automaton.log_likelihood(shape) / (len(shape) + 1) for shape in shapes)
+        return cls(kind, automaton, frozenset("".join(shapes)), min(map(len, shapes)), fit - slack)
+
+    def log_likelihood(self, shape: str) -> float:
+        """Minus infinity for a shape that is not of this format."""
+        if len(shape) < self.min_length or not self.alphabet.issuperset(shape):
+            return -math.inf
+        likelihood = self.automaton.log_likelihood(shape)
+        return likelihood if likelihood / (len(shape) + 1) >= self.min_fit else -math.inf
+
 
 @dataclass(frozen=True)
 class SecretModel:
-    formats: Mapping[str, Format]
+    formats: Sequence[Format]
     ordinary: Automaton
     min_log_odds: float
 
     def classify(self, candidate: str) -> tuple[str, float] | None:
-        """The likeliest format that accepts the candidate, and its log-odds against ordinary text."""
-        shape, best, best_kind = shape_of(candidate), -math.inf, None
-        for kind, known in self.formats.items():
-            if len(shape) >= known.min_length:
-                likelihood = known.automaton.log_likelihood(shape)
-                if likelihood > best and likelihood / (len(shape) + 1) >= known.min_fit:
-                    best, best_kind = likelihood, kind
-        if best_kind and (log_odds := best - self.ordinary.log_likelihood(shape)) >= self.min_log_odds:
-            return best_kind, log_odds
+        """The kind of the likeliest format that accepts the candidate, and its log-odds against ordinary text."""
+        shape = shape_of(candidate)
+        best, kind = max(((known.log_likelihood(shape), known.kind) for known in self.formats), default=(-math.inf, ""))
+        if best > -math.inf and (log_odds := best - self.ordinary.log_likelihood(shape)) >= self.min_log_odds:
+            return kind, log_odds
         return None
 
     def scan(self, texts: pa.Array) -> list[list[list[Span]]]:
@@ -115,16 +128,16 @@ def fit_secret_model(
 
     Each kind is learned in a task of its own, from at most ``examples_per_kind`` distinct strings of up to
     ``max_example_length`` characters. Only their shapes are stored, never the strings. A candidate may fit
-    worse than the worst example by ``slack`` per symbol. Rows with a null teach nothing, and without any
-    example the model adds nothing to the rules.
+    worse than the worst example by ``slack`` per symbol. Rows with a null teach nothing, and without two
+    examples of any format the model adds nothing to the rules.
     """
 
     def learn(examples: pa.Table) -> pa.Table:
-        shapes = examples["shape"].to_pylist()
-        automaton = infer_automaton(shapes)
-        fit = min(automaton.log_likelihood(shape) / (len(shape) + 1) for shape in shapes)
-        learned = Format(automaton, min(map(len, shapes)), fit - slack)
-        return pa.table({"kind": examples["kind"][:1], "format": [pickle.dumps(learned)]})
+        kind, families = examples["kind"][0].as_py(), defaultdict(list)
+        for shape in examples["shape"].to_pylist():
+            families[None if kind == ORDINARY else frozenset(shape)].append(shape)
+        formats = [Format.learn(kind, shapes, slack) for shapes in families.values() if len(shapes) >= MIN_EXAMPLES]
+        return pa.table({"formats": [pickle.dumps(formats)]})
 
     schema = "found array<struct<kind string, secret string>>"
     labelled = compute_columns(docs.select("text"), _label, [whole_text()], schema).select(F.inline("found"))
@@ -135,10 +148,10 @@ def fit_secret_model(
     shape, variant = F.translate("secret", ALPHANUMERIC, shape_of(ALPHANUMERIC)), F.pmod(F.hash("secret"), VARIANTS)
     shapes = materialize(usable.select("kind", shape.alias("shape"), variant.alias("variant")).distinct())
     kinds = sample_each_class(shapes, "kind", examples_per_kind).groupBy("kind")
-    learned = sorted(kinds.applyInArrow(learn, "kind string, format binary").collect())
-    formats = {kind: pickle.loads(content) for kind, content in learned}
-    ordinary = formats.pop(ORDINARY).automaton if ORDINARY in formats else infer_automaton([])
-    return SecretModel(formats, ordinary, min_log_odds)
+    learned = kinds.applyInArrow(learn, "formats binary").collect()
+    formats = [known for row in learned for known in pickle.loads(row.formats)]
+    ordinary = next((known.automaton for known in formats if known.kind == ORDINARY), infer_automaton([]))
+    return SecretModel([known for known in formats if known.kind != ORDINARY], ordinary, min_log_odds)
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:

@@ -18,7 +18,7 @@ from tests.llm.support import column, corpus, messy_corpus, prose, stored_texts
 from tests.support import frame, tuples
 
 ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-ONLY_RULES = SecretModel({}, infer_automaton([]), 0)
+ONLY_RULES = SecretModel([], infer_automaton([]), 0)
 
 
 def by_brute_force(text):
@@ -78,6 +78,13 @@ def test_learned_formats_find_bare_credentials_and_leave_other_long_strings_alon
     assert [text for place, text in enumerate(harmless, 100) if found[place]] == []
 
 
+def test_a_rare_format_is_not_drowned_by_a_common_one_of_its_kind(spark):
+    common, rare = [made_up(seed, "", "0123456789abcdef") for seed in range(200)], list(map(licence, range(12)))
+    model = fit_secret_model(corpus(spark, [f"token={secret}" for secret in common + rare]))
+    assert sum(model.classify(licence(seed)) is not None for seed in range(1000, 1100)) >= 80
+    assert model.classify("release-notes-2024-q3-final-v2") is None
+
+
 def test_messy_rows_all_stay_and_long_texts_are_read_to_the_end(spark):
     docs = messy_corpus(spark)
     model = fit_secret_model(docs)
