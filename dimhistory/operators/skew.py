@@ -85,11 +85,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted_join(rows, lookup, keys, find_hot_keys(rows, keys), how)
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, invert: bool = False) -> DataFrame:
     """All rows whose key occurs in ``wanted`` and few others, without a shuffle of ``rows``.
 
     This is a Bloom filter held as a table of 64-bit words, in one of which each key sets three bits. It
     never has more words than fit the broadcast limit; with many more keys it only lets more rows pass.
+    A key passes with all its rows or with none, and ``invert`` gives exactly the rows that do not.
     """
     words = max(1, _setting(rows, BROADCAST_BYTES_SETTING) // (2 * FIELD_BYTES))
     word = F.pmod(F.xxhash64(*keys), words)
@@ -97,7 +98,8 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     for used in (0, 6, 12):
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), F.shiftright(F.hash(*keys), used)))
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(bloom), [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits], "left_semi")
+    passes = [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits]
+    return rows.join(F.broadcast(bloom), passes, "left_anti" if invert else "left_semi")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

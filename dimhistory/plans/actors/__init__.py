@@ -25,6 +25,7 @@ from dimhistory.plans.actors.repairs import (
     scd_merge_adjacent_versions,
     scd_rollback,
 )
+from dimhistory.plans.actors.restatement import actors_late_credit_restatement
 from dimhistory.plans.actors.versions import (
     actors_end_to_end,
     actors_scd_backfill,
@@ -47,6 +48,7 @@ __all__ = [
     "actors_cumulative_backfill",
     "actors_end_to_end",
     "actors_history_takeover",
+    "actors_late_credit_restatement",
     "actors_next_year_load",
     "actors_scd_backfill",
     "actors_scd_catch_up",

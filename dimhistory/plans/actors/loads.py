@@ -16,16 +16,26 @@ from dimhistory.plans.tables import open_actors, read_actors
 from dimhistory.sources.inputs import ACTOR_FILMS
 from dimhistory.sources.table import Table
 
+# A property of ``actors``: the year before which films are no part of a history, if there is one.
+HISTORY_FROM = "history_from"
 
-def rebuild_actors(home: Folder, data_dir: str, first_year: int, last_year: int) -> Table:
-    """Create or replace ``actors`` from the feed, whose incomplete rows are set aside."""
-    feed = read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED)
+
+def snapshots_from_feed(feed: DataFrame, first_year: int | None, last_year: int) -> DataFrame:
     credits, hot = current_facts(feed, CREDIT_FEED, ACTOR_MODEL.fact_columns), find_hot_keys(feed, ACTOR_MODEL.keys)
+    return cumulative_window_backfill(credits, ACTOR_MODEL, start=first_year, end=last_year, hot=hot)
+
+
+def store_actors(home: Folder, feed: DataFrame, first_year: int, last_year: int) -> Table:
     actors = Table(home, ACTORS)
-    actors.replace(cumulative_window_backfill(credits, ACTOR_MODEL, start=first_year, end=last_year, hot=hot))
+    actors.replace(snapshots_from_feed(feed, first_year, last_year), **{HISTORY_FROM: first_year})
     return actors
 
 
+def rebuild_actors(home: Folder, data_dir: str, first_year: int, last_year: int) -> Table:
+    """Create or replace ``actors`` from the feed, whose incomplete rows are set aside."""
+    return store_actors(home, read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED), first_year, last_year)
+
+
 def actor_loader(home: Folder, data_dir: str) -> Loader:
     actors, feed = open_actors(home, data_dir), read_for_load(home, data_dir, ACTOR_FILMS, CREDIT_FEED)
     return Loader(actors, feed, CREDIT_FEED, ACTOR_MODEL, cumulative_window_step)

@@ -18,6 +18,7 @@ SIZE_AWARE_JOBS = [
     "actor_identity_conflicts",
     "actor_name_versions",
     "actors_cumulative_backfill",
+    "actors_late_credit_restatement",
     "actors_next_year_load",
     "actors_scd_catch_up",
     "actors_scd_restatement",
