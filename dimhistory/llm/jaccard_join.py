@@ -20,6 +20,8 @@ from dimhistory.llm.workers import compute_columns
 from dimhistory.operators.skew import broadcast_if_small, lookup_join
 
 BLOCK_SHINGLES = 400_000
+CENTRE_VOTERS = 15
+VOTER_BLOCKS = 3
 
 
 def jaccard_join(
@@ -89,28 +91,56 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _with_cores(candidates: DataFrame, width: int, threshold: float) -> DataFrame:
-    """In a crowded group, mark as its ``core`` the texts within half the linking distance of its first text.
+    """In a crowded group, mark as its ``core`` the texts within half the linking distance of its centre.
 
-    Jaccard distance obeys the triangle inequality, so these are all linked without being compared.
+    Jaccard distance obeys the triangle inequality, so these are all linked without being compared. Any set
+    of shingles may be the centre: its choice decides how much work is spared, but cannot make a link false.
     """
-    placed = candidates.withColumn("first_id", F.array_min("groups"))
-    crowded = placed.groupBy(F.col("first_id").alias("id")).agg(F.sum("load").alias("load")).where("load > 1")
-    crowded = materialize(crowded.select("id"))
-    if crowded.isEmpty():
+    placed = candidates.withColumn("crowd", F.array_min("groups"))
+    voters = materialize(_voters(placed))
+    if voters.isEmpty():
         return candidates.withColumn("core", F.lit(None).cast("bigint"))
 
-    def is_close(texts: pa.Array, firsts: pa.Array) -> list[np.ndarray]:
+    def find_centre(sample: pa.Table) -> pa.Table:
+        centre = _consensus(*shingles(sample.sort_by("id")["text"].combine_chunks(), width), threshold)
+        return pa.table({"crowd": sample["crowd"][:1], "centre": [centre.tobytes()]})
+
+    def is_close(texts: pa.Array, centres: pa.Array) -> list[np.ndarray]:
         close = np.zeros(len(texts), bool)
-        for first in firsts.drop_null().unique():
-            rows = np.flatnonzero(pc.equal(firsts, first).fill_null(False))
-            block = shingles(pa.concat_arrays([pa.array([first]), texts.take(rows)]), width)
+        for packed in centres.drop_null().unique():
+            rows = np.flatnonzero(pc.equal(centres, packed).fill_null(False))
+            centre, (hashes, offsets) = np.frombuffer(packed.as_py(), np.uint64), shingles(texts.take(rows), width)
+            block = np.concatenate([centre, hashes]), np.concatenate([[0], len(centre) + offsets])
             close[rows] = _similar(*block, slice(0, 1), slice(1, len(rows) + 1), (1 + threshold) / 2 + ROUNDING_MARGIN)
         return [close]
 
-    firsts = candidates.join(broadcast_if_small(crowded), "id").select("id", "text").toDF("first_id", "first_text")
-    paired = lookup_join(placed, materialize(firsts), ["first_id"], "left")
-    judged = compute_columns(paired, is_close, [F.col("text"), F.col("first_text")], "is_close boolean")
-    return materialize(judged.select(*candidates.columns, F.when(F.col("is_close"), F.col("first_id")).alias("core")))
+    samples = placed.join(broadcast_if_small(voters), "id").select("crowd", "id", "text").groupBy("crowd")
+    centres = materialize(samples.applyInArrow(find_centre, "crowd bigint, centre binary"))
+    paired = lookup_join(placed, centres, ["crowd"], "left")
+    judged = compute_columns(paired, is_close, [F.col("text"), F.col("centre")], "is_close boolean")
+    return materialize(judged.select(*candidates.columns, F.when(F.col("is_close"), F.col("crowd")).alias("core")))
+
+
+def _voters(placed: DataFrame) -> DataFrame:
+    """The ids of at most ``CENTRE_VOTERS`` texts, fewer if they are long, of each crowd that overflows a block."""
+    draw, seats = F.xxhash64("id"), F.least(F.ceil(VOTER_BLOCKS / F.col("load")), F.lit(CENTRE_VOTERS))
+    seated = placed.groupBy("crowd", F.pmod(draw, seats))
+    winners = seated.agg(F.sum("load").alias("load"), F.min_by("id", draw).alias("id"))
+    crowds = winners.groupBy("crowd").agg(F.sum("load").alias("load"), F.collect_list("id").alias("ids"))
+    return crowds.where(F.col("load") > 1).select(F.explode("ids").alias("id"))
+
+
+def _consensus(hashes: np.ndarray, offsets: np.ndarray, threshold: float) -> np.ndarray:
+    """The shingles held by most of the best-linked text and its partners.
+
+    Near copies are edited in different places, so this is about their original, which lies half as far
+    from each of them as they do from one another.
+    """
+    everyone = slice(0, len(offsets) - 1)
+    linked = _similar(hashes, offsets, everyone, everyone, threshold) | np.eye(everyone.stop, dtype=bool)
+    sets = [np.unique(hashes[offsets[row] : offsets[row + 1]]) for row in np.flatnonzero(max(linked, key=np.sum))]
+    items, votes = np.unique(np.concatenate(sets), return_counts=True)
+    return items[2 * votes > votes.max()]
 
 
 def _similar(hashes: np.ndarray, offsets: np.ndarray, left: slice, right: slice, threshold: float) -> np.ndarray:

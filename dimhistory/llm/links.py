@@ -27,6 +27,9 @@ from dimhistory.operators.skew import lookup_join
 MATRIX_CELLS = 2**22
 ROUNDING_MARGIN = 1e-9
 
+# A group that fills less of a block costs about as little to compare as to look up.
+MIN_SKIPPED_LOAD = 1 / 64
+
 # Given a tile's contents and its two sides, which row of the one is linked with which of the other.
 Matcher = Callable[[pa.Array, slice, slice], np.ndarray]
 
@@ -112,20 +115,21 @@ def _tiles(candidates: DataFrame) -> DataFrame:
     """Each candidate once for every tile that it is in.
 
     Rows of one ``clique`` need not meet: they share a core, or an earlier group in which they do. A group's
-    largest clique gets the last blocks, the *tight* ones, which are not paired with each other.
+    largest clique gets the last blocks, the *tight* ones, which are not paired with each other. A group
+    that is all one clique needs no tile.
     """
     placed = candidates.withColumn("group", F.explode("groups"))
     placed = placed.withColumn("earlier_groups", F.filter("groups", lambda other: other < F.col("group")))
     placed = placed.withColumn("clique", F.coalesce("core", F.array_min("earlier_groups")))
     loads = placed.groupBy("group", "clique").agg(F.sum("load").alias("load"))
     largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique")))
-    big = loads.groupBy("group").agg(F.sum("load").alias("load"), largest.alias("tight")).where(F.col("load") > 1)
-    tight_load = F.zeroifnull("tight.load")
-    layout = big.select(
+    groups = loads.groupBy("group").agg(F.sum("load").alias("load"), largest.alias("tight"))
+    load, tight_load = F.col("load"), F.zeroifnull("tight.load")
+    layout = groups.where(load > F.when(load == tight_load, MIN_SKIPPED_LOAD).otherwise(1)).select(
         "group",
         F.col("tight.clique").alias("tight_clique"),
         F.ceil(tight_load).alias("tight_blocks"),
-        F.ceil(F.col("load") - tight_load).alias("loose_blocks"),
+        F.ceil(load - tight_load).alias("loose_blocks"),
     )
 
     loose, tight = F.greatest("loose_blocks", F.lit(1)), F.zeroifnull("tight_blocks")
@@ -133,6 +137,7 @@ def _tiles(candidates: DataFrame) -> DataFrame:
     block = F.when(is_tight, loose + F.pmod(F.xxhash64("id"), tight)).otherwise(F.pmod(F.xxhash64("id"), loose))
     partners = F.sequence(F.lit(0), F.when(is_tight, loose).otherwise(loose + tight) - 1)
     blocks = lookup_join(placed, materialize(layout), ["group"], "left").withColumn("block", block)
+    blocks = blocks.where(~F.col("loose_blocks").eqNullSafe(0))
     return blocks.withColumn("partner", F.explode(partners)).select(
         "group",
         F.least("block", "partner").alias("low"),

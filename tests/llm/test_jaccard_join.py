@@ -87,6 +87,14 @@ def test_a_tight_crowd_is_counted_without_comparing_it(spark, monkeypatch):
     assert made[0].count() <= 3 * 600
 
 
+def test_copies_edited_in_different_places_are_counted_around_their_absent_original(spark, monkeypatch):
+    tiles, made, chance = links._tiles, [], random.Random(2)
+    monkeypatch.setattr(links, "_tiles", lambda rows: made.append(tiles(rows)) or made[0])
+    texts = [edited(prose(1, 220), 2, chance) for _ in range(400)]
+    assert tuples(jaccard_join(corpus(spark, texts), block_rows=10), *RESULT) == by_brute_force(texts)
+    assert made[0].isEmpty()
+
+
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark):
     words = [f"w{number}" for number in range(30)]
     texts = [" ".join(words[:count]) for count in (12, 14, 17)] + ["a b", "A  b", "a b c", "", "", None, None]
