@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.folders import Folder, materialize, open_warehouse
-from dimhistory.models import ACTORS
 from dimhistory.operators.skew import lookup_join
-from dimhistory.plans.tables import actor_history
+from dimhistory.plans.erased import remember_erased
 from dimhistory.session import side_by_side
 from dimhistory.sources.inputs import (
     ACTOR_AGENCY_VERSIONS,
@@ -36,8 +35,10 @@ ERASED_TABLES = (
 def actor_erasure(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Remove the actors in ``erasure_requests`` from the facts, the snapshots and both type-2 histories.
 
-    The warehouse keeps a copy of each of the four; ``actors`` and ``actors_scd`` are erased too if it has
-    them. Only periods with a listed actor are rewritten. Replaced files that this run wrote are deleted. The
+    The warehouse keeps a copy of each of the four. Its other tables with an ``actorid`` are erased too, and
+    it remembers the actors, so that later loads leave them out. The tables of streams are not covered.
+
+    Only periods with a listed actor are rewritten. Replaced files that this run wrote are deleted. The
     library never deletes those of earlier runs: they are logged, and ``Table.unused_folders`` lists them.
     Returns what was erased and what is left in every period of the four copies.
     """
@@ -60,14 +61,16 @@ def actor_erasure(spark: SparkSession, data_dir: str, *, warehouse: str | None =
             (F.col("rows_erased") > 0).alias("rewritten"),
         )
 
-    for table in _model_tables(home):
+    remember_erased(home, listed)
+    for table in _other_tables(home):
         erase(table, listed)
     return reduce(DataFrame.union, side_by_side(spark, erase_copy, ERASED_TABLES))
 
 
 def erase(table: Table, listed: DataFrame) -> DataFrame:
-    """Remove the rows with a stored, ``listed`` key from a partitioned table. Returns ``rows_erased`` by ``period``."""
-    keys, period = listed.columns, F.col(table.spec.partition_by).alias("period")
+    """Remove the rows with a stored, ``listed`` key. Returns ``rows_erased`` by ``period``, null if there is none."""
+    keys, column = listed.columns, table.spec.partition_by
+    period = (F.col(column) if column else F.lit(None).cast("int")).alias("period")
     counted = lookup_join(table.read().groupBy(period, *keys).count(), listed.withColumn("hit", F.lit(1)), keys, "left")
     erased = materialize(counted.groupBy("period").agg(F.sum(F.expr("count * zeroifnull(hit)")).alias("rows_erased")))
     if periods := [row.period for row in erased.where("rows_erased > 0").collect()]:
@@ -78,5 +81,6 @@ def erase(table: Table, listed: DataFrame) -> DataFrame:
     return erased
 
 
-def _model_tables(home: Folder) -> list[Table]:
-    return [table for table in (Table(home, ACTORS), actor_history(home).table) if table.exists()]
+def _other_tables(home: Folder) -> list[Table]:
+    names = set(home.names()) - {source.name for source, _ in ERASED_TABLES}
+    return [table for name in sorted(names) if "actorid" in (table := Table.open(home, name)).spec.columns]

@@ -18,6 +18,7 @@ from dimhistory.operators.intervals import apply_version_changes, is_sound, repa
 from dimhistory.operators.skew import lookup_join, narrow_to_keys
 from dimhistory.plans.actors.exports import write_listing
 from dimhistory.plans.actors.versions import versions_from_credits
+from dimhistory.plans.erased import without_erased
 from dimhistory.plans.tables import actor_history, last_stamp, open_actor_history, open_actors, read_actor_history
 from dimhistory.sources.inputs import ACTOR_FILMS
 from dimhistory.sources.table import Table
@@ -87,8 +88,9 @@ def actors_scd_restatement(
     actors with a later record are worked out again. Their versions that no longer hold are withdrawn
     and the new ones added, in one step, after which the table equals a full rebuild.
     """
-    feed, early = ACTOR_FILMS.read(spark, data_dir), recorded_before(CREDIT_FEED, first_load_at)
-    history = Table(open_warehouse(spark, warehouse), CLASS_HISTORY)
+    home = open_warehouse(spark, warehouse)
+    feed, early = without_erased(home, ACTOR_FILMS.read(spark, data_dir)), recorded_before(CREDIT_FEED, first_load_at)
+    history = Table(home, CLASS_HISTORY)
     if not history.exists():
         first_credits = current_facts(feed.where(early), CREDIT_FEED, ["rating"])
         history.replace(versions_from_credits(first_credits, first_year, as_of))

@@ -10,6 +10,7 @@ from dimhistory.folders import Folder, open_warehouse
 from dimhistory.models import ACTOR_HISTORY, ACTORS, ACTORS_SCD, PLAYERS
 from dimhistory.operators.constraints import ConstraintViolation, is_mislabelled
 from dimhistory.operators.periods import period_bounds
+from dimhistory.plans.erased import without_erased
 from dimhistory.plans.tables import FLAG_LAGS, last_stamp
 from dimhistory.session import side_by_side
 from dimhistory.sources.frames import report_frame
@@ -55,7 +56,8 @@ def table_rules_across_loads(spark: SparkSession, data_dir: str, *, warehouse: s
     Each gets four: the valid rows before its last period, all other rows, the valid rows of the last period,
     and those again. A delivery with an unknown label or a stored key is refused whole.
     """
-    home, versions = open_warehouse(spark, warehouse), ACTOR_VERSIONS.read(spark, data_dir)
+    home = open_warehouse(spark, warehouse)
+    versions = without_erased(home, ACTOR_VERSIONS.read(spark, data_dir))
 
     def fill(table: Table, source: DataFrame, properties: dict) -> list[tuple]:
         table.create()
@@ -70,7 +72,7 @@ def table_rules_across_loads(spark: SparkSession, data_dir: str, *, warehouse: s
     history = HistoryTable(home, ACTORS_SCD, ACTOR_HISTORY)
     targets = [
         (Table(home, PLAYERS), PLAYER_SNAPSHOTS.read(spark, data_dir), {FLAG_LAGS: True}),
-        (Table(home, ACTORS), ACTOR_SNAPSHOTS.read(spark, data_dir), {}),
+        (Table(home, ACTORS), without_erased(home, ACTOR_SNAPSHOTS.read(spark, data_dir)), {}),
         (history.table, versions.withColumn(SETTLED_IN, F.lit(NOT_SETTLED)), {"loaded_through": last_stamp(versions)}),
     ]
     return report_frame(spark, list(chain(*side_by_side(spark, fill, targets))), REPORT)

@@ -15,6 +15,7 @@ from dimhistory.operators.cumulative_events import audit_derived
 from dimhistory.operators.history import audit_continuity
 from dimhistory.operators.intervals import audit_intervals
 from dimhistory.operators.runs import detect_changes
+from dimhistory.plans.erased import without_erased
 from dimhistory.plans.tables import read_actor_history, read_actors, read_players
 from dimhistory.sources.inputs import (
     ACTOR_FILMS,
@@ -116,8 +117,9 @@ def actor_snapshot_drift(
 
 def _offer(home: Folder, data_dir: str, source: Input, table: TableSpec) -> None:
     """Make a table with constraints a copy of an input, or log why it was refused."""
+    rows = without_erased(home, source.read(home.spark, data_dir))
     try:
-        Table(home, table.named(f"checked_{source.name}")).copy_from(source.read(home.spark, data_dir))
+        Table(home, table.named(f"checked_{source.name}")).copy_from(rows)
     except ConstraintViolation as refusal:
         log.warning("write refused: %s", refusal)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dimhistory.folders import Folder
 from dimhistory.models import CREDIT_FEED, SEASON_FEED
 from dimhistory.operators.feeds import current_facts, is_complete
+from dimhistory.plans.erased import without_erased
 from dimhistory.sources.inputs import ACTOR_FILMS, PLAYER_SEASONS, Input
 from dimhistory.sources.table import Table
 from dimhistory.specs import FeedSpec, TableSpec
@@ -29,7 +30,8 @@ def incomplete_rows_table(warehouse: Folder, source: Input) -> Table:
 def read_for_load(warehouse: Folder, data_dir: str, source: Input, spec: FeedSpec) -> DataFrame:
     """The complete rows of a feed. The others are set aside in the warehouse, so none is lost unseen.
 
-    While the files of the last load are unchanged, only newer ones are searched for such rows.
+    While the files of the last load are unchanged, only newer ones are searched for such rows. Actors whom
+    the warehouse has erased are left out of both.
     """
     feed, table = source.read(warehouse.spark, data_dir), incomplete_rows_table(warehouse, source)
     incomplete, seen_until = feed.where(~is_complete(spec)), table.recall("newest_file")
@@ -40,8 +42,8 @@ def read_for_load(warehouse: Folder, data_dir: str, source: Input, spec: FeedSpe
         F.max(written), F.bit_xor(digest), F.bit_xor(F.when(written <= seen_until, digest))
     ).first()
     if seen_until is None or seen_files != table.recall("files"):
-        table.replace(incomplete, newest_file=newest, files=all_files)
+        table.replace(without_erased(warehouse, incomplete), newest_file=newest, files=all_files)
     elif newest > seen_until:
         is_new = F.unix_millis("_metadata.file_modification_time") > seen_until
-        table.append(incomplete.where(is_new), newest_file=newest, files=all_files)
-    return feed.where(is_complete(spec))
+        table.append(without_erased(warehouse, incomplete.where(is_new)), newest_file=newest, files=all_files)
+    return without_erased(warehouse, feed.where(is_complete(spec)))

@@ -9,6 +9,7 @@ from dimhistory.folders import Folder, open_warehouse
 from dimhistory.models import CREDIT_FEED, CREDITS, FIRST_LOAD_AT, SEASON_FACTS, SEASON_FEED
 from dimhistory.operators.feeds import current_facts, facts_of_period, recorded_before, rejected_records
 from dimhistory.operators.mutations import upsert
+from dimhistory.plans.erased import without_erased
 from dimhistory.session import side_by_side
 from dimhistory.sources.inputs import ACTOR_FILMS, PLAYER_SEASONS, Input
 from dimhistory.sources.table import Table
@@ -26,7 +27,8 @@ def fact_feeds_landing(spark: SparkSession, data_dir: str, *, warehouse: str | N
 
     Accepted rows replace ``season_facts`` and ``credits``. Repeated, incomplete and superseded rows
     go to ``<feed>_rejected`` with that reason. Returns the number of rows and their range of
-    periods for each feed and outcome, counted from the stored tables.
+    periods for each feed and outcome, counted from the stored tables. Rows of actors whom the
+    warehouse has erased are neither stored nor counted.
     """
     home = open_warehouse(spark, warehouse)
     feeds = [(PLAYER_SEASONS, SEASON_FEED, SEASON_FACTS), (ACTOR_FILMS, CREDIT_FEED, CREDITS)]
@@ -43,7 +45,7 @@ def credits_upsert(
     year never moves under those who rely on it. ``outcome`` says inserted, updated or kept.
     """
     home = open_warehouse(spark, warehouse)
-    feed, early = ACTOR_FILMS.read(spark, data_dir), recorded_before(CREDIT_FEED, first_load_at)
+    feed, early = without_erased(home, ACTOR_FILMS.read(spark, data_dir)), recorded_before(CREDIT_FEED, first_load_at)
     table = Table(home, MERGED_CREDITS.with_columns(outcome="string"))
     payload = list(MERGED_CREDITS.columns)
     if not table.exists():
@@ -78,7 +80,7 @@ def season_partition_reload(
 
 
 def _land(home: Folder, data_dir: str, source: Input, spec: FeedSpec, target: TableSpec) -> DataFrame:
-    feed = source.read(home.spark, data_dir)
+    feed = without_erased(home, source.read(home.spark, data_dir))
     accepted = Table(home, target)
     accepted.replace(accepted.clustered(current_facts(feed, spec)))
     rejected = Table(

@@ -3,6 +3,7 @@
 A job that changes one *opens* it, which first copies it from the input if the warehouse lacks it. Such
 a copy accepts any class label, as old data has unknown ones. A table that was created with checks keeps
 them. A job that only asks questions *reads* the warehouse's table, or the input if there is none.
+Either way, the input comes without the actors whom the warehouse has erased.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimhistory.folders import Folder
 from dimhistory.models import ACTOR_HISTORY, ACTORS, ACTORS_SCD, BACKFILL_YEAR, PLAYER_HISTORY, PLAYERS, PLAYERS_SCD
 from dimhistory.operators.periods import period_bounds
+from dimhistory.plans.erased import without_erased
 from dimhistory.sources.history_table import HistoryTable
 from dimhistory.sources.inputs import ACTOR_SNAPSHOTS, ACTOR_VERSIONS, PLAYER_SNAPSHOTS, Input
 from dimhistory.sources.table import Table
@@ -27,7 +29,8 @@ def open_players(home: Folder, data_dir: str) -> Table:
 
 def open_actors(home: Folder, data_dir: str) -> Table:
     actors = Table(home, ACTORS.with_any_labels())
-    actors.import_once(ACTOR_SNAPSHOTS.read(home.spark, data_dir))
+    if not actors.exists():
+        actors.copy_from(without_erased(home, ACTOR_SNAPSHOTS.read(home.spark, data_dir)))
     return actors
 
 
@@ -44,7 +47,8 @@ def open_actor_history(home: Folder, data_dir: str, imported_through: int | None
     history = actor_history(home)
     if not history.table.exists():
         versions = ACTOR_VERSIONS.read(home.spark, data_dir)
-        history.import_once(versions, last_stamp(versions) if imported_through is None else imported_through)
+        through = last_stamp(versions) if imported_through is None else imported_through
+        history.import_once(without_erased(home, versions), through)
     return history
 
 
@@ -66,6 +70,9 @@ def read_actor_history(spark: SparkSession, data_dir: str, warehouse: str | None
 
 
 def _read(spark: SparkSession, data_dir: str, warehouse: str | None, name: str, source: Input) -> DataFrame:
-    if warehouse and (table := Table.open(Folder(spark, warehouse), name)).exists():
+    if not warehouse:
+        return source.read(spark, data_dir)
+    home = Folder(spark, warehouse)
+    if (table := Table.open(home, name)).exists():
         return table.read().select(*source.columns)
-    return source.read(spark, data_dir)
+    return without_erased(home, source.read(spark, data_dir))

@@ -13,6 +13,7 @@ from dimhistory.operators.feeds import facts_of_period, is_complete
 from dimhistory.operators.intervals import audit_intervals
 from dimhistory.operators.skew import narrow_to_keys
 from dimhistory.plans import actors, audits, feeds, players
+from dimhistory.plans.erased import DIGEST, ERASED_ACTORS
 from dimhistory.plans.facts import film_credits, incomplete_rows_table, read_for_load
 from dimhistory.plans.feeds.films import BRIDGE
 from dimhistory.plans.tables import open_actor_history, open_players, player_history
@@ -188,7 +189,8 @@ def test_no_file_holds_an_erased_actor_and_other_periods_keep_theirs(spark, awkw
     report = actors.actor_erasure(spark, awkward_data, warehouse=warehouse.path).collect()
     listed = {actorid for (actorid,) in tuples(ERASURE_REQUESTS.read(spark, awkward_data).dropna(), "actorid")}
     for path in Path(warehouse.path).rglob("*.parquet"):
-        assert not listed & set(pq.ParquetFile(path).read()["actorid"].to_pylist())
+        column = DIGEST if ERASED_ACTORS.name in path.parts else "actorid"
+        assert not listed & set(pq.ParquetFile(path).read()[column].to_pylist())
 
     names = {row.table_name for row in report}
     for table in (Table.open(warehouse, name) for name in names):
@@ -203,7 +205,7 @@ def test_a_restarted_erasure_finishes_and_names_the_files_of_the_stopped_run(spa
     records = [{"actorid": actorid, "year": None} for actorid in ("gone", "stays", None)]
     data_dir = write_tables(tmp_path, actor_films=records, erasure_requests=[{"actorid": "gone"}])
     actors.actor_erasure(spark, write_tables(tmp_path / "earlier", actor_films=records), warehouse=warehouse.path)
-    with stop_before_publishing(1):
+    with stop_before_publishing(2):
         actors.actor_erasure(spark, data_dir, warehouse=warehouse.path)
     table = Table.open(warehouse, "actor_films")
     assert table.read().count() == 3
