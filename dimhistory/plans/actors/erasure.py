@@ -76,7 +76,7 @@ def erase(table: Table, listed: DataFrame) -> DataFrame:
     if periods := [row.period for row in erased.where("rows_erased > 0").collect()]:
         table.replace_partitions(lookup_join(table.read(periods), listed, keys, "left_anti"), periods)
     table.remove_own_replaced_folders()
-    if folders := table.unused_folders():
+    if folders := [path for path in table.unused_folders() if Folder(listed.sparkSession, path).size()]:
         log.warning("erased rows may remain in these folders of earlier runs, until they are removed: %s", folders)
     return erased
 

@@ -50,6 +50,11 @@ def test_tables_made_after_an_erasure_lack_the_actor(spark, data_dir, warehouse)
     assert found == dict.fromkeys(found, {"stays"})
 
 
+def test_an_erasure_does_not_warn_of_folders_that_it_has_emptied(spark, data_dir, caplog):
+    actors.actor_erasure(spark, data_dir)
+    assert "may remain" not in caplog.text
+
+
 def test_ids_are_compared_exactly_and_listed_once(spark, warehouse, as_if_large):
     for _ in range(2):
         remember_erased(warehouse, frame(spark, "actorid string", [("gone",)]))
