@@ -5,6 +5,7 @@ Nothing here overwrites a file, and only a folder that this process wrote can be
 
 import copy
 import tempfile
+import threading
 import uuid
 from typing import Self
 
@@ -16,6 +17,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # zstd packs better and with less work.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": 16 * 1024}
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+MAX_OPEN_FILES = 64
+# Every open file buffers a row group, so these are kept small and measured from the first row on.
+OPEN_FILE_OPTIONS = {"parquet.block.size": 4 * 2**20, "parquet.page.size.row.check.min": 1}
+_open_files_lock = threading.Lock()
+
 
 class Folder:
     """A folder, reached through the Hadoop file system that its path names."""
@@ -52,11 +59,26 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def write_rows(self, rows: DataFrame, partition_by: str | None = None) -> None:
+    def write_rows(self, rows: DataFrame, partition_by: str | None = None, **options) -> None:
         """Create the folder with the rows as Parquet. Fails if it exists."""
-        rows.write.options(**PARQUET_OPTIONS).parquet(self.path, partitionBy=partition_by)
+        rows.write.options(**PARQUET_OPTIONS | options).parquet(self.path, partitionBy=partition_by)
         self._is_own = True
 
+    def write_unsorted(self, rows: DataFrame, partition_by: str, **options) -> None:
+        """Like ``write_rows``, but a task keeps a file open for each partition, and writes rows as they come.
+
+        Only a task that meets ``MAX_OPEN_FILES`` partitions sorts its remaining rows. Spark offers this as
+        a session setting alone, which is changed for the length of the write.
+        """
+        settings = rows.sparkSession.conf
+        with _open_files_lock:
+            earlier = settings.get(OPEN_FILES_SETTING)
+            settings.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+            try:
+                self.write_rows(rows, partition_by, **OPEN_FILE_OPTIONS | options)
+            finally:
+                settings.set(OPEN_FILES_SETTING, earlier)
+
     def remove(self) -> None:
         """Delete a folder that ``write_rows`` made through this very object, or a subfolder reached from it."""
         if not self._is_own:

@@ -50,14 +50,20 @@ def cumulative_window_backfill(
     snapshots = _snapshots(_accumulate(per_period, spec, start).withColumn(spec.history, history), spec, start, last)
     if hot is None:
         return snapshots
+    return snapshots.unionByName(hot_backfill(facts.where(hot.is_hot), spec, start=start, end=last))
 
-    chunks = facts.where(hot.is_hot & in_range).groupBy(*keys, period).agg(_elements(spec))
+
+def hot_backfill(facts: DataFrame, spec: EventSpec, *, start: int | None = None, end: int | Column) -> DataFrame:
+    """``cumulative_window_backfill`` for the facts of hot entities alone."""
+    keys, period, last = list(spec.keys), F.col(spec.period), F.lit(end)
+    in_range = period.between(F.coalesce(F.lit(start), period), last)
+    chunks = facts.where(in_range).groupBy(*keys, period).agg(_elements(spec))
     sent = chunks.withColumn(spec.snapshot_period, each_period(period, last))
     in_order = F.sort_array(F.collect_list(F.struct(period, "_elements")))
     arrays = sent.groupBy(*keys, spec.snapshot_period).agg(F.flatten(in_order["_elements"]).alias("_history"))
-    states = running_states(facts.where(hot.is_hot), spec, start=start).withColumn(spec.history, F.array())
+    states = running_states(facts, spec, start=start).withColumn(spec.history, F.array())
     spread = _snapshots(states, spec, start, last).join(arrays, [*keys, spec.snapshot_period], "left")
-    return snapshots.unionByName(spread.withColumn(spec.history, or_empty(F.col("_history"))).drop("_history"))
+    return spread.withColumn(spec.history, or_empty(F.col("_history"))).drop("_history")
 
 
 def cumulative_window_step(snapshots: DataFrame, facts: DataFrame, spec: EventSpec, period: int) -> DataFrame:

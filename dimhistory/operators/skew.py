@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 MIN_HOT_ROWS_SETTING = "spark.dimhistory.minHotRows"
 BROADCAST_BYTES_SETTING = "spark.dimhistory.maxBroadcastBytes"
-DEFAULTS = {MIN_HOT_ROWS_SETTING: 50_000, BROADCAST_BYTES_SETTING: 16 * 2**20}
+TASK_ROWS_SETTING = "spark.dimhistory.rowsPerTask"
+DEFAULTS = {MIN_HOT_ROWS_SETTING: 50_000, BROADCAST_BYTES_SETTING: 16 * 2**20, TASK_ROWS_SETTING: 500_000}
 
 SLOTS_PER_TASK = 32
 HOT_SHARE_OF_TASK = 1 / 4
@@ -52,6 +53,17 @@ def min_hot_rows(rows: DataFrame) -> int:
     return _setting(rows, MIN_HOT_ROWS_SETTING)
 
 
+def deal_by_key(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows by ``keys``, none of them hot, so that more rows make more tasks.
+
+    Spark would size the tasks by compressed bytes, which say little about the memory that sorting repetitive
+    rows takes. Aggregates and windows within the keys need no further shuffle.
+    """
+    spark = rows.sparkSession
+    fewest = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(fewest, math.ceil(row_count / _setting(rows, TASK_ROWS_SETTING))), *keys)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

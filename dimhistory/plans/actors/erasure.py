@@ -38,8 +38,9 @@ def actor_erasure(spark: SparkSession, data_dir: str, *, warehouse: str | None =
     The warehouse keeps a copy of each of the four. Its other tables with an ``actorid`` are erased too, and
     it remembers the actors, so that later loads leave them out. The tables of streams are not covered.
 
-    Only periods with a listed actor are rewritten. Replaced files that this run wrote are deleted. The
-    library never deletes those of earlier runs: they are logged, and ``Table.unused_folders`` lists them.
+    Only periods with a listed actor are rewritten and, in a backfilled ``actors``, those that share their
+    files with replaced rows. Replaced files that this run wrote are deleted. The library never deletes
+    those of earlier runs: they are logged, and ``Table.unused_folders`` lists them.
     Returns what was erased and what is left in every period of the four copies.
     """
     home = open_warehouse(spark, warehouse)
@@ -73,7 +74,7 @@ def erase(table: Table, listed: DataFrame) -> DataFrame:
     period = (F.col(column) if column else F.lit(None).cast("int")).alias("period")
     counted = lookup_join(table.read().groupBy(period, *keys).count(), listed.withColumn("hit", F.lit(1)), keys, "left")
     erased = materialize(counted.groupBy("period").agg(F.sum(F.expr("count * zeroifnull(hit)")).alias("rows_erased")))
-    if periods := [row.period for row in erased.where("rows_erased > 0").collect()]:
+    if periods := table.with_shared_files(row.period for row in erased.where("rows_erased > 0").collect()):
         table.replace_partitions(lookup_join(table.read(periods), listed, keys, "left_anti"), periods)
     table.remove_own_replaced_folders()
     if folders := [path for path in table.unused_folders() if Folder(listed.sparkSession, path).size()]:

@@ -6,28 +6,40 @@ from pyspark.sql import functions as F
 from dimhistory.folders import Folder, open_warehouse
 from dimhistory.functions.arrays import comma_separated, first_element, last_element
 from dimhistory.models import ACTOR_MODEL, ACTORS, CREDIT_FEED, FIRST_YEAR, LAST_YEAR
-from dimhistory.operators.cumulative_events import cumulative_window_backfill, cumulative_window_step
+from dimhistory.operators.cumulative_events import cumulative_window_backfill, cumulative_window_step, hot_backfill
 from dimhistory.operators.feeds import current_facts
 from dimhistory.operators.history import clean_history
-from dimhistory.operators.skew import find_hot_keys
+from dimhistory.operators.skew import deal_by_key, find_hot_keys
 from dimhistory.plans.facts import read_for_load
 from dimhistory.plans.loader import Loader
 from dimhistory.plans.tables import open_actors, read_actors
 from dimhistory.sources.inputs import ACTOR_FILMS
-from dimhistory.sources.table import Table
+from dimhistory.sources.table import ByEntity, Table
 
 # A property of ``actors``: the year before which films are no part of a history, if there is one.
 HISTORY_FROM = "history_from"
 
+# How many backfilled years share their files. The newest year, which the next load reads, has its own.
+BAND_YEARS = 10
+
 
 def snapshots_from_feed(feed: DataFrame, first_year: int | None, last_year: int) -> DataFrame:
-    credits, hot = current_facts(feed, CREDIT_FEED, ACTOR_MODEL.fact_columns), find_hot_keys(feed, ACTOR_MODEL.keys)
-    return cumulative_window_backfill(credits, ACTOR_MODEL, start=first_year, end=last_year, hot=hot)
+    """Every snapshot. One shuffle serves all steps, except for hot actors, whose records are reduced first."""
+
+    def credits(records: DataFrame) -> DataFrame:
+        return current_facts(records, CREDIT_FEED, ACTOR_MODEL.fact_columns)
+
+    hot, years = find_hot_keys(feed, ACTOR_MODEL.keys), {"start": first_year, "end": last_year}
+    ordinary = deal_by_key(feed if hot is None else feed.where(~hot.is_hot), ACTOR_MODEL.keys, feed.count())
+    snapshots = cumulative_window_backfill(credits(ordinary), ACTOR_MODEL, **years)
+    if hot is None:
+        return snapshots
+    return snapshots.unionByName(hot_backfill(credits(feed.where(hot.is_hot)), ACTOR_MODEL, **years))
 
 
 def store_actors(home: Folder, feed: DataFrame, first_year: int, last_year: int) -> Table:
-    actors = Table(home, ACTORS)
-    actors.replace(snapshots_from_feed(feed, first_year, last_year), **{HISTORY_FROM: first_year})
+    actors, layout = Table(home, ACTORS), ByEntity(BAND_YEARS, last_year)
+    actors.replace(snapshots_from_feed(feed, first_year, last_year), layout=layout, **{HISTORY_FROM: first_year})
     return actors
 
 

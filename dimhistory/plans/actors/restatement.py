@@ -7,7 +7,7 @@ from dimhistory.folders import materialize, open_warehouse
 from dimhistory.models import ACTOR_MODEL, ACTORS, BACKFILL_YEAR, CREDIT_FEED, FIRST_LOAD_AT, FIRST_YEAR
 from dimhistory.operators.constraints import ConstraintViolation
 from dimhistory.operators.feeds import recorded_before
-from dimhistory.operators.skew import narrow_to_keys
+from dimhistory.operators.skew import deal_by_key, narrow_to_keys
 from dimhistory.plans.actors.loads import HISTORY_FROM, snapshots_from_feed, store_actors
 from dimhistory.plans.facts import read_for_load
 from dimhistory.plans.tables import actor_history
@@ -47,8 +47,10 @@ def actors_late_credit_restatement(
     start, end = actors.recall(HISTORY_FROM), max(actors.partitions(), default=last_year)
     rebuilt = conform(snapshots_from_feed(records, start, end), ACTORS.columns)
 
-    old, new = F.col("old"), F.col("new")
-    compared = _outline(stored, "old").join(_outline(rebuilt, "new"), list(ACTORS.key), "full_outer")
+    old, new, size = F.col("old"), F.col("new"), stored.count()
+    outlines = _outline(stored, "old"), _outline(rebuilt, "new")
+    before, after = (deal_by_key(outline, ACTORS.key, size) for outline in outlines)
+    compared = before.join(after, list(ACTORS.key), "full_outer")
     changes = materialize(compared.where(~old.eqNullSafe(new)))
     if years := changes.agg(F.collect_set("current_year")).first()[0]:
         others = narrow_to_keys(actors.read(years), affected, ACTOR_MODEL.keys, invert=True)

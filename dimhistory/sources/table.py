@@ -10,15 +10,20 @@ So a write that is refused or stops halfway leaves the table as it was, a job ca
 it reads, and untouched partitions are never rewritten. A table has one writer at a time.
 
 The version file also holds the table's key and labels, so they bind every later writer.
+
+A backfill can store neighbouring periods together, in folders named ``period_band=<first period>``. Each period
+is still listed, read and replaced on its own.
 """
 
 import json
 import logging
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.folders import Folder, unique_name
@@ -30,8 +35,13 @@ log = logging.getLogger(__name__)
 
 WRITE_ID = "write_id"
 IMPORTED = "imported_partitions"
+LAYOUT = "layout"
+BAND = "period_band"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Dictionary codes are packed across byte borders, which would hide a repeated array from zstd.
+BAND_OPTIONS = {"parquet.enable.dictionary": False}
+
 Parts = dict[str, int | None]
 
 
@@ -42,9 +52,28 @@ class PeriodGap(ValueError):
         super().__init__(f"{table} needs period {due} before {requested}")
 
 
+@dataclass(frozen=True)
+class ByEntity:
+    """A layout for snapshots of many periods that come entity by entity, and are written so, without a sort.
+
+    The periods before ``newest`` share their files in bands of ``band_periods``. A snapshot then lies beside
+    the one before it, and what it repeats is compressed away; in return, reading one period scans its band.
+    """
+
+    band_periods: int = 1
+    newest: int = 0
+
+    def band(self, period: Column) -> Column:
+        """The first period of the band."""
+        return F.when(period < self.newest, period - F.pmod(period - self.newest, self.band_periods)).otherwise(period)
+
+
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``parts`` maps its data folders to their partition values."""
+    """One published state of a table. ``parts`` maps its data folders to their partition values.
+
+    The folder of a band is listed once for each period, as ``<folder>#<period>#<periods written to it>``.
+    """
 
     number: int
     columns: dict[str, str]
@@ -123,8 +152,14 @@ class Table:
         return requested
 
     def size(self, partition: int) -> int:
-        """The bytes stored for one partition."""
-        return sum((self._data / part).size() for part in _within(self.version().parts, [partition]))
+        """The bytes in the files that hold one partition."""
+        return sum((self._data / _folder(part)).size() for part in _within(self.version().parts, [partition]))
+
+    def with_shared_files(self, partitions: Iterable[int | None]) -> set[int | None]:
+        """These partitions and the others to replace with them, if no file in use is to keep a replaced row."""
+        parts, leaving = self.version().parts, set(partitions)
+        staying = Counter(_folder(part) for part, value in parts.items() if value not in leaving)
+        return leaving | {value for part, value in parts.items() if staying[_folder(part)] < _periods_written(part)}
 
     def read(self, partitions: Iterable[int] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of all or some partitions, by default the current ones. Later writes do not change the result."""
@@ -154,12 +189,15 @@ class Table:
         """Replace the table, if there is one, by an empty one of the declared schema and rules."""
         self._publish(replace(self.past_version(0), number=self.version().number), {}, {})
 
-    def replace(self, rows: DataFrame, **properties) -> None:
-        """Create or replace the table with its declared schema and these rows. Stored rules stay in force."""
+    def replace(self, rows: DataFrame, *, layout: ByEntity | None = None, **properties) -> None:
+        """Create or replace the table with its declared schema and these rows. Stored rules stay in force.
+
+        A ``layout`` also holds for later writes that replace several partitions.
+        """
         base = self._emptied()
-        staged = self._stage(rows, base)
+        staged = self._stage(rows, base, layout)
         self._audit(staged, base)
-        self._publish(base, staged, properties)
+        self._publish(base, staged, properties | ({LAYOUT: asdict(layout)} if layout else {}))
 
     def copy_from(self, rows: DataFrame, **properties) -> None:
         """Like ``replace``, for rows stored elsewhere. These are cheap to read twice, and are checked first."""
@@ -184,7 +222,8 @@ class Table:
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[int | None], **properties) -> None:
         """Replace the given partitions, all or none. The key is checked among the new rows."""
         base, replaced = self.version(), set(partitions)
-        staged = self._stage(rows, base)
+        layout = base.properties.get(LAYOUT)
+        staged = self._stage(rows, base, ByEntity(**layout) if layout and len(replaced) > 1 else None)
         if stray := set(staged.values()) - replaced:
             raise ConstraintViolation(f"{self.spec.name}: rows for other partitions, {stray}")
         self._audit(staged, base)
@@ -206,17 +245,17 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, refused or unfinished writes, for a retention job to remove."""
-        parts = self.version().parts
-        used = {part.split("/")[0] for part in parts}
+        folders = set(map(_folder, self.version().parts))
+        used = {folder.split("/")[0] for folder in folders}
         unused = set(self._data.names()) - used
-        for name in used - parts.keys():
-            unused |= {f"{name}/{entry}" for entry in (self._data / name).names() if "=" in entry} - parts.keys()
+        for name in used - folders:
+            unused |= {f"{name}/{entry}" for entry in (self._data / name).names() if "=" in entry} - folders
         return [f"{self._data.path}/{name}" for name in sorted(unused)]
 
     def remove_own_replaced_folders(self) -> None:
         """Delete what this object has written and no longer needs. Past versions that used it become unreadable."""
-        for part in self._written.keys() - self.version().parts.keys():
-            self._written.pop(part).remove()
+        for folder in self._written.keys() - set(map(_folder, self.version().parts)):
+            self._written.pop(folder).remove()
 
     def _declaration(self, version: Version) -> TableSpec:
         labels = {name: tuple(allowed) for name, allowed in version.labels.items() if name in version.columns}
@@ -228,10 +267,13 @@ class Table:
         labels = declared.labels | stored.labels
         return replace(declared, number=stored.number, key=stored.key or declared.key, labels=labels)
 
-    def _stage(self, rows: DataFrame, base: Version) -> Parts:
+    def _stage(self, rows: DataFrame, base: Version, layout: ByEntity | None = None) -> Parts:
         name = f"{WRITE_ID}={unique_name()}"
+        if layout and layout.band_periods > 1:
+            return self._stage_bands(conform(rows, base.columns), name, layout)
         folder, column = self._data / name, self.spec.partition_by
-        folder.write_rows(conform(rows, base.columns), column)
+        write = folder.write_unsorted if layout else folder.write_rows
+        write(conform(rows, base.columns), column)
         if column is None:
             self._written[name] = folder
             return {name: None}
@@ -241,6 +283,17 @@ class Table:
             raise ConstraintViolation(f"{self.spec.name}: null in the partition column {column}", "null_key")
         return {f"{name}/{entry}": None if value == NULL_PARTITION else int(value) for entry, value in values.items()}
 
+    def _stage_bands(self, rows: DataFrame, name: str, layout: ByEntity) -> Parts:
+        folder, column = self._data / name, self.spec.partition_by
+        folder.write_unsorted(rows.withColumn(BAND, layout.band(F.col(column))), BAND, **BAND_OPTIONS)
+        self._written |= {f"{name}/{entry}": folder / entry for entry in folder.names() if entry.startswith(f"{BAND}=")}
+        stored = self._spark.read.schema(rows.select(column, F.col(column).alias(BAND)).schema).parquet(folder.path)
+        periods = dict(stored.select(column, BAND).distinct().collect())
+        if None in periods:
+            raise ConstraintViolation(f"{self.spec.name}: null in the partition column {column}", "null_key")
+        sizes = Counter(periods.values())
+        return {f"{name}/{BAND}={band}#{period}#{sizes[band]}": period for period, band in sorted(periods.items())}
+
     def _audit(self, parts: Parts, base: Version) -> None:
         rules = self._declaration(base)
         if rules.key or rules.labels:
@@ -255,11 +308,33 @@ class Table:
     def _scan(self, parts: Parts, columns: dict[str, str]) -> DataFrame:
         if not parts:
             return empty_frame(self._spark, columns)
+        plain, banded = [], defaultdict(dict)
+        for part, value in parts.items():
+            if part == _folder(part):
+                plain.append(part)
+            else:
+                banded[part.split("/")[0]][part] = value
+        scans = [self._scan_folders(plain, columns)] if plain else []
+        # Each write has its own filter, as its files may still hold periods that a later one has replaced.
+        for written in banded.values():
+            rows = self._scan_folders(sorted(set(map(_folder, written))), columns)
+            scans.append(rows.where(F.col(self.spec.partition_by).isin(*written.values())))
+        return reduce(DataFrame.union, scans)
+
+    def _scan_folders(self, folders: list[str], columns: dict[str, str]) -> DataFrame:
         reader = self._spark.read.schema(schema_text({**columns, WRITE_ID: "string"}))
-        rows = reader.option("basePath", self._data.path).parquet(*(f"{self._data.path}/{part}" for part in parts))
+        rows = reader.option("basePath", self._data.path).parquet(*(f"{self._data.path}/{name}" for name in folders))
         return rows.selectExpr(*(f"`{name}`" for name in columns))
 
 
+def _folder(part: str) -> str:
+    return part.split("#")[0]
+
+
+def _periods_written(part: str) -> int:
+    return 1 if part == _folder(part) else int(part.split("#")[-1])
+
+
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"
 
