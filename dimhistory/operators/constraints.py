@@ -28,12 +28,25 @@ class Constraints:
         self._problem = (F.coalesce(problem, _key_problem(table.key)) if table.key else problem).alias("problem")
 
     def require_valid(self, rows: DataFrame) -> None:
-        """Raise ``ConstraintViolation`` unless the rows comply. One job, over the key and label columns only."""
+        """Raise ``ConstraintViolation`` unless the rows comply. Only the key and label columns are read."""
+        key = self._table.key
+        if key and self._table.columns.get(key[-1]) == "int" and self._faulty_timelines(rows).count() == 0:
+            return
         faults = rows.groupBy(*self._table.key).agg(self._problem).where("problem IS NOT NULL")
         if examples := faults.orderBy(F.desc("problem")).take(EXAMPLES_IN_MESSAGE):
             shown = [example.asDict() for example in examples]
             raise ConstraintViolation(f"{self._table.name}: {shown}", examples[0].problem)
 
+    def _faulty_timelines(self, rows: DataFrame) -> DataFrame:
+        """The same exact test for a key that ends in a period, with one group per entity and 64 periods.
+
+        Each period sets one bit of a word, so a repeated one leaves fewer bits than rows.
+        """
+        *entity, period = self._table.key
+        bits = F.bit_count(F.bit_or(F.call_function("shiftleft", F.expr("1L"), F.col(period))))
+        faulty = F.bool_or(any_null(self._table.key) | is_mislabelled(self._table)) | (F.count("*") > bits)
+        return rows.groupBy(*entity, F.shiftright(period, 6)).agg(faulty.alias("_faulty")).where("_faulty")
+
 
 def is_mislabelled(table: TableSpec) -> Column:
     return any_of(is_unknown_label(name, labels) for name, labels in table.labels.items())

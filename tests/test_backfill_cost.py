@@ -8,13 +8,15 @@ import pytest
 
 from dimhistory.folders import OPEN_FILES_SETTING
 from dimhistory.models import ACTORS
-from dimhistory.operators.constraints import ConstraintViolation
+from dimhistory.operators.constraints import Constraints, ConstraintViolation
 from dimhistory.plans import actors
 from dimhistory.plans.actors.erasure import erase
+from dimhistory.plans.actors.loads import snapshots_from_feed
+from dimhistory.sources.inputs import ACTOR_FILMS
 from dimhistory.sources.table import ByEntity, Table
 from dimhistory.specs import TableSpec
 from tests.datasets import write_tables
-from tests.support import assert_matches_sql, frame, tuples
+from tests.support import assert_matches_sql, executed_plan, frame, tuples
 
 STATE = "name string, period int, value string"
 STATES = TableSpec("states", {"name": "string", "period": "int", "value": "string"}, ("name", "period"), "period")
@@ -80,3 +82,30 @@ def test_an_erasure_leaves_no_row_in_the_files_of_a_band(spark, warehouse, bande
     on_disk = spark.read.parquet(*map(str, Path(warehouse.path).rglob("*.parquet")))
     assert tuples(on_disk, "name") == [("a",)] * 7
     assert (tuples(banded.read()), set(banded.read([1, 7]).inputFiles())) == (STORED[:-1], untouched)
+
+
+def test_ordinary_actors_are_shuffled_once_from_the_feed_to_their_snapshots(spark, tmp_path):
+    data_dir = write_tables(tmp_path, actor_films=[credit(number, f"a{number % 5}", 2000) for number in range(20)])
+    snapshots = snapshots_from_feed(ACTOR_FILMS.read(spark, data_dir), 1970, 2022)
+    assert executed_plan(snapshots).count("- Exchange ") == 1
+
+
+def test_a_sound_table_is_checked_in_one_group_per_entity(spark, monkeypatch):
+    rows, groups = frame(spark, STATE, [(name, period, "x") for name in "ab" for period in range(60)]), []
+    group_by = type(rows).groupBy
+
+    def counting(grouped, *columns):
+        groups.append(grouped.select(*columns).distinct().count())
+        return group_by(grouped, *columns)
+
+    monkeypatch.setattr(type(rows), "groupBy", counting)
+    Constraints(STATES).require_valid(rows)
+    assert groups == [2]
+
+
+@pytest.mark.parametrize("repeated", [-(2**31), -1, 0, 63, 64])
+def test_a_repeated_period_is_found_at_either_end_of_a_group(spark, repeated):
+    rows = [("a", period, "x") for period in (-(2**31), *range(-70, 70), 2**31 - 1)]
+    Constraints(STATES).require_valid(frame(spark, STATE, rows))
+    with pytest.raises(ConstraintViolation, match=f"'period': {repeated}, 'problem': 'repeated_key'"):
+        Constraints(STATES).require_valid(frame(spark, STATE, [*rows, ("a", repeated, "y")]))
