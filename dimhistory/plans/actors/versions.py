@@ -57,7 +57,7 @@ def actors_end_to_end(
     home = open_warehouse(spark, warehouse)
     snapshots = rebuild_actors(home, data_dir, first_year, last_year).read()
     history = HistoryTable(home, ACTORS_SCD, ACTOR_HISTORY)
-    history.replace(scd2_backfill(snapshots, ACTOR_HISTORY, backfill_year), backfill_year)
+    history.backfill(snapshots, backfill_year)
     history.load(snapshots, backfill_year + 1, last_year)
     return history.read()
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.folders import Folder
 from dimhistory.operators import intervals, scd2
+from dimhistory.operators.skew import deal_by_key
 from dimhistory.sources.table import PeriodGap, Table
 from dimhistory.specs import Scd2Spec, TableSpec
 
@@ -37,6 +38,11 @@ class HistoryTable:
         """Create or replace the table with a backfill."""
         self.table.replace(self._settle(versions, loaded_through), loaded_through=loaded_through, **properties)
 
+    def backfill(self, snapshots: DataFrame, through: int) -> None:
+        """Create or replace the table from stored snapshots, of which each task sorts a bounded number."""
+        dealt = deal_by_key(snapshots, self.spec.keys, snapshots.count())
+        self.replace(scd2.scd2_backfill(dealt, self.spec, through), through)
+
     def import_once(self, versions: DataFrame, loaded_through: int) -> None:
         """Start from a copy of a history stored elsewhere, unless the table exists."""
         self.table.import_once(self._settle(versions, loaded_through), loaded_through=loaded_through)
@@ -69,7 +75,7 @@ class HistoryTable:
         """
         periods, loaded = snapshots.partitions(), self.loaded_through()
         if periods and loaded is None:
-            self.replace(scd2.scd2_backfill(snapshots.read(), self.spec, periods[-1]), periods[-1])
+            self.backfill(snapshots.read(), periods[-1])
         elif periods:
             self.load(snapshots.read(period for period in periods if period > loaded), periods[0], periods[-1])
 

@@ -1,14 +1,16 @@
 """Backfills stay cheap in disk and memory. All people and films are made up."""
 
+import re
 from datetime import datetime
 from hashlib import sha256
 from pathlib import Path
 
 import pytest
 
-from dimhistory.folders import OPEN_FILES_SETTING
-from dimhistory.models import ACTORS
+from dimhistory.folders import OPEN_FILES_SETTING, Folder
+from dimhistory.models import ACTORS, ACTORS_SCD
 from dimhistory.operators.constraints import Constraints, ConstraintViolation
+from dimhistory.operators.skew import TASK_ROWS_SETTING
 from dimhistory.plans import actors
 from dimhistory.plans.actors.erasure import erase
 from dimhistory.plans.actors.loads import snapshots_from_feed
@@ -36,6 +38,20 @@ def banded(spark, warehouse) -> Table:
     return table
 
 
+@pytest.fixture
+def writing_tasks(monkeypatch) -> dict[str, int]:
+    """The tasks that the last shuffle before each table's first write asks for, by the table's name."""
+    tasks, write_rows = {}, Folder.write_rows
+
+    def recording(folder, rows, *arguments, **options):
+        if shuffle := re.search(r"Exchange hashpartitioning\(.*?, (\d+)\)", executed_plan(rows)):
+            tasks.setdefault(Path(folder.path).parents[1].name, int(shuffle[1]))
+        write_rows(folder, rows, *arguments, **options)
+
+    monkeypatch.setattr(Folder, "write_rows", recording)
+    return tasks
+
+
 def test_a_restatement_does_not_pay_for_a_film_again_in_every_year(spark, warehouse, tmp_path):
     records = [*(credit(number, f"a{number % 50}", 1970) for number in range(5000)), credit(5000, "a0", 1970, 2020)]
     data_dir = write_tables(tmp_path / "inputs", actor_films=records)
@@ -109,3 +125,10 @@ def test_a_repeated_period_is_found_at_either_end_of_a_group(spark, repeated):
     Constraints(STATES).require_valid(frame(spark, STATE, rows))
     with pytest.raises(ConstraintViolation, match=f"'period': {repeated}, 'problem': 'repeated_key'"):
         Constraints(STATES).require_valid(frame(spark, STATE, [*rows, ("a", repeated, "y")]))
+
+
+def test_more_actors_make_more_tasks_for_snapshots_and_history(spark, tmp_path, settings, writing_tasks):
+    settings({TASK_ROWS_SETTING: 10})
+    data_dir = write_tables(tmp_path, actor_films=[credit(number, f"a{number % 20}", 2018) for number in range(60)])
+    assert_matches_sql(actors.actors_end_to_end(spark, data_dir), actors.actors_end_to_end, data_dir)
+    assert (writing_tasks[ACTORS.name], writing_tasks[ACTORS_SCD.name]) == (6, 10)
