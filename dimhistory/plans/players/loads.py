@@ -1,6 +1,6 @@
 """Building and loading ``players``, the cumulative table with one row per player and season."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.folders import Folder, open_warehouse
@@ -9,22 +9,27 @@ from dimhistory.models import PLAYER_MODEL, PLAYERS, SEASON_FACTS, SEASON_FEED
 from dimhistory.operators.cumulative import cumulative_backfill, cumulative_step, prepare_step
 from dimhistory.operators.feeds import current_facts
 from dimhistory.operators.periods import last_period
+from dimhistory.operators.skew import deal_by_key
 from dimhistory.plans.facts import read_for_load
 from dimhistory.plans.loader import Loader
 from dimhistory.plans.tables import FLAG_LAGS, open_players
 from dimhistory.sources.inputs import PLAYER_SEASONS
-from dimhistory.sources.table import Table
+from dimhistory.sources.table import ByEntity, Table
+
+
+def store_players(home: Folder, feed: DataFrame, last_season: int | Column) -> Table:
+    facts = deal_by_key(current_facts(feed, SEASON_FEED, PLAYER_MODEL.fact_columns), PLAYER_MODEL.keys, feed.count())
+    players = Table(home, PLAYERS)
+    players.replace(cumulative_backfill(facts, PLAYER_MODEL, end=last_season), layout=ByEntity())
+    return players
 
 
 def rebuild_players(home: Folder, data_dir: str, last_season: int | None = None) -> Table:
     """Create or replace ``players`` from the feed, whose incomplete rows are set aside."""
     feed = read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
-    facts = current_facts(feed, SEASON_FEED, PLAYER_MODEL.fact_columns)
     # The season is part of a fact's key, so the feed tells the last one without being deduplicated.
     end = last_period(feed, "season") if last_season is None else last_season
-    players = Table(home, PLAYERS)
-    players.replace(cumulative_backfill(facts, PLAYER_MODEL, end=end))
-    return players
+    return store_players(home, feed, end)
 
 
 def player_loader(home: Folder, data_dir: str) -> Loader:

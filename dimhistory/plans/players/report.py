@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from dimhistory.folders import open_warehouse
 from dimhistory.models import BACKFILL_SEASON, PLAYER_HISTORY, PLAYERS, PLAYERS_SCD
 from dimhistory.operators.history import first_last_ratio, first_last_ratio_topk, unnest_history
-from dimhistory.operators.scd2 import scd2_backfill
 from dimhistory.plans.players.loads import rebuild_players
 from dimhistory.sources.history_table import HistoryTable
 from dimhistory.sources.table import Table
@@ -34,7 +33,7 @@ def players_load_and_report(
     players, history = Table(home, PLAYERS), HistoryTable(home, PLAYERS_SCD, PLAYER_HISTORY)
     if load:
         rebuild_players(home, data_dir, season)
-        history.replace(scd2_backfill(players.read(), PLAYER_HISTORY, season - 1), season - 1)
+        history.backfill(players.read(), season - 1)
 
     elements = unnest_history(players.read(), NAME, "season_stats").groupBy(*NAME).agg(F.count("*").alias("elements"))
     versions = history.read().groupBy(*NAME).agg(F.count("*").alias("versions"))

@@ -26,7 +26,7 @@ def players_end_to_end(
     home = open_warehouse(spark, warehouse)
     players = rebuild_players(home, data_dir, season)
     history = HistoryTable(home, PLAYERS_SCD, PLAYER_HISTORY)
-    history.replace(scd2_backfill(players.read(), PLAYER_HISTORY, season - 1), season - 1)
+    history.backfill(players.read(), season - 1)
     return scd2_increment(history.read(), players.read([season]), PLAYER_HISTORY, season)
 
 

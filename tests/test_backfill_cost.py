@@ -8,10 +8,10 @@ from pathlib import Path
 import pytest
 
 from dimhistory.folders import OPEN_FILES_SETTING, Folder
-from dimhistory.models import ACTORS, ACTORS_SCD
+from dimhistory.models import ACTORS, ACTORS_SCD, PLAYERS, PLAYERS_SCD
 from dimhistory.operators.constraints import Constraints, ConstraintViolation
 from dimhistory.operators.skew import TASK_ROWS_SETTING
-from dimhistory.plans import actors
+from dimhistory.plans import actors, players
 from dimhistory.plans.actors.erasure import erase
 from dimhistory.plans.actors.loads import snapshots_from_feed
 from dimhistory.sources.inputs import ACTOR_FILMS
@@ -31,6 +31,13 @@ def credit(number: int, actorid: str, year: int, recorded: int = 2018) -> dict:
     return {"record_id": number, "actorid": actorid, "recorded_at": datetime(recorded, 6, 1), **film}
 
 
+def league(folder: Path) -> str:
+    """Twenty players with three seasons each, of which the very last was recorded late."""
+    facts = [{"player_name": f"p{n % 20}", "season": 2016 + n // 20, "pts": n / 2, "record_id": n} for n in range(60)]
+    dated = [fact | {"recorded_at": datetime(2020 if fact is facts[-1] else 2018, 6, 1)} for fact in facts]
+    return write_tables(folder, player_seasons=dated)
+
+
 @pytest.fixture
 def banded(spark, warehouse) -> Table:
     table = Table(warehouse, STATES)
@@ -132,3 +139,10 @@ def test_more_actors_make_more_tasks_for_snapshots_and_history(spark, tmp_path,
     data_dir = write_tables(tmp_path, actor_films=[credit(number, f"a{number % 20}", 2018) for number in range(60)])
     assert_matches_sql(actors.actors_end_to_end(spark, data_dir), actors.actors_end_to_end, data_dir)
     assert (writing_tasks[ACTORS.name], writing_tasks[ACTORS_SCD.name]) == (6, 10)
+
+
+def test_more_players_make_more_tasks_for_snapshots_and_history(spark, tmp_path, settings, writing_tasks):
+    settings({TASK_ROWS_SETTING: 10})
+    data_dir = league(tmp_path)
+    assert_matches_sql(players.players_end_to_end(spark, data_dir), players.players_end_to_end, data_dir)
+    assert (writing_tasks[PLAYERS.name], writing_tasks[PLAYERS_SCD.name]) == (6, 14)
