@@ -13,6 +13,7 @@ from dimhistory.operators.mutations import update_where
 from dimhistory.operators.periods import period_bounds
 from dimhistory.operators.skew import broadcast_if_small, narrow_to_keys
 from dimhistory.plans.facts import read_for_load
+from dimhistory.plans.players.loads import store_players
 from dimhistory.plans.tables import EXPIRED_THROUGH, FLAG_LAGS, open_players, player_history
 from dimhistory.sources.history_table import HistoryTable
 from dimhistory.sources.inputs import PLAYER_SEASONS, PLAYER_SNAPSHOTS
@@ -121,8 +122,7 @@ def players_late_fact_restatement(
         raise ConstraintViolation(f"{PLAYERS.name} was imported, so the feed cannot restate it")
     feed = read_for_load(home, data_dir, PLAYER_SEASONS, SEASON_FEED)
     if not players.exists():
-        first_facts = current_facts(feed.where(early), SEASON_FEED, PLAYER_MODEL.fact_columns)
-        players.replace(cumulative_backfill(first_facts, PLAYER_MODEL, end=last_season))
+        players = store_players(home, feed.where(early), last_season)
 
     end, name = max(players.partitions(), default=last_season), ["player_name"]
     feed = feed.where(F.col("season") <= end)

@@ -6,6 +6,7 @@ from hashlib import sha256
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dimhistory.folders import OPEN_FILES_SETTING, Folder
 from dimhistory.models import ACTORS, ACTORS_SCD, PLAYERS, PLAYERS_SCD
@@ -146,3 +147,18 @@ def test_more_players_make_more_tasks_for_snapshots_and_history(spark, tmp_path,
     data_dir = league(tmp_path)
     assert_matches_sql(players.players_end_to_end(spark, data_dir), players.players_end_to_end, data_dir)
     assert (writing_tasks[PLAYERS.name], writing_tasks[PLAYERS_SCD.name]) == (6, 14)
+
+
+@pytest.mark.parametrize("job", [players.players_cumulative_backfill, players.players_late_fact_restatement])
+def test_a_backfill_has_a_file_open_for_every_season_and_needs_no_sort(spark, warehouse, tmp_path, monkeypatch, job):
+    open_files, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        if options["partitionBy"] == PLAYERS.partition_by:
+            open_files.append(int(spark.conf.get(OPEN_FILES_SETTING)))
+        parquet(writer, path, **options)
+
+    data_dir = league(tmp_path / "inputs")
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    assert_matches_sql(job(spark, data_dir, warehouse=warehouse.path), job, data_dir)
+    assert open_files[0] > len(Table(warehouse, PLAYERS).partitions()) == 3
