@@ -7,6 +7,8 @@ import copy
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,23 @@ OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 MAX_OPEN_FILES = 64
 # Every open file buffers a row group, so these are kept small and measured from the first row on.
 OPEN_FILE_OPTIONS = {"parquet.block.size": 4 * 2**20, "parquet.page.size.row.check.min": 1}
-_open_files_lock = threading.Lock()
+
+_turns = threading.Condition()
+_writing_alone: list[bool] = []
+
+
+@contextmanager
+def _partitioned_write(*, alone: bool) -> Iterator[None]:
+    """Wait for a turn. Spark reads ``OPEN_FILES_SETTING`` to plan a write and again to run it, and both must agree."""
+    with _turns:
+        _turns.wait_for(lambda: not (_writing_alone if alone else any(_writing_alone)))
+        _writing_alone.append(alone)
+    try:
+        yield
+    finally:
+        with _turns:
+            _writing_alone.remove(alone)
+            _turns.notify_all()
 
 
 class Folder:
@@ -61,6 +79,10 @@ class Folder:
 
     def write_rows(self, rows: DataFrame, partition_by: str | None = None, **options) -> None:
         """Create the folder with the rows as Parquet. Fails if it exists."""
+        with _partitioned_write(alone=False) if partition_by else nullcontext():
+            self._write(rows, partition_by, options)
+
+    def _write(self, rows: DataFrame, partition_by: str | None, options: dict) -> None:
         rows.write.options(**PARQUET_OPTIONS | options).parquet(self.path, partitionBy=partition_by)
         self._is_own = True
 
@@ -68,14 +90,14 @@ class Folder:
         """Like ``write_rows``, but a task keeps a file open for each partition, and writes rows as they come.
 
         Only a task that meets ``MAX_OPEN_FILES`` partitions sorts its remaining rows. Spark offers this as
-        a session setting alone, which is changed for the length of the write.
+        a session setting alone, which is changed for the length of the write; other partitioned writes wait.
         """
         settings = rows.sparkSession.conf
-        with _open_files_lock:
+        with _partitioned_write(alone=True):
             earlier = settings.get(OPEN_FILES_SETTING)
             settings.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
             try:
-                self.write_rows(rows, partition_by, **OPEN_FILE_OPTIONS | options)
+                self._write(rows, partition_by, OPEN_FILE_OPTIONS | options)
             finally:
                 settings.set(OPEN_FILES_SETTING, earlier)
 

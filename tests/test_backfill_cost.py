@@ -1,6 +1,7 @@
 """Backfills stay cheap in disk and memory. All people and films are made up."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime
 from hashlib import sha256
 from pathlib import Path
@@ -49,14 +50,14 @@ def banded(spark, warehouse) -> Table:
 @pytest.fixture
 def writing_tasks(monkeypatch) -> dict[str, int]:
     """The tasks that the last shuffle before each table's first write asks for, by the table's name."""
-    tasks, write_rows = {}, Folder.write_rows
+    tasks, write_rows = {}, Folder._write
 
     def recording(folder, rows, *arguments, **options):
         if shuffle := re.search(r"Exchange hashpartitioning\(.*?, (\d+)\)", executed_plan(rows)):
             tasks.setdefault(Path(folder.path).parents[1].name, int(shuffle[1]))
         write_rows(folder, rows, *arguments, **options)
 
-    monkeypatch.setattr(Folder, "write_rows", recording)
+    monkeypatch.setattr(Folder, "_write", recording)
     return tasks
 
 
@@ -162,3 +163,18 @@ def test_a_backfill_has_a_file_open_for_every_season_and_needs_no_sort(spark, wa
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     assert_matches_sql(job(spark, data_dir, warehouse=warehouse.path), job, data_dir)
     assert open_files[0] > len(Table(warehouse, PLAYERS).partitions()) == 3
+
+
+def test_another_threads_write_never_sees_the_setting_of_an_unsorted_one(spark, warehouse, monkeypatch):
+    rows, seen = frame(spark, STATE, STORED), []
+
+    def writing(writer, path, **options):
+        if path.endswith("unsorted"):
+            wait([pool.submit((warehouse / "plain").write_rows, rows, "period")], timeout=1)
+        else:
+            seen.append(spark.conf.get(OPEN_FILES_SETTING))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing)
+    with ThreadPoolExecutor() as pool:
+        (warehouse / "unsorted").write_unsorted(rows, "period")
+    assert seen == ["0"]
